@@ -25,7 +25,6 @@ from cardlake.streaming.ingest import ingest, read_bronze
 
 log = logging.getLogger(__name__)
 
-PREDICTIONS = "predictions"
 RETRIES = 3
 
 
@@ -70,6 +69,7 @@ def refresh(
     bronze: DataFrame,
     silver: Table,
     registry: Registry,
+    predictions: Table,
     gold: Gold,
     retries: int = RETRIES,
     pause: float = 30,
@@ -79,7 +79,6 @@ def refresh(
     Every step overwrites its tables atomically, so trying it again after `pause` seconds cannot
     double any rows. The outcome is left as a JSON file in `notices` below the Gold folder.
     """
-    predictions = gold.table(PREDICTIONS)
 
     def check_bronze() -> None:
         if valid_events(bronze).isEmpty():

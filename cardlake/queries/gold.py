@@ -77,7 +77,8 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run from Bronze to Gold; returns the hour table with the model's flags."""
     gold, silver = _scratch_gold(spark), scratch_table(spark, "silver")
     bronze = load(spark, data_dir, "bronze_records")
-    return refresh_report(gold, refresh(bronze, silver, Registry(spark, data_dir), gold))
+    version = refresh(bronze, silver, Registry(spark, data_dir), gold.table("predictions"), gold)
+    return refresh_report(gold, version)
 
 
 def approx_p95_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
