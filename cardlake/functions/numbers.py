@@ -1,5 +1,7 @@
 """Tolerant readers for numbers that arrive as text: what is unreadable becomes null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,21 @@ _PLAIN_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)\s*\z"
 _SCIENTIFIC_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\s*\z"
 
 
-def read_double(name: str) -> Column:
-    """Column `name` as a double. `NaN` and `Infinity` are read; an overflowing number is not."""
-    number = f"try_cast(`{name}` AS DOUBLE)"
-    overflowed = f"abs({number}) = double('Infinity') AND NOT contains(`{name}`, 'Infinity')"
-    # Unlike the branches of a CASE, the factors of a product share one evaluation of the cast.
-    return F.expr(f"{number} * IF({overflowed}, NULL, 1D)")
+def read_doubles(names: Sequence[str]) -> Column:
+    """The columns as one array of doubles. `NaN` and `Infinity` are read; an overflow is not.
+
+    An array is cast in a loop. A cast per column would generate a method that is too long for the
+    JVM to compile, and take five times as long.
+    """
+    texts = f"array({', '.join(f'`{name}`' for name in names)})"
+    numbers = f"try_cast({texts} AS ARRAY<DOUBLE>)"
+    overflowed = "abs(number) = double('Infinity') AND NOT contains(text, 'Infinity')"
+    return F.expr(
+        f"""IF(array_max({numbers}) < double('Infinity')
+               AND array_min({numbers}) > double('-Infinity'),
+           {numbers},
+           zip_with({texts}, {numbers}, (text, number) -> IF({overflowed}, NULL, number)))"""
+    )
 
 
 def read_decimal(name: str, decimal_type: str = AMOUNT_TYPE) -> Column:
@@ -35,6 +46,14 @@ def read_integer(name: str) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), whole.try_cast("int"))
 
 
+def magnitude_cell(name: str, resolution: int) -> Column:
+    """A cell number that never falls as the value rises; `resolution` cells span a factor of e."""
+    value = f"double(`{name}`)"
+    # The logarithm of a finite, non-zero double lies strictly between -746 and 710.
+    magnitude = f"least(ln(abs({value})), 710D) + 746D"
+    return F.expr(f"IF({value} = 0, 0L, floor(signum({value}) * ({magnitude}) * {resolution}))")
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(value) < float("inf")

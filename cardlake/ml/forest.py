@@ -5,7 +5,7 @@ Arrow batches down each tree at once; scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,22 @@ class _Trees:
                 is_tested[cells] = True
         return np.where(is_tested, credits / len(self.roots), np.nan)
 
+    def cut_back(self, depth: int) -> "_Trees":
+        children = self.right_and_left.reshape(-1, 2)
+        levels = [self.roots]
+        for _ in range(depth):
+            levels.append(np.unique(children[levels[-1]]))
+        is_leaf = self.inputs < 0
+        is_leaf[levels.pop()] = True
+        # MLlib takes back a split whose two leaves vote for the same class.
+        votes = self.fraud_shares > 0.5
+        for parents in reversed(levels):
+            right, left = children[parents].T
+            is_leaf[parents] |= is_leaf[right] & is_leaf[left] & (votes[right] == votes[left])
+        children = np.where(is_leaf[:, None], np.arange(len(is_leaf))[:, None], children)
+        inputs = np.where(is_leaf, -1, self.inputs)
+        return replace(self, inputs=inputs, right_and_left=children.ravel())
+
 
 def _matrix(columns: tuple[pa.Array, ...]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
@@ -72,9 +88,14 @@ def _input_columns() -> Iterator[Column]:
 
 
 class StoredForest:
-    """A random forest, loaded from the rows that one model version has in `forest_nodes`."""
+    """A random forest, as the registry stores it and as tasks walk it."""
+
+    def __init__(self, trees: _Trees):
+        self._trees = trees
 
-    def __init__(self, nodes: DataFrame):
+    @classmethod
+    def from_nodes(cls, nodes: DataFrame) -> "StoredForest":
+        """Load the rows that one model version has in `forest_nodes`."""
         table = nodes.limit(MAX_NODES + 1).toArrow()
         if not table.num_rows:
             raise NoModel("the model has no stored forest")
@@ -87,13 +108,21 @@ class StoredForest:
         is_leaf = column["feature_no"] == 0
         sides = (np.where(is_leaf, column["node_no"], column[n]) for n in ("right_no", "left_no"))
         children = [np.searchsorted(tree + column["node_no"], tree + side) for side in sides]
-        self._trees = _Trees(
+        trees = _Trees(
             roots=np.flatnonzero(column["node_no"] == 0),
             inputs=column["feature_no"].astype(np.int64) - 1,
             thresholds=column["threshold"],
             right_and_left=np.column_stack(children).ravel(),
             fraud_shares=column["fraud_weight"] / (column["legit_weight"] + column["fraud_weight"]),
         )
+        return cls(trees)
+
+    def cut_back(self, depth: int) -> "StoredForest":
+        """The forest that the same training would have grown if held to `depth`.
+
+        Trees grow level by level from the top, so a shallower forest is contained in a deeper one.
+        """
+        return StoredForest(self._trees.cut_back(depth))
 
     def score(self, transactions: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the mean, over the trees, of the fraud share in the leaf that a row reaches."""

@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.numbers import ratio
+from cardlake.functions.numbers import magnitude_cell, ratio
 from cardlake.functions.transactions import amount_sum, is_flagged, is_fraud
 from cardlake.operators.joins import lookup_table
 from cardlake.operators.ordered import running_sum, with_running
 from cardlake.sources.scratch import materialize
 
+# Probabilities are pooled into fine cells and those into coarse ones; see `area_under_roc`.
+FINE_CELLS = 1 << 31
+FINE_PER_COARSE = 1 << 21
+
 
 def flag_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of the flags, with the counts behind them; 0 where undefined."""
@@ -48,36 +52,41 @@ def _class_counts() -> list[Column]:
     return [F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("legits")]
 
 
-def _cutoffs(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The frauds and other transactions at each distinct probability, stored."""
-    cutoff = F.col("fraud_probability").alias("cutoff")
-    return materialize(scored.groupBy(*keys, cutoff).agg(*_class_counts()))
+def _pool(cells: DataFrame, keys: Sequence[str], parent: Column) -> DataFrame:
+    """Merge ordered `cell`s into their `parent`, adding the pairs that frauds win across them."""
+    siblings = Window.partitionBy(*keys, "parent").orderBy("cell")
+    legits_below = F.sum("legits").over(siblings) - F.col("legits")
+    return (
+        cells.withColumn("parent", parent)
+        .withColumn("wins", F.col("wins") + legits_below.cast("double") * F.col("frauds"))
+        .groupBy(*keys, "parent")
+        .agg(*(F.sum(name).alias(name) for name in cells.columns if name not in (*keys, "cell")))
+        .withColumnRenamed("parent", "cell")
+    )
 
 
-def _with_flag_counts(cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add how many transactions are `flagged`, and frauds `caught`, at or above each cutoff."""
-    counts = {
-        "caught": running_sum(F.col("frauds"), include_ties=True),
-        "flagged": running_sum(F.expr("frauds + legits"), include_ties=True),
-    }
-    descending = cutoffs.withColumn("_descending", -F.col("cutoff"))
-    return with_running(descending, counts, partition_by=keys, order_by="_descending")
+def _tied_cells(scored: DataFrame, keys: Sequence[str], cell: Column, *more: Column) -> DataFrame:
+    """Both classes counted per `cell`, within which a fraud wins half of its pairs."""
+    counts = scored.groupBy(*keys, cell.alias("cell")).agg(*_class_counts(), *more)
+    return counts.withColumn("wins", F.expr("0.5D * frauds * legits"))
 
 
-def _area_aggregates() -> list[Column]:
-    """Over ranked cutoffs: the class sizes and the share of pairs that the fraud wins."""
-    # Pairs are counted in decimals, which are exact where 64-bit integers would overflow.
-    half_wins = "sum(CAST(legits AS DECIMAL(18)) * CAST(2 * caught - frauds AS DECIMAL(19)))"
-    return [
-        F.sum("frauds").alias("fraud_count"),
-        F.sum("legits").alias("legit_count"),
-        F.expr(f"try_divide(double({half_wins}), 2D * sum(frauds) * sum(legits)) AS roc_auc"),
-    ]
+def _area(keys: Sequence[str]) -> list[str]:
+    share_won = "try_divide(wins, 1D * frauds * legits) AS roc_auc"
+    return [*keys, "frauds AS fraud_count", "legits AS legit_count", share_won]
 
 
 def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact area under the ROC curve, ties counting half; null without both classes."""
-    return _with_flag_counts(_cutoffs(scored, keys), keys).groupBy(*keys).agg(*_area_aggregates())
+    """The exact area under the ROC curve, ties counting half; null without both classes.
+
+    The scores are never ranked as a whole. Pairs are counted among the distinct values of a fine
+    cell, then among the fine cells of a coarse one, then among the coarse cells. However the
+    scores are distributed, none of these steps sorts more than a few million entries in a group.
+    """
+    values = _tied_cells(scored, keys, F.col("fraud_probability"))
+    fine = _pool(values, keys, magnitude_cell("cell", FINE_CELLS))
+    coarse = _pool(fine, keys, F.expr(f"cell div {FINE_PER_COARSE}"))
+    return _pool(coarse, keys, F.lit(0)).selectExpr(*_area(keys))
 
 
 def estimated_area_under_roc(
@@ -91,15 +100,11 @@ def estimated_area_under_roc(
     # Bins of 1/256 on the log-odds scale are finest near 0 and 1, where scores gather. The
     # margin limits a group to 18,000 of them.
     log_odds = "ln((fraud_probability + 1e-15) / (1 - fraud_probability + 1e-15))"
-    bins = scored.groupBy(*keys, F.expr(f"floor(256 * {log_odds}) AS bin")).agg(
-        *_class_counts(), F.expr("min(fraud_probability) < max(fraud_probability) AS is_mixed")
-    )
-    caught = F.sum("frauds").over(Window.partitionBy(*keys).orderBy(F.desc("bin")))
-    doubtful_pairs = "sum(IF(is_mixed, 1D * frauds * legits, 0))"
-    is_close = f"{doubtful_pairs} <= 2D * {tolerance} * sum(frauds) * sum(legits) AS is_close"
-    estimates = materialize(
-        bins.withColumn("caught", caught).groupBy(*keys).agg(*_area_aggregates(), F.expr(is_close))
-    )
+    is_mixed = F.expr("min(fraud_probability) < max(fraud_probability) AS is_mixed")
+    bins = _tied_cells(scored, keys, F.expr(f"floor(256 * {log_odds})"), is_mixed)
+    doubted = bins.withColumn("doubt", F.expr("IF(is_mixed, wins, 0)")).drop("is_mixed")
+    is_close = f"doubt <= {tolerance}D * frauds * legits AS is_close"
+    estimates = materialize(_pool(doubted, keys, F.lit(0)).selectExpr(*_area(keys), is_close))
     close, crowded = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close")
     if crowded.isEmpty():
         return close
@@ -111,10 +116,17 @@ def best_cutoff(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A cutoff flags the transactions at or above it.
     """
-    cutoffs = _cutoffs(scored, keys)
+    cutoff = F.col("fraud_probability").alias("cutoff")
+    cutoffs = materialize(scored.groupBy(*keys, cutoff).agg(*_class_counts()))
     all_frauds = cutoffs.groupBy(*keys).agg(F.sum("frauds").alias("all_frauds"))
+    at_or_above = {
+        "caught": running_sum(F.col("frauds"), include_ties=True),
+        "flagged": running_sum(F.expr("frauds + legits"), include_ties=True),
+    }
+    descending = cutoffs.withColumn("_descending", -F.col("cutoff"))
+    counted = with_running(descending, at_or_above, partition_by=keys, order_by="_descending")
     # Lowering the cutoff without catching another fraud can only lower F1.
-    curve = _with_flag_counts(cutoffs, keys).where("frauds > 0")
+    curve = counted.where("frauds > 0")
     points = curve.join(lookup_table(all_frauds), list(keys)).selectExpr(
         *keys,
         "frauds",

@@ -23,6 +23,8 @@ from cardlake.sources.tables import ParquetTable
 NO_STAGE, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 REGISTRY_TABLES = ("training_runs", "run_metrics", "model_stages", "forest_nodes")
 
+Model = StoredForest | FittedModel
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -46,7 +48,7 @@ class ModelVersion(NamedTuple):
     """A loaded model and its number in the registry."""
 
     number: int
-    model: StoredForest | FittedModel
+    model: Model
 
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add `fraud_probability`, `fraud_label` and `model_version`."""
@@ -110,7 +112,7 @@ class Registry:
             raise NoModel(f"no model version is in {stage}")
         nodes = self.read("forest_nodes").where(F.col("model_version") == number)
         try:
-            return ModelVersion(number, StoredForest(nodes))
+            return ModelVersion(number, StoredForest.from_nodes(nodes))
         except NoModel:
             return ModelVersion(number, self.saved_model(entries[number].run_id))
 

@@ -1,5 +1,6 @@
 """Fitting tree models with MLlib, on all training rows and with both classes weighing the same."""
 
+import math
 from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
@@ -18,6 +19,10 @@ from cardlake.functions.transactions import is_fraud, model_inputs
 from cardlake.ml.sampling import SEED
 from cardlake.schemas import MODEL_INPUTS
 
+# MLlib's tasks each send a histogram of fixed size, so very small ones cost more than they gain.
+MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 class Balance(NamedTuple):
     """How many transactions there are, and how many of them are frauds."""
@@ -99,13 +104,26 @@ class FittedModel:
         return list(zip(MODEL_INPUTS, self.classifier.featureImportances.toArray().tolist()))
 
 
+def _dealt_evenly(transactions: DataFrame, row_count: int) -> DataFrame:
+    """The rows in equal tasks and in a fixed order.
+
+    MLlib passes over them once per tree level, and draws its bootstrap samples by position. This
+    way a recomputed task draws the same, and the model does not depend on how rows are stored.
+    """
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
+    tasks = min(cores * waves, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    drawn = transactions.select(F.hash("event_id").alias("_draw"), *MODEL_INPUTS, "class")
+    return drawn.repartition(tasks, "_draw").sortWithinPartitions(*drawn.columns)
+
+
 def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedModel:
     """Fit a model on all `transactions`, of which `balance` holds the counts."""
     if not balance.smaller_class:
         raise NotEnoughData("training needs both frauds and other transactions")
     class_rows = F.when(is_fraud(), balance.frauds).otherwise(balance.rows - balance.frauds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = transactions.select(
+    examples = _dealt_evenly(transactions, balance.rows).select(
         _features(),
         is_fraud().cast("double").alias("label", metadata=two_classes),
         (balance.rows / 2 / class_rows).alias("weight"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.evaluation import once
-from cardlake.functions.numbers import read_decimal, read_double, read_integer
+from cardlake.functions.numbers import read_decimal, read_doubles, read_integer
 from cardlake.functions.text import STRICT_JSON, quote_bare_numbers
 from cardlake.operators.dedupe import one_per_event
 from cardlake.schemas import (
@@ -59,10 +59,17 @@ def parse_payloads(bronze: DataFrame, keep: Sequence[str] = AUDIT) -> DataFrame:
 
 def cast_payloads(parsed: DataFrame, amount_type: str = AMOUNT_TYPE) -> DataFrame:
     """Type the measures, the amount and the class; an unreadable one becomes null."""
-    typed = {measure: read_double(measure) for measure in MEASURES}
-    typed["amount"] = read_decimal("amount", amount_type)
-    typed["class"] = read_integer("class")
-    return parsed.withColumns(typed)
+    numbers = {
+        "_measures": read_doubles(MEASURES),
+        "amount": read_decimal("amount", amount_type),
+        "class": read_integer("class"),
+    }
+    return parsed.withColumns(numbers).selectExpr(
+        *(
+            f"get(_measures, {MEASURES.index(name)}) AS {name}" if name in MEASURES else f"`{name}`"
+            for name in parsed.columns
+        )
+    )
 
 
 def is_readable_sql(column: str) -> str:

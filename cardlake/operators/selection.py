@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.numbers import magnitude_cell
 from cardlake.operators.joins import lookup_table
 
 # Cells per factor e of the value: the coarse ones are 1.6% wide, the fine ones 0.0000015%.
@@ -17,14 +18,6 @@ FINE_CELLS = 1 << 26
 MAX_SORTED_ROWS = 1_000_000
 
 
-def _cell(name: str, resolution: int) -> Column:
-    """A cell number that never falls as the value rises, for doubles of any size."""
-    value = f"double(`{name}`)"
-    # The logarithm of a finite, non-zero double lies strictly between -746 and 710.
-    magnitude = f"least(ln(abs({value})), 710D) + 746D"
-    return F.expr(f"IF({value} = 0, 0L, floor(signum({value}) * ({magnitude}) * {resolution}))")
-
-
 def _holding_rank(counts: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Of counted cells, the one in which `_rank` falls, with `_rank` made relative to it."""
     in_order = Window.partitionBy(*keys, "slot").orderBy(*order_by)
@@ -50,7 +43,7 @@ def values_at_ranks(
     size = (F.sum(weight) if weight else F.count("*")).alias("_rows")
     wanted = [*keys, "group_size", "slot", "_rank"]
 
-    rows = rows.withColumn("_cell", _cell(order_by[0], COARSE_CELLS))
+    rows = rows.withColumn("_cell", magnitude_cell(order_by[0], COARSE_CELLS))
     group = Window.partitionBy(*keys)
     histogram = (
         rows.groupBy(*keys, "_cell")
@@ -67,7 +60,7 @@ def values_at_ranks(
     candidates = rows.join(cells.select(*wanted, "_cell"), [*keys, "_cell"])
 
     if not cells.where(F.col("_rows") > MAX_SORTED_ROWS).isEmpty():
-        fine_cell = _cell(order_by[0], FINE_CELLS)
+        fine_cell = magnitude_cell(order_by[0], FINE_CELLS)
         histogram = candidates.withColumn("_cell", fine_cell).groupBy(*wanted, "_cell").agg(size)
         cells = lookup_table(_holding_rank(histogram, keys, ["_cell"]).select(*wanted, "_cell"))
         candidates = rows.withColumn("_cell", fine_cell).join(cells, [*keys, "_cell"])

@@ -1,4 +1,4 @@
-"""Training jobs: fit, evaluate, log and register. All raise `NotEnoughData` without both classes."""
+"""Training jobs: fit, evaluate, log and register. Without both classes: `NotEnoughData`."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cardlake.errors import NotEnoughData
 from cardlake.functions.times import event_time, utc_week_start
 from cardlake.functions.transactions import fraud_label, is_fraud
+from cardlake.ml.forest import StoredForest, nodes_of_saved_forest
 from cardlake.ml.history import METRICS
 from cardlake.ml.metrics import area_under_roc, confusion_cells, flag_quality
-from cardlake.ml.registry import NO_STAGE, PRODUCTION, Registry, Run, new_run_ids
+from cardlake.ml.registry import NO_STAGE, PRODUCTION, Model, Registry, Run, new_run_ids
 from cardlake.ml.sampling import with_fold, with_split
 from cardlake.ml.training import (
     Balance,
@@ -32,7 +33,7 @@ from cardlake.operators.payload import clean_events
 from cardlake.schemas import REQUIRED
 from cardlake.session import in_parallel
 from cardlake.sources.datasets import small_frame
-from cardlake.sources.scratch import materialize, staged
+from cardlake.sources.scratch import materialize, scratch_folder, staged
 
 COMPARISON_SCHEMA = (
     "algorithm string, train_rows bigint, test_rows bigint, test_frauds bigint, "
@@ -51,13 +52,18 @@ CHALLENGE_SCHEMA = (
 _COUNTS = ("scored_count", "fraud_count", "flagged_count", "caught_count")
 
 
-def _evaluate(trials: Sequence[DataFrame]) -> list[Row]:
-    """The counts and `METRICS` of each set of scored test rows, all measured in one job."""
-    numbered = (
-        rows.selectExpr(f"{number} AS trial", "class", "fraud_probability")
-        for number, rows in enumerate(trials)
-    )
-    with staged(reduce(DataFrame.union, numbered)) as scored:
+def _trial_scores(test: DataFrame, models: Sequence[Model], first_trial: int = 0) -> DataFrame:
+    """The scores of several models from one pass over the `test` rows, numbered by `trial`."""
+    names = [f"_score_{number}" for number in range(len(models))]
+    for model, name in zip(models, names):
+        test = model.score(test, name)
+    scores = test.select("class", F.posexplode(F.array(*names)).alias("n", "fraud_probability"))
+    return scores.selectExpr(f"n + {first_trial} AS trial", "class", "fraud_probability")
+
+
+def _evaluate(trial_scores: DataFrame) -> list[Row]:
+    """The counts and `METRICS` of each trial, in order."""
+    with staged(trial_scores) as scored:
         quality = flag_quality(scored.withColumn("fraud_label", fraud_label()), ["trial"])
         areas = area_under_roc(scored, ["trial"]).select("trial", "roc_auc")
         return sorted(quality.join(areas, "trial").collect(), key=lambda row: row.trial)
@@ -107,7 +113,7 @@ def train_and_register(
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     balance = balance_of(train)
     models = in_parallel(spark, lambda recipe: fit(recipe, train, balance), recipes)
-    results = _evaluate([model.score(test) for model in models])
+    results = _evaluate(_trial_scores(test, models))
 
     runs = [_run(*trial, {"train_rows": balance.rows}) for trial in zip(run_ids, recipes, results)]
     in_parallel(spark, lambda trial: _save(registry, *trial), zip(runs, models, results))
@@ -140,9 +146,13 @@ def tune_depth(
     folds: int = 3,
     recipe: ForestRecipe = ForestRecipe(num_trees=20),
 ) -> DataFrame:
-    """Cross-validate the forest at each depth and log every trial; ties go to the shallowest."""
+    """Cross-validate the forest at each depth and log every trial; ties go to the shallowest.
+
+    Only the deepest forest of each fold is fitted. The others are cut back from it.
+    """
     spark = transactions.sparkSession
-    trials = list(product(sorted(depths), range(folds)))
+    depths = sorted(set(depths))
+    trials = list(product(range(folds), depths))
     run_ids = new_run_ids(len(trials))
     dealt = with_fold(transactions.select("event_id", *REQUIRED), folds)
     balances = _balances(dealt, "fold")
@@ -150,22 +160,25 @@ def tune_depth(
     if whole.smaller_class < folds:
         raise NotEnoughData("every fold needs both frauds and other transactions")
 
-    def held_out_scores(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
+    def held_out_scores(fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
         balance = _together([b for other, b in balances.items() if other != fold])
-        model = fit(replace(recipe, max_depth=depth), dealt.where(~is_held_out), balance)
-        return model.score(dealt.where(is_held_out))
-
-    results = _evaluate(in_parallel(spark, held_out_scores, trials))
+        fitted = fit(replace(recipe, max_depth=depths[-1]), dealt.where(~is_held_out), balance)
+        path = f"{scratch_folder(spark, 'forest')}/model"
+        fitted.classifier.save(path)
+        deepest = StoredForest.from_nodes(nodes_of_saved_forest(spark, path, version=0))
+        forests = [deepest.cut_back(depth) for depth in depths]
+        return _trial_scores(dealt.where(is_held_out), forests, fold * len(depths))
+
+    results = _evaluate(reduce(DataFrame.union, in_parallel(spark, held_out_scores, range(folds))))
     registry.log_runs(
         [
             _run(run_id, replace(recipe, max_depth=depth), result, {"fold": fold})
-            for run_id, (depth, fold), result in zip(run_ids, trials, results)
+            for run_id, (fold, depth), result in zip(run_ids, trials, results)
         ]
     )
-    areas = {depth: [] for depth in sorted(depths)}
-    for (depth, _), result in zip(trials, results):
+    areas = {depth: [] for depth in depths}
+    for (_, depth), result in zip(trials, results):
         areas[depth].append(result.roc_auc)
     best = max(areas, key=lambda depth: mean(areas[depth]))
     rows = [(d, *whole, min(a), mean(a), max(a), d == best) for d, a in areas.items()]
@@ -216,7 +229,7 @@ def challenge_production(
             raise NotEnoughData("the test needs both frauds and other transactions")
         balance = balance_of(transactions)
         candidate = fit(recipe, transactions, balance)
-        held, result = _evaluate([production.model.score(test), candidate.score(test)])
+        held, result = _evaluate(_trial_scores(test, [production.model, candidate]))
 
     promoted = result.roc_auc > held.roc_auc
     run = _run(run_id, recipe, result, {"train_rows": balance.rows})

@@ -6,12 +6,12 @@ from cardlake.operators import delivery
 from cardlake.operators.quality import bronze_report
 from cardlake.plans.bronze import compact_by_date, inventory, quarantine_invalid
 from cardlake.queries.support import scratch_table
-from cardlake.sources.datasets import load
+from cardlake.sources.datasets import load, load_spread
 
 
 def check_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, validity and freshness of Bronze. `require_passed` turns the row into a gate."""
-    return bronze_report(load(spark, data_dir, "bronze_records"))
+    return bronze_report(load_spread(spark, data_dir, "bronze_records"))
 
 
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,13 @@ def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that Silver drops as invalid, with the reason and the fields at fault."""
     quarantine = scratch_table(spark, "quarantine")
-    quarantine_invalid(load(spark, data_dir, "bronze_records"), quarantine)
+    quarantine_invalid(load_spread(spark, data_dir, "bronze_records"), quarantine)
     return quarantine.read()
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every Bronze row, by ingest hour, as invalid, duplicate or kept."""
-    return delivery.reconcile_layers(load(spark, data_dir, "bronze_records"))
+    return delivery.reconcile_layers(load_spread(spark, data_dir, "bronze_records"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrived more than once, and whether their copies really are alike."""
-    return delivery.redelivered_events(load(spark, data_dir, "bronze_records"))
+    return delivery.redelivered_events(load_spread(spark, data_dir, "bronze_records"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that payloads carry each day, to notice new, misspelt or vanishing ones."""
-    return delivery.payload_fields_by_day(load(spark, data_dir, "bronze_records"))
+    return delivery.payload_fields_by_day(load_spread(spark, data_dir, "bronze_records"))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cardlake.plans.gold import (
 )
 from cardlake.plans.refresh import refresh, refresh_report
 from cardlake.queries.support import empty_without_input, scratch_table
-from cardlake.sources.datasets import load
+from cardlake.sources.datasets import load, load_spread
 from cardlake.sources.scratch import scratch_folder
 
 
@@ -64,7 +64,8 @@ def gold_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load(spark, data_dir, "card_transactions")
     customers, ledger = scratch_table(spark, "customers"), scratch_table(spark, "ledger")
     start_customer_totals(history, customers)
-    add_to_customer_totals(history, load(spark, data_dir, "bronze_records"), customers, ledger)
+    bronze = load_spread(spark, data_dir, "bronze_records")
+    add_to_customer_totals(history, bronze, customers, ledger)
     return customers.read().drop("delivery_no")
 
 
@@ -76,7 +77,7 @@ def gold_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run from Bronze to Gold; returns the hour table with the model's flags."""
     gold, silver = _scratch_gold(spark), scratch_table(spark, "silver")
-    bronze = load(spark, data_dir, "bronze_records")
+    bronze = load_spread(spark, data_dir, "bronze_records")
     version = refresh(bronze, silver, Registry(spark, data_dir), gold.table("predictions"), gold)
     return refresh_report(gold, version)
 

@@ -9,7 +9,7 @@ from cardlake.plans.publish import publish_lines
 from cardlake.plans.refresh import load_lines
 from cardlake.queries.support import scratch_table
 from cardlake.schemas import PAYLOAD_COLUMNS
-from cardlake.sources.datasets import load
+from cardlake.sources.datasets import load_spread
 from cardlake.sources.scratch import scratch_folder
 from cardlake.sources.topic import FolderTopic
 
@@ -21,7 +21,7 @@ def _published(
     spark: SparkSession, data_dir: str, limit: int = 0, base_time: datetime | None = None
 ) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    publish_lines(load(spark, data_dir, "csv_lines"), topic, limit, base_time)
+    publish_lines(load_spread(spark, data_dir, "csv_lines"), topic, limit, base_time)
     return from_messages(topic.read(spark))
 
 
@@ -47,7 +47,7 @@ def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV rows over the topic and Bronze to Silver; return what arrives there."""
     silver = scratch_table(spark, "silver")
     load_lines(
-        load(spark, data_dir, "csv_lines"),
+        load_spread(spark, data_dir, "csv_lines"),
         FolderTopic(scratch_folder(spark, "topic")),
         scratch_folder(spark, "bronze"),
         scratch_folder(spark, "checkpoint"),

@@ -14,23 +14,23 @@ from cardlake.plans.silver import (
 )
 from cardlake.queries.support import scratch_table
 from cardlake.schemas import POSITION, REQUIRED
-from cardlake.sources.datasets import load
+from cardlake.sources.datasets import load, load_spread
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 payload fields of every Bronze row as text, with the audit columns."""
-    return parse_payloads(load(spark, data_dir, "bronze_records")).drop("is_malformed")
+    return parse_payloads(load_spread(spark, data_dir, "bronze_records")).drop("is_malformed")
 
 
 def payload_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of every Bronze row, each null where it is unreadable."""
-    parsed = parse_payloads(load(spark, data_dir, "bronze_records"))
+    parsed = parse_payloads(load_spread(spark, data_dir, "bronze_records"))
     return cast_payloads(parsed).select(*POSITION, *REQUIRED)
 
 
 def event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning copy of every valid event, and how many valid copies it has."""
-    events = valid_events(load(spark, data_dir, "bronze_records"))
+    events = valid_events(load_spread(spark, data_dir, "bronze_records"))
     narrow = events.select("event_id", *POSITION, "event_timestamp", "amount", "class")
     return one_per_event(narrow, count_as="copies")
 
@@ -38,7 +38,7 @@ def event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver from Bronze: one typed row per valid event, with eight features."""
     silver = scratch_table(spark, "silver")
-    build_silver(load(spark, data_dir, "bronze_records"), silver)
+    build_silver(load_spread(spark, data_dir, "bronze_records"), silver)
     return silver.read()
 
 
@@ -51,7 +51,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Bronze into a copy of the typed transactions; return it with each row's fate."""
     transactions = scratch_table(spark, "transactions")
     start_transactions(load(spark, data_dir, "card_transactions"), transactions)
-    merge_bronze(load(spark, data_dir, "bronze_records"), transactions)
+    merge_bronze(load_spread(spark, data_dir, "bronze_records"), transactions)
     return transactions.read()
 
 
@@ -60,4 +60,4 @@ def rolling_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load(spark, data_dir, "card_transactions")
     means = scratch_table(spark, "trailing-means")
     start_trailing_means(history, means)
-    return repair_trailing_means(history, load(spark, data_dir, "bronze_records"), means)
+    return repair_trailing_means(history, load_spread(spark, data_dir, "bronze_records"), means)

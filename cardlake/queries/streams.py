@@ -5,45 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.ml.registry import Registry
 from cardlake.queries.support import empty_without_input, scratch_table
 from cardlake.schemas import PAYLOAD_COLUMNS, POSITION, TABLES
-from cardlake.sources.datasets import load, stream_files, table_path
+from cardlake.sources.datasets import load, spread, stream_files, table_path
 from cardlake.sources.scratch import scratch_folder
 from cardlake.streaming import events, scoring, totals
 from cardlake.streaming.ingest import ingest, read_bronze
 from cardlake.streaming.runner import read_appended
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), name)
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_stream(spark, data_dir, "topic_records"), data_dir, "topic_records")
+
+
 def _checkpoint(spark: SparkSession) -> str:
     return scratch_folder(spark, "checkpoint")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Bronze, storing exactly what arrives; return the table."""
-    path = scratch_folder(spark, "bronze")
-    ingest(_stream(spark, data_dir), path, _checkpoint(spark)).awaitTermination()
+    records, path = _stream(spark, data_dir, "topic_records"), scratch_folder(spark, "bronze")
+    ingest(records, path, _checkpoint(spark)).awaitTermination()
     return read_bronze(spark, path)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a typed, valid and deduplicated table of transactions straight from the topic."""
-    table = scratch_table(spark, "transactions")
-    events.keep_transactions(_stream(spark, data_dir), table, _checkpoint(spark)).awaitTermination()
+    records, table = _records(spark, data_dir), scratch_table(spark, "transactions")
+    events.keep_transactions(records, table, _checkpoint(spark)).awaitTermination()
     return table.read().select(*PAYLOAD_COLUMNS, *POSITION)
 
 
 def stream_bounded_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered events while remembering each id for only a day; return those let through."""
-    records, path = _stream(spark, data_dir), scratch_folder(spark, "first-deliveries")
+    records, path = _records(spark, data_dir), scratch_folder(spark, "first-deliveries")
     events.append_first_deliveries(records, path, _checkpoint(spark)).awaitTermination()
     return read_appended(spark, path, TABLES["card_transactions"]).drop("_ingested_at")
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add time and amount features to arriving events, standardised against the history."""
-    records, path = _stream(spark, data_dir), scratch_folder(spark, "features")
+    records, path = _records(spark, data_dir), scratch_folder(spark, "features")
     history = load(spark, data_dir, "card_transactions")
     events.append_features(records, history, path, _checkpoint(spark)).awaitTermination()
     return read_appended(spark, path, events.EVENT_FEATURES_SCHEMA)
@@ -51,28 +55,28 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_last_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's mean of five amounts current, despite late and repeated events."""
-    records, customers = _stream(spark, data_dir), scratch_table(spark, "customers")
+    records, customers = _records(spark, data_dir), scratch_table(spark, "customers")
     events.keep_customer_means(records, customers, _checkpoint(spark)).awaitTermination()
     return customers.read().drop("recent")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving, invalid and incomplete records per hour as they come."""
-    records, hours = _stream(spark, data_dir), scratch_table(spark, "quality")
+    records, hours = _records(spark, data_dir), scratch_table(spark, "quality")
     totals.keep_quality_counts(records, hours, _checkpoint(spark)).awaitTermination()
     return hours.read()
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals and the fraud rate per hour of event time current, late events included."""
-    records, hours = _stream(spark, data_dir), scratch_table(spark, "hours")
+    records, hours = _records(spark, data_dir), scratch_table(spark, "hours")
     totals.keep_hourly_totals(records, hours, _checkpoint(spark)).awaitTermination()
     return hours.read()
 
 
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merchant totals current by adding streamed events to the history."""
-    records, merchants = _stream(spark, data_dir), scratch_table(spark, "merchants")
+    records, merchants = _records(spark, data_dir), scratch_table(spark, "merchants")
     history = load(spark, data_dir, "card_transactions")
     totals.keep_merchant_totals(records, history, merchants, _checkpoint(spark)).awaitTermination()
     return merchants.read()
@@ -81,7 +85,7 @@ def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_input(scoring.ALERTS_SCHEMA)
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving events with the Production model and emit each alert once."""
-    records, path = _stream(spark, data_dir), scratch_folder(spark, "alerts")
+    records, path = _records(spark, data_dir), scratch_folder(spark, "alerts")
     registry = Registry(spark, data_dir)
     scoring.append_alerts(records, registry, path, _checkpoint(spark)).awaitTermination()
     return read_appended(spark, path, scoring.ALERTS_SCHEMA)

@@ -7,7 +7,7 @@ from cardlake.ml.sampling import with_class_weight, with_split
 from cardlake.ml.training import BoostingRecipe, ForestRecipe
 from cardlake.plans import train
 from cardlake.queries.support import empty_without_input
-from cardlake.sources.datasets import load
+from cardlake.sources.datasets import load, load_spread
 from cardlake.sources.scratch import scratch_folder
 
 
@@ -63,5 +63,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, and promote in a copy of the registry if that beats Production on new events."""
     registry = Registry(spark, data_dir).copy_to(scratch_folder(spark, "registry"))
     transactions = load(spark, data_dir, "card_transactions")
-    bronze = load(spark, data_dir, "bronze_records")
+    bronze = load_spread(spark, data_dir, "bronze_records")
     return train.challenge_production(transactions, bronze, registry)

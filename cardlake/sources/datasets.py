@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardlake.schemas import TABLES
+from cardlake.schemas import ROW_KEYS, TABLES
+from cardlake.sources.files import Location
+
+# Less than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 128 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +24,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out the rows of a table, read as a batch or a stream, before costly work on each.
+
+    A row group is read by one task, so a table kept as a single file can leave most cores idle.
+    Any other table is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    file = Location(spark, table_path(data_dir, name))
+    if not file.is_file():
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, file.size() // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, *ROW_KEYS[name]) if tasks > 2 * file.row_groups() else rows
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `load`, for a table whose rows are about to be parsed; see `spread`."""
+    return spread(load(spark, data_dir, name), data_dir, name)
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int = 0) -> DataFrame:
     """The Parquet files at or below `path`, as a stream with the schema of the table `name`."""
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)

@@ -28,15 +28,20 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     batch_limit: int = 0
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records from the earliest one on, or from where a checkpoint left off."""
-        options = {
+    def read_options(self, tasks: int) -> dict[str, str]:
+        """The source's options. It cuts busy partitions into offset ranges to reach `tasks`."""
+        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
+            **limit,
         }
-        if self.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records from the earliest one on, or from where a checkpoint left off."""
+        options = self.read_options(spark.sparkContext.defaultParallelism)
         return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
