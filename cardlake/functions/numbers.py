@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardlake.schemas import AMOUNT_TYPE
 
 _PLAIN_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)\s*\z"
-_SCIENTIFIC_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\s*\z"
 
 
 def read_doubles(names: Sequence[str]) -> Column:
@@ -33,17 +32,16 @@ def read_decimal(name: str, decimal_type: str = AMOUNT_TYPE) -> Column:
     text = F.col(name)
     size = F.abs(text.try_cast("double"))
     # Exponents such as 1e-999999999 make even try_cast fail, so they never reach it.
-    number = F.when(size < 1e-40, F.lit(0).cast(decimal_type)).when(
-        size < 1e40, text.try_cast(decimal_type)
-    )
-    return F.when(text.rlike(_SCIENTIFIC_NUMBER), number)
+    zero = F.lit(0).cast(decimal_type)
+    return F.when(size < 1e-40, zero).when(size < 1e40, text.try_cast(decimal_type))
 
 
 def read_integer(name: str) -> Column:
     """Column `name` as an int with any fraction cut off; exponents are not accepted."""
     text = F.col(name)
     whole = F.regexp_replace(text, r"(?s)^\s*(?<sign>[+-]?)(?<digits>\d*).*", "${sign}0${digits}")
-    return F.when(text.rlike(_PLAIN_NUMBER), whole.try_cast("int"))
+    truncated = F.when(text.rlike(_PLAIN_NUMBER), whole.try_cast("int"))
+    return F.coalesce(text.try_cast("int"), truncated)
 
 
 def magnitude_cell(name: str, resolution: int) -> Column:

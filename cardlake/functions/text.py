@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-_ONLY_STRING_FIELDS = r'^\{(?:"[^"]*+": ?"[^"]*+(?<!\\)",? ?)*+\}\z'
 _NEXT_BARE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
@@ -19,8 +18,10 @@ def quote_bare_numbers(message: Column) -> Column:
     Spark's parser would pass them through a double, so that `1.50` lost its zero and a long
     amount its cents. Messages that hold only strings, as nearly all do, skip the rewrite.
     """
+    # A pattern over the whole message would cost almost as much as parsing it.
+    has_unquoted_end = F.replace(message, F.lit('",')).contains(",") | ~message.endswith('"}')
     rewritten = F.regexp_replace(message, _NEXT_BARE_NUMBER, '$1"$2"')
-    return F.when(message.rlike(_ONLY_STRING_FIELDS), message).otherwise(rewritten)
+    return F.when(has_unquoted_end, rewritten).otherwise(message)
 
 
 def csv_fields(line: Column) -> Column:

@@ -19,22 +19,35 @@ from cardlake.sources.scratch import materialize
 FINE_CELLS = 1 << 31
 FINE_PER_COARSE = 1 << 21
 
+_SHARE_WON = "try_divide(wins, 1D * frauds * legits) AS roc_auc"
+
+
+def _class_counts() -> list[Column]:
+    return [F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("legits")]
+
+
+def _flag_counts() -> list[Column]:
+    caught = is_fraud() & is_flagged()
+    return [F.count_if(is_flagged()).alias("flagged"), F.count_if(caught).alias("caught")]
+
+
+def _flag_figures() -> list[Column]:
+    """What `_class_counts` and `_flag_counts` say about the flags."""
+    return [
+        F.expr("frauds + legits AS scored_count"),
+        F.expr("frauds AS fraud_count"),
+        F.expr("flagged AS flagged_count"),
+        F.expr("caught AS caught_count"),
+        ratio("caught", "flagged").alias("precision"),
+        ratio("caught", "frauds").alias("recall"),
+        ratio(F.expr("2 * caught"), F.expr("flagged + frauds")).alias("f1"),
+    ]
+
 
 def flag_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of the flags, with the counts behind them; 0 where undefined."""
-    counts = scored.groupBy(*keys).agg(
-        F.count("*").alias("scored_count"),
-        F.count_if(is_fraud()).alias("fraud_count"),
-        F.count_if(is_flagged()).alias("flagged_count"),
-        F.count_if(is_fraud() & is_flagged()).alias("caught_count"),
-    )
-    return counts.withColumns(
-        {
-            "precision": ratio("caught_count", "flagged_count"),
-            "recall": ratio("caught_count", "fraud_count"),
-            "f1": ratio(F.expr("2 * caught_count"), F.expr("flagged_count + fraud_count")),
-        }
-    )
+    counts = scored.groupBy(*keys).agg(*_class_counts(), *_flag_counts())
+    return counts.select(*keys, *_flag_figures())
 
 
 def confusion_cells(quality: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,10 +61,6 @@ def confusion_cells(quality: DataFrame, keys: Sequence[str]) -> DataFrame:
     return quality.selectExpr(*keys, cells)
 
 
-def _class_counts() -> list[Column]:
-    return [F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("legits")]
-
-
 def _pool(cells: DataFrame, keys: Sequence[str], parent: Column) -> DataFrame:
     """Merge ordered `cell`s into their `parent`, adding the pairs that frauds win across them."""
     siblings = Window.partitionBy(*keys, "parent").orderBy("cell")
@@ -72,8 +81,15 @@ def _tied_cells(scored: DataFrame, keys: Sequence[str], cell: Column, *more: Col
 
 
 def _area(keys: Sequence[str]) -> list[str]:
-    share_won = "try_divide(wins, 1D * frauds * legits) AS roc_auc"
-    return [*keys, "frauds AS fraud_count", "legits AS legit_count", share_won]
+    return [*keys, "frauds AS fraud_count", "legits AS legit_count", _SHARE_WON]
+
+
+def _exact_wins(scored: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
+    """Per group, both classes, any further `counts` and the pairs that the fraud `wins`."""
+    values = _tied_cells(scored, keys, F.col("fraud_probability"), *counts)
+    fine = _pool(values, keys, magnitude_cell("cell", FINE_CELLS))
+    coarse = _pool(fine, keys, F.expr(f"cell div {FINE_PER_COARSE}"))
+    return _pool(coarse, keys, F.lit(0))
 
 
 def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,10 +99,13 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     cell, then among the fine cells of a coarse one, then among the coarse cells. However the
     scores are distributed, none of these steps sorts more than a few million entries in a group.
     """
-    values = _tied_cells(scored, keys, F.col("fraud_probability"))
-    fine = _pool(values, keys, magnitude_cell("cell", FINE_CELLS))
-    coarse = _pool(fine, keys, F.expr(f"cell div {FINE_PER_COARSE}"))
-    return _pool(coarse, keys, F.lit(0)).selectExpr(*_area(keys))
+    return _exact_wins(scored, keys).selectExpr(*_area(keys))
+
+
+def model_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of `flag_quality` and the exact `roc_auc`, from a single pass over the scores."""
+    counts = _exact_wins(scored, keys, *_flag_counts())
+    return counts.select(*keys, *_flag_figures(), F.expr(_SHARE_WON))
 
 
 def estimated_area_under_roc(

@@ -123,7 +123,8 @@ def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedMode
         raise NotEnoughData("training needs both frauds and other transactions")
     class_rows = F.when(is_fraud(), balance.frauds).otherwise(balance.rows - balance.frauds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = _dealt_evenly(transactions, balance.rows).select(
+    dealt = _dealt_evenly(transactions, balance.rows)
+    examples = dealt.select(
         _features(),
         is_fraud().cast("double").alias("label", metadata=two_classes),
         (balance.rows / 2 / class_rows).alias("weight"),
@@ -135,5 +136,10 @@ def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedMode
         minInstancesPerNode=recipe.min_leaf_rows,
         seed=recipe.seed,
     )
-    # The copy leaves out the training summary, which holds a session that tasks cannot be sent.
-    return FittedModel(estimator.fit(examples).copy())
+    # MLlib plans its input four times over, which uncached would mean four shuffles.
+    dealt.persist()
+    try:
+        # The copy leaves out the training summary, which holds a session that tasks cannot be sent.
+        return FittedModel(estimator.fit(examples).copy())
+    finally:
+        dealt.unpersist()

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardlake.functions.evaluation import once
 from cardlake.operators.ranges import MAX_RANGES, KeyRanges, cut_into_ranges
 
 
@@ -38,7 +37,7 @@ def with_lookback(
     seen_in = F.when(ranges.key() >= ranges.lead_in(home), F.array(home, home + 1)).otherwise(
         F.array(home)
     )
-    placed = rows.withColumn("_home", ranges.number()).withColumn("_range", F.explode(seen_in))
+    placed = ranges.place(rows, "_home").withColumn("_range", F.explode(seen_in))
     if near is not None:
         wanted = placed.where(near).select("_range").distinct()
         # There are at most MAX_RANGES range numbers.
@@ -84,7 +83,7 @@ def with_running(
     `order_by` may have ties. It has to be an integer column unless all aggregates include them.
     """
     ranges = cut_into_ranges(rows, [*partition_by, order_by], row_count=row_count)
-    placed = rows.withColumn("_range", once(ranges.number()))
+    placed = ranges.place(rows, "_range")
     on_cut = ranges.key().eqNullSafe(ranges.cut(F.col("_range") - 1))
     placed = placed.withColumn("_on_cut", on_cut).withColumn(
         "_block", F.expr("2 * _range - int(_on_cut)")

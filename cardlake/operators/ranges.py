@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cardlake.functions.evaluation import once
+
 ROWS_PER_RANGE = 10_000
 MIN_RANGES = 16
 MAX_RANGES = 32_768
@@ -20,10 +22,6 @@ SAMPLES_PER_RANGE = 128
 MAX_SAMPLES = 1 << 20
 
 
-def _json_array(items: Sequence[str]) -> str:
-    return f"[{','.join(items)}]"
-
-
 @dataclass(frozen=True)
 class KeyRanges:
     """Ranges of a composite key, numbered from 0; keys are held as JSON objects.
@@ -40,16 +38,18 @@ class KeyRanges:
         """The row's key, comparable with `cut` and `lead_in`."""
         return F.struct(*self.key_type.names)
 
-    def number(self) -> Column:
-        """The row's range, found by descending a search tree of the cuts level by level."""
-        strides = [1 << level for level in reversed(range(len(self.cuts).bit_length()))]
-        levels = [_json_array(self.cuts[stride - 1 :: 2 * stride]) for stride in strides]
-        tree = F.from_json(F.lit(_json_array(levels)), ArrayType(ArrayType(self.key_type)))
-
-        def descend(node: Column, level: Column) -> Column:
-            return node * 2 + F.when(self.key() >= F.get(level, node), 1).otherwise(0)
+    def place(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: the row's range, found by a binary search among the cuts.
 
-        return F.aggregate(tree, F.lit(0), descend)
+        Every step of the search is a projection of its own, which keeps it in generated code.
+        """
+        key, node = self.key(), F.lit(0)
+        for level in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << level
+            pivot = self._element(self.cuts[stride - 1 :: 2 * stride], node)
+            rows = rows.withColumn(name, node * 2 + F.when(key >= pivot, 1).otherwise(0))
+            node = F.col(name)
+        return rows.withColumn(name, once(node))
 
     def cut(self, index: Column) -> Column:
         """The key at which range `index` ends and the next begins; null if there is none."""
@@ -60,7 +60,7 @@ class KeyRanges:
         return self._element(self.lead_ins, index)
 
     def _element(self, keys: Sequence[str], index: Column) -> Column:
-        return F.get(F.from_json(F.lit(_json_array(keys)), ArrayType(self.key_type)), index)
+        return F.get(F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type)), index)
 
 
 def cut_into_ranges(

@@ -16,7 +16,7 @@ from cardlake.functions.times import event_time, utc_week_start
 from cardlake.functions.transactions import fraud_label, is_fraud
 from cardlake.ml.forest import StoredForest, nodes_of_saved_forest
 from cardlake.ml.history import METRICS
-from cardlake.ml.metrics import area_under_roc, confusion_cells, flag_quality
+from cardlake.ml.metrics import confusion_cells, model_quality
 from cardlake.ml.registry import NO_STAGE, PRODUCTION, Model, Registry, Run, new_run_ids
 from cardlake.ml.sampling import with_fold, with_split
 from cardlake.ml.training import (
@@ -63,10 +63,8 @@ def _trial_scores(test: DataFrame, models: Sequence[Model], first_trial: int = 0
 
 def _evaluate(trial_scores: DataFrame) -> list[Row]:
     """The counts and `METRICS` of each trial, in order."""
-    with staged(trial_scores) as scored:
-        quality = flag_quality(scored.withColumn("fraud_label", fraud_label()), ["trial"])
-        areas = area_under_roc(scored, ["trial"]).select("trial", "roc_auc")
-        return sorted(quality.join(areas, "trial").collect(), key=lambda row: row.trial)
+    results = model_quality(trial_scores.withColumn("fraud_label", fraud_label()), ["trial"])
+    return sorted(results.collect(), key=lambda row: row.trial)
 
 
 def _run(run_id: int, recipe: Recipe, result: Row, extra: Mapping[str, object]) -> Run:

@@ -42,7 +42,10 @@ _PAIRS = ", ".join(
     for a, b in combinations(REQUIRED, 2)
 )
 
+# The row of nulls makes every pair appear, also for an empty table.
 PAIRWISE_CORRELATION = f"""
 SELECT a AS feature_a, b AS feature_b, count(*) FILTER (isfinite(x + y)) AS row_count,
        nullif(corr(x, y) FILTER (isfinite(x + y)), 'NaN'::DOUBLE) AS correlation
-FROM (SELECT unnest([{_PAIRS}], recursive := true) FROM card_transactions) GROUP BY ALL"""
+FROM (SELECT unnest([{_PAIRS}], recursive := true)
+      FROM (FROM card_transactions UNION ALL BY NAME SELECT NULL AS class))
+GROUP BY ALL"""

@@ -9,6 +9,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -21,6 +22,7 @@ from cardlake.sources.files import Location
 from cardlake.sources.scratch import staged
 
 FORMAT_SETTING = "spark.cardlake.tableFormat"
+SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
 Check = Callable[[DataFrame], None]
 
@@ -36,6 +38,31 @@ def _same_key(keys: Sequence[str]) -> str:
     return " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in keys)
 
 
+def _merged(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    when: str,
+    update: Mapping[str, str] | None,
+) -> DataFrame:
+    """The `stored` rows with the `changes` applied; see `ParquetTable.merge`."""
+
+    def outcome(name: str) -> str:
+        replacement = (update or {}).get(name, f"new.`{name}`")
+        return (
+            f"CASE WHEN _is_old IS NULL THEN new.`{name}` WHEN _is_replaced THEN {replacement} "
+            f"ELSE old.`{name}` END AS `{name}`"
+        )
+
+    old = stored.selectExpr("*", "true AS _is_old").alias("old")
+    new = changes.selectExpr("*", "true AS _is_new").alias("new")
+    return (
+        old.join(new, F.expr(_same_key(keys)), "full")
+        .selectExpr("*", f"_is_old AND _is_new AND ({when}) AS _is_replaced")
+        .selectExpr(*map(outcome, stored.columns))
+    )
+
+
 @dataclass(frozen=True)
 class _Version:
     """What a Parquet table consists of. `parts` are folders and files below its `_data`."""
@@ -54,12 +81,14 @@ class ParquetTable:
     """Parquet files that are never changed, and numbered lists of those that are current.
 
     Every write goes to a new folder and becomes visible with the next list in `_versions`.
-    A folder without such lists is read as plain Parquet.
+    A folder without such lists is read as plain Parquet. A merge rewrites a table of at most
+    `small_bytes` whole, so that frequent small batches do not splinter it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, small_bytes: int = SMALL_TABLE_BYTES):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.small_bytes = small_bytes
 
     def exists(self) -> bool:
         return self._version_file(1).exists() or self._holds_plain_parquet()
@@ -88,9 +117,11 @@ class ParquetTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
         version = self._extensible(rows)
-        part = self._write(version, rows)
-        if not version.has_had(batch):
-            self._publish(version, [*version.parts, part], batch)
+        if version.has_had(batch):
+            # A stateful stream commits its state only if every batch is computed to its end.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
+            self._publish(version, [*version.parts, self._write(version, rows)], batch)
 
     def replace_partitions(self, rows: DataFrame, column: str, check: Check | None = None) -> None:
         """Replace the folder of every value of `column` in `rows`, and leave the others alone."""
@@ -116,41 +147,37 @@ class ParquetTable:
 
         `changes` has one row per key, and null is a key like any other. `when` and the values of
         `update` are SQL over the rows `old` and `new`; columns not in `update` take the new value.
-        Only files that hold a replaced row are rewritten.
+        Of a large table, only the files that hold a replaced row are rewritten.
         """
         version = self._extensible(changes)
-        if not version.parts:
+        if not version.parts or version.has_had(batch):
             self.append(changes, batch)
-            return
-        same_key = F.expr(_same_key(keys))
-        columns = [
-            f"IF(_file IS NULL, new.`{name}`, {update[name]}) AS `{name}`"
-            if update and name in update
-            else f"new.`{name}`"
-            for name in changes.columns
-        ]
-        with staged(changes) as stored_changes:
-            if version.has_had(batch):
-                return
-            new = stored_changes.alias("new")
-            # The semi join lets Spark filter the table by a small batch instead of shuffling it.
-            matched = (
-                self._scan(version, version.parts, "_metadata.file_path AS _file")
-                .alias("old")
-                .join(new, same_key, "left_semi")
-            )
-            outcome = matched.join(new, same_key, "right").where(f"_file IS NULL OR ({when})")
-            added = [self._write(version, outcome.selectExpr(*columns, "_file"))]
-
-        schema = StructType.fromJson(version.schema).add("_file", "string")
-        replacing = self._scan(replace(version, schema=schema.jsonValue()), added).where(
-            "_file IS NOT NULL"
-        )
-        stale = {self._relative(row[0]) for row in replacing.select("_file").distinct().collect()}
-        if stale:
-            old = self._scan(version, sorted(stale)).alias("old")
-            added.append(self._write(version, old.join(replacing.alias("new"), same_key, "anti")))
-        self._publish(version, [*self._parts_without(version, stale), *added], batch)
+        elif self._is_small(version):
+            merged = _merged(self._scan(version, version.parts), changes, keys, when, update)
+            self._publish(version, [self._write(version, merged)], batch)
+        else:
+            with staged(changes) as new, staged(self._locate(version, new, keys, when)) as located:
+                files = located.select("_file").dropna().distinct().collect()
+                stale = {self._relative(uri) for (uri,) in files}
+                rows = located.drop("_file")
+                if stale:
+                    rows = _merged(self._scan(version, sorted(stale)), rows, keys, when, update)
+                parts = [*self._parts_without(version, stale), self._write(version, rows)]
+            self._publish(version, parts, batch)
+
+    def _locate(
+        self, version: _Version, changes: DataFrame, keys: Sequence[str], when: str
+    ) -> DataFrame:
+        """The `changes` that take effect, each with the `_file` of the row it replaces, if any."""
+        same_key, new = F.expr(_same_key(keys)), changes.alias("new")
+        old = self._scan(version, version.parts, "_metadata.file_path AS _file").alias("old")
+        # The semi join lets Spark filter the table by a small batch instead of shuffling it.
+        matched = old.join(new, same_key, "left_semi").join(new, same_key, "right")
+        return matched.where(f"_file IS NULL OR ({when})").select("new.*", "_file")
+
+    def _is_small(self, version: _Version) -> bool:
+        sizes = (Location(self.spark, f"{self.path}/_data/{part}").size() for part in version.parts)
+        return all(total <= self.small_bytes for total in accumulate(sizes))
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
