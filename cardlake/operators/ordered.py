@@ -92,25 +92,24 @@ def with_running(
     block = ["_block", *partition_by]
     salt = F.when(F.col("_on_cut"), F.pmod(F.xxhash64(*rows.columns), MAX_RANGES))
     window = Window.partitionBy(*block, "_salt").orderBy(order_by)
-    within_block = placed.withColumn("_salt", salt).withColumns(
-        {
-            f"_own_{name}": running.aggregate(running.value).over(
-                window.rangeBetween(Window.unboundedPreceding, 0 if running.include_ties else -1)
-            )
-            for name, running in columns.items()
-        }
-    )
 
+    def within_block(running: Running) -> Column:
+        frame = window.rangeBetween(Window.unboundedPreceding, 0 if running.include_ties else -1)
+        # To Spark, a frame that ends just before null still holds all the nulls.
+        has_frame = F.lit(running.include_ties) | F.isnotnull(order_by)
+        return F.when(~F.col("_on_cut") & has_frame, running.aggregate(running.value).over(frame))
+
+    partial = placed.withColumn("_salt", salt).withColumns(
+        {name: within_block(running) for name, running in columns.items()}
+    )
     # There are at most two carried rows per cut.
     carried = F.broadcast(_carried_over(placed, columns, partition_by, ranges))
     same_block = F.expr(" AND ".join(f"`{name}` <=> `_of_{name}`" for name in block))
     totals = [
-        running.combine(
-            F.col(f"_carried_{name}"), F.when(~F.col("_on_cut"), F.col(f"_own_{name}"))
-        ).alias(name)
+        running.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
         for name, running in columns.items()
     ]
-    return within_block.join(carried, same_block, "left").select(*rows.columns, *totals)
+    return partial.join(carried, same_block, "left").select(*rows.columns, *totals)
 
 
 def _carried_over(

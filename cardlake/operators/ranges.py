@@ -68,6 +68,7 @@ def cut_into_ranges(
 ) -> KeyRanges:
     """Sample the columns `key` and cut their ascending order, nulls first, into ranges.
 
+    A key that holds more rows than a range should is among the cuts.
     `row_count` saves a pass where it is known; an estimate will do, as it only sizes the sample.
     """
     row_count = max(1, rows.count() if row_count is None else row_count)
@@ -77,9 +78,10 @@ def cut_into_ranges(
 
     keys = rows.select(*key)
     sample = keys.sample(sample_size / row_count, seed=0).selectExpr(
-        "sort_array(collect_set(struct(*))) AS keys"
+        "sort_array(collect_list(struct(*))) AS keys"
     )
-    cut_indexes = f"filter(transform(keys, (key, i) -> i), i -> i > 0 AND i % {stride} = 0)"
+    is_cut = f"i = {stride} OR i > 0 AND i % {stride} = 0 AND keys[i] != keys[i - {stride}]"
+    cut_indexes = f"filter(transform(keys, (key, i) -> i), i -> {is_cut})"
     cuts, lead_ins = sample.selectExpr(
         f"transform({cut_indexes}, i -> to_json(keys[i]))",
         f"transform({cut_indexes}, i -> to_json(keys[i - {lookback}]))",
