@@ -5,285 +5,120 @@ missing or an option is wrong.
 """
 
 import logging
-import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
-from cardlake.errors import JobRefused, MissingInput, NoModel
-from cardlake.ml.registry import NO_STAGE, PRODUCTION, STAGES, Registry
-from cardlake.ml.training import BoostingRecipe, ForestRecipe
-from cardlake.operators import quality
-from cardlake.plans.bronze import compact_by_date, quarantine_invalid
-from cardlake.plans.gold import Gold
-from cardlake.plans.predict import predict_all, predict_missing
-from cardlake.plans.publish import publish_files
-from cardlake.plans.refresh import refresh
-from cardlake.plans.silver import build_silver
-from cardlake.plans.train import train_and_register
+from cardlake import commands
+from cardlake.errors import JobRefused, MissingInput
+from cardlake.ml.registry import NO_STAGE, STAGES
+from cardlake.ml.training import ForestRecipe
+from cardlake.plans.train import TUNED_DEPTHS
 from cardlake.queries.catalog import all_queries
 from cardlake.session import get_session
 from cardlake.settings import add_settings
-from cardlake.sources.files import Location
-from cardlake.sources.scratch import staged
-from cardlake.sources.tables import FORMAT_SETTING, open_table
-from cardlake.sources.topic import FolderTopic, KafkaTopic, Topic
-from cardlake.streaming import events, scoring, totals
-from cardlake.streaming.ingest import ingest, read_bronze, replay_files
+from cardlake.sources.scratch import scratch_scope
+from cardlake.sources.tables import FORMAT_SETTING
 
 log = logging.getLogger("cardlake")
 
-# The replay modes: how many files a batch admits (0: all), and how often a batch starts.
-REPLAY_MODES = {
-    "slow": (1, "1 second"),
-    "realistic": (1, "200 milliseconds"),
-    "fast": (0, "0 seconds"),
-}
-STREAMS = (
-    "transactions",
-    "first-deliveries",
-    "features",
-    "customer-means",
-    "quality",
-    "hourly-totals",
-    "merchant-totals",
-    "alerts",
-)
+# Adds the subcommand for a function of `commands`, with options for the named settings.
+AddCommand = Callable[..., ArgumentParser]
 
 
-def _topic(args: Namespace, servers: str, batch_limit: int = 0) -> Topic:
-    if args.topic_folder:
-        return FolderTopic(f"{args.topic_folder.rstrip('/')}/{args.topic}", args.topic, batch_limit)
-    return KafkaTopic(servers, args.topic, batch_limit)
+def instant(text: str) -> datetime:
+    """An ISO 8601 option, UTC if it has no zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
-    if not Location(spark, args.bronze).exists():
-        raise MissingInput(f"there is no table at {args.bronze}")
-    return read_bronze(spark, args.bronze)
-
-
-def _await(query: StreamingQuery) -> None:
-    """Wait for a stream to end, and stop it on SIGINT or SIGTERM."""
-    received = []
-    previous = {
-        number: signal.signal(number, lambda caught, _: received.append(caught))
-        for number in (signal.SIGINT, signal.SIGTERM)
-    }
-    try:
-        while not query.awaitTermination(1):
-            if received:
-                log.info("stopping; the next start resumes from the checkpoint")
-                query.stop()
-                return
-    finally:
-        for number, handler in previous.items():
-            signal.signal(number, handler)
-
-
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish CSV rows to the topic as JSON events."""
-    print(publish_files(spark, args.csv, _topic(args, args.broker), args.limit, args.backfill_from))
-
-
-def _replay(spark: SparkSession, args: Namespace) -> None:
-    """Publish CSV files as they land in a folder."""
-    files, interval = REPLAY_MODES[args.mode]
-    interval = None if args.once else interval
-    topic = _topic(args, args.broker)
-    _await(replay_files(spark, args.csv, topic, args.checkpoint, interval, files))
-
-
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Stream the topic into Bronze."""
-    records = _topic(args, args.servers, args.batch_limit).stream(spark)
-    interval = None if args.once else args.interval
-    _await(ingest(records, args.bronze, args.bronze_checkpoint, interval))
-
-
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current straight from the topic."""
-    records = _topic(args, args.servers, args.batch_limit).stream(spark)
-    table, silver = open_table(spark, args.output), open_table(spark, args.silver)
-    pace = (args.checkpoint, None if args.once else args.interval)
-    match args.job:
-        case "transactions":
-            query = events.keep_transactions(records, table, *pace)
-        case "first-deliveries":
-            query = events.append_first_deliveries(records, table.path, *pace)
-        case "features":
-            query = events.append_features(records, silver.read(), table.path, *pace)
-        case "customer-means":
-            query = events.keep_customer_means(records, table, *pace)
-        case "quality":
-            query = totals.keep_quality_counts(records, table, *pace)
-        case "hourly-totals":
-            query = totals.keep_hourly_totals(records, table, *pace)
-        case "merchant-totals":
-            query = totals.keep_merchant_totals(records, silver.read(), table, *pace)
-        case _:
-            registry = Registry(spark, args.registry)
-            query = scoring.append_alerts(records, registry, table.path, *pace)
-    _await(query)
-
-
-def _check(spark: SparkSession, args: Namespace) -> None:
-    """Print the report on a table, and fail unless it passes."""
-    silver = open_table(spark, args.silver)
-    match args.table:
-        case "bronze":
-            report = quality.bronze_report(_bronze(spark, args))
-        case "silver":
-            report = quality.silver_report(silver.read())
-        case _:
-            predictions = open_table(spark, args.predictions).read()
-            report = quality.score_log_report(predictions, silver.read())
-    with staged(report) as stored:
-        stored.show(100, truncate=False)
-        quality.require_passed(stored, args.table)
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Write the invalid Bronze rows, with reasons, to a table."""
-    quarantine_invalid(_bronze(spark, args), open_table(spark, args.output))
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy Bronze into few large files per ingest date."""
-    compact_by_date(_bronze(spark, args), open_table(spark, args.output), args.date)
-
-
-def _silver(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild Silver from Bronze."""
-    build_silver(_bronze(spark, args), open_table(spark, args.silver))
-
-
-def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train on Silver, log the run and register the model."""
-    recipes = [ForestRecipe(args.trees, args.depth), *([BoostingRecipe()] if args.boosted else [])]
-    silver, registry = open_table(spark, args.silver).read(), Registry(spark, args.registry)
-    training = train_and_register(silver, registry, recipes, args.stage)
-    training.comparison.show(truncate=False)
-    log.info("registered model version %d in stage %s", training.model_version, args.stage)
-
-
-def _promote(spark: SparkSession, args: Namespace) -> None:
-    """Put a model version, by default that of the best run, into Production."""
-    registry = Registry(spark, args.registry)
-    if args.version is not None:
-        registry.set_stage(args.version, PRODUCTION)
-    elif registry.promote_best_run() is None:
-        raise NoModel("no finished run has a roc_auc")
-
-
-def _predict(spark: SparkSession, args: Namespace) -> None:
-    """Score Silver with the Production model."""
-    job = predict_missing if args.only_missing else predict_all
-    silver = open_table(spark, args.silver).read()
-    job(silver, Registry(spark, args.registry), open_table(spark, args.predictions))
-
-
-def _gold(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the four Gold tables."""
-    silver, scores = (open_table(spark, path).read() for path in (args.silver, args.predictions))
-    Gold(spark, args.gold).build(silver, scores).show(truncate=False)
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Check Bronze, rebuild Silver, score it and rebuild Gold."""
-    silver, predictions = open_table(spark, args.silver), open_table(spark, args.predictions)
-    registry, gold = Registry(spark, args.registry), Gold(spark, args.gold)
-    refresh(read_bronze(spark, args.bronze), silver, registry, predictions, gold)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
-
-
-def _list_queries() -> None:
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-
-
-def _count(text: str) -> int:
+def count(text: str) -> int:
+    """An option that is a whole number from 0."""
     if int(text) < 0:
         raise ValueError(text)
     return int(text)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="cardlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def command(run: Callable[[SparkSession, Namespace], None], *settings: str) -> ArgumentParser:
-        name = run.__name__.lstrip("_")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        add_settings(options, *settings, "table-format")
-        return options
-
+def _add_topic_commands(add: AddCommand) -> None:
     publishing = ("csv", "broker", "topic", "topic-folder")
     subscribing = ("servers", "topic", "topic-folder")
 
-    publish = command(_publish, *publishing)
-    publish.add_argument("--limit", type=_count, default=0, help="rows to publish (0: all)")
+    publish = add(commands.run_publish, *publishing)
+    publish.add_argument("--limit", type=count, default=0, help="rows to publish (0: all)")
     publish.add_argument(
-        "--backfill-from", type=_instant, help="use repeatable ids, and this instant plus `Time`"
+        "--backfill-from", type=instant, help="use repeatable ids, and this instant plus `Time`"
     )
-
-    replay = command(_replay, *publishing)
-    replay.add_argument("--mode", choices=REPLAY_MODES, default="fast", help="how fast to admit")
-    ingesting = command(_ingest, *subscribing, "bronze", "bronze-checkpoint")
-    stream = command(_stream, *subscribing, "silver", "registry")
-    stream.add_argument("job", choices=STREAMS)
+    replay = add(commands.run_replay, *publishing)
+    replay.add_argument("--mode", choices=commands.REPLAY_MODES, default="fast", help="the pace")
+    ingest = add(commands.run_ingest, *subscribing, "bronze", "bronze-checkpoint")
+    stream = add(commands.run_stream, *subscribing, "silver", "registry")
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("--output", required=True, help="table to write")
     for options in (replay, stream):
         options.add_argument("--checkpoint", required=True, help="folder to resume from")
-    for options in (ingesting, stream):
+    for options in (ingest, stream):
         options.add_argument("--interval", default="0 seconds", help="time between batches")
         options.add_argument(
-            "--batch-limit", type=_count, default=0, help="records, or files, per batch (0: all)"
+            "--batch-limit", type=count, default=0, help="records, or files, per batch (0: all)"
         )
-    for options in (replay, ingesting, stream):
+    for options in (replay, ingest, stream):
         options.add_argument("--once", action="store_true", help="end when nothing is waiting")
 
-    check = command(_check, "bronze", "silver", "predictions")
+
+def _add_table_commands(add: AddCommand) -> None:
+    add(commands.run_silver, "bronze", "silver")
+    add(commands.run_gold, "silver", "predictions", "gold")
+    add(commands.run_refresh, "bronze", "silver", "registry", "predictions", "gold")
+    add(commands.run_dashboard, "silver", "registry", "predictions", "gold")
+    check = add(commands.run_check, "bronze", "silver", "predictions")
     check.add_argument("table", choices=("bronze", "silver", "predictions"))
-    compact = command(_compact, "bronze")
+    merge = add(commands.run_merge, "bronze")
+    merge.add_argument("--since", type=instant, help="skip the rows ingested before this instant")
+    compact = add(commands.run_compact, "bronze")
     compact.add_argument("--date", type=date.fromisoformat, help="rewrite only this ingest date")
-    for options in (stream, compact, command(_quarantine, "bronze")):
+    for options in (merge, compact, add(commands.run_quarantine, "bronze")):
         options.add_argument("--output", required=True, help="table to write")
-    command(_silver, "bronze", "silver")
+    tidy = add(commands.run_tidy)
+    tidy.add_argument("path", help="the table")
+    tidy.add_argument("--rewrite", action="store_true", help="first gather its small files")
+
 
-    train = command(_train, "silver", "registry")
-    train.add_argument("--trees", type=_count, default=ForestRecipe.num_trees, help="forest size")
-    train.add_argument("--depth", type=_count, default=ForestRecipe.max_depth, help="tree depth")
+def _add_model_commands(add: AddCommand) -> None:
+    train = add(commands.run_train, "silver", "registry")
     train.add_argument("--boosted", action="store_true", help="let boosted trees compete")
     train.add_argument("--stage", choices=STAGES, default=NO_STAGE, help="stage of the new version")
-    command(_promote, "registry").add_argument("--version", type=int, help="model version")
-    predict = command(_predict, "silver", "registry", "predictions")
+    for options in (train, add(commands.run_retrain, "bronze", "silver", "registry")):
+        options.add_argument("--trees", type=count, default=ForestRecipe.num_trees, help="how many")
+        options.add_argument("--depth", type=count, default=ForestRecipe.max_depth, help="at most")
+    tune = add(commands.run_tune, "silver", "registry")
+    tune.add_argument("--depths", type=count, nargs="+", default=TUNED_DEPTHS, help="to be tried")
+    promote = add(commands.run_promote, "registry")
+    promote.add_argument("--version", type=int, help="model version")
+    predict = add(commands.run_predict, "silver", "registry", "predictions")
     predict.add_argument("--only-missing", action="store_true", help="append the lacking scores")
 
-    command(_gold, "silver", "predictions", "gold")
-    command(_refresh, "bronze", "silver", "registry", "predictions", "gold")
 
-    query = command(_query)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cardlake", description=__doc__)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(run: Callable[[SparkSession, Namespace], None], *settings: str) -> ArgumentParser:
+        name = run.__name__.removeprefix("run_")
+        options = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        add_settings(options, *settings, "table-format")
+        return options
+
+    _add_topic_commands(add)
+    _add_table_commands(add)
+    _add_model_commands(add)
+    query = add(commands.run_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `cardlake list`")
     query.add_argument("data_dir", help="folder that holds <table>.parquet")
     query.add_argument("--output", help="write the result to this new folder instead of showing it")
-    commands.add_parser("list", help="List the ready-made queries.")
+    subcommands.add_parser("list", help="List the ready-made queries.")
     return parser
 
 
@@ -291,7 +126,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        _list_queries()
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -299,7 +135,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.table_format:
         spark.conf.set(FORMAT_SETTING, args.table_format)
     try:
-        args.run(spark, args)
+        with scratch_scope():
+            args.run(spark, args)
     except JobRefused as reason:
         log.error("%s", reason)
         return 2 if isinstance(reason, MissingInput) else 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.transactions import is_flagged
 from cardlake.operators.dedupe import last_per_key
+from cardlake.operators.joins import lookup_table
 
 METRICS = ("precision", "recall", "f1", "roc_auc")
 STAGE_ORDER = ("changed_at", "change_id")
@@ -41,12 +42,7 @@ def run_overview(runs: DataFrame, metrics: DataFrame, stages: DataFrame) -> Data
 
 def scores_by_stage(scores: DataFrame, stages: DataFrame) -> DataFrame:
     """How many scores each version delivered in each stage, `Unregistered` before its first."""
-    scorings = (
-        scores.select("event_id", "model_version", "scored_at", "fraud_label")
-        .distinct()
-        .groupBy("model_version", "scored_at")
-        .agg(F.count("*").alias("scores"), F.count_if(is_flagged()).alias("flags"))
-    )
+    scorings = scores.select("event_id", "model_version", "scored_at", "fraud_label").distinct()
     in_order = Window.partitionBy("model_version").orderBy(*STAGE_ORDER)
     periods = stages.select(
         F.col("model_version").alias("version"),
@@ -56,11 +52,11 @@ def scores_by_stage(scores: DataFrame, stages: DataFrame) -> DataFrame:
     )
     during = "model_version = version AND scored_at >= since AND (scored_at < until) IS NOT FALSE"
     return (
-        scorings.join(periods, F.expr(during), "left")
+        scorings.join(lookup_table(periods), F.expr(during), "left")
         .groupBy("model_version", F.coalesce("stage", F.lit("Unregistered")).alias("stage"))
         .agg(
-            F.sum("scores").alias("score_count"),
-            F.sum("flags").alias("flagged_count"),
+            F.count("*").alias("score_count"),
+            F.count_if(is_flagged()).alias("flagged_count"),
             F.min("scored_at").alias("first_scored_at"),
             F.max("scored_at").alias("last_scored_at"),
         )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.evaluation import once
-from cardlake.functions.times import event_time, utc_date
+from cardlake.functions.numbers import ratio
+from cardlake.functions.times import event_time
 from cardlake.functions.transactions import amount_sum, is_flagged, is_fraud
-from cardlake.operators.features import amount_statistics, with_amount_bin, with_zscore
+from cardlake.operators.features import amount_statistics, dated, with_amount_bin, with_zscore
 from cardlake.operators.joins import lookup_table
 from cardlake.operators.scores import with_latest_score
 from cardlake.operators.totals import totals, with_fraud_rate
@@ -49,16 +49,10 @@ def alerts(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_event_date(transactions: DataFrame) -> DataFrame:
-    """The transactions with a readable time, and its UTC date."""
-    date = once(utc_date(event_time()))
-    return transactions.withColumn("event_date", date).where("event_date IS NOT NULL")
-
-
 def daily_trend(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     """Volume, frauds and model flags per day, with the fraud rate of the past seven days."""
     days = (
-        with_latest_score(_with_event_date(transactions), scores, "left")
+        with_latest_score(dated(transactions), scores, "left")
         .groupBy("event_date")
         .agg(
             *totals(),
@@ -76,7 +70,7 @@ def daily_trend(transactions: DataFrame, scores: DataFrame) -> DataFrame:
 def worst_merchants(transactions: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's merchants with the highest fraud amount."""
     merchant_days = (
-        _with_event_date(transactions)
+        dated(transactions)
         .groupBy("event_date", *MERCHANT)
         .agg(
             F.count("*").alias("transaction_count"),
@@ -91,3 +85,27 @@ def worst_merchants(transactions: DataFrame, per_day: int = 10) -> DataFrame:
     rank = F.row_number().over(worst_first).alias("merchant_rank")
     ranked = merchant_days.select("event_date", rank, *merchant_days.columns[1:])
     return ranked.where(F.col("merchant_rank") <= per_day)
+
+
+def queue_outcomes(transactions: DataFrame, scores: DataFrame, per_day: int = 100) -> DataFrame:
+    """What analysts catch if they can examine only each day's `per_day` highest scores."""
+    days = dated(transactions)
+    riskiest = Window.partitionBy("event_date").orderBy(F.desc("fraud_probability"), "event_id")
+    examined = (
+        with_latest_score(days, scores)
+        .withColumn("_rank", F.row_number().over(riskiest))
+        .where(F.col("_rank") <= per_day)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("examined_count"),
+            F.min("fraud_probability").alias("lowest_probability"),
+            F.count_if(is_fraud()).alias("caught_count"),
+            amount_sum(F.when(is_fraud(), F.col("amount"))).alias("caught_amount"),
+        )
+    )
+    frauds = days.where(is_fraud()).groupBy("event_date").count()
+    return examined.join(frauds, "event_date", "left").select(
+        *examined.columns,
+        ratio("caught_count", "examined_count").alias("precision"),
+        ratio("caught_count", "count").alias("recall"),
+    )

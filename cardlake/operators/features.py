@@ -10,15 +10,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from cardlake.functions.evaluation import once
 from cardlake.functions.times import event_time, utc_date, utc_hour
 from cardlake.functions.transactions import (
     AMOUNT_BIN_EDGES,
     amount_bin,
     amount_bin_number,
+    is_fraud,
     model_inputs,
 )
 from cardlake.operators.ordered import running_max, running_sum, with_lookback, with_running
-from cardlake.schemas import CUSTOMER, FEATURES, TOTAL_TYPE
+from cardlake.schemas import CUSTOMER, FEATURES, MERCHANT, TOTAL_TYPE
 
 # The trailing mean covers five rows; an amount more than two deviations above the mean is high.
 TRAILING_ROWS = 5
@@ -46,6 +48,12 @@ def with_time_features(transactions: DataFrame) -> DataFrame:
     )
 
 
+def dated(transactions: DataFrame) -> DataFrame:
+    """The transactions with a readable event time, and its UTC date as `event_date`."""
+    date = once(utc_date(event_time()))
+    return transactions.withColumn("event_date", date).where("event_date IS NOT NULL")
+
+
 def with_amount_bin(transactions: DataFrame, edges: Sequence[int] = AMOUNT_BIN_EDGES) -> DataFrame:
     """Add `amount_bin`: low, medium, high or very_high."""
     return transactions.withColumn("amount_bin", amount_bin(edges))
@@ -229,3 +237,24 @@ def customer_velocity(transactions: DataFrame) -> DataFrame:
         f"IF(_time IS NULL, NULL, CAST(_amount AS {TOTAL_TYPE})) AS amount_last_hour",
         "_time - _previous AS micros_since_previous",
     )
+
+
+def merchant_fraud_history(transactions: DataFrame) -> DataFrame:
+    """For each transaction, how often its merchant saw fraud at strictly earlier times.
+
+    Unlike the rate in Gold it holds neither the row's own label nor a later one, so a model may
+    learn from it. Rows without a readable event time get nulls and count for no other row.
+    """
+    timed = transactions.select(
+        "event_id", *MERCHANT, "class", F.unix_micros(event_time()).alias("_time")
+    )
+    is_timed = F.isnotnull("_time")
+    counts = {
+        "prior_count": running_sum(is_timed.cast("int"), include_ties=False),
+        "prior_frauds": running_sum((is_timed & is_fraud()).cast("int"), include_ties=False),
+    }
+    return (
+        with_running(timed, counts, partition_by=MERCHANT, order_by="_time")
+        .select("event_id", *(F.when(is_timed, F.zeroifnull(name)).alias(name) for name in counts))
+        .withColumn("prior_fraud_rate", F.try_divide("prior_frauds", "prior_count"))
+    )

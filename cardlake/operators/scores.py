@@ -1,8 +1,11 @@
 """Reading the append-only score log, in which an event may be scored many times."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.times import MICROS_PER_SECOND, utc_date
 from cardlake.functions.transactions import is_usable_score
 from cardlake.operators.dedupe import last_per_key
 
@@ -42,3 +45,22 @@ def unscored(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     """The transactions for which no model has delivered a usable score."""
     scored = scores.where(is_usable_score()).selectExpr("event_id AS _scored_id").distinct()
     return transactions.join(scored, F.expr("event_id <=> _scored_id"), "left_anti")
+
+
+def waits_by_day(
+    transactions: DataFrame, scores: DataFrame, deadline: timedelta = timedelta(hours=2)
+) -> DataFrame:
+    """Per ingest date, the seconds until the first usable score, and how many met the deadline."""
+    firsts = scores.where(is_usable_score()).groupBy("event_id").agg(F.min("scored_at").alias("at"))
+    wait = (F.unix_micros("at") - F.unix_micros("_ingested_at")) / MICROS_PER_SECOND
+    return (
+        transactions.join(firsts, "event_id", "left")
+        .groupBy(utc_date("_ingested_at").alias("ingest_date"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count(wait).alias("scored_count"),
+            F.count_if(wait <= deadline.total_seconds()).alias("timely_count"),
+            F.avg(wait).alias("mean_wait"),
+            F.max(wait).alias("max_wait"),
+        )
+    )

@@ -65,7 +65,8 @@ def values_at_ranks(
         cells = lookup_table(_holding_rank(histogram, keys, ["_cell"]).select(*wanted, "_cell"))
         candidates = rows.withColumn("_cell", fine_cell).join(cells, [*keys, "_cell"])
 
-    values = candidates.groupBy(*wanted, *order_by).agg(size)
+    # Partitioned by the keys alone, the result can be grouped by them without another shuffle.
+    values = candidates.groupBy(*wanted, *order_by).agg(size).repartition(*keys)
     return _holding_rank(values, keys, order_by).select(*keys, "group_size", "slot", *order_by)
 
 

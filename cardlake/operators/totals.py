@@ -6,13 +6,13 @@ than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cardlake.functions.evaluation import once
 from cardlake.functions.transactions import amount_sum, is_fraud, party_id
 from cardlake.operators.selection import exact_percentile
 from cardlake.schemas import CUSTOMER, MERCHANT, TOTAL_TYPE
-from cardlake.sources.scratch import materialize
 
 TOTALS = ("transaction_count", "total_amount", "fraud_count")
 
@@ -71,28 +71,35 @@ def merchant_totals(transactions: DataFrame) -> DataFrame:
     return totals_by(transactions, MERCHANT).select(party_id(MERCHANT).alias("merchant_id"), "*")
 
 
-def for_all_hours(by_hour: DataFrame, zero: Sequence[str]) -> DataFrame:
-    """Exactly the hours 0 to 23; in one that `by_hour` lacks, the columns `zero` are 0."""
-    hours = by_hour.sparkSession.range(24, numPartitions=1).selectExpr("int(id) transaction_hour")
-    return hours.join(F.broadcast(by_hour), "transaction_hour", "left").fillna(0, list(zero))
+def _in_every_hour(rows: DataFrame) -> GroupedData:
+    """The rows grouped by `transaction_hour` 0 to 23. Each hour has one more row, of nulls."""
+    hours = rows.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS transaction_hour")
+    timed = rows.where("transaction_hour IS NOT NULL")
+    return timed.unionByName(hours, allowMissingColumns=True).groupBy("transaction_hour")
+
+
+def _hours_and_amounts(transactions: DataFrame) -> DataFrame:
+    hour = once(F.col("transaction_hour")).alias("transaction_hour")
+    return transactions.select(hour, "amount", "class")
 
 
 def hour_totals(transactions: DataFrame) -> DataFrame:
     """Totals, fraud rate and exact 95th-percentile amount for each `transaction_hour`."""
-    hour = ["transaction_hour"]
-    by_amount = materialize(transactions.groupBy(*hour, "amount").agg(*totals())).dropna(subset=hour)
-    p95 = exact_percentile(by_amount, hour, "amount", 95, "p95_amount", weight="transaction_count")
-    by_hour = with_fraud_rate(by_amount.groupBy(*hour).agg(*summed_totals()))
-    return for_all_hours(by_hour.join(F.broadcast(p95), hour), zero=TOTALS)
+    rows = _hours_and_amounts(transactions)
+    sums = rows.groupBy("transaction_hour").agg(*totals())
+    p95 = exact_percentile(rows, ["transaction_hour"], "amount", 95, "p95_amount")
+    hours = _in_every_hour(sums.unionByName(p95, allowMissingColumns=True)).agg(
+        *summed_totals(), F.max("p95_amount").alias("p95_amount")
+    )
+    return with_fraud_rate(hours).select("transaction_hour", *TOTALS, "fraud_rate", "p95_amount")
 
 
 def estimated_hour_p95(transactions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Each hour's 95th-percentile amount from one pass, off by at most `rank_error` of its rows."""
     p95 = F.percentile_approx(F.col("amount").cast("double"), 0.95, int(1 / rank_error))
-    by_hour = transactions.groupBy("transaction_hour").agg(
-        F.count("*").alias("transaction_count"), p95.alias("p95_amount")
+    return _in_every_hour(_hours_and_amounts(transactions)).agg(
+        F.count("amount").alias("transaction_count"), p95.alias("p95_amount")
     )
-    return for_all_hours(by_hour, zero=["transaction_count"])
 
 
 def estimated_customers(transactions: DataFrame, log2_registers: int = 14) -> DataFrame:

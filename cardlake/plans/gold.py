@@ -25,7 +25,8 @@ from cardlake.operators.totals import (
 )
 from cardlake.schemas import CUSTOMER, FEATURES
 from cardlake.session import in_parallel
-from cardlake.sources.scratch import materialize, staged
+from cardlake.sources.datasets import small_frame
+from cardlake.sources.scratch import staged
 from cardlake.sources.tables import Table, open_table
 
 log = logging.getLogger(__name__)
@@ -84,14 +85,15 @@ class Gold:
             self.write_hours,
         ]
         in_parallel(self.spark, lambda write: write(silver), writes)
-        summary = materialize(self.summary())
-        overall = summary.where(F.col("table_name") == BY_MERCHANT).first()
+        summary = self.summary()
+        rows = summary.collect()
+        overall = next(row for row in rows if row.table_name == BY_MERCHANT)
         log.info(
             "Gold covers %d transactions with a fraud rate of %.3f%%",
             overall.transaction_count,
             100 * overall.fraud_count / max(overall.transaction_count, 1),
         )
-        return summary
+        return small_frame(self.spark, summary.schema.toDDL(), rows)
 
     def summary(self) -> DataFrame:
         """For each table as it is stored: its rows, and the totals of the transactions it covers."""

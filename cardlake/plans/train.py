@@ -35,6 +35,8 @@ from cardlake.session import in_parallel
 from cardlake.sources.datasets import small_frame
 from cardlake.sources.scratch import materialize, scratch_folder, staged
 
+TUNED_DEPTHS = (4, 6, 8)
+
 COMPARISON_SCHEMA = (
     "algorithm string, train_rows bigint, test_rows bigint, test_frauds bigint, "
     "flagged_count bigint, caught_count bigint, precision double, recall double, f1 double, "
@@ -140,7 +142,7 @@ def _together(balances: Sequence[Balance]) -> Balance:
 def tune_depth(
     transactions: DataFrame,
     registry: Registry,
-    depths: Sequence[int] = (4, 6, 8),
+    depths: Sequence[int] = TUNED_DEPTHS,
     folds: int = 3,
     recipe: ForestRecipe = ForestRecipe(num_trees=20),
 ) -> DataFrame:

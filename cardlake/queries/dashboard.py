@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.ml.history import run_overview
 from cardlake.operators import dashboard
+from cardlake.operators.exposure import exposed_customers
 from cardlake.operators.rings import frauds_with_ring
 from cardlake.queries.support import scratch_table
 from cardlake.sources.datasets import load
@@ -45,6 +46,16 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return frauds_with_ring(load(spark, data_dir, "card_transactions"))
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants that cards visited in the week before their first fraud, as likely leaks."""
+    return exposed_customers(load(spark, data_dir, "card_transactions"))
+
+
+def daily_precision_at_100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frauds that analysts find by examining each day's 100 highest scores."""
+    return dashboard.queue_outcomes(*_transactions_and_scores(spark, data_dir))
+
+
 def model_metrics_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training runs with their parameters, latest metrics and registry stage."""
     names = ("training_runs", "run_metrics", "model_stages")

@@ -65,6 +65,31 @@ FROM frauds
 JOIN (SELECT merchant, min(origin) AS ring_id FROM reached GROUP BY ALL) USING (merchant)
 WINDOW ring AS (PARTITION BY ring_id)"""
 
+_DATED = f"""(
+SELECT *, event_time::DATE AS event_date FROM ({TIMED_TRANSACTIONS}) WHERE event_time IS NOT NULL)"""
+
+EXPOSED_CUSTOMERS = f"""
+SELECT v4, v5, v6, count(DISTINCT (v1, v2, v3)) AS customer_count,
+       count(DISTINCT (v1, v2, v3)) FILTER (days_left BETWEEN 1 AND 7) AS exposed_count,
+       exposed_count / customer_count AS exposed_share
+FROM (SELECT *, min(event_date) FILTER (class = 1) OVER card - event_date AS days_left
+      FROM {_DATED} WINDOW card AS (PARTITION BY v1, v2, v3))
+GROUP BY v4, v5, v6 HAVING exposed_count > 0"""
+
+QUEUE_OUTCOMES = f"""
+SELECT event_date, count(*) AS examined_count, min(fraud_probability) AS lowest_probability,
+       count(*) FILTER (class = 1) AS caught_count,
+       sum(IF(class = 1, amount, 0))::DECIMAL(28, 2) AS caught_amount,
+       caught_count / examined_count AS "precision",
+       caught_count / greatest(max(frauds), 1) AS recall
+FROM (SELECT *
+      FROM (SELECT *, count(*) FILTER (class = 1) OVER (PARTITION BY event_date) AS frauds
+            FROM {_DATED})
+      JOIN ({LATEST_SCORES}) USING (event_id)
+      WINDOW riskiest AS (PARTITION BY event_date ORDER BY fraud_probability DESC, event_id)
+      QUALIFY row_number() OVER riskiest <= 100)
+GROUP BY event_date"""
+
 LATEST_METRICS = """
 SELECT run_id, metric, IF(isnan(metric_value), NULL, metric_value) AS result FROM run_metrics
 QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY logged_at DESC) = 1"""

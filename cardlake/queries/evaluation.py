@@ -7,7 +7,7 @@ from cardlake.functions.times import event_time, utc_week_start
 from cardlake.ml import metrics
 from cardlake.ml.history import scores_by_stage
 from cardlake.operators.quality import score_log_report
-from cardlake.operators.scores import labelled_scores
+from cardlake.operators.scores import labelled_scores, waits_by_day
 from cardlake.sources.datasets import load
 
 _VERSION = ["model_version"]
@@ -66,3 +66,9 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities beside the observed fraud rate, in ten bands per version."""
     return metrics.calibration(_scored(spark, data_dir), _VERSION)
+
+
+def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's transactions waited for a score, to see if the hourly run keeps up."""
+    transactions = load(spark, data_dir, "card_transactions")
+    return waits_by_day(transactions, load(spark, data_dir, "model_scores"))

@@ -86,3 +86,14 @@ SELECT model_version, len([k FOR k IN range(1, 10) IF k / 10 <= p])::INTEGER AS
        count(*) AS scored_count, count(*) FILTER (fraud) AS fraud_count,
        avg(p) AS mean_probability, avg(fraud::INTEGER) AS fraud_rate
 FROM {_MATCHED} GROUP BY ALL"""
+
+WAITS_BY_DAY = f"""
+SELECT {utc_sql("_ingested_at")}::DATE AS ingest_date, count(*) AS transaction_count,
+       count(wait) AS scored_count, count(*) FILTER (wait <= 7200) AS timely_count,
+       avg(wait) AS mean_wait, max(wait) AS max_wait
+FROM (SELECT _ingested_at,
+             ((SELECT epoch_us(min(scored_at)) FROM model_scores s
+               WHERE s.event_id = t.event_id AND fraud_probability BETWEEN 0 AND 1)
+              - epoch_us(_ingested_at)) / 1e6 AS wait
+      FROM card_transactions t)
+GROUP BY ALL"""

@@ -51,6 +51,11 @@ def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.customer_velocity(load(spark, data_dir, "card_transactions"))
 
 
+def merchant_fraud_rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate of each transaction's merchant up to then, a feature free of the future."""
+    return features.merchant_fraud_history(load(spark, data_dir, "card_transactions"))
+
+
 def customer_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable customer id and merchant id for every transaction."""
     identified = with_party_ids(load(spark, data_dir, "card_transactions"))

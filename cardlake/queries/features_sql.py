@@ -52,6 +52,17 @@ FROM card_transactions LEFT JOIN (
                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ) USING (event_id)"""
 
+MERCHANT_FRAUD_HISTORY = f"""
+SELECT event_id, prior_count, prior_frauds,
+       prior_frauds / nullif(prior_count, 0) AS prior_fraud_rate
+FROM card_transactions LEFT JOIN (
+    SELECT event_id, count(*) OVER past AS prior_count,
+           count(*) FILTER (class = 1) OVER past AS prior_frauds
+    FROM {_READABLE}
+    WINDOW past AS (PARTITION BY v4, v5, v6 ORDER BY epoch_us(event_time)
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+) USING (event_id)"""
+
 FEATURE_VECTORS = f"""
 SELECT event_id, class, {INPUT_VALUES} || [coalesce(x, 0) FOR x IN [
            transaction_hour, transaction_day_of_week, hour_sin, hour_cos,

@@ -18,6 +18,11 @@ class Location:
         """Whether anything is there; the path may be a glob."""
         return bool(self._system.globStatus(self._handle))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders that this glob matches."""
+        matches = self._system.globStatus(self._handle) or ()
+        return [status.getPath().getName() for status in matches]
+
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 

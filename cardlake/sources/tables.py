@@ -165,6 +165,23 @@ class ParquetTable:
                 parts = [*self._parts_without(version, stale), self._write(version, rows)]
             self._publish(version, parts, batch)
 
+    def compact(self) -> None:
+        """Rewrite the contents, however many writes they came from, as files of even size."""
+        rows, version = self.read(), self._current()
+        if not version.number:
+            raise JobRefused(f"{self.path} is plain Parquet, which is not compacted in place")
+        gathered = rows.hint("rebalance", *version.partition_by)
+        self._publish(version, [self._write(version, gathered)])
+
+    def superseded(self) -> list[str]:
+        """The folders that the current contents no longer use.
+
+        They are never removed here, as earlier readers may still need them.
+        """
+        used = {part.split("/")[0] for part in self._current().parts}
+        folders = Location(self.spark, f"{self.path}/_data/*").names()
+        return [f"{self.path}/_data/{name}" for name in folders if name not in used]
+
     def _locate(
         self, version: _Version, changes: DataFrame, keys: Sequence[str], when: str
     ) -> DataFrame:

@@ -60,9 +60,27 @@ def test_the_layers_step_by_step(count):
     assert list(map(count, tables)) == [500, 499, 499, 499, 24]
 
 
-def test_the_refresh(lake, count):
+def test_the_refresh_and_the_dashboard(lake, count):
     assert run(f"refresh --gold {lake}/refreshed") == 0
     assert count(f"refreshed/{FRAUD_SCORES}") == 499
+    assert run(f"dashboard --gold {lake}/refreshed") == 0
+    panels = ("feed", "distribution", "trend", "models")
+    assert [count(f"refreshed/dashboard/{name}") for name in panels] == [100, 6, 1, 1]
+
+
+def test_tuning_and_retraining(lake, capsys):
+    assert run(f"tune --depths 1 2 --registry {lake}/trials") == 0
+    assert "mean_auc" in capsys.readouterr().out
+    # Silver already holds every valid event, which leaves nothing to judge a new model on.
+    assert run("retrain") == 1
+
+
+def test_merging_and_tidying(lake, count, capsys):
+    for since, rows in (("2999-01-01", 0), ("2000-01-01", 499)):
+        assert run(f"merge --since {since} --output {lake}/typed") == 0
+        assert count("typed") == rows
+    assert run(f"tidy --rewrite {lake}/typed") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 @pytest.mark.parametrize(("command", "rows"), [("quarantine", 1), ("compact", 500)])

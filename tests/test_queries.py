@@ -58,6 +58,7 @@ EXPECTED = {
     features.amount_zscore: features_sql.ZSCORES,
     features.amount_zscore_as_of: features_sql.ZSCORES_AS_OF,
     features.customer_velocity: features_sql.USE_IN_LAST_HOUR,
+    features.merchant_fraud_rate_as_of: features_sql.MERCHANT_FRAUD_HISTORY,
     features.feature_vectors: features_sql.FEATURE_VECTORS,
     profiling.feature_profile: profiling_sql.PROFILE_BY_CLASS,
     profiling.feature_drift: profiling_sql.POPULATION_STABILITY,
@@ -75,6 +76,8 @@ EXPECTED = {
     dashboard.daily_fraud_trend: dashboard_sql.DAILY_TREND,
     dashboard.top_fraud_merchants: dashboard_sql.WORST_MERCHANTS,
     dashboard.fraud_rings: dashboard_sql.RING_MEMBERS,
+    dashboard.common_points_of_purchase: dashboard_sql.EXPOSED_CUSTOMERS,
+    dashboard.daily_precision_at_100: dashboard_sql.QUEUE_OUTCOMES,
     dashboard.model_metrics_panel: dashboard_sql.RUN_OVERVIEW,
     evaluation.check_predictions: evaluation_sql.SCORE_LOG_REPORT,
     evaluation.score_stage_audit: evaluation_sql.SCORES_BY_STAGE,
@@ -84,6 +87,7 @@ EXPECTED = {
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_OUTCOMES,
     evaluation.best_f1_threshold: evaluation_sql.BEST_CUTOFFS,
     evaluation.score_calibration: evaluation_sql.CALIBRATION_BANDS,
+    evaluation.scoring_latency: evaluation_sql.WAITS_BY_DAY,
     scoring.predict_batch: scoring_sql.PRODUCTION_SCORES,
     scoring.predict_backlog: scoring_sql.BACKLOG_SCORES,
     scoring.predictions_upsert: scoring_sql.CURRENT_PREDICTIONS,

@@ -101,6 +101,16 @@ def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(spark, tmp_pa
     assert table.read().selectExpr("count(*)", "sum(n)").first() == (41, 2)
 
 
+def test_compacting_keeps_rows_and_batches_and_frees_the_old_folders(table, pairs):
+    for number in range(3):
+        table.append(pairs(("a", number)), Batch("w", number))
+    assert table.superseded() == []
+    table.compact()
+    table.append(pairs(("a", 2)), Batch("w", 2))
+    assert contents(table) == [("a", 0), ("a", 1), ("a", 2)]
+    assert (len(table.read().inputFiles()), len(table.superseded())) == (1, 3)
+
+
 def test_replacing_a_partition_leaves_the_others(table, pairs):
     table.replace_partitions(pairs(("a:1", 1), ("b", 2)), "key")
     table.replace_partitions(pairs(("a:1", 3), ("c", 4)), "key")
