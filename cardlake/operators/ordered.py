@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardlake.operators.ranges import MAX_RANGES, KeyRanges, cut_into_ranges
+from cardlake.operators.ranges import KeyRanges, cut_into_ranges
 
 
 def with_lookback(
@@ -40,10 +40,12 @@ def with_lookback(
     placed = ranges.place(rows, "_home").withColumn("_range", F.explode(seen_in))
     if near is not None:
         wanted = placed.where(near).select("_range").distinct()
-        # There are at most MAX_RANGES range numbers.
+        # The number of ranges has a fixed bound.
         placed = placed.join(F.broadcast(wanted), "_range", "left_semi")
-    window = Window.partitionBy("_range", *partition_by).orderBy(*order_by)
-    return placed.withColumns(dict(columns(window))).where("_range = _home").drop("_range", "_home")
+    window = Window.partitionBy(*partition_by, "_range").orderBy(*order_by)
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    dealt = placed.repartitionById(ranges.count, "_range")
+    return dealt.withColumns(dict(columns(window))).where("_range = _home").drop("_range", "_home")
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,10 @@ def with_running(
     )
 
     block = ["_block", *partition_by]
-    salt = F.when(F.col("_on_cut"), F.pmod(F.xxhash64(*rows.columns), MAX_RANGES))
-    window = Window.partitionBy(*block, "_salt").orderBy(order_by)
+    any_task = F.pmod(F.hash(*rows.columns), ranges.count)
+    task = F.when(F.col("_on_cut"), any_task).otherwise(F.col("_range"))
+    dealt = placed.withColumn("_task", task).repartitionById(ranges.count, "_task")
+    window = Window.partitionBy(*partition_by, "_block", "_task").orderBy(order_by)
 
     def within_block(running: Running) -> Column:
         frame = window.rangeBetween(Window.unboundedPreceding, 0 if running.include_ties else -1)
@@ -99,9 +103,7 @@ def with_running(
         has_frame = F.lit(running.include_ties) | F.isnotnull(order_by)
         return F.when(~F.col("_on_cut") & has_frame, running.aggregate(running.value).over(frame))
 
-    partial = placed.withColumn("_salt", salt).withColumns(
-        {name: within_block(running) for name, running in columns.items()}
-    )
+    partial = dealt.withColumns({name: within_block(running) for name, running in columns.items()})
     # There are at most two carried rows per cut.
     carried = F.broadcast(_carried_over(placed, columns, partition_by, ranges))
     same_block = F.expr(" AND ".join(f"`{name}` <=> `_of_{name}`" for name in block))

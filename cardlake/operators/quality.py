@@ -67,9 +67,13 @@ def verdicts(bronze: DataFrame) -> DataFrame:
     """For every Bronze row a `rejection`: null if the row is valid, else what is wrong with it."""
     # Only before the cast does a missing field differ from an unreadable one.
     lacks_field = F.expr(" OR ".join(f"`{column}` IS NULL" for column in REQUIRED))
-    reason = F.when(F.col("is_malformed"), "malformed").when(lacks_field, "missing")
-    parsed = parse_payloads(bronze, keep=[*POSITION, "value"])
-    judged = with_validity(cast_payloads(parsed.withColumn("reason", reason.otherwise("unreadable"))))
+    reason = (
+        F.when(F.col("is_malformed"), "malformed")
+        .when(lacks_field, "missing")
+        .otherwise("unreadable")
+    )
+    parsed = parse_payloads(bronze, keep=[*POSITION, "value"]).withColumn("reason", reason)
+    judged = with_validity(cast_payloads(parsed))
     bad = ", ".join(
         f"IF({is_readable_sql(column)}, NULL, '{field}')"
         for field, column in CSV_FIELDS.items()

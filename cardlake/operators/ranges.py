@@ -9,16 +9,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cardlake.functions.evaluation import once
 
-ROWS_PER_RANGE = 10_000
-MIN_RANGES = 16
+MIN_ROWS_PER_RANGE = 10_000
+MIN_RANGES = 4
 MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 128
+SAMPLES_PER_RANGE = 512
 MAX_SAMPLES = 1 << 20
 
 
@@ -34,6 +34,10 @@ class KeyRanges:
     cuts: Sequence[str]
     lead_ins: Sequence[str]
 
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
+
     def key(self) -> Column:
         """The row's key, comparable with `cut` and `lead_in`."""
         return F.struct(*self.key_type.names)
@@ -63,6 +67,15 @@ class KeyRanges:
         return F.get(F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type)), index)
 
 
+def _range_count(spark: SparkSession, row_count: int) -> int:
+    """As many ranges as a shuffle has partitions, unless the rows are too few for that."""
+    partitions = spark.conf.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
+    ) or spark.conf.get("spark.sql.shuffle.partitions")
+    worthwhile = math.ceil(row_count / MIN_ROWS_PER_RANGE)
+    return max(MIN_RANGES, min(int(partitions), worthwhile, MAX_RANGES))
+
+
 def cut_into_ranges(
     rows: DataFrame, key: Sequence[str], lookback: int = 0, row_count: int | None = None
 ) -> KeyRanges:
@@ -72,7 +85,7 @@ def cut_into_ranges(
     `row_count` saves a pass where it is known; an estimate will do, as it only sizes the sample.
     """
     row_count = max(1, rows.count() if row_count is None else row_count)
-    range_count = min(MAX_RANGES, max(MIN_RANGES, math.ceil(row_count / ROWS_PER_RANGE)))
+    range_count = _range_count(rows.sparkSession, row_count)
     sample_size = min(row_count, range_count * SAMPLES_PER_RANGE, MAX_SAMPLES)
     stride = max(sample_size // range_count, lookback + 1)
 

@@ -30,17 +30,16 @@ def values_at_ranks(
     keys: Sequence[str],
     order_by: Sequence[str],
     ranks: Callable[[Column], Sequence[Column]],
-    weight: str | None = None,
 ) -> DataFrame:
     """The values of `order_by` at given one-based ranks within each group of `keys`.
 
     `ranks` derives the wanted ranks from the size of a group. The result has the `keys`,
     `group_size`, `slot` (the index into those ranks) and the `order_by` columns; a rank outside
     the group gives no row. The first `order_by` column is a number and any others break its rare
-    ties. Neither keys nor values may be null or NaN. `weight` says how many rows a row stands for.
+    ties. Neither keys nor values may be null or NaN.
     """
     keys = list(keys)
-    size = (F.sum(weight) if weight else F.count("*")).alias("_rows")
+    size = F.count("*").alias("_rows")
     wanted = [*keys, "group_size", "slot", "_rank"]
 
     rows = rows.withColumn("_cell", magnitude_cell(order_by[0], COARSE_CELLS))
@@ -71,12 +70,7 @@ def values_at_ranks(
 
 
 def exact_percentile(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percent: int,
-    name: str,
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str
 ) -> DataFrame:
     """Per group, the sorted values interpolated at zero-based position `percent`% of (n - 1)."""
 
@@ -87,5 +81,5 @@ def exact_percentile(
     lower, upper = F.min(value), F.max(value)
     fraction = (F.max("group_size") - 1) * percent % 100 / 100
     interpolated = lower.cast("double") + fraction * (upper - lower).cast("double")
-    pairs = values_at_ranks(rows, keys, [value], neighbours, weight)
+    pairs = values_at_ranks(rows, keys, [value], neighbours)
     return pairs.groupBy(*keys).agg(interpolated.alias(name))

@@ -96,7 +96,7 @@ class Gold:
         return small_frame(self.spark, summary.schema.toDDL(), rows)
 
     def summary(self) -> DataFrame:
-        """For each table as it is stored: its rows, and the totals of the transactions it covers."""
+        """For each stored table: its rows, and the totals of the transactions it covers."""
 
         def summarize(name: str) -> DataFrame:
             covered = totals() if name == FRAUD_SCORES else summed_totals()

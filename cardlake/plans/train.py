@@ -86,7 +86,7 @@ def _save(registry: Registry, run: Run, model: FittedModel, result: Row) -> None
         "confusion_matrix": confusion_cells(counts, []).write.parquet,
         "feature_importance": importance.write.parquet,
     }
-    in_parallel(spark, lambda name: writers[name](registry.artifact_path(run.run_id, name)), writers)
+    in_parallel(spark, lambda key: writers[key](registry.artifact_path(run.run_id, key)), writers)
 
 
 class Training(NamedTuple):

@@ -12,7 +12,8 @@ def trimmed_sql(text: str) -> str:
 def double_sql(text: str) -> str:
     number = f"try_cast({trimmed_sql(text)} AS DOUBLE)"
     return rf"""CASE WHEN regexp_full_match({text}, '{NUMBER}') AND isfinite({number})
-                       OR regexp_full_match({text}, '\s*[+-]?(NaN|Infinity)\s*') THEN {number} END"""
+                       OR regexp_full_match({text}, '\s*[+-]?(NaN|Infinity)\s*')
+                     THEN {number} END"""
 
 
 def amount_sql(text: str) -> str:

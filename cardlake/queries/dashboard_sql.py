@@ -66,7 +66,8 @@ JOIN (SELECT merchant, min(origin) AS ring_id FROM reached GROUP BY ALL) USING (
 WINDOW ring AS (PARTITION BY ring_id)"""
 
 _DATED = f"""(
-SELECT *, event_time::DATE AS event_date FROM ({TIMED_TRANSACTIONS}) WHERE event_time IS NOT NULL)"""
+SELECT *, event_time::DATE AS event_date
+FROM ({TIMED_TRANSACTIONS}) WHERE event_time IS NOT NULL)"""
 
 EXPOSED_CUSTOMERS = f"""
 SELECT v4, v5, v6, count(DISTINCT (v1, v2, v3)) AS customer_count,

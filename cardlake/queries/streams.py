@@ -39,7 +39,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bounded_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered events while remembering each id for only a day; return those let through."""
+    """Drop redelivered events, remembering each id for only a day; return those let through."""
     records, path = _records(spark, data_dir), scratch_folder(spark, "first-deliveries")
     events.append_first_deliveries(records, path, _checkpoint(spark)).awaitTermination()
     return read_appended(spark, path, TABLES["card_transactions"]).drop("_ingested_at")

@@ -37,7 +37,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_input(train.COMPARISON_SCHEMA)
 def train_boosted_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest and boosted trees on one split, register the better and return both results."""
+    """Train a forest and boosted trees on one split, register the better; return both results."""
     transactions = load(spark, data_dir, "card_transactions")
     recipes = [ForestRecipe(), BoostingRecipe()]
     return train.train_and_register(transactions, _new_registry(spark), recipes).comparison

@@ -1,4 +1,4 @@
-"""Where the jobs read and write. An option beats its environment variable, which beats a default."""
+"""Where the jobs read and write. An option beats its variable, which beats the default."""
 
 import os
 from argparse import ArgumentParser

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.errors import MissingInput
 from cardlake.schemas import TABLES
 from cardlake.sources.datasets import stream_files
 from cardlake.sources.files import Location
@@ -73,6 +74,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records from the earliest one on, or from where a checkpoint left off."""
+        if not Location(spark, self.path).exists():
+            raise MissingInput(f"there is no topic at {self.path}")
         return stream_files(spark, self.path, "topic_records", self.batch_limit)
 
     def read(self, spark: SparkSession) -> DataFrame:

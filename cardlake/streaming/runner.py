@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.sources.datasets import small_frame
-from cardlake.sources.files import Location
 from cardlake.sources.scratch import scratch_scope
-from cardlake.sources.tables import Batch, table_format
+from cardlake.sources.tables import Batch, open_table, table_format
 
 # State that grows with the number of events has to live on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -50,11 +49,8 @@ def append_to(
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The committed rows of a table that `append_to` writes; none before its first batch."""
-    if not Location(spark, f"{path}/[!_.]*").exists():
-        return small_frame(spark, schema)
-    if table_format(spark) == "delta":
-        return spark.read.format("delta").load(path)
-    return spark.read.schema(schema).parquet(path)
+    table = open_table(spark, path)
+    return table.read(schema) if table.exists() else small_frame(spark, schema)
 
 
 def for_each_batch(

@@ -61,4 +61,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a DataFrame holds exactly the rows that the SQL returns."""
-    assert_same_rows(rows_of(frame), sql_rows(sql, data_dir))
+    try:
+        assert_same_rows(rows_of(frame), sql_rows(sql, data_dir))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"with the tables in {data_dir}")
+        raise

@@ -71,7 +71,7 @@ def test_the_refresh_and_the_dashboard(lake, count):
 def test_tuning_and_retraining(lake, capsys):
     assert run(f"tune --depths 1 2 --registry {lake}/trials") == 0
     assert "mean_auc" in capsys.readouterr().out
-    # Silver already holds every valid event, which leaves nothing to judge a new model on.
+    # Silver already holds every valid event, which leaves nothing to test a new model on.
     assert run("retrain") == 1
 
 
@@ -89,6 +89,11 @@ def test_the_upkeep_of_bronze(lake, count, command, rows):
     assert count(command) == rows
 
 
+def test_bronze_may_be_a_single_file_or_an_archive(odd_dir, tmp_path):
+    assert run(f"compact --bronze {odd_dir}/bronze_records.parquet --output {tmp_path}") == 0
+    assert run(f"check bronze --bronze {tmp_path}") == 0
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [
@@ -111,7 +116,9 @@ def test_a_replay(spark, lake):
     assert spark.read.parquet(f"{lake}/topic-folder/again/delivery-*").count() == 601
 
 
-@pytest.mark.parametrize("command", ["publish --csv", "silver --bronze", "gold --silver"])
+@pytest.mark.parametrize(
+    "command", ["publish --csv", "ingest --topic-folder", "silver --bronze", "gold --silver"]
+)
 def test_a_missing_input_gives_exit_code_2(lake, command):
     assert run(f"{command} {lake}/nothing") == 2
 

@@ -21,7 +21,7 @@ SHAPES = {
 def rows() -> list[tuple]:
     random = Random(2)
     labels = [int(random.random() < 0.2) for _ in range(300)]
-    scores = [(name, label, draw(random, label)) for name, draw in SHAPES.items() for label in labels]
+    scores = [(name, label, SHAPES[name](random, label)) for name in SHAPES for label in labels]
     return [(*row, int(row[2] > 0.5)) for row in scores]
 
 
@@ -57,7 +57,8 @@ def test_the_estimate_keeps_its_tolerance_even_where_scores_crowd(scored, areas)
 
 def test_one_pass_gives_the_flag_figures_and_the_area(scored, areas):
     together = sorted(metrics.model_quality(scored, ["shape"]).collect())
-    assert [row[:-1] for row in together] == sorted(metrics.flag_quality(scored, ["shape"]).collect())
+    flags = sorted(metrics.flag_quality(scored, ["shape"]).collect())
+    assert [row[:-1] for row in together] == flags
     assert {row.shape: row.roc_auc for row in together} == within(areas, 1e-13)
 
 

@@ -30,7 +30,7 @@ def nulls_first(time: int | None) -> int:
     return -1 if time is None else time
 
 
-@pytest.fixture(params=[16, 200], ids="{}-ranges".format)
+@pytest.fixture(params=[4, 37], ids="{}-ranges".format)
 def any_range_count(request, monkeypatch):
     monkeypatch.setattr(ranges, "MIN_RANGES", request.param)
 
@@ -78,13 +78,15 @@ def test_running_aggregates_carry_across_seams(spark, count, partition_by):
     assert sorted(result.select("id", *columns).collect()) == [expected(*row) for row in rows]
 
 
+@pytest.mark.usefixtures("any_range_count")
 def test_a_hot_key_is_spread_over_ranges_of_similar_size(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS party", "id")
     cut = ranges.cut_into_ranges(rows, ["party", "id"])
     sizes = dict(cut.place(rows, "range").groupBy("range").count().collect())
-    assert max(sizes.values()) < 1.5 * ranges.ROWS_PER_RANGE
+    assert max(sizes.values()) < 1.5 * 300_000 / ranges.MIN_RANGES
 
 
+@pytest.mark.usefixtures("any_range_count")
 @pytest.mark.parametrize("hot", ["NULL", "123456"])
 def test_a_hot_tie_becomes_exactly_one_cut(spark, hot):
     rows = spark.range(300_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS time")
@@ -92,7 +94,8 @@ def test_a_hot_tie_becomes_exactly_one_cut(spark, hot):
     assert cuts.count("{}" if hot == "NULL" else f'{{"time":{hot}}}') == 1
 
 
-def test_ranges_follow_the_order_of_code_points(spark):
+def test_ranges_follow_the_order_of_code_points(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_RANGES", 16)
     texts = sorted(f"{first}{n}" for first in ("", "a", '"', "～", "\U0001f4b3") for n in range(20))
     rows = small_frame(spark, "text string", [(text,) for text in texts])
     placed = dict(ranges.cut_into_ranges(rows, ["text"]).place(rows, "range").collect())

@@ -26,6 +26,7 @@ from cardlake.queries import (
     training,
     training_sql,
 )
+from cardlake.session import in_parallel
 from cardlake.sources.scratch import scratch_scope
 from tests.comparison import assert_matches_sql
 
@@ -119,10 +120,11 @@ GENERATED = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    with scratch_scope():
-        result = query(spark, data_dir).drop(*GENERATED.get(query, ()))
-        assert_matches_sql(result, EXPECTED[query], data_dir)
+def test_query_returns_what_its_sql_states(spark, query, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        with scratch_scope():
+            result = query(spark, data_dir).drop(*GENERATED.get(query, ()))
+            assert_matches_sql(result, EXPECTED[query], data_dir)
+
+    in_parallel(spark, compare, [sample_dir, odd_dir, empty_dir])

@@ -35,6 +35,7 @@ class Drill:
     def __init__(self, spark, folder: Path):
         self.folder = folder
         self.output, self.checkpoint = str(folder / "output"), str(folder / "checkpoint")
+        self.paths = (self.output, self.checkpoint)
         self.table = ParquetTable(spark, self.output)
         (folder / "topic").mkdir()
         self.records = FolderTopic(str(folder / "topic")).stream(spark)
@@ -58,17 +59,17 @@ def drill(spark, tmp_path) -> Drill:
 
 
 def test_bronze_holds_every_record_once(spark, drill, odd_dir):
-    drill.run(lambda: ingest(drill.records, drill.output, drill.checkpoint))
+    drill.run(lambda: ingest(drill.records, *drill.paths))
     stored = read_bronze(spark, drill.output)
     assert_matches_sql(stored.drop("_ingested_at"), streams_sql.DECODED_RECORDS, odd_dir)
     before = set(stored.collect())
-    ingest(drill.records, drill.output, drill.checkpoint).awaitTermination()
+    ingest(drill.records, *drill.paths).awaitTermination()
     assert set(read_bronze(spark, drill.output).collect()) == before
 
 
 def test_with_an_interval_the_ingest_runs_until_it_is_stopped(spark, drill):
     drill.deliver(0, [record(payload(), 0)])
-    query = ingest(drill.records, drill.output, drill.checkpoint, "100 milliseconds")
+    query = ingest(drill.records, *drill.paths, "100 milliseconds")
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -101,14 +102,14 @@ def test_merchant_totals_count_nothing_twice(spark, drill, odd_dir):
 
 def test_features_are_appended_once_per_record(spark, drill, odd_dir):
     history = load(spark, odd_dir, "card_transactions")
-    drill.run(lambda: events.append_features(drill.records, history, drill.output, drill.checkpoint))
+    drill.run(lambda: events.append_features(drill.records, history, *drill.paths))
     stored = read_appended(spark, drill.output, events.EVENT_FEATURES_SCHEMA)
     assert_matches_sql(stored, streams_sql.EVENT_FEATURES, odd_dir)
 
 
 def test_no_alert_is_repeated(spark, drill, odd_dir):
     registry = Registry(spark, odd_dir)
-    drill.run(lambda: scoring.append_alerts(drill.records, registry, drill.output, drill.checkpoint))
+    drill.run(lambda: scoring.append_alerts(drill.records, registry, *drill.paths))
     stored = read_appended(spark, drill.output, scoring.ALERTS_SCHEMA)
     assert_matches_sql(stored, streams_sql.DISTINCT_ALERTS, odd_dir)
 
@@ -124,9 +125,8 @@ def test_bounded_dedupe_lets_each_event_through_once(spark, request, folder):
 def test_an_id_is_remembered_only_for_a_while(spark, drill, memory, let_through):
     for number, event_id in enumerate("aba"):
         drill.deliver(number, [record(payload(event_id), number, sent=at(days=-number))])
-        events.append_first_deliveries(
-            drill.records, drill.output, drill.checkpoint, memory=memory
-        ).awaitTermination()
+        query = events.append_first_deliveries(drill.records, *drill.paths, memory=memory)
+        query.awaitTermination()
     stored = read_appended(spark, drill.output, TABLES["card_transactions"])
     assert "".join(sorted(row.event_id for row in stored.collect())) == let_through
 
@@ -137,7 +137,7 @@ def join_deliveries(spark, drill: Drill, deliveries: list[dict], **options):
         for name, rows in delivery.items():
             write_file(drill.folder / name / f"{number}.parquet", name, rows)
         sides = [stream_files(spark, str(drill.folder / name), name) for name in delivery]
-        query = scoring.append_matched_scores(*sides, drill.output, drill.checkpoint, **options)
+        query = scoring.append_matched_scores(*sides, *drill.paths, **options)
         query.awaitTermination()
     return read_appended(spark, drill.output, scoring.MATCHES_SCHEMA)
 
@@ -145,7 +145,8 @@ def join_deliveries(spark, drill: Drill, deliveries: list[dict], **options):
 def test_either_side_of_the_join_may_come_first(spark, drill, odd_dir):
     tables, sides = odd_tables(), ("card_transactions", "model_scores")
     deliveries = [{name: tables[name][number::2] for name in sides} for number in range(2)]
-    assert_matches_sql(join_deliveries(spark, drill, deliveries), streams_sql.TIMELY_SCORES, odd_dir)
+    matches = join_deliveries(spark, drill, deliveries)
+    assert_matches_sql(matches, streams_sql.TIMELY_SCORES, odd_dir)
 
 
 def test_the_join_with_bounded_state_waits_for_a_timely_score(spark, drill):

@@ -68,7 +68,8 @@ def test_the_split_is_exact_in_every_class(spark, request, folder):
 
 def test_the_split_depends_only_on_ids_and_seed(transactions):
     def tested(rows, **options) -> set[str]:
-        return {row.event_id for row in with_split(rows, **options).where("split = 'test'").collect()}
+        held_out = with_split(rows, **options).where("split = 'test'")
+        return {row.event_id for row in held_out.collect()}
 
     chosen = tested(transactions)
     assert tested(transactions.repartition(7, "v1")) == chosen
@@ -135,13 +136,13 @@ def test_odd_rows_are_all_scored(spark, odd_dir):
     assert all(row.fraud_label == (row.fraud_probability > 0.5) for row in scored)
 
 
-def test_the_better_of_forest_and_boosting_is_marked(spark, sample_dir):
-    rows = training.train_boosted_comparison(spark, sample_dir).collect()
+def test_the_better_of_forest_and_boosting_is_marked(spark, large_dir):
+    rows = training.train_boosted_comparison(spark, large_dir).collect()
     worse, better = sorted(rows, key=lambda row: row.roc_auc)
     assert {row.algorithm for row in rows} == {"random_forest", "boosted_trees"}
     assert (worse.is_best, better.is_best) == (False, True)
-    assert better.roc_auc >= 0.75
-    assert {row.train_rows + row.test_rows for row in rows} == {5000}
+    assert worse.roc_auc >= 0.9
+    assert {row.train_rows + row.test_rows for row in rows} == {50_000}
 
 
 def test_boosted_trees_can_be_the_production_model(spark, tmp_path):
@@ -174,14 +175,21 @@ def test_the_backtest_learns_only_from_earlier_weeks(spark):
     assert area_of(scored) > 0.9
 
     last_week = at(days=14).isoformat()
-    relabelled = [row | {"class": 1} if row["event_timestamp"] >= last_week else row for row in rows]
-    assert [row[-1] for row in backtest(relabelled)] == [row[-1] for row in scored]
+    altered = [row | {"class": 1} if row["event_timestamp"] >= last_week else row for row in rows]
+    assert [row[-1] for row in backtest(altered)] == [row[-1] for row in scored]
 
 
 def test_the_backtest_finds_the_sample_frauds(spark, sample_dir):
     assert area_of(training.backtest_forest(spark, sample_dir).collect()) >= 0.75
 
 
+def test_a_retrained_forest_finds_the_frauds_among_new_events(spark, sample_dir):
+    (outcome,) = training.retrain_and_promote(spark, sample_dir).collect()
+    assert outcome.train_rows == 5000
+    assert outcome.candidate_auc >= 0.8
+    assert outcome.promoted == (outcome.candidate_auc > outcome.production_auc)
+
+
 def test_only_a_strictly_better_model_is_promoted(spark, odd_dir, tmp_path):
     registry = Registry(spark, odd_dir).copy_to(str(tmp_path))
     history = frame(spark, "card_transactions", separable_rows(400))
@@ -190,7 +198,7 @@ def test_only_a_strictly_better_model_is_promoted(spark, odd_dir, tmp_path):
     bronze = bronze_of(spark, [*values, payload("s0"), payload(None)])
 
     def challenge() -> tuple:
-        return tuple(train.challenge_production(history, bronze, registry, ForestRecipe(9, 2)).head())
+        return train.challenge_production(history, bronze, registry, ForestRecipe(9, 2)).first()
 
     assert challenge() == (2, 400, 2, 1, 0.0, 1.0, True)
     assert challenge() == (5, 400, 2, 1, 1.0, 1.0, False)
