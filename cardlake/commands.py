@@ -14,7 +14,7 @@ from cardlake.ml.training import BoostingRecipe, ForestRecipe
 from cardlake.operators import quality
 from cardlake.plans.bronze import compact_by_date, quarantine_invalid
 from cardlake.plans.dashboard import write_panels
-from cardlake.plans.gold import Gold
+from cardlake.plans.gold import Gold, fraud_scores
 from cardlake.plans.predict import predict_all, predict_missing
 from cardlake.plans.publish import publish_files
 from cardlake.plans.refresh import refresh
@@ -204,7 +204,7 @@ def run_predict(spark: SparkSession, args: Namespace) -> None:
 def run_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four Gold tables."""
     silver, scores = (open_table(spark, path).read() for path in (args.silver, args.predictions))
-    Gold(spark, args.gold).build(silver, scores).show(truncate=False)
+    Gold(spark, args.gold).build(silver, fraud_scores(silver, scores)).show(truncate=False)
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:

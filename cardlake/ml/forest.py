@@ -159,7 +159,8 @@ class StoredForest:
 def nodes_of_saved_forest(spark: SparkSession, model_path: str, version: int) -> DataFrame:
     """A saved MLlib forest over the model inputs, in the layout of `forest_nodes`."""
     nodes = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")
-    return nodes.selectExpr(
+    # A tree whose bootstrap sample came out empty has no weight, and no vote in MLlib either.
+    return nodes.where("impurityStats[0] + impurityStats[1] > 0").selectExpr(
         f"{version}L AS model_version",
         "treeID AS tree_no",
         "id AS node_no",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.errors import NotEnoughData
-from cardlake.functions.transactions import is_fraud, model_inputs
+from cardlake.functions.transactions import is_fraud
 from cardlake.ml.sampling import SEED
 from cardlake.schemas import MODEL_INPUTS
 
@@ -23,6 +23,9 @@ from cardlake.schemas import MODEL_INPUTS
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Stands in for infinity, which MLlib refuses. A tree only asks how values are ordered.
+_HUGE = "1e300D"
+
 
 class Balance(NamedTuple):
     """How many transactions there are, and how many of them are frauds."""
@@ -85,7 +88,9 @@ def parameters(recipe: Recipe) -> dict[str, object]:
 def _features() -> Column:
     # Declaring the width, like the number of classes in `fit`, saves MLlib a job to find it.
     metadata = {"ml_attr": {"num_attrs": len(MODEL_INPUTS)}}
-    return array_to_vector(model_inputs()).alias("_features", metadata=metadata)
+    finite = (f"least(greatest({name}, -{_HUGE}), {_HUGE})" for name in MODEL_INPUTS)
+    vector = array_to_vector(F.expr(f"array({', '.join(finite)})"))
+    return vector.alias("_features", metadata=metadata)
 
 
 @dataclass(frozen=True)

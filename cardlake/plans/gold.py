@@ -1,8 +1,8 @@
 """Building the four Gold tables, and adding to the customer totals without a rebuild."""
 
 import logging
-from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,15 @@ BY_MERCHANT = "gld_agg_by_merchant"
 BY_HOUR = "gld_agg_by_hour"
 
 
-def _holds_probabilities(fraud_scores: DataFrame) -> None:
-    if not fraud_scores.where(~is_usable_score()).isEmpty():
+def fraud_scores(silver: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every scored transaction with its features, derived if need be, and its current score."""
+    if not set(FEATURES) <= set(silver.columns):
+        silver = with_silver_features(silver)
+    return with_latest_score(silver, scores)
+
+
+def _holds_probabilities(scored: DataFrame) -> None:
+    if not scored.where(~is_usable_score()).isEmpty():
         raise CheckFailed(f"{FRAUD_SCORES} holds a probability outside 0..1")
 
 
@@ -50,7 +57,7 @@ def _has_every_hour(by_hour: DataFrame) -> None:
 class Gold:
     """The folder of the Gold tables. A table is replaced only if its new rows pass their check.
 
-    `silver` may also be typed transactions without features: each table derives those it needs.
+    `silver` may also be typed transactions without features.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,10 +67,8 @@ class Gold:
     def table(self, name: str) -> Table:
         return open_table(self.spark, f"{self.folder}/{name}")
 
-    def write_fraud_scores(self, silver: DataFrame, scores: DataFrame) -> None:
-        if not set(FEATURES) <= set(silver.columns):
-            silver = with_silver_features(silver)
-        self.table(FRAUD_SCORES).overwrite(with_latest_score(silver, scores), _holds_probabilities)
+    def write_fraud_scores(self, scored: DataFrame) -> None:
+        self.table(FRAUD_SCORES).overwrite(scored, _holds_probabilities)
 
     def write_customers(self, silver: DataFrame) -> None:
         self.table(BY_CUSTOMER).overwrite(customer_totals(silver))
@@ -76,15 +81,18 @@ class Gold:
             silver = with_time_features(silver)
         self.table(BY_HOUR).overwrite(hour_totals(silver), _has_every_hour)
 
-    def build(self, silver: DataFrame, scores: DataFrame) -> DataFrame:
-        """Overwrite all four tables, log the overall fraud rate and return the `summary`."""
-        writes: list[Callable[[DataFrame], None]] = [
-            lambda rows: self.write_fraud_scores(rows, scores),
-            self.write_customers,
-            self.write_merchants,
-            self.write_hours,
+    def build(self, silver: DataFrame, scored: DataFrame) -> DataFrame:
+        """Overwrite all four tables, log the overall fraud rate and return the `summary`.
+
+        `scored` holds the rows of `silver` that have a score, as `fraud_scores` gives them.
+        """
+        writes = [
+            partial(self.write_fraud_scores, scored),
+            partial(self.write_customers, silver),
+            partial(self.write_merchants, silver),
+            partial(self.write_hours, silver),
         ]
-        in_parallel(self.spark, lambda write: write(silver), writes)
+        in_parallel(self.spark, call, writes)
         summary = self.summary()
         rows = summary.collect()
         overall = next(row for row in rows if row.table_name == BY_MERCHANT)

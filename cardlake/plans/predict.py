@@ -18,14 +18,14 @@ def score_log_entries(model: ModelVersion, transactions: DataFrame) -> DataFrame
     return model.predict(transactions).select("event_id", *SCORE_COLUMNS, scored_at)
 
 
-def predict_all(transactions: DataFrame, registry: Registry, predictions: Table) -> int:
-    """Overwrite `predictions` with one score per transaction and return the model version.
+def predict_all(transactions: DataFrame, registry: Registry, predictions: Table) -> ModelVersion:
+    """Overwrite `predictions` with one score per transaction and return the model used.
 
     Raises `NoModel` before writing anything if no Production model can be loaded.
     """
     model = registry.load(PRODUCTION)
     predictions.overwrite(score_log_entries(model, transactions))
-    return model.number
+    return model
 
 
 def predict_missing(transactions: DataFrame, registry: Registry, score_log: Table) -> DataFrame:

@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.errors import CheckFailed, JobRefused, NotEnoughData
@@ -18,6 +18,7 @@ from cardlake.plans.gold import BY_HOUR, FRAUD_SCORES, Gold
 from cardlake.plans.predict import predict_all
 from cardlake.plans.publish import publish_lines
 from cardlake.plans.silver import build_silver
+from cardlake.session import Result
 from cardlake.sources.files import Location
 from cardlake.sources.tables import Table
 from cardlake.sources.topic import Topic
@@ -46,23 +47,27 @@ def load_lines(
     build_silver(bronze, silver)
 
 
-def _attempt(name: str, step: Callable[[], object], retries: int, pause: float) -> object:
-    for retries_left in reversed(range(retries + 1)):
+def _retried(work: Callable[[], Result], retries: int, pause: float) -> Result:
+    for _ in range(retries):
         try:
-            return step()
+            return work()
         except JobRefused:
             raise
         except Exception:
-            if not retries_left:
-                raise
-            log.warning("step %s failed; trying again in %g seconds", name, pause, exc_info=True)
+            log.warning("the step failed; trying again in %g seconds", pause, exc_info=True)
             time.sleep(pause)
+    return work()
 
 
-def _leave_notice(spark: SparkSession, folder: str, **notice: object) -> None:
+def _require_valid_row(bronze: DataFrame) -> None:
+    if valid_events(bronze).isEmpty():
+        raise NotEnoughData("Bronze has no valid row")
+
+
+def _leave_notice(gold: Gold, **notice: object) -> None:
     now = datetime.now(UTC)
     text = json.dumps({"finished_at": now.isoformat(), **notice})
-    Location(spark, f"{folder}/notices/{now:%Y%m%dT%H%M%S%f}.json").create_text(text)
+    Location(gold.spark, f"{gold.folder}/notices/{now:%Y%m%dT%H%M%S%f}.json").create_text(text)
 
 
 def refresh(
@@ -80,25 +85,21 @@ def refresh(
     double any rows. The outcome is left as a JSON file in `notices` below the Gold folder.
     """
 
-    def check_bronze() -> None:
-        if valid_events(bronze).isEmpty():
-            raise NotEnoughData("Bronze has no valid row")
-
-    steps = {
-        "check": check_bronze,
-        "silver": lambda: build_silver(bronze, silver),
-        "inference": lambda: predict_all(silver.read(), registry, predictions),
-        "gold": lambda: gold.build(silver.read(), predictions.read()),
-    }
-    outcomes = {}
-    for name, step in steps.items():
+    def step(name: str, work: Callable[[], Result]) -> Result:
+        log.info("starting step %s", name)
         try:
-            outcomes[name] = _attempt(name, step, retries, pause)
+            return _retried(work, retries, pause)
         except Exception as error:
-            _leave_notice(gold.spark, gold.folder, status="failure", step=name, error=str(error))
+            _leave_notice(gold, status="failure", step=name, error=str(error))
             raise
-    _leave_notice(gold.spark, gold.folder, status="success", model_version=outcomes["inference"])
-    return outcomes["inference"]
+
+    step("check", lambda: _require_valid_row(bronze))
+    step("silver", lambda: build_silver(bronze, silver))
+    model = step("inference", lambda: predict_all(silver.read(), registry, predictions))
+    # Scoring again gives the same rows as a join with the predictions, without shuffling Silver.
+    step("gold", lambda: gold.build(silver.read(), model.predict(silver.read())))
+    _leave_notice(gold, status="success", model_version=model.number)
+    return model.number
 
 
 def refresh_report(gold: Gold, model_version: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
 from functools import reduce
 from itertools import product
 from statistics import mean
@@ -129,7 +128,7 @@ def train_and_register(
     return Training(version, scored, small_frame(spark, COMPARISON_SCHEMA, comparison))
 
 
-def _balances(rows: DataFrame, key: str) -> dict[object, Balance]:
+def _balances(rows: DataFrame, key: str) -> dict[int, Balance]:
     """The balance of each fold or week, in order."""
     counts = rows.groupBy(key).agg(F.count("*"), F.count_if(is_fraud())).collect()
     return {value: Balance(*balance) for value, *balance in sorted(counts)}
@@ -187,21 +186,20 @@ def tune_depth(
 
 def backtest_weekly(transactions: DataFrame, recipe: Recipe = ForestRecipe()) -> DataFrame:
     """Score each week with a model fitted on all earlier weeks, once these hold both classes."""
-    dated = transactions.select(
-        "event_id", *REQUIRED, utc_week_start(event_time()).alias("week_start")
-    )
-    weekly = materialize(dated).where("week_start IS NOT NULL")
-    balances = _balances(weekly, "week_start")
+    # Weeks go by the day number of their Monday, as Python has no date for a clock in the year 0.
+    monday = F.unix_date(utc_week_start(event_time())).alias("week")
+    weekly = materialize(transactions.select("event_id", *REQUIRED, monday)).dropna(subset="week")
+    balances = _balances(weekly, "week")
     pasts = {week: _together([b for w, b in balances.items() if w < week]) for week in balances}
     tested = [week for week, past in pasts.items() if past.smaller_class]
     if not tested:
         raise NotEnoughData("no week has both frauds and other transactions before it")
 
-    def score_week(week: date) -> DataFrame:
-        model = fit(recipe, weekly.where(F.col("week_start") < week), pasts[week])
-        scored = model.score(weekly.where(F.col("week_start") == week)).selectExpr(
+    def score_week(week: int) -> DataFrame:
+        model = fit(recipe, weekly.where(F.col("week") < week), pasts[week])
+        scored = model.score(weekly.where(F.col("week") == week)).selectExpr(
             "event_id",
-            "week_start",
+            "date_from_unix_date(week) AS week_start",
             "class",
             f"{pasts[week].rows}L AS train_rows",
             f"{pasts[week].frauds}L AS train_frauds",

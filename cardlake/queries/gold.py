@@ -12,6 +12,7 @@ from cardlake.plans.gold import (
     FRAUD_SCORES,
     Gold,
     add_to_customer_totals,
+    fraud_scores,
     start_customer_totals,
 )
 from cardlake.plans.refresh import refresh, refresh_report
@@ -27,14 +28,15 @@ def _scratch_gold(spark: SparkSession) -> Gold:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and validate the four Gold tables; return the size and the totals of each."""
     transactions = load(spark, data_dir, "card_transactions")
-    return _scratch_gold(spark).build(transactions, load(spark, data_dir, "model_scores"))
+    scored = fraud_scores(transactions, load(spark, data_dir, "model_scores"))
+    return _scratch_gold(spark).build(transactions, scored)
 
 
 def gold_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every scored transaction with its features and its current score."""
     gold = _scratch_gold(spark)
     transactions = load(spark, data_dir, "card_transactions")
-    gold.write_fraud_scores(transactions, load(spark, data_dir, "model_scores"))
+    gold.write_fraud_scores(fraud_scores(transactions, load(spark, data_dir, "model_scores")))
     return gold.table(FRAUD_SCORES).read()
 
 

@@ -121,7 +121,7 @@ def test_scoring_again_adds_nothing(spark, table, history, scores, odd_dir):
     assert not predict.predict_missing(history, registry, table("log")).isEmpty()
     assert predict.predict_missing(history, registry, table("log")).isEmpty()
     for _ in range(2):
-        assert predict.predict_all(history, registry, table("predictions")) == 2
+        assert predict.predict_all(history, registry, table("predictions")).number == 2
     assert table("predictions").read().count() == history.count()
 
 

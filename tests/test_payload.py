@@ -1,6 +1,8 @@
 """From raw messages to one typed row per event. The broken messages are made up."""
 
+import json
 from decimal import Decimal
+from random import Random
 
 from cardlake.operators.dedupe import one_per_event, thin_copies
 from cardlake.operators.payload import clean_events, drop_invalid, parse_payloads, to_bronze
@@ -44,6 +46,39 @@ def test_bare_numbers_keep_their_text(spark):
     assert [row.amount for row in parsed(spark, cases)] == list(cases.values())
 
 
+def random_message(random: Random) -> str:
+    """A JSON object with awkward values and spacing, at times cut off."""
+
+    def value(depth: int) -> str:
+        text = "".join(random.choices('",:{}[]\\ 1.-eü', k=random.randrange(6)))
+        plain = [json.dumps(text)] * 6 + ["1.50", "-0", "2E+05", "1" * 25, "null"]
+        if depth and random.random() < 0.3:
+            return random.choice(["[{}, {}]", '{{"V1": {}, "V2":{}}}']).format(value(1), value(1))
+        return random.choice(plain)
+
+    def blank() -> str:
+        return random.choice(["", "", "", " ", "\n\t"])
+
+    names = random.sample(["Amount", "V1", "event_id", "other"], random.randrange(5))
+    fields = (f'"{name}"{blank()}:{blank()}{value(name == "other")}{blank()}' for name in names)
+    message = f"{blank()}{{{','.join(fields)}}}{blank()}"
+    return message[: random.randrange(len(message))] if random.random() < 0.1 else message
+
+
+def test_random_messages_parse_as_with_the_standard_library(spark):
+    def expected(message: str) -> tuple:
+        try:
+            fields = json.loads(message, parse_float=str, parse_int=str)
+        except ValueError:
+            return None, None, None, True
+        return fields.get("Amount"), fields.get("V1"), fields.get("event_id"), False
+
+    random = Random(8)
+    messages = [random_message(random) for _ in range(5000)]
+    for row, message in zip(parsed(spark, messages), messages, strict=True):
+        assert (row.amount, row.v1, row.event_id, row.is_malformed) == expected(message), message
+
+
 def test_a_very_long_message_is_parsed_whole(spark):
     (row,) = parsed(spark, ['{"note": "' + r"1, \"ü " * 200_000 + '", "Amount": 1.50}'])
     assert row.amount == "1.50"

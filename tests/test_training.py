@@ -1,5 +1,6 @@
 """Splits and training jobs, judged on held-out rows and by exact round trips."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 from random import Random
@@ -136,6 +137,30 @@ def test_odd_rows_are_all_scored(spark, odd_dir):
     assert all(row.fraud_label == (row.fraud_probability > 0.5) for row in scored)
 
 
+def test_infinite_measures_can_be_learned_from(spark, tmp_path):
+    rows = [
+        row | dict.fromkeys(MEASURES, math.inf if row["class"] else -math.inf)
+        for row in separable_rows(400)
+    ]
+    transactions, registry = frame(spark, "card_transactions", rows), Registry(spark, str(tmp_path))
+    outcome = train.train_and_register(transactions, registry, [ForestRecipe(3, 2)], PRODUCTION)
+    assert area_of(outcome.scored.collect()) == 1
+    assert area_of(registry.load().predict(transactions).collect()) == 1
+
+
+def test_three_rows_of_each_class_are_enough_for_tuning(spark, tmp_path):
+    rows = [transaction(str(number), label=number % 2) for number in range(6)]
+    trials = train.tune_depth(frame(spark, "card_transactions", rows), Registry(spark, tmp_path))
+    assert trials.select("mean_auc", "is_best").collect() == [(0.5, d == 4) for d in (4, 6, 8)]
+
+
+def test_the_backtest_copes_with_clocks_at_the_ends_of_the_calendar(spark):
+    times = ["0001-01-01T00:00:00+01:00"] * 2 + ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    rows = [transaction(str(n), label=n % 2, event_timestamp=time) for n, time in enumerate(times)]
+    scored = train.backtest_weekly(frame(spark, "card_transactions", rows))
+    assert sorted(scored.select("event_id", "train_rows").collect()) == [("2", 2), ("3", 3)]
+
+
 def test_the_better_of_forest_and_boosting_is_marked(spark, large_dir):
     rows = training.train_boosted_comparison(spark, large_dir).collect()
     worse, better = sorted(rows, key=lambda row: row.roc_auc)
