@@ -29,14 +29,11 @@ def csv_rows(lines: DataFrame, limit: int = 0) -> DataFrame:
     if limit < 0:
         raise ValueError("the row limit must not be negative")
     names = F.split(F.lit(",".join(CSV_FIELDS)), ",")
+    places = F.transform(names, lambda name: F.array_position("_header", name).cast("int") - 1)
     headers = (
         first_per_key(lines, ["file_name"], ["line_no"])
         .withColumn("_header", csv_fields(F.col("line_text")))
-        .select(
-            "file_name",
-            F.col("line_no").alias("_header_no"),
-            F.transform(names, lambda name: F.array_position("_header", name)).alias("_places"),
-        )
+        .select("file_name", F.col("line_no").alias("_header_no"), places.alias("_places"))
     )
     data = lines.join(lookup_table(headers), "file_name").where(
         "line_no > _header_no AND line_text != ''"
@@ -46,7 +43,7 @@ def csv_rows(lines: DataFrame, limit: int = 0) -> DataFrame:
     return data.withColumn("_fields", csv_fields(F.col("line_text"))).selectExpr(
         *ORIGIN,
         *(
-            f"get(_fields, int(_places[{index}]) - 1) AS `{column}`"
+            f"get(_fields, get(_places, {index})) AS `{column}`"
             for index, column in enumerate(CSV_FIELDS.values())
         ),
     )

@@ -1,5 +1,7 @@
 """Scoring transactions with the Production model, and keeping the predictions."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cardlake.operators.scores import SCORE_COLUMNS, latest_scores, unscored
 from cardlake.sources.scratch import materialize
 from cardlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _IS_NEWER = "(new.scored_at, new.model_version) > (old.scored_at, old.model_version)"
 
 
@@ -25,6 +29,7 @@ def predict_all(transactions: DataFrame, registry: Registry, predictions: Table)
     """
     model = registry.load(PRODUCTION)
     predictions.overwrite(score_log_entries(model, transactions))
+    log.info("the scores of model version %d are at %s", model.number, predictions.path)
     return model
 
 

@@ -64,9 +64,9 @@ def _require_valid_row(bronze: DataFrame) -> None:
         raise NotEnoughData("Bronze has no valid row")
 
 
-def _leave_notice(gold: Gold, **notice: object) -> None:
+def _leave_notice(gold: Gold, started: datetime, **notice: object) -> None:
     now = datetime.now(UTC)
-    text = json.dumps({"finished_at": now.isoformat(), **notice})
+    text = json.dumps({"started_at": started.isoformat(), "finished_at": now.isoformat(), **notice})
     Location(gold.spark, f"{gold.folder}/notices/{now:%Y%m%dT%H%M%S%f}.json").create_text(text)
 
 
@@ -84,13 +84,14 @@ def refresh(
     Every step overwrites its tables atomically, so trying it again after `pause` seconds cannot
     double any rows. The outcome is left as a JSON file in `notices` below the Gold folder.
     """
+    started = datetime.now(UTC)
 
     def step(name: str, work: Callable[[], Result]) -> Result:
         log.info("starting step %s", name)
         try:
             return _retried(work, retries, pause)
         except Exception as error:
-            _leave_notice(gold, status="failure", step=name, error=str(error))
+            _leave_notice(gold, started, status="failure", step=name, error=str(error))
             raise
 
     step("check", lambda: _require_valid_row(bronze))
@@ -98,7 +99,7 @@ def refresh(
     model = step("inference", lambda: predict_all(silver.read(), registry, predictions))
     # Scoring again gives the same rows as a join with the predictions, without shuffling Silver.
     step("gold", lambda: gold.build(silver.read(), model.predict(silver.read())))
-    _leave_notice(gold, status="success", model_version=model.number)
+    _leave_notice(gold, started, status="success", model_version=model.number)
     return model.number
 
 

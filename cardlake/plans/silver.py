@@ -1,5 +1,7 @@
 """Building Silver from Bronze, and keeping it current without a rebuild."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cardlake.operators.payload import clean_events
 from cardlake.sources.scratch import materialize, staged
 from cardlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _STANDS_EARLIER = (
     "(new._kafka_partition, new._kafka_offset) < (old._kafka_partition, old._kafka_offset)"
 )
@@ -26,6 +30,7 @@ def build_silver(bronze: DataFrame, silver: Table) -> None:
     """
     with staged(clean_events(bronze)) as events:
         silver.overwrite(with_silver_features(events))
+    log.info("Silver is rebuilt at %s", silver.path)
 
 
 def start_transactions(history: DataFrame, transactions: Table) -> None:

@@ -57,7 +57,7 @@ def gold_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return totals, fraud rate and exact 95th-percentile amount per hour of the day."""
     gold = _scratch_gold(spark)
-    gold.write_hours(load(spark, data_dir, "card_transactions"))
+    gold.write_hours(load_spread(spark, data_dir, "card_transactions"))
     return gold.table(BY_HOUR).read()
 
 

@@ -22,7 +22,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input in Bronze has drifted from the training table."""
     recent = clean_events(load_spread(spark, data_dir, "bronze_records"), MODEL_INPUTS)
-    return profiling.population_stability(load(spark, data_dir, "card_transactions"), recent)
+    baseline = load_spread(spark, data_dir, "card_transactions")
+    return profiling.population_stability(baseline, recent)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

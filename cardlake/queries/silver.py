@@ -50,7 +50,7 @@ def check_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Bronze into a copy of the typed transactions; return it with each row's fate."""
     transactions = scratch_table(spark, "transactions")
-    start_transactions(load(spark, data_dir, "card_transactions"), transactions)
+    start_transactions(load_spread(spark, data_dir, "card_transactions"), transactions)
     merge_bronze(load_spread(spark, data_dir, "bronze_records"), transactions)
     return transactions.read()
 

@@ -39,7 +39,7 @@ def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load`, for a table whose rows are about to be parsed; see `spread`."""
+    """Like `load`, for a table whose every row is about to cost much work; see `spread`."""
     return spread(load(spark, data_dir, name), data_dir, name)
 
 

@@ -48,17 +48,16 @@ def _merged(
     """The `stored` rows with the `changes` applied; see `ParquetTable.merge`."""
 
     def outcome(name: str) -> str:
-        replacement = (update or {}).get(name, f"new.`{name}`")
-        return (
-            f"CASE WHEN _is_old IS NULL THEN new.`{name}` WHEN _is_replaced THEN {replacement} "
-            f"ELSE old.`{name}` END AS `{name}`"
-        )
+        changed = f"new.`{name}`"
+        if update and name in update:
+            changed = f"IF(_is_old, {update[name]}, {changed})"
+        return f"IF(_changes, {changed}, old.`{name}`) AS `{name}`"
 
     old = stored.selectExpr("*", "true AS _is_old").alias("old")
     new = changes.selectExpr("*", "true AS _is_new").alias("new")
     return (
         old.join(new, F.expr(_same_key(keys)), "full")
-        .selectExpr("*", f"_is_old AND _is_new AND ({when}) AS _is_replaced")
+        .selectExpr("*", f"_is_old IS NULL OR _is_new AND ({when}) AS _changes")
         .selectExpr(*map(outcome, stored.columns))
     )
 

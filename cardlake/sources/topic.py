@@ -6,6 +6,7 @@ of `topic_records`.
 
 import json
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,14 @@ from cardlake.sources.scratch import staged, store
 from cardlake.sources.tables import Batch
 
 DEFAULT_TOPIC = "transactions"
+KAFKA_FORMAT = "kafka"
+
+# The columns of Spark's Kafka source, with their names in `topic_records`.
+_KAFKA_COLUMNS = {
+    **{name: f"record_{name}" for name in ("key", "value", "partition", "offset", "timestamp")},
+    "timestampType": "timestamp_type",
+}
+_NEXT_OFFSETS = "_next_offsets.json"
 
 
 @dataclass(frozen=True)
@@ -29,21 +38,19 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     batch_limit: int = 0
 
-    def read_options(self, tasks: int) -> dict[str, str]:
-        """The source's options. It cuts busy partitions into offset ranges to reach `tasks`."""
-        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
-        return {
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records from the earliest one on, or from where a checkpoint left off."""
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(tasks),
-            **limit,
+            # Cuts busy partitions into offset ranges, so that every core gets a task.
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records from the earliest one on, or from where a checkpoint left off."""
-        options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_columns(spark.readStream.load(format="kafka", **options))
+        if self.batch_limit:
+            options["maxOffsetsPerTrigger"] = self.batch_limit
+        records = spark.readStream.load(format=KAFKA_FORMAT, **options)
+        return records.withColumnsRenamed(_KAFKA_COLUMNS)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         """Send every message at least once and return their number when all are acknowledged.
@@ -53,20 +60,16 @@ class KafkaTopic:
         """
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         with staged(messages.select("key", "value")) as fixed:
-            fixed.write.save(format="kafka", mode="append", **options)
+            fixed.write.save(format=KAFKA_FORMAT, mode="append", **options)
             return fixed.count()
 
 
-def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in the layout of `topic_records`."""
-    renamed = ("key", "value", "partition", "offset", "timestamp")
-    names = {name: f"record_{name}" for name in renamed} | {"timestampType": "timestamp_type"}
-    return records.withColumnsRenamed(names)
-
-
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of records, for one publisher at a time. `batch_limit` counts files."""
+    """Parquet files of records, for one publisher at a time. `batch_limit` counts files.
+
+    Each delivery is a numbered folder that also notes where the next one has to continue.
+    """
 
     path: str
     name: str = DEFAULT_TOPIC
@@ -87,14 +90,14 @@ class FolderTopic:
         """Store all messages or none and return their number; a repeated `batch` adds none."""
         spark = messages.sparkSession
         name = f"{batch.writer}-{batch.number}" if batch else uuid.uuid4().hex
-        delivery = Location(spark, f"{self.path}/delivery-{name}")
-        if delivery.exists():
+        if Location(spark, f"{self.path}/delivery-*-{name}").exists():
             return 0
+        number, next_offsets = self._continuation(spark)
         # Each task feeds a partition of its own, so offsets are consecutive without a shuffle.
         partition = F.spark_partition_id()
         row_in_task = F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)
-        next_offsets = F.from_json(F.lit(self._next_offsets(spark)), "map<string,bigint>")
-        first_offset = F.coalesce(next_offsets[partition.cast("string")], F.lit(0))
+        starts = F.from_json(F.lit(json.dumps(next_offsets)), "map<string,bigint>")
+        first_offset = F.coalesce(starts[partition.cast("string")], F.lit(0))
         records = messages.select(
             F.col("key").cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("record_value"),
@@ -105,16 +108,21 @@ class FolderTopic:
             F.lit(0).alias("timestamp_type"),
         )
         draft = Location(spark, f"{self.path}/_drafts/{uuid.uuid4().hex}")
-        count = store(records, draft.path).count()
-        draft.move_to(delivery)
-        return count
-
-    def _next_offsets(self, spark: SparkSession) -> str:
-        """The first free offset of each partition, as a JSON object."""
-        if not Location(spark, f"{self.path}/[!_.]*").exists():
-            return "{}"
-        ends = self.read(spark).groupBy("record_partition").agg(F.max("record_offset") + 1)
-        return json.dumps(dict(ends.collect()))
+        written = store(records, draft.path)
+        counts = dict(written.groupBy(F.col("record_partition").cast("string")).count().collect())
+        ends = Counter(next_offsets) + Counter(counts)
+        Location(spark, f"{draft.path}/{_NEXT_OFFSETS}").create_text(json.dumps(ends))
+        draft.move_to(Location(spark, f"{self.path}/delivery-{number:012d}-{name}"))
+        return sum(counts.values())
+
+    def _continuation(self, spark: SparkSession) -> tuple[int, dict[str, int]]:
+        """The number of the next delivery, and the first free offset of each partition."""
+        deliveries = Location(spark, f"{self.path}/delivery-*").names()
+        if not deliveries:
+            return 0, {}
+        latest = max(deliveries)
+        ends = Location(spark, f"{self.path}/{latest}/{_NEXT_OFFSETS}").read_text()
+        return int(latest.split("-")[1]) + 1, json.loads(ends)
 
 
 Topic = KafkaTopic | FolderTopic

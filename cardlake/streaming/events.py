@@ -84,14 +84,16 @@ def append_features(
 def _last_events(events: DataFrame, size: int) -> DataFrame:
     """Each customer's last `size` distinct events, oldest first, as the array `recent`."""
     order = [*TRAILING_ORDER, "amount"]
-    newest_first = Window.partitionBy(*CUSTOMER).orderBy(*map(F.desc_nulls_last, order))
+    customer = Window.partitionBy(*CUSTOMER)
+    newest_first = customer.orderBy(*map(F.desc_nulls_last, order))
     # Spark applies the rank limit in every task before the shuffle, which tames a busy customer.
     return (
         events.distinct()
         .withColumn("_rank", F.row_number().over(newest_first))
         .where(F.col("_rank") <= size)
-        .groupBy(*CUSTOMER)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("recent"))
+        .withColumn("recent", F.collect_list(F.struct(*order)).over(customer))
+        .where("_rank = 1")
+        .select(*CUSTOMER, F.sort_array("recent").alias("recent"))
     )
 
 

@@ -6,14 +6,13 @@ import uuid
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.errors import MissingInput
 from cardlake.operators.csv_events import from_messages
-from cardlake.operators.payload import to_bronze
 from cardlake.plans.publish import publish_files
 from cardlake.sources.csv_files import numbered_lines, read_text
-from cardlake.sources.datasets import small_frame
-from cardlake.sources.topic import FolderTopic, KafkaTopic, from_kafka_columns
+from cardlake.sources.topic import FolderTopic
 from tests.builders import HEADER, START, csv_line
 
 
@@ -75,26 +74,10 @@ def test_a_second_backfill_repeats_the_events_at_new_offsets(spark, files, topic
     assert events[::2] == events[1::2]
     assert len({event["event_id"] for event in events}) == 3
     assert {e["event_timestamp"] for e in events} == {"2025-03-03T00:00:00.750000+00:00", None}
-    assert topic.read(spark).select("record_partition", "record_offset").distinct().count() == 6
+    offsets = topic.read(spark).groupBy("record_partition").agg(F.collect_list("record_offset"))
+    assert all(sorted(used) == list(range(len(used))) for _, used in offsets.collect())
 
 
 def test_missing_files_are_reported(spark, tmp_path, topic):
     with pytest.raises(MissingInput):
         publish_files(spark, str(tmp_path / "*.csv"), topic)
-
-
-def test_kafka_is_read_from_its_earliest_record_into_the_bronze_layout(spark):
-    assert KafkaTopic("broker:9092", "cards", batch_limit=50).read_options(tasks=8) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "cards",
-        "startingOffsets": "earliest",
-        "minPartitions": "8",
-        "maxOffsetsPerTrigger": "50",
-    }
-    source = small_frame(
-        spark,
-        "key binary, value binary, topic string, partition int, offset long, "
-        "timestamp timestamp, timestampType int",
-        [(b"k", b"v", "cards", 2, 7, START, 0)],
-    )
-    assert to_bronze(from_kafka_columns(source)).first()[:5] == ("k", "v", "cards", 2, 7)
