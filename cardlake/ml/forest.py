@@ -125,14 +125,17 @@ class StoredForest:
         return StoredForest(self._trees.cut_back(depth))
 
     def score(self, transactions: DataFrame, name: str = "fraud_probability") -> DataFrame:
-        """Add the mean, over the trees, of the fraud share in the leaf that a row reaches."""
+        """Add the mean, over the trees, of the fraud share in the leaf that a row reaches.
+
+        Several forests applied in a row share one transfer of the inputs to Python.
+        """
         trees = self._trees
 
         @F.arrow_udf("double")
         def forest_probability(*columns: pa.Array) -> pa.Array:
             return pa.array(trees.probabilities(_matrix(columns)))
 
-        return transactions.withColumn(name, once(forest_probability(*_input_columns())))
+        return transactions.withColumn(name, forest_probability(*_input_columns()))
 
     def explain_alerts(self, transactions: DataFrame) -> DataFrame:
         """For each flagged transaction, how much every input on its paths added to its score.
@@ -146,7 +149,9 @@ class StoredForest:
             flat = trees.contributions(_matrix(columns)).T.ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(columns)), flat)
 
-        flagged = self.score(transactions).where(F.col("fraud_probability") > FLAG_THRESHOLD)
+        probability = F.col("fraud_probability")
+        scored = self.score(transactions).withColumn("fraud_probability", once(probability))
+        flagged = scored.where(probability > FLAG_THRESHOLD)
         parts = F.posexplode(forest_contributions(*_input_columns())).alias("input", "contribution")
         feature = model_input_name("input").alias("feature")
         return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import NoModel
+from cardlake.functions.evaluation import once
 from cardlake.functions.transactions import fraud_label
 from cardlake.ml.forest import StoredForest, nodes_of_saved_forest
 from cardlake.ml.history import best_run, current_stages
@@ -53,8 +54,11 @@ class ModelVersion(NamedTuple):
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add `fraud_probability`, `fraud_label` and `model_version`."""
         version = F.lit(self.number).cast("long")
-        scored = self.model.score(transactions)
-        return scored.withColumns({"fraud_label": fraud_label(), "model_version": version})
+        return (
+            self.model.score(transactions)
+            .withColumn("fraud_probability", once(F.col("fraud_probability")))
+            .withColumns({"fraud_label": fraud_label(), "model_version": version})
+        )
 
 
 class _Entry(NamedTuple):

@@ -7,10 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.ml.registry import Registry
 from cardlake.operators import features
 from cardlake.operators.csv_events import from_messages
 from cardlake.operators.delivery import out_of_order_events
 from cardlake.operators.joins import lookup_table
+from cardlake.plans.predict import compare_with_staging
 from cardlake.plans.publish import publish_lines
 from cardlake.plans.silver import build_silver
 from cardlake.queries import publishing_sql, silver_sql
@@ -82,6 +84,13 @@ def test_a_plan_shuffles_and_reads_no_more_than_it_needs(
     assert plan.count("from_json") <= 1
 
 
+def test_rows_go_to_python_once_for_any_number_of_forests_and_filters(cluster, odd_dir, plan_of):
+    registry, transactions = Registry(cluster, odd_dir), load(cluster, odd_dir, "card_transactions")
+    flagged = registry.load().predict(transactions).where("fraud_label = 1")
+    for scored in (flagged, compare_with_staging(transactions, registry)):
+        assert plan_of(scored).count(") ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
