@@ -20,7 +20,7 @@ def newest_transactions(transactions: DataFrame, scores: DataFrame, size: int =
     rank = F.row_number().over(Window.orderBy(*newest_first)).alias("feed_rank")
     newest = timed.orderBy(*newest_first).limit(size).dropna(subset="event_time")
     feed = lookup_table(newest.select(rank, "*"))
-    their_scores = scores.join(feed, "event_id", "left_semi")
+    their_scores = scores.join(feed, scores.event_id.eqNullSafe(feed.event_id), "left_semi")
     return with_latest_score(feed, their_scores, "left").drop("model_version")
 
 

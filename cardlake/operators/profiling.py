@@ -68,35 +68,32 @@ def population_stability(baseline: DataFrame, recent: DataFrame) -> DataFrame:
     def decile_ranks(size: Column) -> list[Column]:
         return [F.ceil(size * number / DRIFT_BUCKETS) for number in edge_numbers]
 
-    edges = (
-        values_at_ranks(_input_values(baseline), ["input"], ["value"], decile_ranks)
-        .groupBy("input")
-        .agg(*(F.expr(f"max(IF(slot = {n - 1}, value, NULL)) AS edge_{n}") for n in edge_numbers))
-    )
-    both = _input_values(baseline, F.lit(False).alias("is_recent")).union(
-        _input_values(recent, F.lit(True))
+    deciles = values_at_ranks(_input_values(baseline), ["input"], ["value"], decile_ranks)
+    edges = deciles.groupBy("input").agg(
+        F.max("group_size").alias("baseline_rows"),
+        F.expr("sort_array(collect_list(struct(value, rows_up_to))) AS edges"),
     )
-    bucket = F.expr(" + ".join(f"int(edge_{number} < value)" for number in edge_numbers))
+    baseline_up_to = (f"max(edges[{number - 1}].rows_up_to)" for number in edge_numbers)
+    recent_up_to = (f"sum(int(value <= edges[{number - 1}].value))" for number in edge_numbers)
     # There is one row of edges per model input.
     counts = (
-        both.join(F.broadcast(edges), "input")
-        .groupBy("input", bucket)
-        .agg(F.expr("struct(count_if(NOT is_recent) AS b, count_if(is_recent) AS r) AS bucket"))
-    )
-    sides = counts.groupBy("input").agg(
-        F.sum("bucket.b").alias("baseline_rows"),
-        F.sum("bucket.r").alias("recent_rows"),
-        F.sort_array(F.collect_list("bucket")).alias("buckets"),
+        _input_values(recent)
+        .join(F.broadcast(edges), "input")
+        .groupBy("input", "baseline_rows")
+        .agg(
+            F.count("*").alias("recent_rows"),
+            F.expr(f"array(0, {', '.join(baseline_up_to)}, baseline_rows) AS baseline_up_to"),
+            F.expr(f"array(0, {', '.join(recent_up_to)}, count(*)) AS recent_up_to"),
+        )
     )
 
-    def term(index: int) -> str:
-        b = f"(coalesce(get(buckets, {index}).b, 0) + 1) / (baseline_rows + {DRIFT_BUCKETS})"
-        r = f"(coalesce(get(buckets, {index}).r, 0) + 1) / (recent_rows + {DRIFT_BUCKETS})"
-        return f"({r} - {b}) * ln(({r}) / ({b}))"
+    def share(side: str, bucket: Column) -> Column:
+        up_to = F.col(f"{side}_up_to")
+        return (up_to[bucket + 1] - up_to[bucket] + 1) / (F.col(f"{side}_rows") + DRIFT_BUCKETS)
 
-    psi = " + ".join(term(index) for index in range(DRIFT_BUCKETS))
-    return _named(
-        sides.where("recent_rows > 0").selectExpr(
-            "input", "baseline_rows", "recent_rows", f"{psi} AS psi"
-        )
-    )
+    def add_term(total: Column, bucket: Column) -> Column:
+        before, now = share("baseline", bucket), share("recent", bucket)
+        return total + (now - before) * F.ln(now / before)
+
+    psi = F.aggregate(F.lit(list(range(DRIFT_BUCKETS))), F.lit(0.0), add_term)
+    return _named(counts.select("input", "baseline_rows", "recent_rows", psi.alias("psi")))

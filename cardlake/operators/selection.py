@@ -33,10 +33,11 @@ def values_at_ranks(
 ) -> DataFrame:
     """The values of `order_by` at given one-based ranks within each group of `keys`.
 
-    `ranks` derives the wanted ranks from the size of a group. The result has the `keys`,
-    `group_size`, `slot` (the index into those ranks) and the `order_by` columns; a rank outside
-    the group gives no row. The first `order_by` column is a number and any others break its rare
-    ties. Neither keys nor values may be null or NaN.
+    `ranks` derives the wanted ranks from the size of a group; one outside the group gives no row.
+    The result has the `keys`, `group_size`, `slot` (the index into those ranks), the `order_by`
+    columns and `rows_up_to`, the number of rows up to these values and their ties.
+    The first `order_by` column is a number and any others break its rare ties. Neither keys nor
+    values may be null or NaN.
     """
     keys = list(keys)
     size = F.count("*").alias("_rows")
@@ -66,7 +67,10 @@ def values_at_ranks(
 
     # Partitioned by the keys alone, the result can be grouped by them without another shuffle.
     values = candidates.groupBy(*wanted, *order_by).agg(size).repartition(*keys)
-    return _holding_rank(values, keys, order_by).select(*keys, "group_size", "slot", *order_by)
+    rank = F.array(*ranks(F.col("group_size")))[F.col("slot")]
+    return _holding_rank(values, keys, order_by).select(
+        *keys, "group_size", "slot", *order_by, (rank + F.expr("_rows - _rank")).alias("rows_up_to")
+    )
 
 
 def exact_percentile(

@@ -1,11 +1,14 @@
 """The command line, from CSV files to Gold, configured through the environment."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from cardlake.cli import main
 from cardlake.plans.gold import BY_HOUR, FRAUD_SCORES
+from cardlake.queries.catalog import all_queries
+from cardlake.schemas import CUSTOMER, MEASURES, MERCHANT
 from cardlake.settings import SETTINGS
 from cardlake.sources.tables import open_table
 from tests.builders import HEADER, csv_line
@@ -30,10 +33,13 @@ def run(command: str) -> int:
 def lake(spark, tmp_path_factory):
     """A folder with 500 published rows, one of them invalid, taken to Silver and trained on."""
     folder, random = tmp_path_factory.mktemp("lake"), Random(6)
-    lines = [
-        csv_line(V7=f"{random.gauss(3 * label, 1):.3f}", Amount=str(number), Class=str(label))
-        for number, label in enumerate([0, 0, 0, 0, 1] * 120)
-    ]
+
+    def line(amount: int, label: int) -> str:
+        varying = (name.upper() for name in MEASURES if name not in CUSTOMER + MERCHANT)
+        measures = {name: f"{random.gauss(3 * label, 1):.3f}" for name in varying}
+        return csv_line(**measures, Amount=str(amount), Class=str(label))
+
+    lines = [line(amount, label) for amount, label in enumerate([0, 0, 0, 0, 1] * 120)]
     (folder / "csv").mkdir()
     (folder / "csv" / "cards.csv").write_text("\n".join([HEADER, csv_line(Amount="?"), *lines]))
     with pytest.MonkeyPatch.context() as environment:
@@ -111,6 +117,13 @@ def test_the_streams(lake, count, job, rows):
     assert count(job) == rows
 
 
+def test_streamed_alerts_are_those_of_the_batch_run(spark, lake, count):
+    assert run(f"stream alerts --once --output {lake}/alerts --checkpoint {lake}/alerts.state") == 0
+    assert run(f"predict --predictions {lake}/batch") == 0
+    flagged = open_table(spark, f"{lake}/batch").read().where("fraud_label = 1")
+    assert count("alerts") == flagged.count() > 0
+
+
 def test_a_replay(spark, lake):
     assert run(f"replay --once --mode slow --topic again --checkpoint {lake}/replay") == 0
     assert spark.read.parquet(f"{lake}/topic-folder/again/delivery-*").count() == 601
@@ -132,3 +145,9 @@ def test_queries_are_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert "amount_bins: The bin of every amount" in capsys.readouterr().out
     assert run(f"query amount_bins {odd_dir} --output {tmp_path}/bins") == 0
     assert spark.read.parquet(f"{tmp_path}/bins").count() == 150
+
+
+def test_every_query_is_documented_as_it_describes_itself():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text().splitlines()
+    described = {f"- `{name}`: {query.__doc__}" for name, query in all_queries().items()}
+    assert {line for line in documented if line.startswith("- ")} == described

@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from cardlake.errors import CheckFailed, NoModel, NotEnoughData
 from cardlake.ml.registry import Registry
 from cardlake.operators import quality
+from cardlake.operators.dashboard import newest_transactions
 from cardlake.operators.features import with_trailing_mean
 from cardlake.operators.payload import clean_events
 from cardlake.plans import predict, silver
 from cardlake.plans.bronze import compact_by_date
-from cardlake.plans.gold import Gold, add_to_customer_totals, start_customer_totals
+from cardlake.plans.gold import (
+    FRAUD_SCORES,
+    Gold,
+    add_to_customer_totals,
+    fraud_scores,
+    start_customer_totals,
+)
 from cardlake.plans.refresh import refresh, refresh_report
 from cardlake.queries import gold_sql, scoring_sql, silver_sql
 from cardlake.sources.datasets import load
 from cardlake.sources.tables import ParquetTable
-from tests.builders import bronze_of, payload
+from tests.builders import START, bronze_of, frame, payload, transaction
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -131,6 +138,20 @@ def test_nothing_is_written_without_a_production_model(spark, table, history, em
     assert not table("predictions").exists()
 
 
+def test_the_row_without_an_id_keeps_its_score(spark):
+    rows = frame(spark, "card_transactions", [transaction(None), transaction("")])
+    scores = frame(spark, "model_scores", [(None, 0.9, 1, 1, START), ("", 0.1, 0, 1, START)])
+    for scored in (fraud_scores(rows, scores), newest_transactions(rows, scores)):
+        assert dict(scored.select("event_id", "fraud_label").collect()) == {None: 1, "": 0}
+
+
+def test_gold_refuses_a_probability_above_one(spark, tmp_path):
+    gold = Gold(spark, str(tmp_path))
+    with pytest.raises(CheckFailed):
+        gold.write_fraud_scores(frame(spark, "model_scores", [("a", 1.5, 1, 1, START)]))
+    assert not gold.table(FRAUD_SCORES).exists()
+
+
 def test_failed_checks_are_signalled(spark, history):
     quality.require_passed(quality.bronze_report(bronze_of(spark, ["", payload()])), "Bronze")
     with pytest.raises(CheckFailed, match="Bronze"):

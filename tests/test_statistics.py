@@ -50,6 +50,14 @@ def test_a_rank_outside_the_group_gives_no_row(spark):
     assert found.select("group_size", "slot", "id").collect() == [(5, 1, 14)]
 
 
+@pytest.mark.parametrize("max_sorted_rows", [1, selection.MAX_SORTED_ROWS])
+def test_the_rows_up_to_a_value_include_its_ties(spark, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", max_sorted_rows)
+    rows = spark.range(300).selectExpr("0 AS g", "1000 + id div 3 AS x")
+    found = selection.values_at_ranks(rows, ["g"], ["x"], lambda n: [n - 100])
+    assert found.select("x", "rows_up_to").collect() == [(1066, 201)]
+
+
 def test_correlation_skips_gaps_pair_by_pair(spark):
     values = np.random.default_rng(5).normal(size=(400, 4))
     values[:, 1] += values[:, 0] + 1e8

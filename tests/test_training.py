@@ -67,7 +67,7 @@ def test_the_split_is_exact_in_every_class(spark, request, folder):
     assert found == expected + Counter({(label, "test"): n - n * 4 // 5 for label, n in sizes})
 
 
-def test_the_split_depends_only_on_ids_and_seed(transactions):
+def test_the_split_depends_only_on_ids_and_seed(transactions, monkeypatch):
     def tested(rows, **options) -> set[str]:
         held_out = with_split(rows, **options).where("split = 'test'")
         return {row.event_id for row in held_out.collect()}
@@ -75,6 +75,8 @@ def test_the_split_depends_only_on_ids_and_seed(transactions):
     chosen = tested(transactions)
     assert tested(transactions.repartition(7, "v1")) == chosen
     assert 0.15 < len(tested(transactions, seed=1) & chosen) / len(chosen) < 0.25
+    monkeypatch.setattr("cardlake.operators.selection.MAX_SORTED_ROWS", 1)
+    assert tested(transactions) == chosen
 
 
 def test_folds_are_even_in_both_classes(transactions):
