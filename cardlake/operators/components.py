@@ -2,11 +2,11 @@
 
 The edges are hashed into groups of bounded size, whatever the degrees of their nodes. Each group
 merges what it finds connected, the edges are renamed accordingly, and the smaller graph is treated
-the same way. Random priorities shrink even a long chain by a constant factor per pass.
+the same way until no edge is left. Random priorities shrink even a long chain by a constant factor
+per pass.
 """
 
 import math
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from cardlake.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 EDGES_PER_GROUP = 500_000
+MIN_GROUPS = 4
 
 
 def _local_leaders(edges: pa.Table) -> pa.Table:
@@ -52,25 +53,23 @@ def connected_components(edges: DataFrame, edges_per_group: int = EDGES_PER_GROU
     """`node` and `leader` for the undirected edges `a`-`b`; connected nodes share a leader."""
     edges = materialize(edges.select("a", "b").distinct())
     levels = []
-    for seed in count():
-        groups = max(1, math.ceil(edges.count() / edges_per_group))
+    while edge_count := edges.count():
+        seed = len(levels)
+        groups = max(MIN_GROUPS, math.ceil(edge_count / edges_per_group))
         ranked = edges.selectExpr(
             "*",
-            f"pmod(xxhash64({seed}, a, b), {groups}) AS group",
+            f"int(pmod(xxhash64({seed}, a, b), {groups})) AS group",
             f"xxhash64({seed}, a) AS priority_a",
             f"xxhash64({seed}, b) AS priority_b",
         )
-        local = ranked.groupBy("group").applyInArrow(
-            _local_leaders, edges.toDF("node", "leader").schema
-        )
-        if groups == 1:
-            leaders = lookup_table(local)
-            break
+        by_group = ranked.repartitionById(groups, "group").groupBy("group")
+        local = by_group.applyInArrow(_local_leaders, edges.toDF("node", "leader").schema)
         best = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
         levels.append(lookup_table(local.groupBy("node").agg(best)))
         contracted = _renamed(_renamed(edges, "a", levels[-1]), "b", levels[-1]).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 
+    leaders = levels.pop() if levels else edges.toDF("node", "leader")
     for level in reversed(levels):
         leaders = lookup_table(_renamed(level, "leader", leaders))
     return leaders
