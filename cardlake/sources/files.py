@@ -14,6 +14,10 @@ class Location:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The absolute path with its scheme, which means the same wherever it is used."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether anything is there; the path may be a glob."""
         return bool(self._system.globStatus(self._handle))
