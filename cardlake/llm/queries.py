@@ -6,14 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.decontamination import find_contamination
+from cardlake.llm.digest_index import DigestIndex
+from cardlake.llm.language import fit_language_model, identify_languages
 from cardlake.llm.line_dedup import remove_repeated_lines
 from cardlake.llm.piece_model import PieceModel, read_model
+from cardlake.llm.pii import find_pii, fit_pii_model
+from cardlake.llm.pii_candidates import RULES
+from cardlake.llm.pii_examples import invented_examples
 from cardlake.llm.quality import QualityModel, fit_quality_model, score_quality
+from cardlake.llm.sharding import assign_shards
 from cardlake.llm.simhash import near_duplicate_groups
 from cardlake.llm.tokenization import encode_documents
 from cardlake.sources.datasets import table_path
+from cardlake.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+SHARDS = 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -62,6 +70,33 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed", "text")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data; the counts and the digest cover those of the rules."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    found = find_pii(read_table(spark, data_dir), fit_pii_model(invented_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(F.filter("spans", lambda span: span.by_rule)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document; nothing was learned from the `held_out` ones."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
+    labelled = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return labelled.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("segments").alias("n_segments")
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good; labels of `held_out` ones were not learned."""
     docs = read_table(spark, data_dir)
@@ -73,3 +108,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the lowest id in its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 40 shards of nearly equal bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, data_dir).withColumn("text_crc32", checksum)
+    return assign_shards(docs, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, when all are entered into a new index."""
+    index = DigestIndex(spark, scratch_folder(spark, "digests"))
+    fates = index.add(read_table(spark, data_dir), batch="backfill", instalments=2)
+    return fates.selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    )
