@@ -50,10 +50,12 @@ def parse_payloads(bronze: DataFrame, keep: Sequence[str] = AUDIT) -> DataFrame:
         f"{PAYLOAD_SCHEMA}, _unparsed string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_unparsed"},
     )
-    return bronze.select(*keep, once(payload).alias("_payload")).selectExpr(
+    # The parser hands back the fields that it read before it met an error.
+    whole = F.get(F.filter(F.array(payload), lambda parsed: F.isnull(parsed["_unparsed"])), 0)
+    return bronze.select(*keep, once(whole).alias("_payload")).selectExpr(
         *(f"_payload.`{field}` AS `{column}`" for field, column in PAYLOAD_FIELDS.items()),
         *keep,
-        "_payload IS NULL OR _payload._unparsed IS NOT NULL AS is_malformed",
+        "_payload IS NULL AS is_malformed",
     )
 
 

@@ -37,6 +37,7 @@ BROKEN_PAYLOADS = (
     "{}",
     f"[{payload('in-array')}]",
     payload("cut-off")[:-20],
+    payload("never-closed")[:-2] + "\n}",
     payload("hot", V1="NaN"),
     payload("t1", V28=None),
     payload("lower-case", Amount=ABSENT, amount="1"),

@@ -7,7 +7,7 @@ from random import Random
 from cardlake.operators.dedupe import one_per_event, thin_copies
 from cardlake.operators.payload import clean_events, drop_invalid, parse_payloads, to_bronze
 from cardlake.operators.quality import verdicts
-from cardlake.schemas import PAYLOAD_COLUMNS
+from cardlake.schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS
 from tests.builders import ABSENT, bronze_of, bronze_row, frame, payload, record, transaction
 
 
@@ -133,3 +133,21 @@ def test_a_rejection_names_its_reason_and_fields(spark):
     assert (missing.reason, missing.bad_fields) == ("missing", "V2,Class")
     assert (unreadable.reason, unreadable.bad_fields) == ("unreadable", "V9,V10")
     assert (malformed.reason, len(malformed.bad_fields.split(","))) == ("malformed", 30)
+
+
+def test_a_payload_with_any_one_character_damaged_parses_as_with_the_standard_library(spark):
+    sound = payload("x")
+    damaged = [sound[:-2] + "\n}"]
+    for at in range(len(sound) - 1):
+        damaged.append(sound[:at] + sound[at + 1 :])
+        damaged += [sound[:at] + extra + sound[at:] for extra in '"\n,:{\\x']
+
+    def expected(value: str) -> tuple:
+        try:
+            fields = json.loads(value)
+        except ValueError:
+            return (None,) * len(PAYLOAD_FIELDS), True
+        return tuple(map(fields.get, PAYLOAD_FIELDS)), False
+
+    found = [(row[: len(PAYLOAD_FIELDS)], row.is_malformed) for row in parsed(spark, damaged)]
+    assert found == list(map(expected, damaged))
