@@ -6,7 +6,7 @@ from cardlake.operators import profiling
 from cardlake.operators.correlation import pairwise_correlation
 from cardlake.operators.payload import clean_events
 from cardlake.schemas import MODEL_INPUTS, REQUIRED
-from cardlake.sources.datasets import load, load_spread
+from cardlake.sources.datasets import load
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +16,13 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of every model input, for monitoring and for choosing bin edges."""
-    return profiling.estimated_quantiles(load_spread(spark, data_dir, "card_transactions"))
+    return profiling.estimated_quantiles(load(spark, data_dir, "card_transactions"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input in Bronze has drifted from the training table."""
-    recent = clean_events(load_spread(spark, data_dir, "bronze_records"), MODEL_INPUTS)
-    baseline = load_spread(spark, data_dir, "card_transactions")
+    recent = clean_events(load(spark, data_dir, "bronze_records"), MODEL_INPUTS)
+    baseline = load(spark, data_dir, "card_transactions")
     return profiling.population_stability(baseline, recent)
 
 

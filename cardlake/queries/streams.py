@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.ml.registry import Registry
 from cardlake.queries.support import empty_without_input, scratch_table
 from cardlake.schemas import PAYLOAD_COLUMNS, POSITION, TABLES
-from cardlake.sources.datasets import load, spread, stream_files, table_path
+from cardlake.sources.datasets import load, stream_files, table_path
 from cardlake.sources.scratch import scratch_folder
 from cardlake.streaming import events, scoring, totals
 from cardlake.streaming.ingest import ingest, read_bronze
@@ -17,7 +17,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_stream(spark, data_dir, "topic_records"), data_dir, "topic_records")
+    return _stream(spark, data_dir, "topic_records")
 
 
 def _checkpoint(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def _checkpoint(spark: SparkSession) -> str:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Bronze, storing exactly what arrives; return the table."""
-    records, path = _stream(spark, data_dir, "topic_records"), scratch_folder(spark, "bronze")
+    records, path = _records(spark, data_dir), scratch_folder(spark, "bronze")
     ingest(records, path, _checkpoint(spark)).awaitTermination()
     return read_bronze(spark, path)
 

@@ -36,14 +36,6 @@ FEATURES = (
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
-# The columns that identify a row of the tables that grow with the transactions.
-ROW_KEYS = {
-    "csv_lines": ("file_name", "line_no"),
-    "topic_records": ("record_partition", "record_offset"),
-    "bronze_records": POSITION,
-    "card_transactions": POSITION,
-}
-
 TABLES = {
     "csv_lines": "file_name string, line_no bigint, line_text string",
     "topic_records": (

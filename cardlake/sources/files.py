@@ -34,17 +34,6 @@ class Location:
         """The number of bytes stored at or below this location."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file."""
-        parquet = "org.apache.parquet.hadoop"
-        opener = getattr(self._spark._jvm, f"{parquet}.util.HadoopInputFile")
-        source = opener.fromPath(self._handle, self._system.getConf())
-        reader = getattr(self._spark._jvm, f"{parquet}.ParquetFileReader").open(source)
-        try:
-            return reader.getRowGroups().size()
-        finally:
-            reader.close()
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
