@@ -1,6 +1,6 @@
 """Cutting a sort order into ranges of similar size.
 
-The cuts come from a sample of bounded size and are then constants of the plan. A row's range
+The cuts come from a small sample per range and are then constants of the plan. A row's range
 depends on its key alone, so it is the same in every pass and after any lost executor, which does
 not hold for `repartitionByRange` and `spark_partition_id`.
 """
@@ -9,17 +9,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cardlake.functions.evaluation import once
 
 MIN_ROWS_PER_RANGE = 10_000
+MAX_ROWS_PER_RANGE = 10_000_000
 MIN_RANGES = 4
-MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 512
-MAX_SAMPLES = 1 << 20
+SAMPLES_PER_RANGE = 128
 
 
 @dataclass(frozen=True)
@@ -68,12 +67,13 @@ class KeyRanges:
 
 
 def _range_count(spark: SparkSession, row_count: int) -> int:
-    """As many ranges as a shuffle has partitions, unless the rows are too few for that."""
+    """As many ranges as a shuffle has partitions, unless the rows are too few or too many."""
     partitions = spark.conf.get(
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
     ) or spark.conf.get("spark.sql.shuffle.partitions")
     worthwhile = math.ceil(row_count / MIN_ROWS_PER_RANGE)
-    return max(MIN_RANGES, min(int(partitions), worthwhile, MAX_RANGES))
+    needed = math.ceil(row_count / MAX_ROWS_PER_RANGE)
+    return max(MIN_RANGES, needed, min(int(partitions), worthwhile))
 
 
 def cut_into_ranges(
@@ -86,17 +86,20 @@ def cut_into_ranges(
     """
     row_count = max(1, rows.count() if row_count is None else row_count)
     range_count = _range_count(rows.sparkSession, row_count)
-    sample_size = min(row_count, range_count * SAMPLES_PER_RANGE, MAX_SAMPLES)
+    sample_size = min(row_count, range_count * SAMPLES_PER_RANGE)
     stride = max(sample_size // range_count, lookback + 1)
 
     keys = rows.select(*key)
-    sample = keys.sample(sample_size / row_count, seed=0).selectExpr(
-        "sort_array(collect_list(struct(*))) AS keys"
+    # Only the sample is sorted in one task, which can spill; only the cuts leave it.
+    in_order = Window.orderBy("key")
+    sample = keys.sample(sample_size / row_count, seed=0).selectExpr("struct(*) AS key")
+    ranked = sample.withColumns(
+        {
+            "i": F.row_number().over(in_order) - 1,
+            "last_cut": F.lag("key", stride).over(in_order),
+            "lead_in": F.lag("key", lookback).over(in_order),
+        }
     )
-    is_cut = f"i = {stride} OR i > 0 AND i % {stride} = 0 AND keys[i] != keys[i - {stride}]"
-    cut_indexes = f"filter(transform(keys, (key, i) -> i), i -> {is_cut})"
-    cuts, lead_ins = sample.selectExpr(
-        f"transform({cut_indexes}, i -> to_json(keys[i]))",
-        f"transform({cut_indexes}, i -> to_json(keys[i - {lookback}]))",
-    ).first()
-    return KeyRanges(keys.schema.toNullable(), cuts, lead_ins)
+    chosen = ranked.where(f"i = {stride} OR i > 0 AND i % {stride} = 0 AND key != last_cut")
+    cuts = sorted(chosen.selectExpr("i", "to_json(key) AS cut", "to_json(lead_in) lead").collect())
+    return KeyRanges(keys.schema.toNullable(), [c.cut for c in cuts], [c.lead for c in cuts])

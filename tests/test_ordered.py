@@ -102,3 +102,8 @@ def test_ranges_follow_the_order_of_code_points(spark, monkeypatch):
     numbers = [placed[text] for text in texts]
     assert numbers == sorted(numbers)
     assert max(Counter(numbers).values()) < 10
+
+
+def test_ranges_outnumber_the_shuffle_partitions_when_the_rows_need_it(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_ROWS_PER_RANGE", 2_000)
+    assert 45 <= ranges.cut_into_ranges(spark.range(100_000), ["id"]).count <= 55
