@@ -64,7 +64,8 @@ def repair_trailing_means(history: DataFrame, bronze: DataFrame, means: Table) -
         staged(without_known_events(identified, history)) as new_events,
     ):
         affected = materialize(affected_trailing_means(history, new_events))
-    before = means.read().join(affected, "event_id", "left_semi")
+    # Stored now, as a Delta table that is read after the merge would show the new means.
+    before = materialize(means.read().join(affected, "event_id", "left_semi"))
     means.merge(affected.drop("is_new"), ["event_id"])
     return affected.join(before.toDF("event_id", "previous_avg"), "event_id", "left").select(
         "event_id", "is_new", "previous_avg", "avg_amount_last_5"

@@ -61,14 +61,21 @@ class Location:
             raise FileExistsError(f"{target.path} was created by another writer")
 
 
-class TemporaryFolder(Location):
-    """A newly made folder of a unique name that goes away with the application, or earlier."""
+class OwnFolder(Location):
+    """A newly made folder of a unique name. Only such a folder can be removed again."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
-        self._system.deleteOnExit(self._handle)
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._handle)
         self._system.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes away with the application, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._handle)

@@ -9,20 +9,18 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.errors import JobRefused, MissingInput
-from cardlake.sources.files import Location
+from cardlake.sources.datasets import small_frame
+from cardlake.sources.files import Location, OwnFolder
 from cardlake.sources.scratch import staged
 
 FORMAT_SETTING = "spark.cardlake.tableFormat"
-SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
 Check = Callable[[DataFrame], None]
 
@@ -38,56 +36,53 @@ def _same_key(keys: Sequence[str]) -> str:
     return " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in keys)
 
 
-def _merged(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    when: str,
-    update: Mapping[str, str] | None,
+def _folded(
+    rows: DataFrame, keys: Sequence[str], when: str, update: Mapping[str, str]
 ) -> DataFrame:
-    """The `stored` rows with the `changes` applied; see `ParquetTable.merge`."""
+    """One row per key, from its rows in the order of their `write`; see `ParquetTable.merge`.
 
-    def outcome(name: str) -> str:
-        changed = f"new.`{name}`"
-        if update and name in update:
-            changed = f"IF(_is_old, {update[name]}, {changed})"
-        return f"IF(_changes, {changed}, old.`{name}`) AS `{name}`"
-
-    old = stored.selectExpr("*", "true AS _is_old").alias("old")
-    new = changes.selectExpr("*", "true AS _is_new").alias("new")
+    A write holds a key at most once, so no key can crowd a task.
+    """
+    columns = rows.drop("write").columns
+    others = [name for name in columns if name not in keys]
+    replacement = ", ".join(f"'{name}', {update.get(name, f'new.`{name}`')}" for name in others)
+    outcome = f"""aggregate(slice(_rows, 2, size(_rows)), get(_rows, 0),
+                            (old, new) -> IF({when}, named_struct({replacement}), old))"""
+    in_order = F.sort_array(F.collect_list(F.struct("write", F.struct(*others).alias("row"))))
     return (
-        old.join(new, F.expr(_same_key(keys)), "full")
-        .selectExpr("*", f"_is_old IS NULL OR _is_new AND ({when}) AS _changes")
-        .selectExpr(*map(outcome, stored.columns))
+        rows.groupBy(*keys)
+        .agg(in_order["row"].alias("_rows"))
+        .select(*keys, F.inline(F.array(F.expr(outcome))))
+        .select(*columns)
     )
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a Parquet table consists of. `parts` are folders and files below its `_data`."""
+    """What a Parquet table consists of: folders below its `_data`, and the `rule` to merge them."""
 
     number: int = 0
     schema: dict | None = None
     partition_by: Sequence[str] = ()
     parts: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
+    rule: dict | None = None
 
     def has_had(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
 
 
 class ParquetTable:
-    """Parquet files that are never changed, and numbered lists of those that are current.
+    """Parquet folders that are never changed, and numbered lists of those that make a version.
 
     Every write goes to a new folder and becomes visible with the next list in `_versions`.
-    A folder without such lists is read as plain Parquet. A merge rewrites a table of at most
-    `small_bytes` whole, so that frequent small batches do not splinter it.
+    A folder without such lists is read as plain Parquet.
     """
 
-    def __init__(self, spark: SparkSession, path: str, small_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.small_bytes = small_bytes
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         return self._version_file(1).exists() or self._holds_plain_parquet()
@@ -99,7 +94,7 @@ class ParquetTable:
         """
         version = self._current()
         if version.number:
-            return self._scan(version, version.parts)
+            return self._scan(version)
         if not self._holds_plain_parquet():
             raise MissingInput(f"there is no table at {self.path}")
         reader = self.spark.read.schema(plain_schema) if plain_schema else self.spark.read
@@ -108,31 +103,21 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame, check: Check | None = None) -> None:
         """Replace contents and schema, unless `check` raises on the written rows."""
         version = _Version(self._current().number, rows.schema.jsonValue())
-        part = self._write(version, rows)
-        if check:
-            check(self._scan(version, [part]))
-        self._publish(version, [part])
+        self._publish(version, self._write(version, rows, check))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        version = self._extensible(rows)
-        if version.has_had(batch):
-            # A stateful stream commits its state only if every batch is computed to its end.
-            rows.write.save(format="noop", mode="overwrite")
-        else:
-            self._publish(version, [*version.parts, self._write(version, rows)], batch)
+        self._add(self._extensible(rows), rows, batch)
 
     def replace_partitions(self, rows: DataFrame, column: str, check: Check | None = None) -> None:
         """Replace the folder of every value of `column` in `rows`, and leave the others alone."""
         version = self._extensible(rows, partition_by=[column])
         if list(version.partition_by) != [column]:
             raise JobRefused(f"{self.path} is not partitioned by {column}")
-        part = self._write(version, rows)
-        if check:
-            check(self._scan(version, [part]))
-        written = {name.split("/")[1] for name in self._files(version, [part])}
-        stale = {n for n in self._files(version, version.parts) if n.split("/")[1] in written}
-        self._publish(version, [*self._parts_without(version, stale), part])
+        written = self._write(version, rows, check)
+        values = {part.split("/")[1] for part in written}
+        untouched = [part for part in version.parts if part.split("/")[1] not in values]
+        self._publish(version, untouched + written)
 
     def merge(
         self,
@@ -145,59 +130,68 @@ class ParquetTable:
         """Insert the `changes` whose key is new; for a known key replace the row if `when` holds.
 
         `changes` has one row per key, and null is a key like any other. `when` and the values of
-        `update` are SQL over the rows `old` and `new`; columns not in `update` take the new value.
-        Of a large table, only the files that hold a replaced row are rewritten.
+        `update` are SQL over the other columns of the rows `old` and `new`; columns not in `update`
+        take the new value.
+
+        Only the changes are written, and nothing stored is read. Readers apply them with one
+        aggregate, until `compact` does so for good.
         """
-        version = self._extensible(changes)
-        if not version.parts or version.has_had(batch):
-            self.append(changes, batch)
-        elif self._is_small(version):
-            merged = _merged(self._scan(version, version.parts), changes, keys, when, update)
-            self._publish(version, [self._write(version, merged)], batch)
-        else:
-            with staged(changes) as new, staged(self._locate(version, new, keys, when)) as located:
-                files = located.select("_file").dropna().distinct().collect()
-                stale = {self._relative(uri) for (uri,) in files}
-                rows = located.drop("_file")
-                if stale:
-                    rows = _merged(self._scan(version, sorted(stale)), rows, keys, when, update)
-                parts = [*self._parts_without(version, stale), self._write(version, rows)]
-            self._publish(version, parts, batch)
+        rule = {"keys": list(keys), "when": when, "update": dict(update or {})}
+        self._add(self._extensible(changes, rule=rule), changes, batch)
 
     def compact(self) -> None:
         """Rewrite the contents, however many writes they came from, as files of even size."""
-        rows, version = self.read(), self._current()
+        rows, version = self.read(), replace(self._current(), rule=None)
         if not version.number:
             raise JobRefused(f"{self.path} is plain Parquet, which is not compacted in place")
-        gathered = rows.hint("rebalance", *version.partition_by)
-        self._publish(version, [self._write(version, gathered)])
-
-    def superseded(self) -> list[str]:
-        """The folders that the current contents no longer use.
-
-        They are never removed here, as earlier readers may still need them.
-        """
-        used = {part.split("/")[0] for part in self._current().parts}
+        self._publish(version, self._write(version, rows.hint("rebalance", *version.partition_by)))
+
+    def versions(self) -> range:
+        """The numbers of the versions that can be read. Every write makes one, from 1."""
+        expired = Location(self.spark, f"{self.path}/_expired/[0-9]*").names()
+        return range(max(map(int, expired), default=0) + 1, self._current().number + 1)
+
+    def read_version(self, number: int) -> DataFrame:
+        """The contents as they were in one of the `versions`."""
+        return self._scan(self._readable(number))
+
+    def restore(self, number: int) -> None:
+        """Make the contents of one of the `versions` the next version, without copying a row."""
+        earlier = self._readable(number)
+        self._publish(replace(earlier, number=self._current().number), earlier.parts)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that none of the newest `keep` versions uses."""
+        versions = map(self._load, self.versions()[-keep:])
+        used = {part.split("/")[0] for version in versions for part in version.parts}
         folders = Location(self.spark, f"{self.path}/_data/*").names()
         return [f"{self.path}/_data/{name}" for name in folders if name not in used]
 
-    def _locate(
-        self, version: _Version, changes: DataFrame, keys: Sequence[str], when: str
-    ) -> DataFrame:
-        """The `changes` that take effect, each with the `_file` of the row it replaces, if any."""
-        same_key, new = F.expr(_same_key(keys)), changes.alias("new")
-        old = self._scan(version, version.parts, "_metadata.file_path AS _file").alias("old")
-        # The semi join lets Spark filter the table by a small batch instead of shuffling it.
-        matched = old.join(new, same_key, "left_semi").join(new, same_key, "right")
-        return matched.where(f"_file IS NULL OR ({when})").select("new.*", "_file")
+    def retain(self, keep: int) -> list[str]:
+        """Let all but the newest `keep` versions expire, and free the folders that only they use.
 
-    def _is_small(self, version: _Version) -> bool:
-        sizes = (Location(self.spark, f"{self.path}/_data/{part}").size() for part in version.parts)
-        return all(total <= self.small_bytes for total in accumulate(sizes))
+        Folders that this object wrote are removed. Those of other runs are returned instead: no
+        version needs them any more, but deleting them is left to the owner of the storage.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        if expiring := self.versions()[:-keep]:
+            Location(self.spark, f"{self.path}/_expired/{expiring[-1]}").create_text("")
+        for folder in self._own_folders.keys() & self.superseded(keep):
+            self._own_folders.pop(folder).remove()
+        return self.superseded(keep)
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._version_file(number).read_text()))
+
+    def _readable(self, number: int) -> _Version:
+        if number not in self.versions():
+            raise MissingInput(f"{self.path} has no version {number}, or it has expired")
+        return self._load(number)
+
     def _current(self) -> _Version:
         def is_missing(number: int) -> bool:
             return not self._version_file(number).exists()
@@ -206,59 +200,64 @@ class ParquetTable:
         while not is_missing(bound):
             bound *= 2
         latest = bisect_left(range(1, bound), True, key=is_missing)
-        if not latest:
-            return _Version()
-        return _Version(**json.loads(self._version_file(latest).read_text()))
+        return self._load(latest) if latest else _Version()
 
     def _holds_plain_parquet(self) -> bool:
         visible = Location(self.spark, f"{self.path}/[!_.]*")
         return Location(self.spark, self.path).is_file() or visible.exists()
 
-    def _extensible(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Version:
-        """The current version if `rows` fit it, or an empty one made for them."""
+    def _extensible(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rule: dict | None = None
+    ) -> _Version:
+        """The current version, ready to take `rows` under `rule`, or an empty one made for them."""
         version = self._current()
         if not version.number:
             if self._holds_plain_parquet():
                 raise JobRefused(f"{self.path} is plain Parquet: overwrite it once to extend it")
-            return _Version(schema=rows.schema.jsonValue(), partition_by=partition_by)
+            return _Version(schema=rows.schema.jsonValue(), partition_by=partition_by, rule=rule)
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(version.schema)}
         if stored != dict(rows.dtypes):
             raise JobRefused(f"the columns {rows.dtypes} are not those of {self.path}")
-        return version
+        if version.rule not in (None, rule):
+            self.compact()
+            version = self._current()
+        return replace(version, rule=rule)
 
-    def _scan(self, version: _Version, parts: Sequence[str], *extra: str) -> DataFrame:
+    def _scan(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.path}/_data")
-            .parquet(*(f"{self.path}/_data/{part}" for part in parts))
-            .selectExpr(*(f"`{name}`" for name in schema.names), *extra)
-        )
+        if not version.parts:
+            return small_frame(self.spark, schema.toNullable().toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
+        rows = reader.parquet(*(f"{self.path}/_data/{part}" for part in version.parts))
+        if version.rule and len(version.parts) > 1:
+            rows = _folded(rows, **version.rule)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _write(self, version: _Version, rows: DataFrame, check: Check | None = None) -> list[str]:
+        """Write to a folder whose name sorts after all earlier ones, and return its parts."""
+        folder = OwnFolder(self.spark, f"{self.path}/_data", f"write=v{version.number + 1:012d}")
+        self._own_folders[folder.path] = folder
+        rows.write.partitionBy(*version.partition_by).mode("append").parquet(folder.path)
+        parts = [folder.path.rpartition("/")[2]]
+        if version.partition_by:
+            values = Location(self.spark, f"{folder.path}/*=*").names()
+            parts = [f"{parts[0]}/{value}" for value in values]
+        if check:
+            check(self._scan(replace(version, parts=parts)))
+        return parts
 
-    def _write(self, version: _Version, rows: DataFrame) -> str:
-        part = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*version.partition_by).parquet(f"{self.path}/_data/{part}")
-        return part
+    def _add(self, version: _Version, rows: DataFrame, batch: Batch | None) -> None:
+        if version.has_had(batch):
+            # A stateful stream commits its state only if every batch is computed to its end.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
+            self._publish(version, [*version.parts, *self._write(version, rows)], batch)
 
     def _publish(self, version: _Version, parts: Sequence[str], batch: Batch | None = None) -> None:
         batches = {**version.batches, **({batch.writer: batch.number} if batch else {})}
         following = replace(version, number=version.number + 1, parts=parts, batches=batches)
         self._version_file(following.number).create_text(json.dumps(asdict(following)))
 
-    @staticmethod
-    def _relative(uri: str) -> str:
-        return unquote(uri.rpartition("/_data/")[2])
-
-    def _files(self, version: _Version, parts: Sequence[str]) -> list[str]:
-        uris = self._scan(version, parts).inputFiles() if parts else []
-        return [self._relative(uri) for uri in uris]
-
-    def _parts_without(self, version: _Version, files: set[str]) -> list[str]:
-        """The version's parts less `files`; a folder that loses one is listed file by file."""
-        folders = {name.split("/")[0] for name in files} & set(version.parts)
-        candidates = [*version.parts, *self._files(version, sorted(folders))]
-        return [part for part in candidates if part not in folders and part not in files]
-
 
 class DeltaTable:
     """The operations of `ParquetTable` on a Delta Lake table."""

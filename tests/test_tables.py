@@ -21,11 +21,6 @@ def table(spark, tmp_path):
     return ParquetTable(spark, str(tmp_path / "a table"))
 
 
-@pytest.fixture(params=[0, 10**9], ids=["file by file", "as a whole"])
-def merging(spark, tmp_path, request):
-    return ParquetTable(spark, str(tmp_path / "a table"), small_bytes=request.param)
-
-
 def contents(table) -> list[tuple]:
     return sorted((tuple(row) for row in table.read().collect()), key=str)
 
@@ -44,18 +39,18 @@ def test_overwriting_replaces_the_schema_and_spares_readers(spark, table, pairs)
     assert earlier.collect() == [("a", 1)]
 
 
-def test_a_failed_write_or_check_changes_nothing(merging, pairs):
+def test_a_failed_write_or_check_changes_nothing(table, pairs):
     def refuse(_):
         raise CheckFailed
 
-    merging.overwrite(pairs(("a", 1)))
+    table.overwrite(pairs(("a", 1)))
     failing = pairs(("a", 2)).selectExpr("key", "IF(n > 1, raise_error('lost'), n) AS n")
-    for write in (merging.overwrite, merging.append, lambda rows: merging.merge(rows, ["key"])):
+    for write in (table.overwrite, table.append, lambda rows: table.merge(rows, ["key"])):
         with pytest.raises(PySparkException):
             write(failing)
     with pytest.raises(CheckFailed):
-        merging.overwrite(pairs(("b", 2)), refuse)
-    assert contents(merging) == [("a", 1)]
+        table.overwrite(pairs(("b", 2)), refuse)
+    assert contents(table) == [("a", 1)]
 
 
 def test_a_batch_is_appended_once_per_writer(table, pairs):
@@ -70,12 +65,12 @@ def test_other_columns_are_refused(table, pairs):
         table.append(pairs(("a", 1)).drop("n"))
 
 
-def test_merging_inserts_replaces_and_keeps(merging, pairs):
-    merging.merge(pairs(("kept", 5), ("lower", 5), ("higher", 5), (None, 5)), ["key"])
+def test_merging_inserts_replaces_and_keeps(table, pairs):
+    table.merge(pairs(("kept", 5), ("lower", 5), ("higher", 5), (None, 5)), ["key"])
     changes = pairs(("lower", 4), ("higher", 6), (None, 7), ("new", 1))
     for _ in range(2):
-        merging.merge(changes, ["key"], "new.n > old.n")
-        assert contents(merging) == [
+        table.merge(changes, ["key"], "new.n > old.n")
+        assert contents(table) == [
             ("higher", 6),
             ("kept", 5),
             ("lower", 5),
@@ -84,21 +79,56 @@ def test_merging_inserts_replaces_and_keeps(merging, pairs):
         ]
 
 
-def test_a_repeated_batch_is_not_added_twice(merging, pairs):
-    merging.overwrite(pairs(("a", 1)))
+def test_a_repeated_batch_is_not_added_twice(table, pairs):
+    table.overwrite(pairs(("a", 1)))
     for number in (0, 0, 1):
         changes = pairs(("a", 10), ("b", 10))
-        merging.merge(changes, ["key"], update={"n": "old.n + new.n"}, batch=Batch("w", number))
-    assert contents(merging) == [("a", 21), ("b", 20)]
+        table.merge(changes, ["key"], update={"n": "old.n + new.n"}, batch=Batch("w", number))
+    assert contents(table) == [("a", 21), ("b", 20)]
+
+
+def test_a_merge_writes_only_its_changes(spark, table):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+
+    rows = spark.range(200_000, numPartitions=40).selectExpr("sha(string(id)) AS key", "0L AS n")
+    table.overwrite(rows)
+    files, size = set(table.read().inputFiles()), stored_bytes()
+    table.merge(rows.where("id % 500 = 0").selectExpr("key", "1L AS n"), ["key"])
+    assert files < set(table.read().inputFiles())
+    assert stored_bytes() - size < 0.01 * size
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (200_000, 400)
+
+
+def test_merges_keep_their_own_rule_and_survive_compacting(table, pairs):
+    table.merge(pairs(("a", 1)), ["key"])
+    table.merge(pairs(("a", 2)), ["key"])
+    table.merge(pairs(("a", 3)), ["key"], update={"n": "old.n * 10 + new.n"})
+    table.merge(pairs(("a", 4)), ["key"], update={"n": "old.n * 10 + new.n"})
+    assert contents(table) == [("a", 234)]
+    table.compact()
+    table.append(pairs(("a", 5)))
+    assert contents(table) == [("a", 234), ("a", 5)]
+
+
+def test_retention_frees_old_versions_but_not_a_restored_one(table, pairs):
+    for number in range(1, 5):
+        table.overwrite(pairs(("a", number)))
+    table.restore(2)
+    for _ in range(2):
+        assert table.retain(3) == []
+        assert [table.read_version(n).first().n for n in table.versions()] == [3, 4, 2]
+        assert len(list(Path(table.path, "_data").iterdir())) == 3
+    with pytest.raises(MissingInput):
+        table.read_version(2)
 
 
-def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), small_bytes=0)
-    table.overwrite(spark.range(40, numPartitions=4).selectExpr("id", "0L AS n"))
-    before = set(table.read().inputFiles())
-    table.merge(small_frame(spark, "id long, n long", [(3, 1), (99, 1)]), ["id"])
-    assert len(before & set(table.read().inputFiles())) == 3
-    assert table.read().selectExpr("count(*)", "sum(n)").first() == (41, 2)
+def test_retention_only_lists_the_folders_of_other_runs(spark, table, pairs):
+    for number in range(2):
+        table.overwrite(pairs(("a", number)))
+    (unused,) = ParquetTable(spark, table.path).retain(1)
+    assert spark.read.parquet(unused).collect() == [("a", 0)]
+    assert list(table.versions()) == [2]
 
 
 def test_compacting_keeps_rows_and_batches_and_frees_the_old_folders(table, pairs):
