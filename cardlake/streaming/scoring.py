@@ -44,23 +44,21 @@ def append_matched_scores(
     checkpoint: str,
     interval: str | None = None,
     within: str = "2 hours",
-    max_disorder: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Join two streams: transactions, and the usable scores given `within` their ingest.
 
-    By default rows wait for their partners for ever, so any order of arrival gives the same
-    table. Where neither stream runs more than `max_disorder` out of order, saying so bounds the
-    state; rows that are later than that are then lost.
+    Rows wait for their partners for ever, so any order of arrival gives the same table.
     """
     score_key = ["event_id", "model_version", "scored_at"]
-    ingested = transactions.selectExpr("event_id AS _id", "_ingested_at", "amount", "class")
+    # A transaction waits in several places, so the scorings of one event are shared among tasks.
+    ingested = transactions.selectExpr(
+        "event_id AS _id", "_ingested_at", "amount", "class", f"explode(sequence(1, {salts})) _place"
+    )
     usable = thin_copies(scores.where(is_usable_score()), score_key)
-    if max_disorder:
-        ingested = ingested.withWatermark("_ingested_at", max_disorder)
-        usable = usable.withWatermark("scored_at", max_disorder)
     in_time = F.expr(
-        "event_id = _id AND scored_at >= _ingested_at "
-        f"AND scored_at <= _ingested_at + INTERVAL {within}"
+        f"event_id = _id AND pmod(hash(model_version, scored_at), {salts}) + 1 = _place "
+        f"AND scored_at >= _ingested_at AND scored_at <= _ingested_at + INTERVAL {within}"
     )
     matches = usable.dropDuplicates(score_key).join(ingested, in_time)
     columns = [*score_key, "amount", "class", "fraud_probability", "fraud_label"]

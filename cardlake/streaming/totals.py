@@ -15,7 +15,7 @@ from cardlake.operators.quality import hourly_quality
 from cardlake.operators.totals import ADD_TOTALS, totals_by
 from cardlake.schemas import MERCHANT
 from cardlake.sources.scratch import materialize
-from cardlake.sources.tables import Batch, Table
+from cardlake.sources.tables import Batch, ParquetTable, Table
 from cardlake.streaming.runner import for_each_batch
 
 
@@ -59,13 +59,17 @@ def keep_merchant_totals(
 ) -> StreamingQuery:
     """Add streamed events that are not in `history` to its totals per merchant.
 
-    The first start writes those totals; later starts have to be given the same `history`.
+    The first start writes those totals and keeps the ids that they cover. Later starts ignore
+    `history`: an event that joined it meanwhile is not in the totals and still has to be added.
     """
+    seed = ParquetTable(merchants.spark, f"{merchants.path}/_seed")
     if not merchants.exists():
+        seed.overwrite(history.select("event_id"))
         merchants.overwrite(totals_by(history, MERCHANT))
+    counted = seed.read()
 
     def add(events: DataFrame, batch: Batch) -> None:
-        new_events = without_known_events(materialize(events), history)
+        new_events = without_known_events(materialize(events), counted)
         merchants.merge(totals_by(new_events, MERCHANT), MERCHANT, update=ADD_TOTALS, batch=batch)
 
     events = valid_events(to_bronze(records)).select("event_id", *MERCHANT, "amount", "class")

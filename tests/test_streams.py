@@ -16,7 +16,7 @@ from cardlake.sources.topic import FolderTopic
 from cardlake.streaming import events, scoring, totals
 from cardlake.streaming.ingest import ingest, read_bronze, replay_files
 from cardlake.streaming.runner import read_appended
-from tests.builders import HEADER, at, csv_line, payload, record, transaction, write_file
+from tests.builders import HEADER, at, csv_line, frame, payload, record, transaction, write_file
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import odd_tables
 
@@ -100,6 +100,15 @@ def test_merchant_totals_count_nothing_twice(spark, drill, odd_dir):
     assert_matches_sql(drill.table.read(), streams_sql.MERCHANT_TOTALS_WITH_STREAM, odd_dir)
 
 
+def test_merchant_totals_ignore_a_history_rebuilt_between_two_starts(spark, drill):
+    for number, (known, arriving) in enumerate([("a", "b"), ("abc", "c")]):
+        history = frame(spark, "card_transactions", map(transaction, known))
+        drill.deliver(number, [record(payload(arriving), number)])
+        query = totals.keep_merchant_totals(drill.records, history, drill.table, drill.checkpoint)
+        query.awaitTermination()
+    assert drill.table.read().first().transaction_count == 3
+
+
 def test_features_are_appended_once_per_record(spark, drill, odd_dir):
     history = load(spark, odd_dir, "card_transactions")
     drill.run(lambda: events.append_features(drill.records, history, *drill.paths))
@@ -131,13 +140,13 @@ def test_an_id_is_remembered_only_for_a_while(spark, drill, memory, let_through)
     assert "".join(sorted(row.event_id for row in stored.collect())) == let_through
 
 
-def join_deliveries(spark, drill: Drill, deliveries: list[dict], **options):
+def join_deliveries(spark, drill: Drill, deliveries: list[dict]):
     """Run the join after each delivery, which holds rows by table, and return its table."""
     for number, delivery in enumerate(deliveries):
         for name, rows in delivery.items():
             write_file(drill.folder / name / f"{number}.parquet", name, rows)
         sides = [stream_files(spark, str(drill.folder / name), name) for name in delivery]
-        query = scoring.append_matched_scores(*sides, *drill.paths, **options)
+        query = scoring.append_matched_scores(*sides, *drill.paths)
         query.awaitTermination()
     return read_appended(spark, drill.output, scoring.MATCHES_SCHEMA)
 
@@ -149,13 +158,13 @@ def test_either_side_of_the_join_may_come_first(spark, drill, odd_dir):
     assert_matches_sql(matches, streams_sql.TIMELY_SCORES, odd_dir)
 
 
-def test_the_join_with_bounded_state_waits_for_a_timely_score(spark, drill):
+def test_the_join_waits_for_a_timely_score(spark, drill):
     timely, too_late = (("a", 0.9, 1, 1, at(hours=hours)) for hours in (2, 2.001))
     deliveries = [
         {"card_transactions": [transaction("a")], "model_scores": []},
         {"card_transactions": [], "model_scores": [timely, timely, too_late]},
     ]
-    assert join_deliveries(spark, drill, deliveries, max_disorder="1 hour").count() == 1
+    assert join_deliveries(spark, drill, deliveries).count() == 1
 
 
 def test_files_are_replayed_once_and_at_a_limited_rate(spark, tmp_path):
