@@ -9,8 +9,8 @@ from cardlake.functions.numbers import read_decimal
 from cardlake.functions.text import csv_fields
 from cardlake.functions.times import MICROS_PER_SECOND, iso_text
 from cardlake.functions.transactions import amount_sum
-from cardlake.operators.dedupe import first_per_key
 from cardlake.operators.joins import lookup_table
+from cardlake.operators.ordered import running_sum, with_running
 from cardlake.operators.payload import parse_payloads, to_bronze
 from cardlake.schemas import CSV_FIELDS, PAYLOAD_COLUMNS, PAYLOAD_FIELDS
 
@@ -19,6 +19,9 @@ ORIGIN = ("file_name", "line_no")
 # The largest `Time`, in seconds, that a backfill believes.
 MAX_SOURCE_SECONDS = 1_000_000_000
 
+# The seconds between two messages at each pace, from `_draw`, which is uniform within 0..1.
+PACES = {"slow": "1", "realistic": "least(-0.2 * ln(1 - _draw), 2)"}
+
 
 def csv_rows(lines: DataFrame, limit: int = 0) -> DataFrame:
     """The non-empty lines after each file's header, their fields found by that header.
@@ -30,8 +33,9 @@ def csv_rows(lines: DataFrame, limit: int = 0) -> DataFrame:
         raise ValueError("the row limit must not be negative")
     names = F.split(F.lit(",".join(CSV_FIELDS)), ",")
     places = F.transform(names, lambda name: F.array_position("_header", name).cast("int") - 1)
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     headers = (
-        first_per_key(lines, ["file_name"], ["line_no"])
+        lines.join(lookup_table(first_lines), list(ORIGIN), "left_semi")
         .withColumn("_header", csv_fields(F.col("line_text")))
         .select("file_name", F.col("line_no").alias("_header_no"), places.alias("_places"))
     )
@@ -49,11 +53,38 @@ def csv_rows(lines: DataFrame, limit: int = 0) -> DataFrame:
     )
 
 
-def as_new_events(rows: DataFrame) -> DataFrame:
-    """Give each row a random UUID and the time of publishing."""
-    return rows.withColumns(
-        {"event_id": F.expr("uuid()"), "event_timestamp": iso_text(F.current_timestamp())}
-    )
+def as_new_events(rows: DataFrame, delivery: str | None = None) -> DataFrame:
+    """Give each row a version-4 UUID, and the time at which its task comes to it.
+
+    The ids are random, unless `delivery` names an attempt that may be repeated: they then follow
+    from that name and the row's line, so a repetition sends the same events again.
+    """
+    event_id = F.expr("uuid()")
+    if delivery:
+        digest = F.sha2(F.concat(F.lit(delivery), _origin_key()), 256)
+        event_id = F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-4$3-8$4-$5")
+    # `current_timestamp` would give all rows of a run the same instant.
+    now = F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+    return _stamped(rows.withColumn("_time", now), event_id)
+
+
+def as_paced_events(rows: DataFrame, start: datetime, pace: str) -> DataFrame:
+    """Number the rows in source order as `message_no`, and time them by a simulated clock.
+
+    The first is published at `start` and each later one a gap of the `pace` after its predecessor.
+    Nothing waits, and no task has to see all rows. `rows` are read more than once.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*ORIGIN), 11) / 2**53
+    gap = F.expr(f"greatest(bigint({PACES[pace]} * {MICROS_PER_SECOND}), 1)")
+    drawn = rows.withColumns({"_line": F.struct(*ORIGIN), "_draw": draw}).withColumn("_gap", gap)
+    row_count, first_gap = drawn.agg(F.count("*"), F.min_by("_gap", "_line")).first()
+    sums = {
+        "message_no": running_sum(F.lit(1), include_ties=True),
+        "_elapsed": running_sum(F.col("_gap"), include_ties=True),
+    }
+    time = F.timestamp_micros(_micros(start) + F.col("_elapsed") - (first_gap or 0))
+    timed = with_running(drawn, sums, order_by="_line", row_count=row_count)
+    return _stamped(timed.select(*rows.columns, "message_no", time.alias("_time")), F.expr("uuid()"))
 
 
 def as_historic_events(rows: DataFrame, base_time: datetime) -> DataFrame:
@@ -61,19 +92,25 @@ def as_historic_events(rows: DataFrame, base_time: datetime) -> DataFrame:
 
     Replaying a file thus repeats its events instead of adding new ones.
     """
-    if base_time.tzinfo is None:
-        raise ValueError("the base time needs a time zone")
     seconds = read_decimal("source_time", "decimal(16,6)")
     is_plausible = F.col("source_time").try_cast("double").between(0, MAX_SOURCE_SECONDS)
-    micros = F.unix_micros(F.lit(base_time)) + (seconds * MICROS_PER_SECOND).cast("long")
+    micros = _micros(base_time) + (seconds * MICROS_PER_SECOND).cast("long")
     uuid_shaped = F.regexp_replace(
         F.sha2(_origin_key(), 256), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"
     )
-    return (
-        rows.withColumn("_time", F.when(is_plausible, F.timestamp_micros(micros)))
-        .withColumns({"event_id": uuid_shaped, "event_timestamp": iso_text(F.col("_time"))})
-        .drop("_time")
-    )
+    time = F.when(is_plausible, F.timestamp_micros(micros))
+    return _stamped(rows.withColumn("_time", time), uuid_shaped)
+
+
+def _micros(instant: datetime) -> Column:
+    if instant.tzinfo is None:
+        raise ValueError(f"{instant} needs a time zone")
+    return F.unix_micros(F.lit(instant))
+
+
+def _stamped(timed: DataFrame, event_id: Column) -> DataFrame:
+    stamps = {"event_id": event_id, "event_timestamp": iso_text(F.col("_time"))}
+    return timed.withColumns(stamps).drop("_time")
 
 
 def _origin_key() -> Column:

@@ -1,40 +1,76 @@
 """Publishing CSV rows to the topic."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators.csv_events import as_historic_events, as_new_events, csv_rows, to_messages
-from cardlake.sources.csv_files import numbered_lines, read_text
+from cardlake.operators.csv_events import (
+    as_historic_events,
+    as_new_events,
+    as_paced_events,
+    csv_rows,
+    to_messages,
+)
+from cardlake.sources.csv_files import growing_heads, numbered_lines, read_text
 from cardlake.sources.tables import Batch
 from cardlake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
+# A first guess at how much of the files a trial load has to read.
+_BYTES_PER_ROW = 1024
+
+
+def publish_events(events: DataFrame, topic: Topic, batch: Batch | None = None) -> int:
+    """Publish rows that have their id and time as JSON, and return how many were delivered."""
+    delivered = topic.publish(to_messages(events), batch)
+    log.info("%d messages are stored in topic %s", delivered, topic.name)
+    return delivered
+
 
 def publish_lines(
     lines: DataFrame,
     topic: Topic,
     limit: int = 0,
     base_time: datetime | None = None,
+    pace: str | None = None,
     batch: Batch | None = None,
 ) -> int:
     """Publish numbered CSV lines as JSON events and return how many were delivered.
 
     Nothing is validated: that is left to Silver. A positive `limit` publishes only the first rows.
-    With `base_time` the rows are a backfill, with repeatable ids and their own event times.
+    With a `pace`, a simulated clock that starts at `base_time`, or now, gives the times. With
+    `base_time` alone the rows are a backfill, with repeatable ids and their own event times.
+    A `batch` that comes again has the same ids again.
     """
     rows = csv_rows(lines, limit)
-    events = as_historic_events(rows, base_time) if base_time else as_new_events(rows)
-    delivered = topic.publish(to_messages(events), batch)
-    log.info("%d messages are stored in topic %s", delivered, topic.name)
-    return delivered
+    if pace:
+        events = as_paced_events(rows, base_time or datetime.now(UTC), pace)
+    elif base_time:
+        events = as_historic_events(rows, base_time)
+    else:
+        events = as_new_events(rows, batch and f"{batch.writer}/{batch.number}")
+    return publish_events(events, topic, batch)
 
 
 def publish_files(
-    spark: SparkSession, path: str, topic: Topic, limit: int = 0, base_time: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    topic: Topic,
+    limit: int = 0,
+    base_time: datetime | None = None,
+    pace: str | None = None,
 ) -> int:
-    """Publish the CSV files at `path` like `publish_lines`; raises `MissingInput` without any."""
-    with numbered_lines(read_text(spark, path)) as lines:
-        return publish_lines(lines, topic, limit, base_time)
+    """Publish the CSV files at `path` like `publish_lines`; raises `MissingInput` without any.
+
+    With a `limit`, only as much of the files is taken as holds that many rows.
+    """
+    text = read_text(spark, path)
+    if limit > 0:
+        for text in growing_heads(spark, path, limit * _BYTES_PER_ROW):
+            data_lines = F.count_if(F.col("line_text") != "") - F.count_distinct("file_name")
+            if text.agg(data_lines).first()[0] >= limit:
+                break
+    with numbered_lines(text) as lines:
+        return publish_lines(lines, topic, limit, base_time, pace)

@@ -35,6 +35,23 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path))
 
 
+def growing_heads(spark: SparkSession, path: str, first_bytes: int) -> Iterator[DataFrame]:
+    """Like `read_text`, but ever longer beginnings of the files in name order; the last is whole.
+
+    A beginning ends with a whole split, so it may hold more than the bytes asked for.
+    """
+    text, budget = read_text(spark, path), first_bytes
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
+    name, before = F.col("file_name"), 0
+    for file_name, size in files.sort("file_path").toLocalIterator():
+        while budget <= before + size:
+            is_early = F.col("split_start") < budget - before
+            yield text.where(name <= file_name).where((name < file_name) | is_early)
+            budget *= 8
+        before += size
+    yield text
+
+
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int = 0) -> DataFrame:
     """The lines of files as they land at or below `folder`; every batch holds whole files."""
     _require(spark, folder)

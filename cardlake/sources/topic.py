@@ -56,7 +56,7 @@ class KafkaTopic:
         """Send every message at least once and return their number when all are acknowledged.
 
         They are stored first, so a retried task sends the same event ids again and Silver drops
-        the copies. Kafka has no way to recognise a repeated `batch`.
+        the copies. Kafka cannot recognise a repeated `batch`, so that too has to repeat its ids.
         """
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         with staged(messages.select("key", "value")) as fixed:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,13 @@ from pyspark.sql.datasource import (
 )
 
 from cardlake.errors import CheckFailed
+from cardlake.plans.publish import publish_lines
 from cardlake.session import ship_with_tasks
 from cardlake.sources.datasets import small_frame
 from cardlake.sources.tables import Batch, DeltaTable
 from cardlake.sources.topic import KafkaTopic
 from cardlake.streaming.ingest import ingest, read_bronze
+from tests.builders import HEADER, frame
 
 ship_with_tasks(__name__)
 
@@ -98,6 +101,15 @@ def test_publishing_waits_for_all_replicas(session, writes):
     ]
 
 
+def test_a_batch_sent_again_repeats_its_event_ids(session, writes):
+    lines = frame(session, "csv_lines", [("a.csv", 1, HEADER), ("a.csv", 2, "1"), ("a.csv", 3, "1")])
+    for batch in (Batch("stream", 0), Batch("stream", 0), Batch("other stream", 0)):
+        publish_lines(lines, KafkaTopic("broker:9092"), batch=batch)
+    ids = Counter(json.loads(value)["event_id"] for call in writes() for _, value in call["rows"])
+    assert sorted(ids.values()) == [1, 1, 2, 2]
+    assert all(event_id == str(uuid.UUID(event_id, version=4)) for event_id in ids)
+
+
 def test_the_topic_is_read_from_its_earliest_record_into_bronze(session, tmp_path):
     records = KafkaTopic("broker:9092", "cards", batch_limit=50).stream(session)
     ingest(records, str(tmp_path / "bronze"), str(tmp_path / "checkpoint")).awaitTermination()

@@ -4,6 +4,8 @@ import json
 import re
 import uuid
 from datetime import UTC, datetime
+from itertools import pairwise
+from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +83,37 @@ def test_a_second_backfill_repeats_the_events_at_new_offsets(spark, files, topic
 def test_missing_files_are_reported(spark, tmp_path, topic):
     with pytest.raises(MissingInput):
         publish_files(spark, str(tmp_path / "*.csv"), topic)
+
+
+def test_messages_carry_their_own_publishing_times(spark, tmp_path, topic):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[csv_line()] * 200]))
+    publish_files(spark, str(tmp_path / "a.csv"), topic)
+    times = [row.event_timestamp for row in from_messages(topic.read(spark)).sort("line_no").collect()]
+    assert times == sorted(times)
+    assert len(set(times)) > 100
+
+
+def test_a_trial_load_takes_only_the_files_that_it_needs(spark, tmp_path, topic, monkeypatch):
+    folder, numbered = tmp_path / "many files", []
+    folder.mkdir()
+    for name in "abcdef":
+        (folder / f"{name}.csv").write_text("\n".join([HEADER, *[csv_line(V1="1" * 2000)] * 10]))
+
+    def watched(text):
+        numbered.append(text.count())
+        return numbered_lines(text)
+
+    monkeypatch.setattr("cardlake.plans.publish.numbered_lines", watched)
+    assert [publish_files(spark, str(folder), topic, limit) for limit in (5, 12, 99)] == [5, 12, 60]
+    assert numbered == [11, 55, 66]
+
+
+def test_the_realistic_pace_has_capped_exponential_gaps(spark, tmp_path, topic):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[csv_line()] * 3000]))
+    publish_files(spark, str(tmp_path / "a.csv"), topic, base_time=START, pace="realistic")
+    events = from_messages(topic.read(spark)).sort("line_no").collect()
+    times = [datetime.fromisoformat(event.event_timestamp) for event in events]
+    gaps = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+    assert times[0] == START
+    assert 0 < min(gaps) <= max(gaps) <= 2
+    assert (mean(gaps), median(gaps)) == pytest.approx((0.2, 0.139), abs=0.015)
