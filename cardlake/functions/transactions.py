@@ -64,9 +64,16 @@ def amount_sum(amount: Column | str = "amount") -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)
 
 
-def model_inputs() -> Column:
-    """The measures and the amount as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in MODEL_INPUTS)})")
+def input_number(name: str) -> Column:
+    """A Silver column as a model sees it: a double, the amount's bin by its number, null as 0."""
+    if name == "amount_bin":
+        return amount_bin_number().cast("double")
+    return F.expr(f"double({name})" if name in MODEL_INPUTS else f"coalesce(double({name}), 0D)")
+
+
+def model_inputs(names: Sequence[str] = MODEL_INPUTS) -> Column:
+    """Some columns, by default the measures and the amount, as one array of doubles."""
+    return F.array(*map(input_number, names))
 
 
 def model_input_name(index: Column | str) -> Column:

@@ -1,14 +1,15 @@
 """Random forests stored as tables of nodes: scoring, explaining and weighing their inputs.
 
-A forest is small and the transactions are many, so the forest travels to them. Tasks walk whole
-Arrow batches down each tree at once; scoring needs no shuffle.
+A forest is small and the transactions are many, so the forest travels to them, in groups of trees
+of bounded size. Tasks walk whole Arrow batches down each tree at once; scoring needs no shuffle.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +22,13 @@ from cardlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# At 40 bytes a node, this bounds what is sent to the executors to 400 MB.
-MAX_NODES = 10_000_000
+# At 40 bytes a node, a group of trees is a broadcast of 40 MB, unless a single tree is larger.
+NODES_PER_GROUP = 1_000_000
 
 
 @dataclass(frozen=True)
 class _Trees:
-    """The nodes of all trees in flat arrays. Both children of a leaf are the leaf itself."""
+    """The nodes of some trees in flat arrays. Both children of a leaf are the leaf itself."""
 
     roots: np.ndarray
     inputs: np.ndarray
@@ -46,13 +47,11 @@ class _Trees:
             levels.append(self.right_and_left.take(2 * levels[-1] + goes_left))
         return levels
 
-    def probabilities(self, values: np.ndarray) -> np.ndarray:
-        leaves = (self.path(root, values)[-1] for root in self.roots)
-        return sum(self.fraud_shares.take(leaf) for leaf in leaves) / len(self.roots)
+    def leaf_shares(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        return (self.fraud_shares.take(self.path(root, values)[-1]) for root in self.roots)
 
-    def contributions(self, values: np.ndarray) -> np.ndarray:
-        """Shaped like `values`: each input's mean credit, NaN where no tree tested the input."""
-        credits, is_tested = np.zeros(values.shape), np.zeros(values.shape, bool)
+    def add_credits(self, values: np.ndarray, credits: np.ndarray, is_tested: np.ndarray) -> None:
+        """Add what these trees credit to each input to two arrays shaped like `values`."""
         for root in self.roots:
             levels = self.path(root, values)
             for parents, children in zip(levels, levels[1:]):
@@ -60,23 +59,23 @@ class _Trees:
                 cells = self.inputs[parents[rows]], rows
                 credits[cells] += (self.fraud_shares[children] - self.fraud_shares[parents])[rows]
                 is_tested[cells] = True
-        return np.where(is_tested, credits / len(self.roots), np.nan)
-
-    def cut_back(self, depth: int) -> "_Trees":
-        children = self.right_and_left.reshape(-1, 2)
-        levels = [self.roots]
-        for _ in range(depth):
-            levels.append(np.unique(children[levels[-1]]))
-        is_leaf = self.inputs < 0
-        is_leaf[levels.pop()] = True
-        # MLlib takes back a split whose two leaves vote for the same class.
-        votes = self.fraud_shares > 0.5
-        for parents in reversed(levels):
-            right, left = children[parents].T
-            is_leaf[parents] |= is_leaf[right] & is_leaf[left] & (votes[right] == votes[left])
-        children = np.where(is_leaf[:, None], np.arange(len(is_leaf))[:, None], children)
-        inputs = np.where(is_leaf, -1, self.inputs)
-        return replace(self, inputs=inputs, right_and_left=children.ravel())
+
+
+def _tree_arrays(nodes: pa.Table) -> dict[str, np.ndarray]:
+    """The fields of `_Trees`, for whole trees in the layout of `forest_nodes`."""
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    column = {name: nodes[name].to_numpy() for name in nodes.column_names}
+    tree = column["tree_no"].astype(np.int64) << 32
+    is_leaf = column["feature_no"] == 0
+    sides = (np.where(is_leaf, column["node_no"], column[n]) for n in ("right_no", "left_no"))
+    children = [np.searchsorted(tree + column["node_no"], tree + side) for side in sides]
+    return {
+        "roots": np.flatnonzero(column["node_no"] == 0),
+        "inputs": column["feature_no"].astype(np.int64) - 1,
+        "thresholds": column["threshold"],
+        "right_and_left": np.column_stack(children).ravel(),
+        "fraud_shares": column["fraud_weight"] / (column["legit_weight"] + column["fraud_weight"]),
+    }
 
 
 def _matrix(columns: tuple[pa.Array, ...]) -> np.ndarray:
@@ -90,50 +89,39 @@ def _input_columns() -> Iterator[Column]:
 class StoredForest:
     """A random forest, as the registry stores it and as tasks walk it."""
 
-    def __init__(self, trees: _Trees):
-        self._trees = trees
+    def __init__(self, groups: Sequence[Broadcast], tree_count: int):
+        self._groups = groups
+        self._tree_count = tree_count
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> "StoredForest":
-        """Load the rows that one model version has in `forest_nodes`."""
-        table = nodes.limit(MAX_NODES + 1).toArrow()
-        if not table.num_rows:
+    def from_nodes(cls, nodes: DataFrame, nodes_per_group: int = NODES_PER_GROUP) -> "StoredForest":
+        """Load the rows that one model version has in `forest_nodes`, one group at a time."""
+        sizes = sorted(nodes.groupBy("tree_no").count().collect())
+        if not sizes:
             raise NoModel("the model has no stored forest")
-        if table.num_rows > MAX_NODES:
-            raise ValueError(f"a stored forest may have at most {MAX_NODES} nodes")
-        table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        column = {name: table[name].to_numpy() for name in table.column_names}
-
-        tree = column["tree_no"].astype(np.int64) << 32
-        is_leaf = column["feature_no"] == 0
-        sides = (np.where(is_leaf, column["node_no"], column[n]) for n in ("right_no", "left_no"))
-        children = [np.searchsorted(tree + column["node_no"], tree + side) for side in sides]
-        trees = _Trees(
-            roots=np.flatnonzero(column["node_no"] == 0),
-            inputs=column["feature_no"].astype(np.int64) - 1,
-            thresholds=column["threshold"],
-            right_and_left=np.column_stack(children).ravel(),
-            fraud_shares=column["fraud_weight"] / (column["legit_weight"] + column["fraud_weight"]),
-        )
-        return cls(trees)
-
-    def cut_back(self, depth: int) -> "StoredForest":
-        """The forest that the same training would have grown if held to `depth`.
-
-        Trees grow level by level from the top, so a shallower forest is contained in a deeper one.
-        """
-        return StoredForest(self._trees.cut_back(depth))
+        groups, room = [], 0
+        for tree_no, size in sizes:
+            if size > room:
+                groups.append([])
+                room = nodes_per_group
+            groups[-1].append(tree_no)
+            room -= size
+        tables = (nodes.where(nodes.tree_no.between(g[0], g[-1])).toArrow() for g in groups)
+        broadcast = nodes.sparkSession.sparkContext.broadcast
+        return cls([broadcast(_tree_arrays(table)) for table in tables], len(sizes))
 
     def score(self, transactions: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the mean, over the trees, of the fraud share in the leaf that a row reaches.
 
         Several forests applied in a row share one transfer of the inputs to Python.
         """
-        trees = self._trees
+        groups, tree_count = self._groups, self._tree_count
 
         @F.arrow_udf("double")
         def forest_probability(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.probabilities(_matrix(columns)))
+            values = _matrix(columns)
+            shares = (s for group in groups for s in _Trees(**group.value).leaf_shares(values))
+            return pa.array(sum(shares) / tree_count)
 
         return transactions.withColumn(name, forest_probability(*_input_columns()))
 
@@ -142,11 +130,15 @@ class StoredForest:
 
         A step down a tree credits the change of the fraud share to the input that was tested.
         """
-        trees = self._trees
+        groups, tree_count = self._groups, self._tree_count
 
         @F.arrow_udf("array<double>")
         def forest_contributions(*columns: pa.Array) -> pa.Array:
-            flat = trees.contributions(_matrix(columns)).T.ravel()
+            values = _matrix(columns)
+            credits, is_tested = np.zeros(values.shape), np.zeros(values.shape, bool)
+            for group in groups:
+                _Trees(**group.value).add_credits(values, credits, is_tested)
+            flat = np.where(is_tested, credits / tree_count, np.nan).T.ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(columns)), flat)
 
         probability = F.col("fraud_probability")

@@ -13,9 +13,9 @@ from cardlake.errors import NoModel
 from cardlake.functions.evaluation import once
 from cardlake.functions.transactions import fraud_label
 from cardlake.ml.forest import StoredForest, nodes_of_saved_forest
-from cardlake.ml.history import best_run, current_stages
+from cardlake.ml.history import STAGE_ORDER, best_run, current_stages
 from cardlake.ml.training import RECIPES, FittedModel, ForestRecipe
-from cardlake.schemas import TABLES
+from cardlake.schemas import MODEL_INPUTS, TABLES
 from cardlake.session import in_parallel
 from cardlake.sources.datasets import small_frame, table_path
 from cardlake.sources.files import Location
@@ -114,26 +114,46 @@ class Registry:
         number = max((n for n, entry in entries.items() if entry.stage == stage), default=None)
         if number is None:
             raise NoModel(f"no model version is in {stage}")
-        nodes = self.read("forest_nodes").where(F.col("model_version") == number)
-        try:
-            return ModelVersion(number, StoredForest.from_nodes(nodes))
-        except NoModel:
-            return ModelVersion(number, self.saved_model(entries[number].run_id))
+        return self._load(number, entries[number].run_id)
+
+    def load_version(self, number: int) -> ModelVersion:
+        """A version in whatever stage; raises `NoModel` if it is unknown or not stored."""
+        if not (entry := self._entries().get(number)):
+            raise NoModel(f"there is no model version {number}")
+        return self._load(number, entry.run_id)
+
+    def production_history(self) -> dict[int, int | None]:
+        """From each microsecond at which a stage changed, in order: the version that served."""
+        changes = self.read("model_stages").sort(*STAGE_ORDER)
+        stages, history = {}, {}
+        for change in changes.withColumn("changed_at", F.unix_micros("changed_at")).collect():
+            stages[change.model_version] = change.stage
+            serving = (number for number, stage in stages.items() if stage == PRODUCTION)
+            history[change.changed_at] = max(serving, default=None)
+        return history
+
+    def save_model(self, run: Run, model: FittedModel) -> None:
+        """Store a run's MLlib model with the names of its inputs."""
+        self._inputs_file(run.run_id).create_text("\n".join(model.inputs))
+        model.classifier.save(self.artifact_path(run.run_id, run.algorithm))
 
     def saved_model(self, run_id: int) -> FittedModel:
         """The MLlib model that a run saved."""
         for algorithm, recipe in RECIPES.items():
             path = self.artifact_path(run_id, algorithm)
             if Location(self.spark, path).exists():
-                return FittedModel(recipe.model_class.load(path))
+                return FittedModel(recipe.model_class.load(path), self._inputs(run_id))
         raise NoModel(f"the model of run {run_id} is not stored")
 
     def register(self, run_id: int, stage: str = NO_STAGE) -> int:
-        """Add a run's model as the next version, a forest also as nodes, and return its number."""
+        """Add a run's model as the next version and return its number.
+
+        A forest over the measures and the amount is also entered into `forest_nodes`.
+        """
         entries = self._entries()
         number = max(entries, default=0) + 1
         forest_path = self.artifact_path(run_id, ForestRecipe.algorithm)
-        if Location(self.spark, forest_path).exists():
+        if Location(self.spark, forest_path).exists() and self._inputs(run_id) == MODEL_INPUTS:
             # An interrupted registration may have left nodes under this number.
             others = self.read("forest_nodes").where(F.col("model_version") != number)
             nodes = nodes_of_saved_forest(self.spark, forest_path, number)
@@ -160,6 +180,20 @@ class Registry:
         self._move(entries, number, _Entry(run_id, PRODUCTION))
         return number
 
+    def _load(self, number: int, run_id: int) -> ModelVersion:
+        nodes = self.read("forest_nodes").where(F.col("model_version") == number)
+        try:
+            return ModelVersion(number, StoredForest.from_nodes(nodes))
+        except NoModel:
+            return ModelVersion(number, self.saved_model(run_id))
+
+    def _inputs_file(self, run_id: int) -> Location:
+        return Location(self.spark, self.artifact_path(run_id, "inputs.txt"))
+
+    def _inputs(self, run_id: int) -> tuple[str, ...]:
+        names = self._inputs_file(run_id)
+        return tuple(names.read_text().split()) if names.exists() else MODEL_INPUTS
+
     def _table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, table_path(self.folder, name))
 

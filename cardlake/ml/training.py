@@ -1,6 +1,7 @@
 """Fitting tree models with MLlib, on all training rows and with both classes weighing the same."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
@@ -15,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.errors import NotEnoughData
-from cardlake.functions.transactions import is_fraud
-from cardlake.ml.sampling import SEED
+from cardlake.functions.transactions import input_number, is_fraud
+from cardlake.ml.sampling import SEED, TRAIN_SHARE
 from cardlake.schemas import MODEL_INPUTS
 
-# MLlib's tasks each send a histogram of fixed size, so very small ones cost more than they gain.
-MIN_ROWS_PER_TASK = 4_000
+# Each of MLlib's tasks sends a histogram that costs about as much as this many rows.
+HISTOGRAM_ROWS = 1_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Stands in for infinity, which MLlib refuses. A tree only asks how values are ordered.
-_HUGE = "1e300D"
+_HUGE = 1e300
 
 
 class Balance(NamedTuple):
@@ -43,6 +44,14 @@ def balance_of(transactions: DataFrame) -> Balance:
     return Balance(*transactions.agg(F.count("*"), F.count_if(is_fraud())).first())
 
 
+def training_balance(transactions: DataFrame) -> Balance:
+    """The balance of the rows that `with_split` marks for training, from the classes alone."""
+    sizes = transactions.groupBy("class").agg(F.count("*").alias("size"))
+    share = f"size * {TRAIN_SHARE.numerator} div {TRAIN_SHARE.denominator}"
+    sums = sizes.selectExpr(f"sum({share})", f"sum({share}) FILTER (WHERE class = 1)")
+    return Balance(*(count or 0 for count in sums.first()))
+
+
 @dataclass(frozen=True)
 class ForestRecipe:
     """How to grow a random forest."""
@@ -54,6 +63,7 @@ class ForestRecipe:
     max_depth: int = 6
     min_leaf_rows: int = 20
     seed: int = SEED
+    inputs: Sequence[str] = MODEL_INPUTS
 
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(numTrees=self.num_trees)
@@ -71,6 +81,7 @@ class BoostingRecipe:
     min_leaf_rows: int = 20
     step_size: float = 0.3
     seed: int = SEED
+    inputs: Sequence[str] = MODEL_INPUTS
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(maxIter=self.num_trees, stepSize=self.step_size)
@@ -82,43 +93,44 @@ RECIPES = {recipe.algorithm: recipe for recipe in (ForestRecipe, BoostingRecipe)
 
 def parameters(recipe: Recipe) -> dict[str, object]:
     """The settings of a recipe, as the run log records them."""
-    return {**asdict(recipe), "class_weight": "balanced"}
+    return {**asdict(recipe), "inputs": ",".join(recipe.inputs), "class_weight": "balanced"}
 
 
-def _features() -> Column:
+def _features(inputs: Sequence[str]) -> Column:
     # Declaring the width, like the number of classes in `fit`, saves MLlib a job to find it.
-    metadata = {"ml_attr": {"num_attrs": len(MODEL_INPUTS)}}
-    finite = (f"least(greatest({name}, -{_HUGE}), {_HUGE})" for name in MODEL_INPUTS)
-    vector = array_to_vector(F.expr(f"array({', '.join(finite)})"))
-    return vector.alias("_features", metadata=metadata)
+    metadata = {"ml_attr": {"num_attrs": len(inputs)}}
+    lowest, highest = F.lit(-_HUGE), F.lit(_HUGE)
+    finite = (F.least(F.greatest(input_number(name), lowest), highest) for name in inputs)
+    return array_to_vector(F.array(*finite)).alias("_features", metadata=metadata)
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """An MLlib classifier over the model inputs."""
+    """An MLlib classifier and the columns that it reads, in order."""
 
     classifier: RandomForestClassificationModel | GBTClassificationModel
+    inputs: Sequence[str] = MODEL_INPUTS
 
     def score(self, transactions: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud."""
-        scored = self.classifier.transform(transactions.select("*", _features()))
+        scored = self.classifier.transform(transactions.select("*", _features(self.inputs)))
         return scored.select(*transactions.columns, vector_to_array("probability")[1].alias(name))
 
     def importances(self) -> list[tuple[str, float]]:
         """The impurity-based importance of each model input."""
-        return list(zip(MODEL_INPUTS, self.classifier.featureImportances.toArray().tolist()))
+        return list(zip(self.inputs, self.classifier.featureImportances.toArray().tolist()))
 
 
-def _dealt_evenly(transactions: DataFrame, row_count: int) -> DataFrame:
-    """The rows in equal tasks and in a fixed order.
+def _dealt_evenly(transactions: DataFrame, inputs: Sequence[str], row_count: int) -> DataFrame:
+    """The rows in equal tasks and in a fixed order, both of which follow from the rows alone.
 
-    MLlib passes over them once per tree level, and draws its bootstrap samples by position. This
-    way a recomputed task draws the same, and the model does not depend on how rows are stored.
+    MLlib draws its bootstrap samples by task and position. This way a recomputed task draws the
+    same, and the model depends neither on how the rows are stored nor on the size of the cluster.
     """
-    cores = transactions.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
-    tasks = min(cores * waves, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    drawn = transactions.select(F.hash("event_id").alias("_draw"), *MODEL_INPUTS, "class")
+    balanced = math.sqrt(row_count / HISTOGRAM_ROWS)
+    tasks = math.ceil(max(balanced, row_count / MAX_ROWS_PER_TASK))
+    columns = dict.fromkeys([*inputs, "amount", "class"])
+    drawn = transactions.select(F.hash("event_id").alias("_draw"), *columns)
     return drawn.repartition(tasks, "_draw").sortWithinPartitions(*drawn.columns)
 
 
@@ -128,9 +140,9 @@ def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedMode
         raise NotEnoughData("training needs both frauds and other transactions")
     class_rows = F.when(is_fraud(), balance.frauds).otherwise(balance.rows - balance.frauds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    dealt = _dealt_evenly(transactions, balance.rows)
+    dealt = _dealt_evenly(transactions, recipe.inputs, balance.rows)
     examples = dealt.select(
-        _features(),
+        _features(recipe.inputs),
         is_fraud().cast("double").alias("label", metadata=two_classes),
         (balance.rows / 2 / class_rows).alias("weight"),
     )
@@ -145,6 +157,6 @@ def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedMode
     dealt.persist()
     try:
         # The copy leaves out the training summary, which holds a session that tasks cannot be sent.
-        return FittedModel(estimator.fit(examples).copy())
+        return FittedModel(estimator.fit(examples).copy(), recipe.inputs)
     finally:
         dealt.unpersist()

@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.evaluation import once
 from cardlake.functions.times import event_time, utc_date, utc_hour
-from cardlake.functions.transactions import (
-    AMOUNT_BIN_EDGES,
-    amount_bin,
-    amount_bin_number,
-    is_fraud,
-    model_inputs,
-)
+from cardlake.functions.transactions import AMOUNT_BIN_EDGES, amount_bin, is_fraud, model_inputs
 from cardlake.operators.ordered import running_max, running_sum, with_lookback, with_running
-from cardlake.schemas import CUSTOMER, FEATURES, MERCHANT, TOTAL_TYPE
+from cardlake.schemas import CUSTOMER, FEATURES, MERCHANT, SILVER_INPUTS, TOTAL_TYPE
 
 # The trailing mean covers five rows; an amount more than two deviations above the mean is high.
 TRAILING_ROWS = 5
@@ -167,9 +161,7 @@ def with_silver_features(transactions: DataFrame) -> DataFrame:
 
 def feature_vectors(silver: DataFrame) -> DataFrame:
     """`event_id`, `class` and `features`: the model inputs, then the eight features, nulls as 0."""
-    numbers = (amount_bin_number() if name == "amount_bin" else F.col(name) for name in FEATURES)
-    derived = F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers))
-    return silver.select("event_id", "class", F.concat(model_inputs(), derived).alias("features"))
+    return silver.select("event_id", "class", model_inputs(SILVER_INPUTS).alias("features"))
 
 
 def zscores_as_of(transactions: DataFrame, threshold: float = HIGH_ZSCORE) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
+from operator import call
 from statistics import mean
 from typing import NamedTuple
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from cardlake.errors import NotEnoughData
 from cardlake.functions.times import event_time, utc_week_start
 from cardlake.functions.transactions import fraud_label, is_fraud
-from cardlake.ml.forest import StoredForest, nodes_of_saved_forest
 from cardlake.ml.history import METRICS
 from cardlake.ml.metrics import confusion_cells, model_quality
 from cardlake.ml.registry import NO_STAGE, PRODUCTION, Model, Registry, Run, new_run_ids
@@ -26,16 +26,20 @@ from cardlake.ml.training import (
     balance_of,
     fit,
     parameters,
+    training_balance,
 )
 from cardlake.operators.joins import without_known_events
 from cardlake.operators.payload import clean_events
 from cardlake.schemas import REQUIRED
 from cardlake.session import in_parallel
 from cardlake.sources.datasets import small_frame
-from cardlake.sources.scratch import materialize, scratch_folder, staged
+from cardlake.sources.scratch import materialize, staged
 
 TUNED_DEPTHS = (4, 6, 8)
 
+# Every running fit caches its training rows.
+FITS_AT_ONCE = 2
+
 COMPARISON_SCHEMA = (
     "algorithm string, train_rows bigint, test_rows bigint, test_frauds bigint, "
     "flagged_count bigint, caught_count bigint, precision double, recall double, f1 double, "
@@ -58,8 +62,8 @@ def _trial_scores(test: DataFrame, models: Sequence[Model], first_trial: int = 0
     names = [f"_score_{number}" for number in range(len(models))]
     for model, name in zip(models, names):
         test = model.score(test, name)
-    scores = test.select("class", F.posexplode(F.array(*names)).alias("n", "fraud_probability"))
-    return scores.selectExpr(f"n + {first_trial} AS trial", "class", "fraud_probability")
+    scores = test.select("*", F.posexplode(F.array(*names)).alias("trial", "fraud_probability"))
+    return scores.withColumn("trial", F.col("trial") + first_trial).drop(*names)
 
 
 def _evaluate(trial_scores: DataFrame) -> list[Row]:
@@ -80,12 +84,13 @@ def _save(registry: Registry, run: Run, model: FittedModel, result: Row) -> None
         spark, ", ".join(f"{name} bigint" for name in _COUNTS), [[result[n] for n in _COUNTS]]
     )
     importance = small_frame(spark, "feature string, importance double", model.importances())
-    writers = {
-        run.algorithm: model.classifier.save,
-        "confusion_matrix": confusion_cells(counts, []).write.parquet,
-        "feature_importance": importance.write.parquet,
-    }
-    in_parallel(spark, lambda key: writers[key](registry.artifact_path(run.run_id, key)), writers)
+    path = partial(registry.artifact_path, run.run_id)
+    writes = [
+        partial(registry.save_model, run, model),
+        partial(confusion_cells(counts, []).write.parquet, path("confusion_matrix")),
+        partial(importance.write.parquet, path("feature_importance")),
+    ]
+    in_parallel(spark, call, writes)
 
 
 class Training(NamedTuple):
@@ -108,11 +113,12 @@ def train_and_register(
     """
     spark = transactions.sparkSession
     run_ids = new_run_ids(len(recipes))
-    split = with_split(transactions.select("event_id", *REQUIRED))
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    balance = balance_of(train)
+    split, balance = with_split(transactions), training_balance(transactions)
+    train = split.where("split = 'train'")
     models = in_parallel(spark, lambda recipe: fit(recipe, train, balance), recipes)
-    results = _evaluate(_trial_scores(test, models))
+    kept = ("event_id", "class", "split", "trial", "fraud_probability")
+    scores = materialize(_trial_scores(split, models).select(*kept))
+    results = _evaluate(scores.where("split = 'test'"))
 
     runs = [_run(*trial, {"train_rows": balance.rows}) for trial in zip(run_ids, recipes, results)]
     in_parallel(spark, lambda trial: _save(registry, *trial), zip(runs, models, results))
@@ -124,7 +130,7 @@ def train_and_register(
         (run.algorithm, balance.rows, *(row[n] for n in (*_COUNTS, *METRICS)), row.trial == best)
         for run, row in zip(runs, results)
     ]
-    scored = models[best].score(split).withColumn("fraud_label", fraud_label())
+    scored = scores.where(f"trial = {best}").drop("trial").withColumn("fraud_label", fraud_label())
     return Training(version, scored, small_frame(spark, COMPARISON_SCHEMA, comparison))
 
 
@@ -145,13 +151,10 @@ def tune_depth(
     folds: int = 3,
     recipe: ForestRecipe = ForestRecipe(num_trees=20),
 ) -> DataFrame:
-    """Cross-validate the forest at each depth and log every trial; ties go to the shallowest.
-
-    Only the deepest forest of each fold is fitted. The others are cut back from it.
-    """
+    """Cross-validate the forest at each depth and log every trial; ties go to the shallowest."""
     spark = transactions.sparkSession
     depths = sorted(set(depths))
-    trials = list(product(range(folds), depths))
+    trials = [(fold, depth) for depth, fold in product(depths, range(folds))]
     run_ids = new_run_ids(len(trials))
     dealt = with_fold(transactions.select("event_id", *REQUIRED), folds)
     balances = _balances(dealt, "fold")
@@ -159,17 +162,16 @@ def tune_depth(
     if whole.smaller_class < folds:
         raise NotEnoughData("every fold needs both frauds and other transactions")
 
-    def held_out_scores(fold: int) -> DataFrame:
+    def held_out_scores(trial: int) -> DataFrame:
+        fold, depth = trials[trial]
         is_held_out = F.col("fold") == fold
         balance = _together([b for other, b in balances.items() if other != fold])
-        fitted = fit(replace(recipe, max_depth=depths[-1]), dealt.where(~is_held_out), balance)
-        path = f"{scratch_folder(spark, 'forest')}/model"
-        fitted.classifier.save(path)
-        deepest = StoredForest.from_nodes(nodes_of_saved_forest(spark, path, version=0))
-        forests = [deepest.cut_back(depth) for depth in depths]
-        return _trial_scores(dealt.where(is_held_out), forests, fold * len(depths))
-
-    results = _evaluate(reduce(DataFrame.union, in_parallel(spark, held_out_scores, range(folds))))
+        forest = fit(replace(recipe, max_depth=depth), dealt.where(~is_held_out), balance)
+        scores = _trial_scores(dealt.where(is_held_out), [forest], trial)
+        return materialize(scores.select("trial", "class", "fraud_probability"))
+
+    scores = in_parallel(spark, held_out_scores, range(len(trials)), FITS_AT_ONCE)
+    results = _evaluate(reduce(DataFrame.union, scores))
     registry.log_runs(
         [
             _run(run_id, replace(recipe, max_depth=depth), result, {"fold": fold})
@@ -188,7 +190,8 @@ def backtest_weekly(transactions: DataFrame, recipe: Recipe = ForestRecipe()) ->
     """Score each week with a model fitted on all earlier weeks, once these hold both classes."""
     # Weeks go by the day number of their Monday, as Python has no date for a clock in the year 0.
     monday = F.unix_date(utc_week_start(event_time())).alias("week")
-    weekly = materialize(transactions.select("event_id", *REQUIRED, monday)).dropna(subset="week")
+    weekly = transactions.select("event_id", *REQUIRED, monday)
+    weekly = materialize(weekly.hint("rebalance", "week"), "week").dropna(subset="week")
     balances = _balances(weekly, "week")
     pasts = {week: _together([b for w, b in balances.items() if w < week]) for week in balances}
     tested = [week for week, past in pasts.items() if past.smaller_class]
@@ -207,7 +210,8 @@ def backtest_weekly(transactions: DataFrame, recipe: Recipe = ForestRecipe()) ->
         )
         return materialize(scored)
 
-    return reduce(DataFrame.union, in_parallel(transactions.sparkSession, score_week, tested))
+    scores = in_parallel(transactions.sparkSession, score_week, tested, FITS_AT_ONCE)
+    return reduce(DataFrame.union, scores)
 
 
 def challenge_production(

@@ -32,6 +32,7 @@ FEATURES = (
     "amount_zscore",
     "is_high_amount",
 )
+SILVER_INPUTS = (*MODEL_INPUTS, *FEATURES)
 
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"

@@ -41,19 +41,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `rows` to an empty folder and return them as read from there."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.partitionBy(*partition_by).mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     Unlike `DataFrame.checkpoint`, the copy is columnar and of known size: later passes read only
     the columns they need, and counting it reads no data.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "rows"))
+    return store(rows, scratch_folder(rows.sparkSession, "rows"), *partition_by)
 
 
 @contextmanager

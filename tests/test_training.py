@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.ml.forest import StoredForest, input_importance, nodes_of_saved_forest
+from cardlake.ml.forest import StoredForest, input_importance
 from cardlake.ml.history import latest_metrics
 from cardlake.ml.registry import PRODUCTION, Registry
 from cardlake.ml.sampling import with_fold, with_split
@@ -123,13 +123,21 @@ def test_both_classes_weigh_the_same(trained):
     assert ratio == pytest.approx(1, abs=0.1)
 
 
-def test_a_forest_cut_back_is_the_forest_grown_shallower(spark, transactions, tmp_path):
-    balance = balance_of(transactions)
-    deep, shallow = (fit(ForestRecipe(5, depth), transactions, balance) for depth in (6, 3))
-    deep.classifier.save(str(tmp_path / "deep"))
-    stored = StoredForest.from_nodes(nodes_of_saved_forest(spark, str(tmp_path / "deep"), 1))
-    expected = pytest.approx(scores_of(shallow, transactions), abs=1e-12)
-    assert scores_of(stored.cut_back(3), transactions) == expected
+def test_a_forest_shipped_in_many_groups_scores_and_explains_the_same(trained, transactions):
+    nodes = trained[0].read("forest_nodes")
+    whole, grouped = StoredForest.from_nodes(nodes), StoredForest.from_nodes(nodes, 300)
+    assert scores_of(grouped, transactions) == scores_of(whole, transactions)
+    explained = [sorted(forest.explain_alerts(transactions).collect()) for forest in (whole, grouped)]
+    assert explained[0] == explained[1] != []
+
+
+def test_the_model_depends_neither_on_cores_nor_on_layout(transactions, monkeypatch):
+    def scores_with(cores: int) -> dict[str, float]:
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        model = fit(ForestRecipe(3, 3), transactions.repartition(cores), balance_of(transactions))
+        return scores_of(model, transactions)
+
+    assert scores_with(1) == scores_with(8)
 
 
 def test_odd_rows_are_all_scored(spark, odd_dir):
@@ -179,9 +187,15 @@ def test_boosted_trees_can_be_the_production_model(spark, tmp_path):
     assert area_of(registry.load().predict(rows).collect()) > 0.9
 
 
-def test_tuning_tests_every_row_once_and_logs_every_trial(spark, transactions, tmp_path):
-    registry = Registry(spark, str(tmp_path))
+def test_tuning_fits_and_logs_every_trial(spark, transactions, tmp_path, monkeypatch):
+    def watched(recipe, *arguments):
+        fitted_depths.append(recipe.max_depth)
+        return fit(recipe, *arguments)
+
+    registry, fitted_depths = Registry(spark, str(tmp_path)), []
+    monkeypatch.setattr(train, "fit", watched)
     rows = train.tune_depth(transactions, registry).collect()
+    assert Counter(fitted_depths) == {4: 3, 6: 3, 8: 3}
     (best,) = [row for row in rows if row.is_best]
     assert [row[:3] for row in rows] == [(d, *balance_of(transactions)) for d in (4, 6, 8)]
     assert best.mean_auc == max(row.mean_auc for row in rows) >= 0.8
