@@ -30,6 +30,7 @@ def values_at_ranks(
     keys: Sequence[str],
     order_by: Sequence[str],
     ranks: Callable[[Column], Sequence[Column]],
+    weight: str | None = None,
 ) -> DataFrame:
     """The values of `order_by` at given one-based ranks within each group of `keys`.
 
@@ -37,10 +38,10 @@ def values_at_ranks(
     The result has the `keys`, `group_size`, `slot` (the index into those ranks), the `order_by`
     columns and `rows_up_to`, the number of rows up to these values and their ties.
     The first `order_by` column is a number and any others break its rare ties. Neither keys nor
-    values may be null or NaN.
+    values may be null or NaN. A column `weight` tells how many rows each stands for.
     """
     keys = list(keys)
-    size = F.count("*").alias("_rows")
+    size = (F.sum(weight) if weight else F.count("*")).alias("_rows")
     wanted = [*keys, "group_size", "slot", "_rank"]
 
     rows = rows.withColumn("_cell", magnitude_cell(order_by[0], COARSE_CELLS))
@@ -74,7 +75,12 @@ def values_at_ranks(
 
 
 def exact_percentile(
-    rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percent: int,
+    name: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the sorted values interpolated at zero-based position `percent`% of (n - 1)."""
 
@@ -85,5 +91,5 @@ def exact_percentile(
     lower, upper = F.min(value), F.max(value)
     fraction = (F.max("group_size") - 1) * percent % 100 / 100
     interpolated = lower.cast("double") + fraction * (upper - lower).cast("double")
-    pairs = values_at_ranks(rows, keys, [value], neighbours)
+    pairs = values_at_ranks(rows, keys, [value], neighbours, weight)
     return pairs.groupBy(*keys).agg(interpolated.alias(name))

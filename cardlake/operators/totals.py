@@ -13,6 +13,7 @@ from cardlake.functions.evaluation import once
 from cardlake.functions.transactions import amount_sum, is_fraud, party_id
 from cardlake.operators.selection import exact_percentile
 from cardlake.schemas import CUSTOMER, MERCHANT, TOTAL_TYPE
+from cardlake.sources.scratch import materialize
 
 TOTALS = ("transaction_count", "total_amount", "fraud_count")
 
@@ -78,16 +79,14 @@ def _in_every_hour(rows: DataFrame) -> GroupedData:
     return timed.unionByName(hours, allowMissingColumns=True).groupBy("transaction_hour")
 
 
-def _hours_and_amounts(transactions: DataFrame) -> DataFrame:
-    hour = once(F.col("transaction_hour")).alias("transaction_hour")
-    return transactions.select(hour, "amount", "class")
-
-
 def hour_totals(transactions: DataFrame) -> DataFrame:
-    """Totals, fraud rate and exact 95th-percentile amount for each `transaction_hour`."""
-    rows = _hours_and_amounts(transactions)
-    sums = rows.groupBy("transaction_hour").agg(*totals())
-    p95 = exact_percentile(rows, ["transaction_hour"], "amount", 95, "p95_amount")
+    """Totals, fraud rate and exact 95th-percentile amount for each `transaction_hour`.
+
+    The transactions are read once, into totals per hour and amount, which give all the rest.
+    """
+    by_amount = transactions.groupBy("transaction_hour", "amount").agg(*totals())
+    sums = materialize(by_amount).where("transaction_hour IS NOT NULL")
+    p95 = exact_percentile(sums, ["transaction_hour"], "amount", 95, "p95_amount", TOTALS[0])
     hours = _in_every_hour(sums.unionByName(p95, allowMissingColumns=True)).agg(
         *summed_totals(), F.max("p95_amount").alias("p95_amount")
     )
@@ -97,7 +96,8 @@ def hour_totals(transactions: DataFrame) -> DataFrame:
 def estimated_hour_p95(transactions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Each hour's 95th-percentile amount from one pass, off by at most `rank_error` of its rows."""
     p95 = F.percentile_approx(F.col("amount").cast("double"), 0.95, int(1 / rank_error))
-    return _in_every_hour(_hours_and_amounts(transactions)).agg(
+    hour = once(F.col("transaction_hour")).alias("transaction_hour")
+    return _in_every_hour(transactions.select(hour, "amount")).agg(
         F.count("amount").alias("transaction_count"), p95.alias("p95_amount")
     )
 

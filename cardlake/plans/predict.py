@@ -16,10 +16,9 @@ log = logging.getLogger(__name__)
 _IS_NEWER = "(new.scored_at, new.model_version) > (old.scored_at, old.model_version)"
 
 
-def score_log_entries(model: ModelVersion, transactions: DataFrame) -> DataFrame:
-    """The scores of `transactions`, in the layout of the score log."""
-    scored_at = F.current_timestamp().alias("scored_at")
-    return model.predict(transactions).select("event_id", *SCORE_COLUMNS, scored_at)
+def score_log_entries(scored: DataFrame) -> DataFrame:
+    """The scores of freshly scored transactions, in the layout of the score log."""
+    return scored.select("event_id", *SCORE_COLUMNS, F.current_timestamp().alias("scored_at"))
 
 
 def predict_all(transactions: DataFrame, registry: Registry, predictions: Table) -> ModelVersion:
@@ -28,7 +27,7 @@ def predict_all(transactions: DataFrame, registry: Registry, predictions: Table)
     Raises `NoModel` before writing anything if no Production model can be loaded.
     """
     model = registry.load(PRODUCTION)
-    predictions.overwrite(score_log_entries(model, transactions))
+    predictions.overwrite(score_log_entries(model.predict(transactions)))
     log.info("the scores of model version %d are at %s", model.number, predictions.path)
     return model
 
@@ -37,7 +36,7 @@ def predict_missing(transactions: DataFrame, registry: Registry, score_log: Tabl
     """Append scores for the transactions that have no usable one, and return these scores."""
     model = registry.load(PRODUCTION)
     backlog = unscored(transactions, score_log.read()) if score_log.exists() else transactions
-    entries = materialize(score_log_entries(model, backlog))
+    entries = materialize(score_log_entries(model.predict(backlog)))
     score_log.append(entries)
     return entries
 

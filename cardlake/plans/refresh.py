@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import CheckFailed, JobRefused, NotEnoughData
 from cardlake.functions.transactions import is_flagged
-from cardlake.ml.registry import Registry
+from cardlake.ml.registry import PRODUCTION, Registry
 from cardlake.operators.payload import valid_events
 from cardlake.operators.totals import TOTALS
 from cardlake.plans.gold import BY_HOUR, FRAUD_SCORES, Gold
-from cardlake.plans.predict import predict_all
+from cardlake.plans.predict import score_log_entries
 from cardlake.plans.publish import publish_lines
 from cardlake.plans.silver import build_silver
 from cardlake.session import Result
 from cardlake.sources.files import Location
+from cardlake.sources.scratch import materialize, scratch_scope
 from cardlake.sources.tables import Table
 from cardlake.sources.topic import Topic
 from cardlake.streaming.ingest import ingest, read_bronze
@@ -70,6 +71,15 @@ def _leave_notice(gold: Gold, started: datetime, **notice: object) -> None:
     Location(gold.spark, f"{gold.folder}/notices/{now:%Y%m%dT%H%M%S%f}.json").create_text(text)
 
 
+def _score_once(silver: Table, registry: Registry, predictions: Table) -> tuple[int, DataFrame]:
+    """Overwrite the predictions; return the model version and the scored rows, for Gold to use."""
+    model = registry.load(PRODUCTION)
+    scored = materialize(model.predict(silver.read()))
+    predictions.overwrite(score_log_entries(scored))
+    return model.number, scored
+
+
+@scratch_scope()
 def refresh(
     bronze: DataFrame,
     silver: Table,
@@ -96,11 +106,10 @@ def refresh(
 
     step("check", lambda: _require_valid_row(bronze))
     step("silver", lambda: build_silver(bronze, silver))
-    model = step("inference", lambda: predict_all(silver.read(), registry, predictions))
-    # Scoring again gives the same rows as a join with the predictions, without shuffling Silver.
-    step("gold", lambda: gold.build(silver.read(), model.predict(silver.read())))
-    _leave_notice(gold, started, status="success", model_version=model.number)
-    return model.number
+    version, scored = step("inference", lambda: _score_once(silver, registry, predictions))
+    step("gold", lambda: gold.build(silver.read(), scored))
+    _leave_notice(gold, started, status="success", model_version=version)
+    return version
 
 
 def refresh_report(gold: Gold, model_version: int) -> DataFrame:

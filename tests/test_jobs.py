@@ -182,6 +182,22 @@ def test_the_refresh_retries_a_step_three_times(run_refresh, table, bronze, tmp_
     assert (success["status"], success["model_version"]) == ("success", 2)
 
 
+def test_the_refresh_scores_each_row_once(spark, run_refresh, table, bronze, monkeypatch):
+    scored_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counting_model() -> float:
+        scored_rows.add(1)
+        return 0.5
+
+    def score(_, rows):
+        return rows.withColumn("fraud_probability", counting_model())
+
+    monkeypatch.setattr("cardlake.ml.forest.StoredForest.score", score)
+    run_refresh(bronze).collect()
+    assert scored_rows.value == table("silver").read().count()
+
+
 def test_the_refresh_writes_no_table_without_a_valid_row(spark, run_refresh, tmp_path):
     with pytest.raises(NotEnoughData):
         run_refresh(bronze_of(spark, [None, payload(Amount="")]))
