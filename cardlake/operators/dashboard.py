@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import ratio
-from cardlake.functions.times import event_time
+from cardlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, event_time
 from cardlake.functions.transactions import amount_sum, is_flagged, is_fraud
 from cardlake.operators.features import amount_statistics, dated, with_amount_bin, with_zscore
 from cardlake.operators.joins import lookup_table
@@ -88,11 +88,17 @@ def worst_merchants(transactions: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def queue_outcomes(transactions: DataFrame, scores: DataFrame, per_day: int = 100) -> DataFrame:
-    """What analysts catch if they can examine only each day's `per_day` highest scores."""
+    """What analysts catch if they can examine only each day's `per_day` highest scores.
+
+    Only scores given within 24 hours of ingest count: a later one comes too late for the queue.
+    """
     days = dated(transactions)
+    arrivals = transactions.select("event_id", "_ingested_at")
+    wait = F.unix_micros("scored_at") - F.unix_micros("_ingested_at")
+    timely = scores.join(arrivals, "event_id").where(wait <= SECONDS_PER_DAY * MICROS_PER_SECOND)
     riskiest = Window.partitionBy("event_date").orderBy(F.desc("fraud_probability"), "event_id")
     examined = (
-        with_latest_score(days, scores)
+        with_latest_score(days, timely)
         .withColumn("_rank", F.row_number().over(riskiest))
         .where(F.col("_rank") <= per_day)
         .groupBy("event_date")

@@ -20,6 +20,9 @@ from cardlake.schemas import CUSTOMER, FEATURES, MERCHANT, SILVER_INPUTS, TOTAL_
 TRAILING_ROWS = 5
 HIGH_ZSCORE = 2.0
 
+# How long after a transaction its label counts as known.
+LABEL_DELAY = timedelta(days=7)
+
 # Trailing means follow the timestamp as text, so rows with an unreadable time have a place too.
 TRAILING_ORDER = ("event_timestamp", "event_id")
 
@@ -231,22 +234,30 @@ def customer_velocity(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merchant_fraud_history(transactions: DataFrame) -> DataFrame:
-    """For each transaction, how often its merchant saw fraud at strictly earlier times.
+def merchant_fraud_history(transactions: DataFrame, delay: timedelta = LABEL_DELAY) -> DataFrame:
+    """For each transaction, how often its merchant saw fraud more than `delay` earlier.
 
-    Unlike the rate in Gold it holds neither the row's own label nor a later one, so a model may
-    learn from it. Rows without a readable event time get nulls and count for no other row.
+    A label takes that long to become known. Unlike the rate in Gold, this one holds none that was
+    still unknown when the transaction came, so a model may learn from it. Rows without a readable
+    event time get nulls and count for no other row.
     """
-    timed = transactions.select(
-        "event_id", *MERCHANT, "class", F.unix_micros(event_time()).alias("_time")
+    # Each transaction appears twice: to ask when it happens, and to be counted once labelled.
+    moments = transactions.withColumn("_time", F.unix_micros(event_time())).selectExpr(
+        "event_id",
+        *MERCHANT,
+        "class",
+        f"posexplode(array(_time, _time + {delay // timedelta(microseconds=1)})) AS (_label, _time)",
     )
     is_timed = F.isnotnull("_time")
+    is_known = is_timed & (F.col("_label") == 1)
     counts = {
-        "prior_count": running_sum(is_timed.cast("int"), include_ties=False),
-        "prior_frauds": running_sum((is_timed & is_fraud()).cast("int"), include_ties=False),
+        "prior_count": running_sum(is_known.cast("int"), include_ties=False),
+        "prior_frauds": running_sum((is_known & is_fraud()).cast("int"), include_ties=False),
     }
+    row_count = 2 * transactions.count()
     return (
-        with_running(timed, counts, partition_by=MERCHANT, order_by="_time")
+        with_running(moments, counts, partition_by=MERCHANT, order_by="_time", row_count=row_count)
+        .where("_label = 0")
         .select("event_id", *(F.when(is_timed, F.zeroifnull(name)).alias(name) for name in counts))
         .withColumn("prior_fraud_rate", F.try_divide("prior_frauds", "prior_count"))
     )

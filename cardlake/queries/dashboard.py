@@ -52,7 +52,7 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_precision_at_100(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frauds that analysts find by examining each day's 100 highest scores."""
+    """The frauds that analysts find by examining each day's 100 highest timely scores."""
     return dashboard.queue_outcomes(*_transactions_and_scores(spark, data_dir))
 
 

@@ -86,7 +86,12 @@ SELECT event_date, count(*) AS examined_count, min(fraud_probability) AS lowest_
 FROM (SELECT *
       FROM (SELECT *, count(*) FILTER (class = 1) OVER (PARTITION BY event_date) AS frauds
             FROM {_DATED})
-      JOIN ({LATEST_SCORES}) USING (event_id)
+      JOIN (SELECT event_id,
+                   arg_max(fraud_probability, (scored_at, model_version)) AS fraud_probability
+            FROM model_scores JOIN card_transactions USING (event_id)
+            WHERE fraud_probability BETWEEN 0 AND 1
+              AND epoch_us(scored_at) - epoch_us(_ingested_at) <= 86400000000
+            GROUP BY event_id) USING (event_id)
       WINDOW riskiest AS (PARTITION BY event_date ORDER BY fraud_probability DESC, event_id)
       QUALIFY row_number() OVER riskiest <= 100)
 GROUP BY event_date"""

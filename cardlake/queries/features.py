@@ -52,7 +52,7 @@ def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_fraud_rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud rate of each transaction's merchant up to then, a feature free of the future."""
+    """The fraud rate of each transaction's merchant, by the labels that were a week old then."""
     return features.merchant_fraud_history(load(spark, data_dir, "card_transactions"))
 
 

@@ -60,7 +60,7 @@ FROM card_transactions LEFT JOIN (
            count(*) FILTER (class = 1) OVER past AS prior_frauds
     FROM {_READABLE}
     WINDOW past AS (PARTITION BY v4, v5, v6 ORDER BY epoch_us(event_time)
-                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * 86400 * 10**6 + 1} PRECEDING)
 ) USING (event_id)"""
 
 FEATURE_VECTORS = f"""
