@@ -104,7 +104,7 @@ def _parts(cores: DataFrame) -> DataFrame:
 
 def _short_cores(cores: DataFrame) -> DataFrame:
     """Narrow the cores down until all are short; each pass handles lines sixteen times as long."""
-    is_long = F.length("core") > _CORE_LENGTH
+    is_long = F.length("core") - F.col("surplus") > _CORE_LENGTH
     levels = [materialize(cores)]
     while not levels[-1].where(is_long).isEmpty():
         levels.append(materialize(_with_partner(_parts(levels[-1].where(is_long)))))
