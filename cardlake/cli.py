@@ -15,6 +15,7 @@ from cardlake import commands
 from cardlake.errors import JobRefused, MissingInput
 from cardlake.ml.registry import NO_STAGE, STAGES
 from cardlake.ml.training import ForestRecipe
+from cardlake.operators.csv_events import PACES
 from cardlake.plans.train import TUNED_DEPTHS
 from cardlake.queries.catalog import all_queries
 from cardlake.session import get_session
@@ -50,20 +51,26 @@ def _add_topic_commands(add: AddCommand) -> None:
     publish.add_argument(
         "--backfill-from", type=instant, help="use repeatable ids, and this instant plus `Time`"
     )
+    publish.add_argument(
+        "--pace", choices=PACES, help="time the rows by a simulated clock, from that instant or now"
+    )
     replay = add(commands.run_replay, *publishing)
     replay.add_argument("--mode", choices=commands.REPLAY_MODES, default="fast", help="the pace")
     ingest = add(commands.run_ingest, *subscribing, "bronze", "bronze-checkpoint")
     stream = add(commands.run_stream, *subscribing, "silver", "registry")
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--output", required=True, help="table to write")
-    for options in (replay, stream):
+    labels = add(commands.run_labels, "silver")
+    labels.add_argument("reports", help="folder in which Parquet files of label reports land")
+    labels.add_argument("--output", required=True, help="folder of the two tables to write")
+    for options in (replay, stream, labels):
         options.add_argument("--checkpoint", required=True, help="folder to resume from")
-    for options in (ingest, stream):
+    for options in (ingest, stream, labels):
         options.add_argument("--interval", default="0 seconds", help="time between batches")
         options.add_argument(
             "--batch-limit", type=count, default=0, help="records, or files, per batch (0: all)"
         )
-    for options in (replay, ingest, stream):
+    for options in (replay, ingest, stream, labels):
         options.add_argument("--once", action="store_true", help="end when nothing is waiting")
 
 
@@ -80,14 +87,20 @@ def _add_table_commands(add: AddCommand) -> None:
     compact.add_argument("--date", type=date.fromisoformat, help="rewrite only this ingest date")
     for options in (merge, compact, add(commands.run_quarantine, "bronze")):
         options.add_argument("--output", required=True, help="table to write")
-    tidy = add(commands.run_tidy)
-    tidy.add_argument("path", help="the table")
-    tidy.add_argument("--rewrite", action="store_true", help="first gather its small files")
+    export = add(commands.run_export, "silver", "registry", "predictions")
+    export.add_argument("--output", required=True, help="folder of the exported tables")
+    tidy, restore = add(commands.run_tidy), add(commands.run_restore)
+    for options in (tidy, restore):
+        options.add_argument("path", help="the table")
+    tidy.add_argument("--rewrite", action="store_true", help="first fold its writes into one")
+    tidy.add_argument("--keep", type=count, default=0, help="newest versions to keep (0: all)")
+    restore.add_argument("version", type=count, help="its number; every write makes one, from 1")
 
 
 def _add_model_commands(add: AddCommand) -> None:
     train = add(commands.run_train, "silver", "registry")
     train.add_argument("--boosted", action="store_true", help="let boosted trees compete")
+    train.add_argument("--with-features", action="store_true", help="also use Silver's features")
     train.add_argument("--stage", choices=STAGES, default=NO_STAGE, help="stage of the new version")
     for options in (train, add(commands.run_retrain, "bronze", "silver", "registry")):
         options.add_argument("--trees", type=count, default=ForestRecipe.num_trees, help="how many")
@@ -96,6 +109,7 @@ def _add_model_commands(add: AddCommand) -> None:
     tune.add_argument("--depths", type=count, nargs="+", default=TUNED_DEPTHS, help="to be tried")
     promote = add(commands.run_promote, "registry")
     promote.add_argument("--version", type=int, help="model version")
+    add(commands.run_rescore, "silver", "registry", "predictions")
     predict = add(commands.run_predict, "silver", "registry", "predictions")
     predict.add_argument("--only-missing", action="store_true", help="append the lacking scores")
 

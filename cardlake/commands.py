@@ -13,20 +13,24 @@ from cardlake.ml.registry import PRODUCTION, Registry
 from cardlake.ml.training import BoostingRecipe, ForestRecipe
 from cardlake.operators import quality
 from cardlake.plans.bronze import compact_by_date, quarantine_invalid
-from cardlake.plans.dashboard import write_panels
+from cardlake.plans.dashboard import export_tables, write_panels
 from cardlake.plans.gold import Gold, fraud_scores
-from cardlake.plans.predict import predict_all, predict_missing
+from cardlake.plans.predict import predict_all, predict_missing, rescore_superseded
 from cardlake.plans.publish import publish_files
 from cardlake.plans.refresh import refresh
 from cardlake.plans.silver import build_silver, merge_bronze
 from cardlake.plans.train import challenge_production, train_and_register, tune_depth
 from cardlake.queries.catalog import all_queries
+from cardlake.schemas import MODEL_INPUTS, SILVER_INPUTS
+from cardlake.sources.datasets import stream_files
+from cardlake.sources.exports import ExportFolder
 from cardlake.sources.files import Location
 from cardlake.sources.scratch import staged
 from cardlake.sources.tables import ParquetTable, open_table
 from cardlake.sources.topic import FolderTopic, KafkaTopic, Topic
 from cardlake.streaming import events, scoring, totals
 from cardlake.streaming.ingest import ingest, read_bronze, replay_files
+from cardlake.streaming.labels import keep_labels
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +84,8 @@ def _await(query: StreamingQuery) -> None:
 
 def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV rows to the topic as JSON events."""
-    print(publish_files(spark, args.csv, _topic(args, args.broker), args.limit, args.backfill_from))
+    topic = _topic(args, args.broker)
+    print(publish_files(spark, args.csv, topic, args.limit, args.backfill_from, args.pace))
 
 
 def run_replay(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +129,16 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     _await(query)
 
 
+def run_labels(spark: SparkSession, args: Namespace) -> None:
+    """Apply label reports to Silver as they land, and restate each day's fraud figures."""
+    if not Location(spark, args.reports).exists():
+        raise MissingInput(f"there are no reports at {args.reports}")
+    reports = stream_files(spark, args.reports, "label_reports", args.batch_limit)
+    tables = (open_table(spark, f"{args.output}/{name}") for name in ("verdicts", "days"))
+    pace = (args.checkpoint, None if args.once else args.interval)
+    _await(keep_labels(reports, open_table(spark, args.silver).read(), *tables, *pace))
+
+
 def run_check(spark: SparkSession, args: Namespace) -> None:
     """Print the report on a table, and fail unless it passes."""
     silver = open_table(spark, args.silver)
@@ -165,7 +180,10 @@ def run_merge(spark: SparkSession, args: Namespace) -> None:
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Train on Silver, log the run and register the model."""
-    recipes = [ForestRecipe(args.trees, args.depth), *([BoostingRecipe()] if args.boosted else [])]
+    inputs = SILVER_INPUTS if args.with_features else MODEL_INPUTS
+    recipes = [ForestRecipe(args.trees, args.depth, inputs=inputs)]
+    if args.boosted:
+        recipes.append(BoostingRecipe(inputs=inputs))
     silver, registry = open_table(spark, args.silver).read(), Registry(spark, args.registry)
     training = train_and_register(silver, registry, recipes, args.stage)
     training.comparison.show(truncate=False)
@@ -201,6 +219,13 @@ def run_predict(spark: SparkSession, args: Namespace) -> None:
     job(silver, Registry(spark, args.registry), open_table(spark, args.predictions))
 
 
+def run_rescore(spark: SparkSession, args: Namespace) -> None:
+    """After a rollback or a promotion, score anew what another model served."""
+    silver, predictions = open_table(spark, args.silver).read(), open_table(spark, args.predictions)
+    rescored = rescore_superseded(silver, Registry(spark, args.registry), predictions)
+    rescored.groupBy("served_version", "alert_change").count().show()
+
+
 def run_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four Gold tables."""
     silver, scores = (open_table(spark, path).read() for path in (args.silver, args.predictions))
@@ -220,12 +245,24 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> None:
     write_panels(silver, scores, Registry(spark, args.registry), Gold(spark, args.gold))
 
 
+def run_export(spark: SparkSession, args: Namespace) -> None:
+    """Publish Gold and the main panels as plain Parquet, at paths that stay the same."""
+    silver, scores = (open_table(spark, path).read() for path in (args.silver, args.predictions))
+    export = ExportFolder(spark, args.output)
+    export_tables(silver, scores, Registry(spark, args.registry), export).show()
+
+
+def run_restore(spark: SparkSession, args: Namespace) -> None:
+    """Make an earlier version of a Parquet table its current one."""
+    ParquetTable(spark, args.path).restore(args.version)
+
+
 def run_tidy(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a Parquet table no longer uses."""
+    """List the folders that a Parquet table no longer uses; `--keep` lets old versions expire."""
     table = ParquetTable(spark, args.path)
     if args.rewrite:
         table.compact()
-    for folder in table.superseded():
+    for folder in table.retain(args.keep) if args.keep else table.superseded():
         print(folder)
 
 

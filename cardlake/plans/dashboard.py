@@ -1,29 +1,71 @@
 """Writing the small tables that a dashboard reads, so that no panel has to scan Silver."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cardlake.functions.transactions import amount_sum
 from cardlake.ml.history import run_overview
 from cardlake.ml.registry import Registry
 from cardlake.operators import dashboard
-from cardlake.plans.gold import Gold
+from cardlake.operators.features import with_time_features
+from cardlake.operators.totals import customer_totals, hour_totals, merchant_totals
+from cardlake.plans.gold import Gold, fraud_scores
+from cardlake.schemas import TOTAL_TYPE
 from cardlake.session import in_parallel
+from cardlake.sources.exports import ExportFolder
 from cardlake.sources.scratch import scratch_scope
 
 
+def _model_panel(registry: Registry) -> DataFrame:
+    return run_overview(*map(registry.read, ("training_runs", "run_metrics", "model_stages")))
+
+
 @scratch_scope()
 def write_panels(silver: DataFrame, scores: DataFrame, registry: Registry, gold: Gold) -> None:
     """Overwrite one table per panel in `dashboard` below the Gold folder."""
-    logs = [registry.read(name) for name in ("training_runs", "run_metrics", "model_stages")]
     panels = {
         "feed": dashboard.newest_transactions(silver, scores),
         "distribution": dashboard.class_and_bin_shares(silver),
         "alerts": dashboard.alerts(silver, scores),
         "trend": dashboard.daily_trend(silver, scores),
         "merchants": dashboard.worst_merchants(silver),
-        "models": run_overview(*logs),
+        "models": _model_panel(registry),
     }
 
     def write(name: str) -> None:
         gold.table(f"dashboard/{name}").overwrite(panels[name])
 
     in_parallel(gold.spark, write, panels)
+
+
+@scratch_scope()
+def export_tables(
+    silver: DataFrame, scores: DataFrame, registry: Registry, export: ExportFolder
+) -> DataFrame:
+    """Publish the Gold tables and the main panels for other tools, and describe what is there."""
+    spark = export.spark
+    builders = {
+        "gold_fraud_scores": lambda: fraud_scores(silver, scores),
+        "gold_by_hour": lambda: hour_totals(with_time_features(silver)),
+        "gold_by_customer": lambda: customer_totals(silver),
+        "gold_by_merchant": lambda: merchant_totals(silver),
+        "latest_feed": lambda: dashboard.newest_transactions(silver, scores),
+        "fraud_distribution": lambda: dashboard.class_and_bin_shares(silver),
+        "fraud_alerts": lambda: dashboard.alerts(silver, scores),
+        "model_metrics_panel": lambda: _model_panel(registry),
+    }
+
+    def publish(name: str) -> DataFrame:
+        export.publish(name, builders[name]())
+        rows = spark.read.parquet(export.path(name))
+        amounts = (amount_sum(column) for column in ("amount", "total_amount") if column in rows.columns)
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            next(amounts, F.lit(None).cast(TOTAL_TYPE)).alias("total_amount"),
+        )
+
+    return reduce(DataFrame.union, in_parallel(spark, publish, builders))

@@ -1,10 +1,12 @@
 """Scoring transactions with the Production model, and keeping the predictions."""
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.errors import NoModel
 from cardlake.functions.transactions import amount_sum, fraud_label
 from cardlake.ml.registry import PRODUCTION, STAGING, ModelVersion, Registry
 from cardlake.operators.scores import SCORE_COLUMNS, latest_scores, unscored
@@ -74,3 +76,38 @@ def compare_with_staging(transactions: DataFrame, registry: Registry) -> DataFra
         amount_sum().alias("total_amount"),
         F.expr("avg(abs(production - staging)) AS mean_difference"),
     )
+
+
+def _served_version(registry: Registry) -> Column:
+    """The version that was in Production when a row was ingested, if any was."""
+    history = registry.production_history()
+    ingested = F.unix_micros("_ingested_at")
+    changes_so_far = F.size(F.filter(F.lit(list(history)), lambda since: since <= ingested))
+    return F.get(F.lit(list(history.values())), changes_so_far - 1).cast("long")
+
+
+def rescore_superseded(transactions: DataFrame, registry: Registry, predictions: Table) -> DataFrame:
+    """Score anew what another version than today's Production model served, and upsert that.
+
+    Returns those transactions with `served_version`, `served_probability`, the new score and the
+    `alert_change` between the two. Both are null where the served model is no longer stored.
+    """
+    current = registry.load(PRODUCTION)
+    served = transactions.withColumn("served_version", _served_version(registry))
+    superseded = served.where(F.col("served_version") != current.number)
+    rescored = materialize(current.predict(superseded), "served_version")
+    upsert_predictions(score_log_entries(rescored), predictions)
+
+    def with_served_score(number: int) -> DataFrame:
+        rows = rescored.where(F.col("served_version") == number)
+        try:
+            return registry.load_version(number).model.score(rows, "served_probability")
+        except NoModel:
+            return rows.selectExpr("*", "double(NULL) AS served_probability")
+
+    numbers = [number for (number,) in rescored.select("served_version").distinct().collect()]
+    nothing = rescored.limit(0).selectExpr("*", "double(NULL) AS served_probability")
+    change = F.col("fraud_label") - fraud_label("served_probability")
+    return reduce(DataFrame.unionByName, map(with_served_score, numbers), nothing).withColumn(
+        "alert_change", F.get(F.lit(["lifted", "unchanged", "raised"]), change + 1)
+    )

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from cardlake.errors import CheckFailed, JobRefused, NotEnoughData
 from cardlake.functions.transactions import is_flagged
 from cardlake.ml.registry import PRODUCTION, Registry
+from cardlake.ml.training import ForestRecipe
 from cardlake.operators.payload import valid_events
 from cardlake.operators.totals import TOTALS
 from cardlake.plans.gold import BY_HOUR, FRAUD_SCORES, Gold
 from cardlake.plans.predict import score_log_entries
 from cardlake.plans.publish import publish_lines
 from cardlake.plans.silver import build_silver
+from cardlake.plans.train import train_and_register
+from cardlake.schemas import SILVER_INPUTS
 from cardlake.session import Result
 from cardlake.sources.files import Location
 from cardlake.sources.scratch import materialize, scratch_scope
@@ -112,6 +115,20 @@ def refresh(
     return version
 
 
+@scratch_scope()
+def train_and_serve(
+    bronze: DataFrame, silver: Table, registry: Registry, predictions: Table, gold: Gold
+) -> None:
+    """Build Silver, train a forest on all its features, put it into Production and fill Gold.
+
+    The scores come from the model as the registry loads it, just as in every later `refresh`.
+    """
+    build_silver(bronze, silver)
+    train_and_register(silver.read(), registry, [ForestRecipe(inputs=SILVER_INPUTS)], PRODUCTION)
+    _, scored = _score_once(silver, registry, predictions)
+    gold.build(silver.read(), scored)
+
+
 def refresh_report(gold: Gold, model_version: int) -> DataFrame:
     """The stored hour table, with the number of transactions that the model flagged."""
     flagged = gold.table(FRAUD_SCORES).read().where(is_flagged())

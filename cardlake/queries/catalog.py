@@ -8,6 +8,7 @@ from cardlake.queries import (
     evaluation,
     features,
     gold,
+    labels,
     profiling,
     publishing,
     scoring,
@@ -24,6 +25,7 @@ _MODULES = (
     silver,
     features,
     profiling,
+    labels,
     training,
     scoring,
     evaluation,

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.ml.history import run_overview
+from cardlake.ml.registry import Registry
 from cardlake.operators import dashboard
 from cardlake.operators.exposure import exposed_customers
 from cardlake.operators.rings import frauds_with_ring
+from cardlake.plans.dashboard import export_tables
 from cardlake.queries.support import scratch_table
 from cardlake.sources.datasets import load
+from cardlake.sources.exports import ExportFolder
+from cardlake.sources.scratch import scratch_folder
 
 
 def _transactions_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,3 +64,10 @@ def model_metrics_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training runs with their parameters, latest metrics and registry stage."""
     names = ("training_runs", "run_metrics", "model_stages")
     return run_overview(*(load(spark, data_dir, name) for name in names))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish eight Gold and dashboard tables as plain Parquet; return what each path holds."""
+    transactions, scores = _transactions_and_scores(spark, data_dir)
+    export = ExportFolder(spark, scratch_folder(spark, "export"))
+    return export_tables(transactions, scores, Registry(spark, data_dir), export)

@@ -4,13 +4,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators.csv_events import ORIGIN, from_messages
-from cardlake.plans.publish import publish_lines
+from cardlake.operators.csv_events import ORIGIN, as_paced_events, csv_rows, from_messages
+from cardlake.operators.payload import to_bronze
+from cardlake.plans.publish import publish_events, publish_lines
 from cardlake.plans.refresh import load_lines
+from cardlake.plans.silver import build_silver
 from cardlake.queries.support import scratch_table
 from cardlake.schemas import PAYLOAD_COLUMNS
 from cardlake.sources.datasets import load
-from cardlake.sources.scratch import scratch_folder
+from cardlake.sources.scratch import materialize, scratch_folder
 from cardlake.sources.topic import FolderTopic
 
 TRIAL_ROWS = 500
@@ -55,3 +57,16 @@ def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     features = ("transaction_hour", "amount_bin", "amount_zscore", "is_high_amount")
     return silver.read().select(*PAYLOAD_COLUMNS, *features)
+
+
+def csv_paced_replay(
+    spark: SparkSession, data_dir: str, start: datetime = BACKFILL_BASE_TIME, pace: str = "slow"
+) -> DataFrame:
+    """Publish the rows on a simulated clock, so that Silver's trailing mean follows their order."""
+    topic, silver = FolderTopic(scratch_folder(spark, "topic")), scratch_table(spark, "silver")
+    events = materialize(as_paced_events(csv_rows(load(spark, data_dir, "csv_lines")), start, pace))
+    publish_events(events, topic)
+    build_silver(to_bronze(topic.read(spark)), silver)
+    sent = events.select(*ORIGIN, "message_no", "event_id", "event_timestamp")
+    arrived = silver.read().select("event_id", "amount", "avg_amount_last_5")
+    return sent.join(arrived, "event_id", "left").select(*sent.columns, *arrived.columns[1:])

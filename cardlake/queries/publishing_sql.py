@@ -35,3 +35,12 @@ SILVER_OF_CSV_ROWS = f"""
 SELECT * EXCLUDE (is_valid), {AMOUNT_BIN} AS amount_bin, {ZSCORE} AS amount_zscore,
        {ZSCORE} > 2 AS is_high_amount
 FROM ({typed_sql(PUBLISHED_FIELDS)}) WHERE is_valid"""
+
+PACED_TRAILING_MEANS = f"""
+SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS message_no,
+       strftime(TIMESTAMP '2025-01-01' + to_seconds(message_no - 1), '%Y-%m-%dT%H:%M:%S.%f+00:00')
+           AS event_timestamp,
+       IF(is_valid, t.amount, NULL) AS amount,
+       IF(is_valid, avg(t.amount) OVER last_five, NULL) AS avg_amount_last_5
+FROM ({typed_sql(CSV_ROWS)}) t
+WINDOW last_five AS (PARTITION BY is_valid ORDER BY file_name, line_no ROWS 4 PRECEDING)"""

@@ -1,17 +1,24 @@
 """Using the registered models. The data folder serves as the registry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardlake.errors import NoModel
 from cardlake.ml.forest import StoredForest, input_importance
 from cardlake.ml.history import current_stages
 from cardlake.ml.registry import Registry
+from cardlake.operators.payload import clean_events
 from cardlake.plans import predict
 from cardlake.queries.support import empty_without_input, scratch_table
 from cardlake.sources.datasets import load
 from cardlake.sources.scratch import scratch_folder
 
 _PREDICTIONS = "event_id string, fraud_probability double, fraud_label int, model_version bigint"
+_RESCORED = (
+    "_kafka_partition int, _kafka_offset bigint, event_id string, amount decimal(18,2), "
+    "served_version bigint, model_version bigint, served_probability double, "
+    "fraud_probability double, alert_change string"
+)
 
 
 @empty_without_input(_PREDICTIONS)
@@ -77,3 +84,12 @@ def register_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(before.selectExpr("model_version", "stage previous_stage"), "model_version", "left")
         .select("model_version", "run_id", "stage", "previous_stage")
     )
+
+
+@empty_without_input(_RESCORED)
+def rollback_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore the events that another model served, and show which alerts are raised or lifted."""
+    events = clean_events(load(spark, data_dir, "bronze_records"))
+    predictions = scratch_table(spark, "predictions")
+    rescored = predict.rescore_superseded(events, Registry(spark, data_dir), predictions)
+    return rescored.select(*StructType.fromDDL(_RESCORED).names)

@@ -3,7 +3,9 @@
 from cardlake.queries.common_sql import (
     CURRENT_STAGES,
     INPUT_NAMES,
+    INPUT_VALUES,
     LATEST_SCORES,
+    events_sql,
     forest_paths_sql,
     scored_sql,
     utc_sql,
@@ -72,3 +74,34 @@ SELECT model_version, run_id, versions.stage AS previous_stage,
             WHEN versions.stage = 'Production' AND EXISTS (FROM best) THEN 'Archived'
             ELSE versions.stage END AS stage
 FROM versions FULL JOIN chosen USING (model_version, run_id)"""
+
+RESCORED_EVENTS = f"""
+WITH RECURSIVE periods AS (
+    SELECT model_version AS version, stage, {utc_sql("changed_at")} AS since,
+           lead({utc_sql("changed_at")})
+               OVER (PARTITION BY model_version ORDER BY changed_at, change_id) AS until
+    FROM model_stages
+), events AS MATERIALIZED (
+    SELECT *, (SELECT max(version) FROM periods
+               WHERE stage = 'Production' AND since <= _ingested_at
+                 AND (until IS NULL OR _ingested_at < until)) AS served_version
+    FROM ({events_sql()})
+), served AS (
+    SELECT _kafka_partition, _kafka_offset, {INPUT_VALUES} AS inputs, n.*
+    FROM events JOIN forest_nodes n ON n.model_version = served_version AND node_no = 0
+    UNION ALL
+    SELECT _kafka_partition, _kafka_offset, inputs, n.*
+    FROM served s JOIN forest_nodes n ON n.model_version = s.model_version
+     AND n.tree_no = s.tree_no
+     AND n.node_no = IF(inputs[s.feature_no] <= s.threshold, s.left_no, s.right_no)
+    WHERE s.feature_no > 0)
+SELECT _kafka_partition, _kafka_offset, event_id, amount, served_version, model_version,
+       served_probability, fraud_probability,
+       CASE fraud_label - (served_probability > 0.5)::INTEGER
+            WHEN 1 THEN 'raised' WHEN -1 THEN 'lifted' WHEN 0 THEN 'unchanged' END AS alert_change
+FROM ({scored_sql("events")}) LEFT JOIN (
+    SELECT _kafka_partition, _kafka_offset,
+           avg(fraud_weight / (legit_weight + fraud_weight)) AS served_probability
+    FROM served WHERE feature_no = 0 GROUP BY ALL
+) USING (_kafka_partition, _kafka_offset)
+WHERE served_version != model_version"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.operators.dedupe import one_per_event
 from cardlake.operators.payload import cast_payloads, parse_payloads, valid_events
 from cardlake.operators.quality import silver_report
+from cardlake.plans.retention import rebuild_day_by_day, retain_with_report
 from cardlake.plans.silver import (
     build_silver,
     merge_bronze,
@@ -12,9 +13,11 @@ from cardlake.plans.silver import (
     start_trailing_means,
     start_transactions,
 )
-from cardlake.queries.support import scratch_table
+from cardlake.queries.support import empty_without_input, scratch_table
 from cardlake.schemas import POSITION, REQUIRED
 from cardlake.sources.datasets import load
+from cardlake.sources.scratch import scratch_folder
+from cardlake.sources.tables import ParquetTable
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def rolling_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     means = scratch_table(spark, "trailing-means")
     start_trailing_means(history, means)
     return repair_trailing_means(history, load(spark, data_dir, "bronze_records"), means)
+
+
+@empty_without_input(
+    "version_no int, row_count bigint, total_amount decimal(28,2), fraud_count bigint, "
+    "added_rows bigint, removed_rows bigint, is_readable boolean"
+)
+def silver_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Rebuild Silver for four days, restore the second, keep three versions; describe all five."""
+    silver = ParquetTable(spark, scratch_folder(spark, "silver"))
+    rebuild_day_by_day(load(spark, data_dir, "bronze_records"), silver, days=4)
+    silver.restore(2)
+    return retain_with_report(silver, keep)

@@ -56,3 +56,26 @@ FROM (SELECT event_id, event_timestamp, amount, false AS is_new,
       SELECT event_id, event_timestamp, amount, true, NULL
       FROM ({events_sql()}) ANTI JOIN card_transactions USING (event_id) WHERE event_id IS NOT NULL)
 QUALIFY bool_or(is_new) OVER ({LAST_FIVE})"""
+
+VERSION_CHANGES = f"""
+WITH versions AS (
+    SELECT unnest([1, 2, 3, 4, 5]) AS version_no, last_day - unnest([3, 2, 1, 0, 2]) AS cutoff
+    FROM (SELECT max({utc_sql("_ingested_at")})::DATE AS last_day FROM bronze_records)
+    WHERE last_day IS NOT NULL
+), kept AS (
+    SELECT version_no, _kafka_partition, _kafka_offset, amount, class
+    FROM versions JOIN ({valid_sql()}) ON _ingested_at::DATE <= cutoff
+    QUALIFY row_number() OVER (PARTITION BY version_no, event_id
+                               ORDER BY _kafka_partition, _kafka_offset) = 1
+), earlier AS (
+    SELECT version_no + 1 AS version_no, _kafka_partition, _kafka_offset, true AS was_there
+    FROM kept)
+SELECT version_no, count(amount) AS row_count,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_amount,
+       count(*) FILTER (class = 1) AS fraud_count,
+       count(amount) FILTER (was_there IS NULL) AS added_rows,
+       count(was_there) FILTER (amount IS NULL) AS removed_rows, version_no > 2 AS is_readable
+FROM versions
+LEFT JOIN (FROM kept FULL JOIN earlier USING (version_no, _kafka_partition, _kafka_offset))
+    USING (version_no)
+GROUP BY version_no"""

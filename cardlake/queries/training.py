@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.functions.transactions import model_inputs
 from cardlake.ml.registry import Registry
 from cardlake.ml.sampling import with_class_weight, with_split
 from cardlake.ml.training import BoostingRecipe, ForestRecipe
 from cardlake.plans import train
-from cardlake.queries.support import empty_without_input
+from cardlake.plans.gold import FRAUD_SCORES, Gold
+from cardlake.plans.refresh import train_and_serve
+from cardlake.queries.support import empty_without_input, scratch_table
+from cardlake.schemas import POSITION, SILVER_INPUTS
 from cardlake.sources.datasets import load
 from cardlake.sources.scratch import scratch_folder
 
@@ -65,3 +69,19 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = load(spark, data_dir, "card_transactions")
     bronze = load(spark, data_dir, "bronze_records")
     return train.challenge_production(transactions, bronze, registry)
+
+
+@empty_without_input(
+    "_kafka_partition int, _kafka_offset bigint, event_id string, class int, "
+    "features array<double>, split string, model_version bigint, fraud_probability double, "
+    "fraud_label int"
+)
+def silver_train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From Bronze and an empty registry to Gold, scored by a forest that uses Silver's features."""
+    gold, silver = Gold(spark, scratch_folder(spark, "gold")), scratch_table(spark, "silver")
+    bronze = load(spark, data_dir, "bronze_records")
+    train_and_serve(bronze, silver, _new_registry(spark), gold.table("predictions"), gold)
+    features = model_inputs(SILVER_INPUTS).alias("features")
+    score = ("model_version", "fraud_probability", "fraud_label")
+    served = with_split(gold.table(FRAUD_SCORES).read())
+    return served.select(*POSITION, "event_id", "class", features, "split", *score)

@@ -69,4 +69,5 @@ TABLES = {
         "params array<struct<name: string, setting: string>>"
     ),
     "run_metrics": "run_id bigint, metric string, metric_value double, logged_at timestamp",
+    "label_reports": "report_id bigint, event_id string, is_fraud boolean, reported_at timestamp",
 }

@@ -5,7 +5,6 @@ but Spark, and `delta`, which needs the Delta Lake connector. A table has one wr
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace

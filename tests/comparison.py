@@ -7,17 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cardlake.schemas import TABLES
-
 
 def sql_rows(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -127,6 +127,16 @@ def _scores(random: Random, transactions: list[dict]) -> list[tuple]:
     return rows + rows[:20]
 
 
+def _label_reports(random: Random, transactions: list[dict]) -> list[tuple]:
+    ids = [row["event_id"] for row in transactions[:70]] * 3 + ["t3"] * 100 + ["unknown"] * 3
+    hours = (-5, 58, 58, 58.001, 200, 2194, 3000)
+    rows = [
+        (report_id, event_id, random.choice([True, True, False, None]), at(hours=random.choice(hours)))
+        for report_id, event_id in enumerate(random.sample(ids, len(ids)))
+    ]
+    return rows + rows[:20]
+
+
 def _csv_lines() -> list[tuple]:
     files = {
         "a.csv": [
@@ -224,6 +234,7 @@ def odd_tables() -> dict[str, list]:
             for offset, value in enumerate(_messages(random))
         ],
         "model_scores": _scores(random, transactions),
+        "label_reports": _label_reports(random, transactions),
         "csv_lines": _csv_lines(),
         **_registry(),
     }

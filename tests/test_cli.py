@@ -3,6 +3,7 @@
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardlake.cli import main
@@ -11,7 +12,7 @@ from cardlake.queries.catalog import all_queries
 from cardlake.schemas import CUSTOMER, MEASURES, MERCHANT
 from cardlake.settings import SETTINGS
 from cardlake.sources.tables import open_table
-from tests.builders import HEADER, csv_line
+from tests.builders import HEADER, START, csv_line, write_file
 
 PATHS = (
     "csv",
@@ -87,6 +88,28 @@ def test_merging_and_tidying(lake, count, capsys):
         assert count("typed") == rows
     assert run(f"tidy --rewrite {lake}/typed") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
+    assert run(f"restore {lake}/typed 1") == 0
+    assert run(f"tidy --keep 2 {lake}/typed") == 0
+    assert (count("typed"), len(capsys.readouterr().out.splitlines())) == (0, 1)
+    assert run(f"restore {lake}/typed 2") == 2
+
+
+def test_an_export_can_be_read_without_spark_and_is_replaced_by_the_next(lake):
+    assert run(f"predict --predictions {lake}/exported-scores") == 0
+    for _ in range(2):
+        assert run(f"export --predictions {lake}/exported-scores --output {lake}/export") == 0
+        tables = ("gold_fraud_scores", "gold_by_hour", "latest_feed", "model_metrics_panel")
+        assert [len(pq.read_table(lake / "export" / name)) for name in tables] == [499, 24, 100, 1]
+
+
+def test_late_labels_and_rescoring(spark, lake, count):
+    event_id = open_table(spark, f"{lake}/silver").read().first().event_id
+    write_file(lake / "reports" / "0.parquet", "label_reports", [(1, event_id, True, START)])
+    assert run(f"labels {lake}/reports --once --output {lake}/late --checkpoint {lake}/l.state") == 0
+    assert count("late/verdicts") == 1
+    # Every row was ingested before the first promotion, so no other model has served it.
+    assert run(f"rescore --predictions {lake}/rescored") == 0
+    assert count("rescored") == 0
 
 
 @pytest.mark.parametrize(("command", "rows"), [("quarantine", 1), ("compact", 500)])

@@ -13,6 +13,8 @@ from cardlake.queries import (
     features_sql,
     gold,
     gold_sql,
+    labels,
+    labels_sql,
     profiling,
     profiling_sql,
     publishing,
@@ -26,15 +28,18 @@ from cardlake.queries import (
     training,
     training_sql,
 )
+from cardlake.queries.catalog import all_queries
 from cardlake.session import in_parallel
 from cardlake.sources.scratch import scratch_scope
 from tests.comparison import assert_matches_sql
+from tests.result_columns import assert_result_columns
 
 EXPECTED = {
     publishing.csv_publish: publishing_sql.PUBLISHED_FIELDS,
     publishing.csv_publish_first_rows: publishing_sql.FIRST_CSV_ROWS,
     publishing.csv_backfill: publishing_sql.BACKFILLED_TIMES,
     publishing.csv_to_silver: publishing_sql.SILVER_OF_CSV_ROWS,
+    publishing.csv_paced_replay: publishing_sql.PACED_TRAILING_MEANS,
     bronze.check_bronze: bronze_sql.BRONZE_REPORT,
     bronze.bronze_compact: bronze_sql.INVENTORY_BY_DATE,
     bronze.invalid_quarantine: bronze_sql.INVALID_ROWS,
@@ -52,6 +57,7 @@ EXPECTED = {
     silver.check_silver: silver_sql.SILVER_REPORT,
     silver.silver_merge: silver_sql.MERGED_TRANSACTIONS,
     silver.rolling_amount_repair: silver_sql.AFFECTED_TRAILING_MEANS,
+    silver.silver_retention: silver_sql.VERSION_CHANGES,
     features.temporal_features: features_sql.HOURS_AND_WEEKDAYS,
     features.amount_bins: features_sql.BINNED_AMOUNTS,
     features.rolling_amount: features_sql.TRAILING_MEANS,
@@ -64,6 +70,8 @@ EXPECTED = {
     profiling.feature_profile: profiling_sql.PROFILE_BY_CLASS,
     profiling.feature_drift: profiling_sql.POPULATION_STABILITY,
     profiling.feature_correlation: profiling_sql.PAIRWISE_CORRELATION,
+    labels.label_maturity: labels_sql.KNOWN_FRAUD_BY_AGE,
+    labels.stream_label_updates: labels_sql.RESTATED_DAYS,
     gold.gold_build: gold_sql.TABLE_SUMMARY,
     gold.gold_fraud_scores: gold_sql.SCORED_FEATURES,
     gold.gold_by_customer: gold_sql.CUSTOMER_TOTALS,
@@ -96,6 +104,7 @@ EXPECTED = {
     scoring.alert_explanations: scoring_sql.FEATURE_CONTRIBUTIONS,
     scoring.forest_feature_importance: scoring_sql.FEATURE_IMPORTANCE,
     scoring.register_best_model: scoring_sql.STAGES_AFTER_PROMOTION,
+    scoring.rollback_rescore: scoring_sql.RESCORED_EVENTS,
     training.class_weights: training_sql.BALANCED_WEIGHTS,
     streams.bronze_ingest: streams_sql.DECODED_RECORDS,
     streams.stream_silver: streams_sql.TYPED_EVENTS,
@@ -113,6 +122,7 @@ GENERATED = {
     publishing.csv_publish: ("event_id", "event_timestamp"),
     publishing.csv_publish_first_rows: ("event_id", "event_timestamp"),
     publishing.csv_backfill: ("event_id",),
+    publishing.csv_paced_replay: ("event_id",),
     publishing.csv_to_silver: ("event_id", "event_timestamp", "transaction_hour"),
     gold.gold_by_customer: ("customer_id",),
     gold.gold_by_merchant: ("merchant_id",),
@@ -124,7 +134,13 @@ GENERATED = {
 def test_query_returns_what_its_sql_states(spark, query, sample_dir, odd_dir, empty_dir):
     def compare(data_dir: str) -> None:
         with scratch_scope():
-            result = query(spark, data_dir).drop(*GENERATED.get(query, ()))
-            assert_matches_sql(result, EXPECTED[query], data_dir)
+            result = query(spark, data_dir)
+            assert_result_columns(result, query.__name__)
+            assert_matches_sql(result.drop(*GENERATED.get(query, ())), EXPECTED[query], data_dir)
 
     in_parallel(spark, compare, [sample_dir, odd_dir, empty_dir])
+
+
+@pytest.mark.parametrize("name", [n for n, query in all_queries().items() if query not in EXPECTED])
+def test_a_query_without_sql_keeps_its_columns_on_empty_tables(spark, name, empty_dir):
+    assert_result_columns(all_queries()[name](spark, empty_dir), name)

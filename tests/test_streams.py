@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.ml.registry import Registry
-from cardlake.queries import streams, streams_sql
+from cardlake.queries import labels_sql, streams, streams_sql
 from cardlake.schemas import TABLES
 from cardlake.sources.datasets import load, stream_files
 from cardlake.sources.tables import ParquetTable
 from cardlake.sources.topic import FolderTopic
 from cardlake.streaming import events, scoring, totals
 from cardlake.streaming.ingest import ingest, read_bronze, replay_files
+from cardlake.streaming.labels import keep_labels
 from cardlake.streaming.runner import read_appended
 from tests.builders import HEADER, at, csv_line, frame, payload, record, transaction, write_file
 from tests.comparison import assert_matches_sql
@@ -183,3 +184,20 @@ def test_files_are_replayed_once_and_at_a_limited_rate(spark, tmp_path):
     forget_last_commit(checkpoint)
     replay("c.csv")
     assert topic.read(spark).count() == 6
+
+
+def test_days_are_restated_alike_whatever_the_order_of_reports(spark, drill, odd_dir):
+    reports, landed = odd_tables()["label_reports"], drill.folder / "reports"
+    history = load(spark, odd_dir, "card_transactions")
+    labels = ParquetTable(spark, str(drill.folder / "labels"))
+
+    def run() -> None:
+        arriving = stream_files(spark, str(landed), "label_reports")
+        keep_labels(arriving, history, labels, drill.table, drill.checkpoint).awaitTermination()
+
+    for number in range(2):
+        write_file(landed / f"{number}.parquet", "label_reports", reports[number::2])
+        run()
+    forget_last_commit(drill.checkpoint)
+    run()
+    assert_matches_sql(drill.table.read(), labels_sql.RESTATED_DAYS, odd_dir)

@@ -19,6 +19,7 @@ from cardlake.queries import training
 from cardlake.schemas import MEASURES
 from cardlake.sources.datasets import load
 from tests.builders import at, bronze_of, frame, payload, transaction
+from tests.result_columns import assert_result_columns
 
 
 def area_of(rows) -> float:
@@ -28,6 +29,12 @@ def area_of(rows) -> float:
     return np.mean(np.sign(frauds - others) + 1) / 2
 
 
+def result_of(spark, query, data_dir: str) -> list:
+    result = query(spark, data_dir)
+    assert_result_columns(result, query.__name__)
+    return result.collect()
+
+
 def scores_of(model, transactions) -> dict[str, float]:
     return dict(model.score(transactions).select("event_id", "fraud_probability").collect())
 
@@ -62,7 +69,7 @@ def trained(spark, transactions, tmp_path_factory):
 def test_the_split_is_exact_in_every_class(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     sizes = load(spark, data_dir, "card_transactions").groupBy("class").count().collect()
-    found = Counter(row[1:] for row in training.stratified_split(spark, data_dir).collect())
+    found = Counter(row[1:] for row in result_of(spark, training.stratified_split, data_dir))
     expected = Counter({(label, "train"): n * 4 // 5 for label, n in sizes})
     assert found == expected + Counter({(label, "test"): n - n * 4 // 5 for label, n in sizes})
 
@@ -141,7 +148,7 @@ def test_the_model_depends_neither_on_cores_nor_on_layout(transactions, monkeypa
 
 
 def test_odd_rows_are_all_scored(spark, odd_dir):
-    scored = training.train_forest(spark, odd_dir).collect()
+    scored = result_of(spark, training.train_forest, odd_dir)
     assert len(scored) == load(spark, odd_dir, "card_transactions").count()
     assert all(0 <= row.fraud_probability <= 1 for row in scored)
     assert all(row.fraud_label == (row.fraud_probability > 0.5) for row in scored)
@@ -172,7 +179,7 @@ def test_the_backtest_copes_with_clocks_at_the_ends_of_the_calendar(spark):
 
 
 def test_the_better_of_forest_and_boosting_is_marked(spark, large_dir):
-    rows = training.train_boosted_comparison(spark, large_dir).collect()
+    rows = result_of(spark, training.train_boosted_comparison, large_dir)
     worse, better = sorted(rows, key=lambda row: row.roc_auc)
     assert {row.algorithm for row in rows} == {"random_forest", "boosted_trees"}
     assert (worse.is_best, better.is_best) == (False, True)
@@ -180,6 +187,12 @@ def test_the_better_of_forest_and_boosting_is_marked(spark, large_dir):
     assert {row.train_rows + row.test_rows for row in rows} == {50_000}
 
 
+def test_a_forest_on_the_silver_features_is_served_from_the_registry(spark, large_dir):
+    served = result_of(spark, training.silver_train_and_serve, large_dir)
+    assert {(len(row.features), row.model_version) for row in served} == {(37, 1)}
+    assert area_of([row for row in served if row.split == "test"]) >= 0.85
+
+
 def test_boosted_trees_can_be_the_production_model(spark, tmp_path):
     rows = frame(spark, "card_transactions", separable_rows(400))
     registry = Registry(spark, str(tmp_path))
@@ -221,11 +234,11 @@ def test_the_backtest_learns_only_from_earlier_weeks(spark):
 
 
 def test_the_backtest_finds_the_sample_frauds(spark, sample_dir):
-    assert area_of(training.backtest_forest(spark, sample_dir).collect()) >= 0.75
+    assert area_of(result_of(spark, training.backtest_forest, sample_dir)) >= 0.75
 
 
 def test_a_retrained_forest_finds_the_frauds_among_new_events(spark, sample_dir):
-    (outcome,) = training.retrain_and_promote(spark, sample_dir).collect()
+    (outcome,) = result_of(spark, training.retrain_and_promote, sample_dir)
     assert outcome.train_rows == 5000
     assert outcome.candidate_auc >= 0.8
     assert outcome.promoted == (outcome.candidate_auc > outcome.production_auc)
@@ -255,6 +268,7 @@ def test_only_a_strictly_better_model_is_promoted(spark, odd_dir, tmp_path):
         training.tune_forest,
         training.backtest_forest,
         training.retrain_and_promote,
+        training.silver_train_and_serve,
     ],
     ids=lambda query: query.__name__,
 )
