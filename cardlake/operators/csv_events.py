@@ -62,7 +62,8 @@ def as_new_events(rows: DataFrame, delivery: str | None = None) -> DataFrame:
     event_id = F.expr("uuid()")
     if delivery:
         digest = F.sha2(F.concat(F.lit(delivery), _origin_key()), 256)
-        event_id = F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-4$3-8$4-$5")
+        groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+        event_id = F.regexp_replace(digest, groups, "$1-$2-4$3-8$4-$5")
     # `current_timestamp` would give all rows of a run the same instant.
     now = F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
     return _stamped(rows.withColumn("_time", now), event_id)
@@ -84,7 +85,8 @@ def as_paced_events(rows: DataFrame, start: datetime, pace: str) -> DataFrame:
     }
     time = F.timestamp_micros(_micros(start) + F.col("_elapsed") - (first_gap or 0))
     timed = with_running(drawn, sums, order_by="_line", row_count=row_count)
-    return _stamped(timed.select(*rows.columns, "message_no", time.alias("_time")), F.expr("uuid()"))
+    numbered = timed.select(*rows.columns, "message_no", time.alias("_time"))
+    return _stamped(numbered, F.expr("uuid()"))
 
 
 def as_historic_events(rows: DataFrame, base_time: datetime) -> DataFrame:

@@ -246,7 +246,7 @@ def merchant_fraud_history(transactions: DataFrame, delay: timedelta = LABEL_DEL
         "event_id",
         *MERCHANT,
         "class",
-        f"posexplode(array(_time, _time + {delay // timedelta(microseconds=1)})) AS (_label, _time)",
+        f"posexplode(array(_time, _time + {delay // timedelta.resolution})) AS (_label, _time)",
     )
     is_timed = F.isnotnull("_time")
     is_known = is_timed & (F.col("_label") == 1)

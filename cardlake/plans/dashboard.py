@@ -60,7 +60,7 @@ def export_tables(
     def publish(name: str) -> DataFrame:
         export.publish(name, builders[name]())
         rows = spark.read.parquet(export.path(name))
-        amounts = (amount_sum(column) for column in ("amount", "total_amount") if column in rows.columns)
+        amounts = map(amount_sum, {"amount", "total_amount"}.intersection(rows.columns))
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

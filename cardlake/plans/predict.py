@@ -86,7 +86,9 @@ def _served_version(registry: Registry) -> Column:
     return F.get(F.lit(list(history.values())), changes_so_far - 1).cast("long")
 
 
-def rescore_superseded(transactions: DataFrame, registry: Registry, predictions: Table) -> DataFrame:
+def rescore_superseded(
+    transactions: DataFrame, registry: Registry, predictions: Table
+) -> DataFrame:
     """Score anew what another version than today's Production model served, and upsert that.
 
     Returns those transactions with `served_version`, `served_probability`, the new score and the

@@ -53,7 +53,7 @@ def append_matched_scores(
     score_key = ["event_id", "model_version", "scored_at"]
     # A transaction waits in several places, so the scorings of one event are shared among tasks.
     ingested = transactions.selectExpr(
-        "event_id AS _id", "_ingested_at", "amount", "class", f"explode(sequence(1, {salts})) _place"
+        "event_id _id", "_ingested_at", "amount", "class", f"explode(sequence(1, {salts})) _place"
     )
     usable = thin_copies(scores.where(is_usable_score()), score_key)
     in_time = F.expr(

@@ -129,9 +129,10 @@ def _scores(random: Random, transactions: list[dict]) -> list[tuple]:
 
 def _label_reports(random: Random, transactions: list[dict]) -> list[tuple]:
     ids = [row["event_id"] for row in transactions[:70]] * 3 + ["t3"] * 100 + ["unknown"] * 3
+    findings = (True, True, False, None)
     hours = (-5, 58, 58, 58.001, 200, 2194, 3000)
     rows = [
-        (report_id, event_id, random.choice([True, True, False, None]), at(hours=random.choice(hours)))
+        (report_id, event_id, random.choice(findings), at(hours=random.choice(hours)))
         for report_id, event_id in enumerate(random.sample(ids, len(ids)))
     ]
     return rows + rows[:20]

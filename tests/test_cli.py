@@ -105,7 +105,7 @@ def test_an_export_can_be_read_without_spark_and_is_replaced_by_the_next(lake):
 def test_late_labels_and_rescoring(spark, lake, count):
     event_id = open_table(spark, f"{lake}/silver").read().first().event_id
     write_file(lake / "reports" / "0.parquet", "label_reports", [(1, event_id, True, START)])
-    assert run(f"labels {lake}/reports --once --output {lake}/late --checkpoint {lake}/l.state") == 0
+    assert run(f"labels {lake}/reports --once --output {lake}/late --checkpoint {lake}/state") == 0
     assert count("late/verdicts") == 1
     # Every row was ingested before the first promotion, so no other model has served it.
     assert run(f"rescore --predictions {lake}/rescored") == 0

@@ -102,7 +102,7 @@ def test_publishing_waits_for_all_replicas(session, writes):
 
 
 def test_a_batch_sent_again_repeats_its_event_ids(session, writes):
-    lines = frame(session, "csv_lines", [("a.csv", 1, HEADER), ("a.csv", 2, "1"), ("a.csv", 3, "1")])
+    lines = frame(session, "csv_lines", [("a", 1, HEADER), ("a", 2, "1"), ("a", 3, "1")])
     for batch in (Batch("stream", 0), Batch("stream", 0), Batch("other stream", 0)):
         publish_lines(lines, KafkaTopic("broker:9092"), batch=batch)
     ids = Counter(json.loads(value)["event_id"] for call in writes() for _, value in call["rows"])

@@ -88,7 +88,8 @@ def test_missing_files_are_reported(spark, tmp_path, topic):
 def test_messages_carry_their_own_publishing_times(spark, tmp_path, topic):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *[csv_line()] * 200]))
     publish_files(spark, str(tmp_path / "a.csv"), topic)
-    times = [row.event_timestamp for row in from_messages(topic.read(spark)).sort("line_no").collect()]
+    events = from_messages(topic.read(spark)).sort("line_no").collect()
+    times = [event.event_timestamp for event in events]
     assert times == sorted(times)
     assert len(set(times)) > 100
 

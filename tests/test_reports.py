@@ -20,7 +20,8 @@ def utc(**offset: float) -> datetime:
 
 
 def on_day(days: float, event_id: str, amount: str = "10", label: int = 0, **columns) -> dict:
-    return transaction(event_id, amount, label, event_timestamp=at(days=days).isoformat(), **columns)
+    time = at(days=days).isoformat()
+    return transaction(event_id, amount, label, event_timestamp=time, **columns)
 
 
 def score(event_id: str, probability: float, hours: float = 0, version: int = 1) -> tuple:
@@ -69,7 +70,7 @@ def test_copies_conflict_by_the_text_of_their_declared_fields(report):
 
 
 def test_only_top_level_names_of_whole_objects_are_fields(report):
-    values = ['{"Amount": null, "amount": {"V1": 1}}', '{"Amount": "1"}', "{}", '{"V2": "1\n}', "[]"]
+    values = ['{"Amount": null, "amount": {"V1": 1}}', '{"Amount": 1}', "{}", '{"V2": "1\n}', "[]"]
     rows = [bronze_row(value, offset) for offset, value in enumerate(values)]
     assert report("payload_field_drift", bronze_records=rows) == [
         (MONDAY, "Amount", 2, 1, 1, True),
@@ -84,14 +85,16 @@ def test_the_lag_may_be_negative_and_its_percentile_is_interpolated(report):
 
 def test_a_replay_points_to_the_earliest_row_of_equal_content(report):
     rows = [transaction("a", _ingested_at=at(hours=1)), transaction("c", v1=-0.0), transaction("b")]
-    found = report("replayed_transactions", card_transactions=[*rows, transaction("d", source_time="")])
+    rows.append(transaction("d", source_time=""))
+    found = report("replayed_transactions", card_transactions=rows)
     assert found == [("a", "b", 10, 3), ("c", "b", 10, 3)]
 
 
 def test_a_tie_in_another_spelling_is_not_late(report):
     times = ["2025-03-03T02:00:00Z", "2025-03-03 03:00:00+01:00", "junk", "2025-03-03T01:59:59.5"]
     rows = [transaction(str(n), event_timestamp=t, _kafka_offset=n) for n, t in enumerate(times)]
-    assert report("late_events", card_transactions=[*rows, transaction("x", _kafka_partition=1)]) == [
+    rows.append(transaction("elsewhere", _kafka_partition=1))
+    assert report("late_events", card_transactions=rows) == [
         ("3", 0, utc(hours=2, seconds=-0.5), utc(hours=2), 500_000)
     ]
 
@@ -185,9 +188,10 @@ def test_a_rollback_raises_and_lifts_the_alerts_of_the_model_in_between(report):
     stages = [(1, 1, 1, "Production", at()), (2, 2, 2, "Production", at(hours=1))]
     stages += [(3, 3, 3, "Production", at(hours=3))]
     stages += [(version + 2, version, version, "Archived", at(hours=4)) for version in (2, 3)]
-    rows = [bronze_row(payload(str(n), Amount=str(n)), n, _ingested_at=at(hours=n)) for n in range(5)]
+    rows = [bronze_row(payload(str(n), Amount=n), n, _ingested_at=at(hours=n)) for n in range(5)]
     nodes = stump(1, 0, 29, 1.0, 0.0, 1.0) + stump(2, 0, 29, 1.0, 1.0, 0.5)
-    assert report("rollback_rescore", bronze_records=rows, model_stages=stages, forest_nodes=nodes) == [
+    found = report("rollback_rescore", bronze_records=rows, model_stages=stages, forest_nodes=nodes)
+    assert found == [
         (0, 1, "1", 1, 2, 1, 1, 0, "lifted"),
         (0, 2, "2", 2, 2, 1, 0.5, 1, "raised"),
         (0, 3, "3", 3, 3, 1, None, 1, None),
@@ -196,7 +200,8 @@ def test_a_rollback_raises_and_lifts_the_alerts_of_the_model_in_between(report):
 
 def test_latency_runs_to_the_first_usable_score(report):
     scores = [score("a", math.nan), score("a", 0.1, 2), score("a", 0.1, 9), score("b", 0.1, 4)]
-    found = report("scoring_latency", card_transactions=map(transaction, "abc"), model_scores=scores)
+    rows = map(transaction, "abc")
+    found = report("scoring_latency", card_transactions=rows, model_scores=scores)
     assert found == [(MONDAY, 3, 2, 1, 3 * 3600, 4 * 3600)]
 
 

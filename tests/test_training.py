@@ -134,7 +134,7 @@ def test_a_forest_shipped_in_many_groups_scores_and_explains_the_same(trained, t
     nodes = trained[0].read("forest_nodes")
     whole, grouped = StoredForest.from_nodes(nodes), StoredForest.from_nodes(nodes, 300)
     assert scores_of(grouped, transactions) == scores_of(whole, transactions)
-    explained = [sorted(forest.explain_alerts(transactions).collect()) for forest in (whole, grouped)]
+    explained = [sorted(one.explain_alerts(transactions).collect()) for one in (whole, grouped)]
     assert explained[0] == explained[1] != []
 
 
