@@ -33,7 +33,7 @@ class Crf:
     transitions: np.ndarray
 
     def forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each label at each position, and how often each transition is expected.
+        """Each label's probability at each position, and the expected count of each transition.
 
         The positions are regrouped by step, longest sequence first, so that one step of all
         sequences is one slice. Messages are scaled at every step, so no length underflows.
@@ -51,7 +51,7 @@ class Crf:
         sequence, step = ranges(np.zeros_like(alive), alive)
         positions = chains.first[longest_first][sequence] + step
         steps = list(pairwise(offsets_of(alive).tolist()))
-        pairs = [(slice(a, a + end - start), slice(start, end)) for (a, _), (start, end) in pairwise(steps)]
+        pairs = [(slice(a, a + c - b), slice(b, c)) for (a, b), (_, c) in pairwise(steps)]
 
         ahead = potentials[chains.items[positions]]
         forward, backward = ahead.copy(), np.ones_like(ahead)
@@ -67,7 +67,8 @@ class Crf:
         marginals = np.empty_like(forward)
         marginals[positions] = forward * backward
         followers = np.flatnonzero(step)
-        return marginals, moves * (forward[followers - alive[step[followers] - 1]].T @ ahead[followers])
+        predecessors = followers - alive[step[followers] - 1]
+        return marginals, moves * (forward[predecessors].T @ ahead[followers])
 
     def gradients(self, chains: Chains, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the negative log likelihood: expected less observed features and transitions."""

@@ -160,7 +160,7 @@ def find_contamination(
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         spans, item_ids = found.spans, found.item_ids
         if number:
-            # Storing the rows ends the last block's stage, so an executor holds one block at a time.
+            # This ends the last block's stage, so an executor holds one block at a time.
             docs = materialize(docs)
             both = F.concat("spans", spans)
             spans = merge_spans(both, ("first_word", "start"), ("end_word", "end"))
@@ -184,5 +184,6 @@ def text_without_hits() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The documents that `find_contamination` does not call contaminated, unchanged."""
-    marked = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    packed = docs.select("text", F.struct("*").alias("row"))
+    marked = find_contamination(packed, benchmark, **options)
     return marked.where(~F.col("contaminated")).select("row.*")

@@ -27,7 +27,7 @@ def text_digest() -> Column:
 
 
 def _by_falling_id(rows: DataFrame, instalments: int) -> list[DataFrame]:
-    """The rows in parts of similar size, each with lower ids than the one before; null is lowest."""
+    """The rows in parts of similar size, each with lower ids than the last; null is the lowest."""
     doc_id = F.col("document.doc_id")
     cuts = []
     if instalments > 1:
@@ -105,7 +105,12 @@ class DigestIndex:
                 kept_row = F.when(is_first_seen, F.col("last.row")).alias("kept_row")
                 fates = lookup_table(known.select("digest", "keep_id", "group_size", kept_row))
         return rows.join(fates, "digest").selectExpr(
-            "document.doc_id", "keep_id", "group_size", "row <=> kept_row AS kept", "digest", "document"
+            "document.doc_id",
+            "keep_id",
+            "group_size",
+            "row <=> kept_row AS kept",
+            "digest",
+            "document",
         )
 
     def keep_new(self, docs: DataFrame, batch: str, instalments: int = 1) -> DataFrame:

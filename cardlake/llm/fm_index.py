@@ -104,7 +104,8 @@ class FMIndex:
             live = live[(lengths[live] >= step) & (low[live] < high[live])]
             symbol = symbols[starts[live] + lengths[live] - step]
             low[live] = self._preceding.rank(symbol, low[live])
-            high[live] = np.where(symbol == END, low[live], self._preceding.rank(symbol, high[live]))
+            high[live] = self._preceding.rank(symbol, high[live])
+            high[live[symbol == END]] = low[live[symbol == END]]
         return low, high - low
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ _PASSAGE = r"(?s).{1,160}\S{0,40}"
 _PASSAGES_PER_TEXT = 4
 _BATCHES = 24
 _CHUNK_BYTES = 4 * 1024 * 1024
-_RESULT = "lang_pred string, score double, segments array<struct<start: int, end: int, lang: string>>"
+_RESULT = "lang_pred string, score double, segments array<struct<start:int, end:int, lang:string>>"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -65,7 +65,8 @@ def _spelling_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
     for size in range(1, _AFFIX + 1):
         grams = (grams + np.roll(letters, 1 - size)) * _MIXER
         fits = to_end >= size
-        for role, chosen in enumerate((fits & (size <= _NGRAM), fits & (place == 0), to_end == size)):
+        ngrams, prefixes, suffixes = fits & (size <= _NGRAM), fits & (place == 0), to_end == size
+        for role, chosen in enumerate((ngrams, prefixes, suffixes)):
             slots = (grams[chosen] + role) * _MIXER >> 64 - _HASH_BITS
             yield word[chosen].astype(np.int32), slots.astype(np.int32)
 
@@ -146,7 +147,7 @@ def fit_language_model(
     `lexicon_size` of its words, so it never holds more than that many. `max_passages` bounds the
     sample on which the field is fitted. A model that had nothing to learn from answers `und`.
     """
-    labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", readable_text().alias("text"))
+    labelled = docs.select("doc_id", "lang", readable_text().alias("text")).dropna(subset="lang")
     counts = labelled.mapInArrow(_word_counts, "lang string, word string, uses long")
     counts = materialize(counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("lang").agg(F.sum("uses"), F.expr("sum(uses * (length(word) + 1))"))
@@ -157,7 +158,8 @@ def fit_language_model(
     languages, word_totals, sizes = map(list, zip(*totals))
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     rarity = F.lit(word_totals)[number] / F.col("uses")
-    feature = (1 << _HASH_BITS) + number * _BANDS + F.least(F.floor(F.log2(rarity)), F.lit(_BANDS - 1))
+    band = F.least(F.floor(F.log2(rarity)), F.lit(_BANDS - 1))
+    feature = (1 << _HASH_BITS) + number * _BANDS + band
     common = counts.where((F.col("uses") >= 3) & (rarity <= lexicon_size))
     entries = common.select("word", feature.alias("feature")).toArrow()
     lexicon = entries.sort_by([("word", "ascending"), ("feature", "ascending")]).to_pandas()

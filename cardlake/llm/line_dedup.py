@@ -93,7 +93,7 @@ def _parts(cores: DataFrame) -> DataFrame:
             f"int((part + 1) * size div {_PARTS}) + surplus AS end",
         )
         .selectExpr(
-            "unhex(md5(concat_ws(':', hex(context), part, left(core, start), substr(core, end + 1))))"
+            "unhex(md5(concat_ws(':', hex(context), part, left(core, start), substr(core, end+1))))"
             " AS context",
             "place",
             "surplus",

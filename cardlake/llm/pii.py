@@ -28,7 +28,7 @@ _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The trees as SQL over the array `candidate.features`, and the margin that a kind must pass."""
+    """The trees as SQL over the array `candidate.features`, and the margin that each kind needs."""
 
     margin_sql: str
     thresholds: Mapping[str, float]
@@ -101,7 +101,8 @@ def fit_pii_model(
     thinned = labelled.where(F.pmod("draw", labelled.count() + 1) < max_examples)
     sample = materialize(thinned.orderBy("draw").limit(max_examples))
     is_held_out = F.pmod(F.xxhash64("draw"), 4) == 0
-    training = sample.where(~is_held_out).withColumn("features", array_to_vector("candidate.features"))
+    vector = array_to_vector("candidate.features")
+    training = sample.where(~is_held_out).withColumn("features", vector)
     if tuple(training.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise NotEnoughData("the examples have to hold both true and false candidates")
 
@@ -158,7 +159,9 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     )
     likely = F.transform(
         accepted,
-        lambda it: _span(it.span, by_rule=F.lit(False), probability=1 / (1 + F.exp(-2 * it.margin))),
+        lambda scored: _span(
+            scored.span, by_rule=F.lit(False), probability=1 / (1 + F.exp(-2 * scored.margin))
+        ),
     )
     found = docs.withColumn(name, _candidates())
     found = found.withColumn("spans", _without_covered(F.concat(certain, likely))).drop(name)

@@ -32,7 +32,9 @@ class _Family(NamedTuple):
 
 _CARDS = "################|#### #### #### ####|####-####-####-####|#### ###### #####"
 _LONG_NUMBERS = "|".join("#" * length for length in (12, 13, 14, 18, 19))
-_PHONES = "(###) ###-####|###-###-####|+# (###) ###-####|+## ## #### ####|0## ### ####|06 ## ## ## ##"
+_PHONES = (
+    "(###) ###-####|###-###-####|+# (###) ###-####|+## ## #### ####|0## ### ####|06 ## ## ## ##"
+)
 _PLAIN_NUMBERS = "1#########|4##########|2## ### ###|1#.###.###"
 _DATES = "19##-0#-1#|20##-1#-2#|1#/0#/19##|#.#.20##"
 _HASHES = "|".join(("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"))
@@ -74,7 +76,8 @@ def _example(random: Random) -> tuple[str, list[dict]]:
     kind, lead_ins, templates = random.choice(_FAMILIES)
     template = random.choice(templates.split("|"))
     value = "".join(random.choice(_ALPHABETS.get(symbol, symbol)) for symbol in template)
-    before = " ".join([*random.sample(_FILLER, random.randrange(6)), random.choice(lead_ins.split("|"))])
+    filler = random.sample(_FILLER, random.randrange(6))
+    before = " ".join([*filler, random.choice(lead_ins.split("|"))])
     after = '"' * before.endswith('"') + random.choice((" ", " ", ". ", ", ", "\n"))
     spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
     return before + value + after + " ".join(random.sample(_FILLER, 4)), spans

@@ -108,7 +108,8 @@ def _calibrated(model: QualityModel, scores: DataFrame) -> QualityModel:
         F.avg("label").alias("label"), F.count("*").alias("weight")
     )
     curve = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(materialize(steps))
-    return replace(model, raw_scores=tuple(curve.boundaries), probabilities=tuple(curve.predictions))
+    raw_scores, probabilities = tuple(curve.boundaries), tuple(curve.predictions)
+    return replace(model, raw_scores=raw_scores, probabilities=probabilities)
 
 
 @scratch_scope()
@@ -160,7 +161,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents for which `score_quality` predicts 1, unchanged."""
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model, threshold)
     return scored.where("predicted = 1").select("row.*")

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder, as a function of (spark, data_dir)."""
+"""Each operator on the whole tables of a data folder, as a function of (spark, data_dir)."""
 
 import os
 
@@ -71,10 +71,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data; the counts and the digest cover those of the rules."""
+    """Each document's spans of personal data; the counts and the digest cover the rules' spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
@@ -93,7 +94,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
     labelled = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return labelled.select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("segments").alias("n_segments")
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("segments").alias("n_segments"),
     )
 
 
@@ -115,7 +120,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     docs = read_table(spark, data_dir).withColumn("text_crc32", checksum)
     return assign_shards(docs, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 

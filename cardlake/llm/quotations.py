@@ -62,7 +62,7 @@ def _passages(parsed: DataFrame) -> DataFrame:
     """Every sentence with its `level`, and the hash and `weight` of its letters and digits."""
     paragraphs = parsed.select("message", F.explode(_paragraphs(F.col("lines"))).alias("marked"))
     parts = F.split("marked", " ", 2)
-    levelled = paragraphs.select("message", parts[0].cast("int").alias("level"), parts[1].alias("text"))
+    levelled = paragraphs.withColumns({"level": parts[0].cast("int"), "text": parts[1]})
     sentences = levelled.withColumn("text", F.explode(F.split("text", r"[.!?]\s")))
     normalised = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]++", "").alias("text")
     return sentences.select("message", "level", normalised).selectExpr(
@@ -74,7 +74,10 @@ def _replies(passages: DataFrame, min_share: float) -> DataFrame:
     """Each `message` that quotes a known one, with that `parent`."""
     writer = running_max(F.when(F.col("level") == 0, F.col("message")), include_ties=False)
     traced = with_running(
-        passages.where("weight > 0"), {"parent": writer}, order_by="sent_at", partition_by=["passage"]
+        passages.where("weight > 0"),
+        {"parent": writer},
+        order_by="sent_at",
+        partition_by=["passage"],
     )
     votes = traced.where("level > 0").groupBy("message", "level", "parent")
     votes = votes.agg(F.sum("weight").alias("weight"))
@@ -83,7 +86,8 @@ def _replies(passages: DataFrame, min_share: float) -> DataFrame:
     traced_weight = F.sum(F.when(F.isnotnull("parent"), F.col("weight"))).over(quote)
     shares = votes.withColumn("share", traced_weight / F.sum("weight").over(quote))
     credible = shares.where(f"parent IS NOT NULL AND share >= {min_share}")
-    return credible.groupBy("message").agg(F.expr("max(struct(-level, weight, parent)).parent AS parent"))
+    best = F.expr("max(struct(-level, weight, parent)).parent AS parent")
+    return credible.groupBy("message").agg(best)
 
 
 def _places(replies: DataFrame) -> DataFrame:
@@ -92,9 +96,9 @@ def _places(replies: DataFrame) -> DataFrame:
     Every pass doubles the distance that a message looks back, so a thousand turns take ten.
     """
     first_replies = replies.groupBy("parent").agg(F.min("message").alias("message"))
-    places = materialize(first_replies.selectExpr("message", "parent AS head", "1L AS turn", "true AS open"))
+    places = materialize(first_replies.selectExpr("message", "parent head", "1L turn", "true open"))
     while not places.where("open").isEmpty():
-        further = places.selectExpr("message AS head", "head AS next", "turn AS more", "open AS go_on")
+        further = places.toDF("head", "next", "more", "go_on")
         jumped = places.where("open").join(further, "head", "left").selectExpr(
             "message",
             "coalesce(next, head) AS head",
@@ -142,7 +146,7 @@ def link_messages(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
 
 
 def format_conversations(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
-    """One row per conversation of `link_messages`, with its `messages` in order and as ChatML `text`.
+    """One row per conversation of `link_messages`: its `messages` in order, and as ChatML `text`.
 
     A conversation of more than `max_turns` goes on in further rows, numbered by `part`. In the
     text a null role reads `user`, and `<|` is broken up so that no content can pose as a marker.
@@ -150,7 +154,8 @@ def format_conversations(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataF
 
     def rendered(message: Column) -> Column:
         turn = F.concat_ws("\n", F.coalesce(message.role, F.lit("user")), message.content)
-        return F.format_string("<|im_start|>%s<|im_end|>\n", F.replace(turn, F.lit("<|"), F.lit("< |")))
+        harmless = F.replace(turn, F.lit("<|"), F.lit("< |"))
+        return F.format_string("<|im_start|>%s<|im_end|>\n", harmless)
 
     part = F.expr(f"turn div {max_turns} AS part")
     turns = "sort_array(collect_list(struct(turn, struct(role, text AS content) AS message)))"

@@ -82,7 +82,7 @@ def _targets(cells: list[_Cell], shards: int) -> list[tuple[int, float, float]]:
 
 
 def _refined_histogram(keys: DataFrame, shards: int, tolerance: float, tasks: int) -> list[_Cell]:
-    """Divide the cells that hold a distant shard end, or more than a task's share, while any can be."""
+    """Divide cells until shard ends lie near their edges and none exceeds a task's share."""
     cells = _histogram(keys, [])
     while cells:
         total, largest_row = sum(c.size for c in cells), max(c.largest_row for c in cells)

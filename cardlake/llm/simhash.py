@@ -110,7 +110,10 @@ def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def hamming_links(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS, crowd: int = CROWD
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segments: int = SEGMENTS,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Links `a`-`b` among the distinct fingerprints in the one column of the stored `prints`.
 
@@ -129,7 +132,8 @@ def hamming_links(
     probes = table.selectExpr("b AS a", "segment", "key AS own", "explode(flips) AS flip")
     probes = probes.selectExpr("a", "segment", "own ^ flip AS key").where("key <= own")
     is_close = F.bit_count(F.expr("a ^ b")).between(1, max_distance)
-    matches = materialize(probes.join(entries, entry).where(F.isnull("b") | is_close).select("a", "b"))
+    found = probes.join(entries, entry).where(F.isnull("b") | is_close)
+    matches = materialize(found.select("a", "b"))
     in_crowds = matches.where("b IS NULL").select("a").distinct()
     return matches.where("b IS NOT NULL").union(_links_through_midpoints(in_crowds, max_distance))
 

@@ -67,7 +67,8 @@ def merge_spans(
         )
 
     def sorted_sides(items: Column) -> Column:
-        return F.struct(bounds(items, opening).alias("starts"), bounds(items, closing).alias("ends"))
+        starts, ends = bounds(items, opening), bounds(items, closing)
+        return F.struct(starts.alias("starts"), ends.alias("ends"))
 
     return bind(bind(spans, sorted_sides), merged)
 
@@ -79,7 +80,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         def between(start: Column, end: Column) -> Column:
             piece = given.wide.substr(4 * start + 1, 4 * (end - start))
             # The decoder eats one byte order mark, which must not be the text's own.
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
 
         def up_to(span: Column, index: Column) -> Column:
             previous_end = F.coalesce(F.get(given.spans, index - 1).end, F.lit(0))

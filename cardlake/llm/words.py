@@ -121,9 +121,10 @@ class Words:
     def span(self, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """`start` and `end`, in code points of their text, of the runs between these words."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        text_starts = self.text_offsets[self.owners[first]]
         origin, start, end = (
             (offset - np.searchsorted(continuations, offset)).astype(np.int32)
-            for offset in (self.text_offsets[self.owners[first]], self.starts[first], self.ends[last])
+            for offset in (text_starts, self.starts[first], self.ends[last])
         )
         return {"start": start - origin, "end": end - origin}
 

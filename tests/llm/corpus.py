@@ -21,7 +21,7 @@ ODD_ROWS = [
     (None, "no id"),
     (None, None),
     (5, "oNE"),
-    (6, "﻿ÄÖ ǅ 漢字 \U0001f642\x00 İß\r\nend\n"),
+    (6, "\ufeffÄÖ ǅ 漢字 \U0001f642\x00 İß\r\nend\n"),
     (-7, "12 + 3 = 15 !!!"),
     (8, LONG_TEXT),
     (9, "a" * 50_000),

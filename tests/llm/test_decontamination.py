@@ -66,10 +66,10 @@ def test_hits_are_those_of_a_plain_search_for_any_shards_and_blocks(spark, sizes
 
 
 def test_overlapping_hits_are_cut_out_as_one_span(spark):
-    docs = numbered(spark, ["﻿é \U0001f642 A b, C d. keep; a b c", "clean", None])
+    docs = numbered(spark, ["\ufeffé \U0001f642 A b, C d. keep; a b c", "clean", None])
     marked = find_contamination(docs, benchmark_of(spark, [(1, "a b c"), (2, "b c d")]))
     cleaned = marked.sort("doc_id").select("spans.start", text_without_hits()).collect()
-    assert cleaned == [([5, 21], "﻿é \U0001f642 . keep; "), ([], "clean"), ([], None)]
+    assert cleaned == [([5, 21], "\ufeffé \U0001f642 . keep; "), ([], "clean"), ([], None)]
 
 
 def test_one_word_in_twenty_contaminates_and_nothing_is_shuffled(spark, capsys):

@@ -65,4 +65,5 @@ def test_an_empty_table(spark, path):
 
 
 def test_the_query_returns_what_its_sql_states(spark, sample_dir):
-    assert_matches_sql(queries.exact_duplicates(spark, sample_dir), queries_sql.EQUAL_TEXTS, sample_dir)
+    result = queries.exact_duplicates(spark, sample_dir)
+    assert_matches_sql(result, queries_sql.EQUAL_TEXTS, sample_dir)

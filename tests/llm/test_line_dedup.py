@@ -65,7 +65,8 @@ def test_odd_rows(spark, capsys):
     result = remove_repeated_lines(documents(spark, rows))
     found = result.collect()
     assert Counter(row[:2] for row in found) == Counter([*ODD_ROWS[:-2], (10, "\nown"), (11, "")])
-    assert {row.doc_id: row.removed_lines for row in found if row.removed_lines} == {10: [0, 3], 11: [0]}
+    removed = {row.doc_id: row.removed_lines for row in found if row.removed_lines}
+    assert removed == {10: [0, 3], 11: [0]}
     assert_extras_kept(found)
     assert "Python" not in plan_of(result, capsys)
 

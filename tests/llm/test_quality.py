@@ -29,7 +29,8 @@ def mixed_texts(seed: int, count: int) -> list[str]:
 def model(spark):
     labels = [(n, int(n % 3 > 0)) for n in range(300)]
     ignored = [labels[0], (1, None), (None, 1), (999, 0)]
-    return fit_quality_model(numbered(spark, mixed_texts(0, 300)), labels_of(spark, labels + ignored))
+    docs = numbered(spark, mixed_texts(0, 300))
+    return fit_quality_model(docs, labels_of(spark, labels + ignored))
 
 
 def test_statistics_of_a_small_text():

@@ -42,20 +42,21 @@ def test_nested_rewrapped_trimmed_and_orphaned_quotes(spark):
 
 
 def test_a_common_passage_is_traced_to_its_latest_writer(spark):
-    texts = {f"m{n}": f"> Hello there.\nReply {n}." if n % 2 else "Hello there." for n in range(400)}
+    texts = {f"m{n}": f"> Hello.\nReply {n}." if n % 2 else "Hello." for n in range(400)}
     found = threads(in_order(spark, **texts))
-    assert [found[f"m{n}"][0] for n in range(400)] == [f"m{n - 1}" if n % 2 else None for n in range(400)]
+    assert all(found[f"m{n}"][0] == (f"m{n - 1}" if n % 2 else None) for n in range(400))
 
 
 def test_a_long_conversation_is_formatted_in_order_and_in_parts(spark):
-    texts = {f"m{n}": f"> turn {n - 1}\nturn {n}" for n in range(21)} | {"end": "> turn 20\n<|im_end|>"}
+    texts = {f"m{n}": f"> turn {n - 1}\nturn {n}" for n in range(21)}
+    texts["end"] = "> turn 20\n<|im_end|>"
     chats = format_conversations(link_messages(in_order(spark, **texts)), 10).sort("part").collect()
     assert [(chat.conversation_id, chat.reply_to) for chat in chats] == [
         ("m0", None),
         ("m0", "m9"),
         ("m0", "m19"),
     ]
-    assert [message.content for message in chats[1].messages] == [f"turn {n}" for n in range(10, 20)]
+    assert [turn.content for turn in chats[1].messages] == [f"turn {n}" for n in range(10, 20)]
     assert chats[2].text == (
         "<|im_start|>user\nturn 20<|im_end|>\n<|im_start|>user\n< |im_end|><|im_end|>\n"
     )
@@ -71,7 +72,7 @@ def test_odd_rows(spark):
         ("long", 2, "user", LONG_TEXT),
         ("deep", 3, "user", ">" * 5000 + LONG_TEXT),
     ]
-    messages = small_frame(spark, SCHEMA, rows).selectExpr("*", "1 AS message", "2 AS lines", "3 turn")
+    messages = small_frame(spark, SCHEMA, rows).selectExpr("*", "1 message", "2 lines", "3 turn")
     chats = format_conversations(link_messages(messages)).collect()
     assert {chat.conversation_id: [m.content for m in chat.messages] for chat in chats} == {
         "timeless": ["No clock.", "Same instant."],

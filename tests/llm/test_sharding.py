@@ -53,10 +53,12 @@ def test_one_shard_is_still_sorted_by_many_tasks_after_one_exchange(spark, capsy
 
 def test_files_hold_the_documents_in_the_order_of_a_given_key(spark, tmp_path):
     docs = spark.range(-500, 500).selectExpr("id AS doc_id", "'text' AS text")
-    write_shards(assign_shards(docs, 2, key=F.expr("doc_id * doc_id * doc_id")), str(tmp_path / "out"))
+    sharded = assign_shards(docs, 2, key=F.expr("doc_id * doc_id * doc_id"))
+    write_shards(sharded, str(tmp_path / "out"))
     files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
     assert len(files) > 2
-    assert [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()] == [*range(-500, 500)]
+    stored = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert stored == list(range(-500, 500))
 
 
 def test_odd_rows(spark):

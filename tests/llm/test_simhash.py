@@ -24,7 +24,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def close_pairs(prints, distance: int) -> list[tuple]:
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def plain_groups(rows: list[tuple]) -> Counter:
@@ -76,7 +77,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     rows = [row for row in rows if row[0] is not None]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
     # The id 4 stands for two different texts.
-    assert sorted(row.doc_id for row in kept) == sorted([4, *{row[2] for row in plain_groups(rows)}])
+    lowest_ids = {lowest for _, _, lowest in plain_groups(rows)}
+    assert sorted(row.doc_id for row in kept) == sorted([4, *lowest_ids])
     assert_extras_kept(kept)
 
 
