@@ -1,13 +1,12 @@
 """SentencePiece encoding and decoding of documents.
 
-The model is compiled once and sent to the tasks. Rows stay where they are read, and a task works
-out each distinct word's path only once.
+The model is compiled once and sent to the tasks. Rows stay where they are read.
 """
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +19,9 @@ from cardlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def _encode_texts(encode: Encoder, decode: Decoder, chunk: pa.Array) -> pa.Array:
-    texts = chunk.to_pylist()
-    encoded = [encode(text) for text in texts]
-    return records(
-        token_ids=pa.array([np.frombuffer(ids, np.int32) for ids in encoded], pa.list_(pa.int32())),
-        lossless=pa.array([decode(ids) == text for ids, text in zip(encoded, texts)]),
-    )
+def _encode_texts(encode: Encoder, decode: Decoder, texts: pa.Array) -> pa.Array:
+    token_ids = encode(texts)
+    return records(token_ids=token_ids, lossless=pc.equal(decode(token_ids), texts))
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -51,6 +46,6 @@ def decode_documents(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def texts(batch: pa.Array) -> pa.Array:
-        return pa.array([decode(ids.as_py()) if ids.is_valid else None for ids in batch], pa.string())
+        return decode(batch)
 
     return rows.withColumn("text", texts("token_ids"))

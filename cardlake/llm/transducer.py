@@ -4,7 +4,7 @@ A text is composed with three machines, and its ids are the output of the shorte
 tropical semiring, where costs add up along a path and the lowest wins:
 
 - the normaliser rewrites characters and spaces, and has one path for any text;
-- the lexicon is a trie that puts out a piece at its cost, or the bytes of a character it lacks;
+- the lexicon is a trie that puts out a piece at its cost, or one byte at a higher cost than any;
 - the merge filter, for BPE models only, remembers the last piece.
 
 Scores of BPE pieces are merge priorities, which do not add up to anything. But a sequence is the
@@ -12,24 +12,32 @@ BPE result exactly if no two neighbours in it would be merged otherwise on their
 gives all other arcs an infinite cost, so the shortest path is the model's own segmentation.
 """
 
-import re
 from array import array
-from collections.abc import Sequence
+from collections import defaultdict
 from itertools import pairwise
 from math import inf
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from cardlake.llm.piece_model import Kind, PieceModel
+from cardlake.llm.words import joined, offsets_of
 from cardlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SPACE = "▁"
 
-# The lazily built parts of a machine are forgotten when they reach so many entries.
+# The filter forgets the pairs that it has worked out when they are so many.
 _REMEMBERED = 400_000
-_FINAL = ""
+# In place of a piece: a fallback arc, after which the filter is in its start state.
+_FALLBACK = -1
+# No UTF-8 has this byte, so no arc reads it.
+_STOP = 0xFF
 _UNKNOWN_PENALTY = 10.0
-_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 class Normaliser:
@@ -77,10 +85,15 @@ class Normaliser:
 class MergeFilter(dict):
     """The cost, zero or infinite, of each (last piece, next piece); found when first asked for."""
 
-    def __init__(self, priorities: dict[str, float]):
-        self._priorities = priorities
+    def __init__(self, model: PieceModel):
+        self._texts = [piece.text for piece in model.pieces]
+        self._priorities = {p.text: p.score for p in model.pieces if p.kind == Kind.NORMAL}
         self._histories = {}
 
+    def costs(self, last: np.ndarray, following: np.ndarray) -> np.ndarray:
+        indexes, pairs = pd.factorize(last.astype(np.int64) * len(self._texts) + following)
+        return np.fromiter(map(self.__getitem__, pairs.tolist()), float, len(pairs))[indexes]
+
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """Before each merge that builds `piece`: its outer symbols and the merge's priority."""
         if piece not in self._histories:
@@ -108,106 +121,169 @@ class MergeFilter(dict):
             else:
                 return True
 
-    def __missing__(self, pair: tuple[str, str]) -> float:
+    def __missing__(self, pair: int) -> float:
         if len(self) >= _REMEMBERED:
             self.clear()
-        left, right = pair
+        last, following = divmod(pair, len(self._texts))
+        left, right = self._texts[last], self._texts[following]
         is_built = self._history(right)[-1][0] == right
-        self[pair] = 0.0 if is_built and (not left or self._stay_apart(left, right)) else inf
-        return self[pair]
+        may_follow = is_built and (last == _FALLBACK or self._stay_apart(left, right))
+        return self.setdefault(pair, 0.0 if may_follow else inf)
+
+
+class Lexicon:
+    """The trie of the pieces' bytes as a double array, with state 0 as its start.
+
+    From a state, a byte leads to `bases[state] + byte` if that has the state among the `sources`.
+    `outputs` has the id of the piece that ends in a state, or else a negative number.
+    """
+
+    def __init__(self, ids: dict[bytes, int]):
+        labels = defaultdict(set)
+        for piece in ids:
+            for size in range(len(piece)):
+                labels[piece[:size]].add(piece[size])
+        states, bases, free = {b"": 0}, {}, 256
+        for prefix, following in labels.items():
+            base = bases[states[prefix]] = free - min(following)
+            states.update((prefix + bytes([byte]), base + byte) for byte in following)
+            free = base + max(following) + 1
+
+        def table(values: dict[int, int], default: int) -> np.ndarray:
+            filled = np.full(free + 256, default, np.int32)
+            filled[list(values)] = list(values.values())
+            return filled
+
+        self.bases = table(bases, 0)
+        self.sources = table({state: states[key[:-1]] for key, state in states.items() if key}, -1)
+        self.outputs = table({states[piece]: piece_id for piece, piece_id in ids.items()}, -1)
 
 
 class Encoder:
-    """From text to ids."""
+    """From texts to lists of ids."""
 
     def __init__(self, model: PieceModel):
-        self.normalise = Normaliser(model)
-        self._lexicon, self._byte_ids, scores = {}, {}, {}
-        for piece_id, (text, score, kind) in enumerate(model.pieces):
-            if kind == Kind.UNKNOWN:
-                self._unknown_id = piece_id
-            elif kind == Kind.BYTE:
-                self._byte_ids[int(text[1:-1], 16)] = piece_id
-            elif kind == Kind.NORMAL:
-                state = self._lexicon
-                for character in text:
-                    state = state.setdefault(character, {})
-                state[_FINAL] = (text, piece_id, 1.0 if model.is_bpe else -score)
-                scores[text] = score
-        self._fallback_cost = 1.0 if model.is_bpe else _UNKNOWN_PENALTY - min(scores.values())
-        self._filter = MergeFilter(scores) if model.is_bpe else None
-        # Where no arc passes over the start of a word, each word has a shortest path of its own.
-        by_word = SPACE in scores and not any(SPACE in text.lstrip(SPACE) for text in scores)
-        self._segment = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+" if by_word else "(?s).+")
-        self._paths = {}
-
-    def __call__(self, text: str) -> array:
-        if len(self._paths) >= _REMEMBERED:
-            self._paths.clear()
-        segments = self._segment.findall(self.normalise(text))
-        unseen = set(segments).difference(self._paths)
-        self._paths.update(zip(unseen, map(self._shortest_path, unseen)))
-        ids = array("i", b"".join(map(self._paths.get, segments)))
-        # Long segments rarely come again, and would make the memory's size depend on the texts.
-        for segment in unseen:
-            if len(segment) > 32:
-                del self._paths[segment]
-        return ids
-
-    def _shortest_path(self, text: str) -> bytes:
-        """Relax the arcs of the composition position by position, then walk the best ones back.
-
-        The filter lets just one path reach a position, so one state per position is enough.
+        by_kind = defaultdict(dict)
+        for piece_id, (text, _, kind) in enumerate(model.pieces):
+            by_kind[kind][text.encode()] = piece_id
+        [self._unknown_id] = by_kind[Kind.UNKNOWN].values()
+        byte_names = (b"<0x%02X>" % byte for byte in range(256))
+        self._byte_ids = np.int32([by_kind[Kind.BYTE].get(n, self._unknown_id) for n in byte_names])
+        self._normalise = Normaliser(model)
+        self._lexicon = Lexicon(by_kind[Kind.NORMAL])
+        self._filter = MergeFilter(model) if model.is_bpe else None
+
+        # The last entries, which `_FALLBACK` selects, are those of a fallback arc.
+        costs = [0.0 if model.is_bpe else -piece.score for piece in model.pieces]
+        self._costs = np.array([*costs, max(costs) + _UNKNOWN_PENALTY])
+        self._sizes = np.array([*(len(piece.text.encode()) for piece in model.pieces), 1])
+        self._in_a_piece = np.zeros((256, 256), bool)
+        self._in_a_piece[:, 0x80:0xC0] = True
+        for pair in {pair for piece in by_kind[Kind.NORMAL] for pair in pairwise(piece)}:
+            self._in_a_piece[pair] = True
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Every path passes between two bytes that no piece has side by side.
+
+        The texts are cut there, and each distinct segment is composed only once.
+        """
+        normalised = pa.array([self._normalise(text.as_py()) for text in texts], pa.string())
+        data, offsets = joined(normalised, "")
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._in_a_piece[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        segments = segments.dictionary_encode()
+
+        paths = self._shortest_paths(segments.dictionary).take(segments.indices)
+        ids = paths.values.to_numpy()
+        first = paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        # Without byte pieces, a run of unknown bytes is a single unknown piece.
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        surplus = np.setdiff1d(unknown[ids[unknown - 1] == self._unknown_id], first)
+        first = (first - np.searchsorted(surplus, first)).astype(np.int32)
+        return pa.ListArray.from_arrays(first, np.delete(ids, surplus))
+
+    def _shortest_paths(self, segments: pa.Array) -> pa.Array:
+        """The ids along each segment's best path, which is walked back from its end."""
+        data, offsets = joined(segments, "")
+        data = np.insert(data, offsets[1:], _STOP)
+        offsets = offsets + np.arange(len(offsets))
+        best_arcs = self._best_arcs(data, offsets)
+        on_path, at, starts = np.zeros(len(data), bool), offsets[1:] - 1, offsets[:-1]
+        while len(at):
+            on_path[at] = True
+            at = at - self._sizes[best_arcs[at]]
+            at, starts = at[at > starts], starts[at > starts]
+        ends = np.flatnonzero(on_path)
+        pieces = best_arcs[ends]
+        ids = np.where(pieces == _FALLBACK, self._byte_ids[data[ends - 1]], pieces)
+        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets).astype(np.int32), ids)
+
+    def _best_arcs(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each position of the segments, the last piece of the cheapest path that leads to it.
+
+        The composition advances by one byte in all segments at once. The filter lets just one
+        such path reach a position, so its state there is that piece.
         """
-        size, merge_filter = len(text), self._filter
-        fallback = ("", None, self._fallback_cost)
-        distances, arcs = [0.0] + [inf] * size, [fallback] * (size + 1)
-        for start in range(size):
-            state, so_far, last_piece = self._lexicon, distances[start], arcs[start][0]
-            end = start
-            while end < size and (state := state.get(text[end])):
-                end += 1
-                if (arc := state.get(_FINAL)) and (distance := so_far + arc[2]) < distances[end]:
-                    if merge_filter is None or not merge_filter[last_piece, arc[0]]:
-                        distances[end], arcs[end] = distance, arc
-            if _FINAL not in self._lexicon.get(text[start], ()):
-                if (distance := so_far + self._fallback_cost) < distances[start + 1]:
-                    distances[start + 1], arcs[start + 1] = distance, fallback
-
-        ids, end = [], size
-        while end:
-            piece, piece_id, _ = arcs[end]
-            end -= len(piece) or 1
-            if piece:
-                ids.append(piece_id)
-            elif self._byte_ids:
-                ids += (self._byte_ids[byte] for byte in reversed(text[end].encode()))
-            elif ids[-1:] != [self._unknown_id]:
-                ids.append(self._unknown_id)
-        return array("i", reversed(ids)).tobytes()
+        lexicon, lengths = self._lexicon, np.diff(offsets) - 1
+        longest_first = np.argsort(-lengths)
+        starts = offsets[longest_first]
+        alive = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
+        distances, best_arcs = np.zeros(len(data)), np.full(len(data), _FALLBACK, np.int32)
+        states = at = np.zeros(0, np.int64)
+        for step, count in enumerate(alive.tolist()):
+            here = starts[:count] + step
+            states, at = np.concatenate([states, 0 * here]), np.concatenate([at, here])
+            targets = lexicon.bases[states] + data[at]
+            has_arc = np.flatnonzero(lexicon.sources[targets] == states)
+            states, at = targets[has_arc], at[has_arc] + 1
+
+            is_final = np.flatnonzero(lexicon.outputs[states] >= 0)
+            # Reversed, the longest piece is assigned last and so wins a tie.
+            pieces, ends = lexicon.outputs[states[is_final]][::-1], at[is_final][::-1]
+            origins = ends - self._sizes[pieces]
+            offers = distances[origins] + self._costs[pieces]
+            if self._filter is not None:
+                offers += self._filter.costs(best_arcs[origins], pieces)
+            distances[here + 1] = distances[here] + self._costs[_FALLBACK]
+            np.minimum.at(distances, ends, offers)
+            is_best = offers == distances[ends]
+            best_arcs[ends[is_best]] = pieces[is_best]
+        return best_arcs
 
 
 class Decoder:
-    """From ids to text: the lexicon with its sides swapped, which leaves no choice of path."""
+    """From lists of ids to texts: the lexicon with its sides swapped, which leaves one path."""
 
     def __init__(self, model: PieceModel):
-        self._unknown = model.unknown_surface.encode()
-        self._surfaces, self._prefixed = {}, set()
-        for piece_id, (text, _, kind) in enumerate(model.pieces):
-            if kind == Kind.CONTROL:
-                self._surfaces[piece_id] = b""
-            elif kind == Kind.BYTE:
-                self._surfaces[piece_id] = bytes([int(text[1:-1], 16)])
-            elif kind == Kind.NORMAL:
-                self._surfaces[piece_id] = text.replace(SPACE, " ").encode()
-                if text[0] == SPACE and (model.add_dummy_prefix or model.remove_extra_spaces):
-                    self._prefixed.add(piece_id)
-
-    def __call__(self, ids: Sequence[int | None]) -> str:
-        surface, unknown = self._surfaces.get, self._unknown
-        first = next((piece_id for piece_id in ids if surface(piece_id, unknown)), None)
-        data = b"".join([surface(piece_id, unknown) for piece_id in ids])[first in self._prefixed :]
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return data.decode(errors="surrogateescape").translate(_ESCAPED_BYTES)
+        def surface(text: str, kind: Kind) -> bytes:
+            if kind == Kind.BYTE:
+                return bytes([int(text[1:-1], 16)])
+            special = {Kind.CONTROL: "", Kind.UNKNOWN: model.unknown_surface}
+            return special.get(kind, text.replace(SPACE, " ")).encode()
+
+        self._surfaces = pa.array([surface(text, kind) for text, _, kind in model.pieces])
+        self._kinds = np.int8([piece.kind for piece in model.pieces])
+        drops_prefix = model.add_dummy_prefix or model.remove_extra_spaces
+        self._prefixed = np.array([piece.text[0] == SPACE for piece in model.pieces]) & drops_prefix
+
+    def __call__(self, id_lists: pa.Array) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        unknown_id = np.int32(np.argmax(self._kinds == Kind.UNKNOWN))
+        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, unknown_id)
+        first = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        encoded = pc.binary_join(pa.ListArray.from_arrays(first, self._surfaces.take(ids)), b"")
+        visible = np.flatnonzero(self._kinds[ids] != Kind.CONTROL)
+        has_prefix = np.append(self._prefixed[ids[visible]], False)[np.searchsorted(visible, first)]
+        texts = [_text(data[skip:]) for data, skip in zip(encoded.to_pylist(), has_prefix.tolist())]
+        return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
+def _text(data: bytes) -> str:
+    """UTF-8 in which each stray byte reads as U+FFFD."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return data.decode(errors="surrogateescape").translate(_ESCAPED_BYTES)

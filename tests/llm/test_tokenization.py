@@ -1,14 +1,16 @@
 """The transducers, against the SentencePiece library and by round trips."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from cardlake.llm import queries
-from cardlake.llm.piece_model import parse_model, read_model
+from cardlake.llm.piece_model import Kind, parse_model, read_model
 from cardlake.llm.tokenization import decode_documents, encode_documents
 from cardlake.llm.transducer import Decoder, Encoder
 from cardlake.sources.datasets import small_frame
@@ -16,7 +18,8 @@ from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents
 
 # A field appended to a model file overrides the earlier one. This one makes it a unigram model.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
-FRAGMENTS = [*"aeinrst   \n\t.,1é▁漢\U0001f642\x00", "the", "ing", "     ", "ＡＢ", "é", "ﬁ", "　"]
+FRAGMENTS = [*"aeinrst   \n\t.,1é▁漢\U0001f642\x00", "the", "ing", "     "]
+FRAGMENTS += ["ＡＢ", "e\u0301", "ﬁ", "\u3000"]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,10 @@ def model(spark, model_file):
     return read_model(spark, model_file.as_uri())
 
 
+def encoded(model, texts: list[str]) -> list[list[int]]:
+    return Encoder(model)(pa.array(texts)).to_pylist()
+
+
 def random_texts(fragments: list[str], count: int = 1500) -> list[str]:
     random = Random(2)
     return ["".join(random.choices(fragments, k=random.randrange(30))) for _ in range(count)]
@@ -44,7 +51,7 @@ def random_texts(fragments: list[str], count: int = 1500) -> list[str]:
 def test_the_shortest_path_is_the_bpe_segmentation(model, library):
     texts = random_texts(FRAGMENTS) + random_texts([piece.text for piece in model.pieces])
     texts += [symbol * count for symbol in " a-=" for count in range(70)]
-    assert [list(ids) for ids in map(Encoder(model), texts)] == library.encode(texts)
+    assert encoded(model, texts) == library.encode(texts)
 
 
 def test_a_character_map_is_applied_as_the_library_does(model_file):
@@ -57,7 +64,7 @@ def test_a_character_map_is_applied_as_the_library_does(model_file):
     content = model_file.read_bytes() + rules.serialized_model_proto()
     texts = random_texts(FRAGMENTS)
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
-    assert [list(ids) for ids in map(Encoder(parse_model(content)), texts)] == expected
+    assert encoded(parse_model(content), texts) == expected
 
 
 def test_a_unigram_model_takes_the_path_of_the_highest_score(model_file):
@@ -65,7 +72,15 @@ def test_a_unigram_model_takes_the_path_of_the_highest_score(model_file):
     # Single words, as the library's 32-bit sums cannot tell paths apart after this model's spaces.
     texts = ["a" + text for text in random_texts([*"aeinrst\n漢", "the", "ing"])]
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
-    assert [list(ids) for ids in map(Encoder(parse_model(content)), texts)] == expected
+    assert encoded(parse_model(content), texts) == expected
+
+
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(model):
+    pieces = tuple(piece for piece in model.pieces if piece.kind != Kind.BYTE)
+    bare = replace(model, pieces=pieces, add_dummy_prefix=False)
+    letter = [piece.text for piece in pieces].index("a")
+    assert encoded(bare, ["\n\n", "\ta\n\U0010ffff", ""]) == [[0], [0, letter, 0], []]
+    assert encoded(bare, [""]) == [[]]
 
 
 def test_other_kinds_of_model_are_refused(model_file):
@@ -75,13 +90,14 @@ def test_other_kinds_of_model_are_refused(model_file):
 
 def test_any_ids_decode_as_with_the_library(model, library):
     random = Random(3)
-    sequences = [[random.randrange(random.choice([300, 32_000])) for _ in range(9)] for _ in range(999)]
-    assert list(map(Decoder(model), sequences)) == library.decode(sequences)
+    bounds = [random.choices([300, 32_000], k=9) for _ in range(999)]
+    sequences = [list(map(random.randrange, limits)) for limits in bounds]
+    assert Decoder(model)(pa.array(sequences)).to_pylist() == library.decode(sequences)
 
 
 def test_odd_rows_make_the_round_trip(spark, model, library):
-    encoded = encode_documents(documents(spark, ODD_ROWS), model).withColumnRenamed("text", "given")
-    rows = decode_documents(encoded, model).collect()
+    tokens = encode_documents(documents(spark, ODD_ROWS), model).withColumnRenamed("text", "given")
+    rows = decode_documents(tokens, model).collect()
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
         assert row.token_ids == library.encode(row.given or "")
@@ -98,5 +114,6 @@ def test_odd_ids_and_empty_tables(spark, model):
 def test_the_query_gives_the_ids_of_the_library(spark, sample_dir, library):
     texts = dict(queries.read_table(spark, sample_dir).select("doc_id", "text").collect())
     rows = queries.sentencepiece_tokens(spark, sample_dir).collect()
-    assert {row.doc_id: row.token_ids for row in rows} == {n: library.encode(t) for n, t in texts.items()}
+    expected = {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.token_ids for row in rows} == expected
     assert all(row.lossless for row in rows)
