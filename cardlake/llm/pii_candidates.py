@@ -16,8 +16,8 @@ _CONTEXT = 28
 
 # Words that announce a number or a code which belongs to a thing, not to a person.
 _IMPERSONAL_CUES = (
-    "order|invoice|tracking|parcel|isbn|sku|serial|part|item|ticket|ref|version|build|commit"
-    "|sha|md5|checksum|digest|uuid|etag|timestamp|total|population|published|updated|page|figure|size"
+    "order|invoice|tracking|parcel|isbn|sku|serial|part|item|ticket|ref|version|build|commit|sha"
+    "|md5|checksum|digest|uuid|etag|timestamp|total|population|published|updated|page|figure|size"
 )
 # How the access keys of widely used services begin.
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k[-_]|xox[abps]-|eyJ"
