@@ -5,6 +5,8 @@ last return the columns of the documents. `sf_dir` also holds the tables `labels
 No stage fails on nulls, repeated rows or an empty table; the operators state what they do then.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from cardlake.llm.quality import drop_low_quality
 from cardlake.llm.queries import default_tokenizer, quality_model, read_table
 from cardlake.llm.simhash import drop_near_duplicates
 from cardlake.llm.tokenization import encode_documents
-from cardlake.sources.scratch import materialize
+from cardlake.session import get_session
+from cardlake.sources.scratch import scratch_folder, scratch_scope, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +65,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's documents, with Parquet on shared storage between them."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents, the labels and the benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
