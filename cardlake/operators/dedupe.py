@@ -62,9 +62,23 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_of_each_key, rows.schema)
 
 
-def distinct_in_stream(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Let one row of a stream through per value of `keys`, which default to all columns."""
-    keys = list(keys or rows.columns)
-    # The state store compares bytes, in which 0.0 and -0.0 differ.
+def _as_state_key(rows: DataFrame) -> DataFrame:
+    """The rows without -0.0, since the state store compares bytes."""
     doubles = {name: without_negative_zero(name) for name, kind in rows.dtypes if kind == "double"}
-    return thin_copies(rows.withColumns(doubles), keys).dropDuplicates(keys)
+    return rows.withColumns(doubles)
+
+
+def distinct_in_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let one row of a stream through per value of `keys`."""
+    return thin_copies(_as_state_key(rows), keys).dropDuplicates(list(keys))
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first holds it; for update mode.
+
+    As an aggregate this merges copies before the shuffle, and unlike `thin_copies` in the JVM.
+    """
+    batch_time = F.col("_batch_time")
+    timed = _as_state_key(rows).withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg((F.min(batch_time) == F.max(batch_time)).alias("_new"))
+    return seen.where("_new").drop("_new")

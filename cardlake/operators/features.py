@@ -154,10 +154,20 @@ def with_zscore(
     return _with_high_flag(transactions.withColumn("amount_zscore", zscore), threshold)
 
 
-def with_silver_features(transactions: DataFrame) -> DataFrame:
-    """Add all eight Silver features to a stored table of transactions, in one shuffle."""
+def with_silver_features(transactions: DataFrame, by_event: bool = False) -> DataFrame:
+    """Add all eight Silver features to a stored table of transactions, in one shuffle of its rows.
+
+    With `by_event`, that shuffle is by the unique `event_id`, so a join on it needs no further
+    one. The trailing mean then sorts just three columns.
+    """
     statistics = amount_statistics(transactions)
-    averaged = with_trailing_mean(transactions, row_count=statistics.count)
+    if by_event:
+        narrow = transactions.select(*TRAILING_ORDER, "amount")
+        means = with_trailing_mean(narrow, row_count=statistics.count)
+        means = means.selectExpr("event_id AS _id", "avg_amount_last_5")
+        averaged = transactions.drop(*FEATURES).join(means, F.expr("event_id <=> _id"))
+    else:
+        averaged = with_trailing_mean(transactions, row_count=statistics.count)
     featured = with_zscore(with_amount_bin(with_time_features(averaged)), statistics)
     return featured.select(*(n for n in transactions.columns if n not in FEATURES), *FEATURES)
 

@@ -40,7 +40,7 @@ BY_HOUR = "gld_agg_by_hour"
 def fraud_scores(silver: DataFrame, scores: DataFrame) -> DataFrame:
     """Every scored transaction with its features, derived if need be, and its current score."""
     if not set(FEATURES) <= set(silver.columns):
-        silver = with_silver_features(silver)
+        silver = with_silver_features(silver, by_event=True)
     return with_latest_score(silver, scores)
 
 

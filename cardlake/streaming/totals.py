@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.evaluation import once
 from cardlake.functions.times import event_time, utc_hour_start
-from cardlake.operators.dedupe import distinct_in_stream
+from cardlake.operators.dedupe import first_arrivals
 from cardlake.operators.joins import without_known_events
 from cardlake.operators.payload import to_bronze, valid_events
 from cardlake.operators.quality import hourly_quality
@@ -19,22 +19,15 @@ from cardlake.sources.tables import Batch, ParquetTable, Table
 from cardlake.streaming.runner import for_each_batch
 
 
-def _keep_hours(
-    totals: DataFrame, hours: Table, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Upsert the hours that each batch changes. They come as whole totals, so a replay is safe."""
-
-    def merge(changed: DataFrame, _: Batch) -> None:
-        hours.merge(changed, ["window_start"])
-
-    return for_each_batch(totals, merge, checkpoint, interval)
-
-
 def keep_quality_counts(
     records: DataFrame, hours: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count arriving, malformed, valid and incomplete records per hour of sending."""
-    return _keep_hours(hourly_quality(to_bronze(records)), hours, checkpoint, interval)
+
+    def merge(whole_totals: DataFrame, _: Batch) -> None:
+        hours.merge(whole_totals, ["window_start"])
+
+    return for_each_batch(hourly_quality(to_bronze(records)), merge, checkpoint, interval)
 
 
 def keep_hourly_totals(
@@ -47,7 +40,11 @@ def keep_hourly_totals(
         .where("event_time IS NOT NULL")
     )
     hour = utc_hour_start("event_time").alias("window_start")
-    return _keep_hours(totals_by(distinct_in_stream(events), [hour]), hours, checkpoint, interval)
+
+    def add(new_events: DataFrame, batch: Batch) -> None:
+        hours.merge(totals_by(new_events, [hour]), ["window_start"], update=ADD_TOTALS, batch=batch)
+
+    return for_each_batch(first_arrivals(events), add, checkpoint, interval)
 
 
 def keep_merchant_totals(
@@ -73,4 +70,4 @@ def keep_merchant_totals(
         merchants.merge(totals_by(new_events, MERCHANT), MERCHANT, update=ADD_TOTALS, batch=batch)
 
     events = valid_events(to_bronze(records)).select("event_id", *MERCHANT, "amount", "class")
-    return for_each_batch(distinct_in_stream(events), add, checkpoint, interval)
+    return for_each_batch(first_arrivals(events), add, checkpoint, interval)
