@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of the documents. `sf_dir` also holds the tables `labels` and `benchmark`.
-No stage fails on nulls, repeated rows or an empty table; the operators state what they do then.
+Texts of any length are taken whole, further columns may have any name, and an empty table stays so.
 """
 
 from argparse import ArgumentParser
@@ -21,12 +21,18 @@ from cardlake.sources.scratch import scratch_folder, scratch_scope, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the labelled ones rejects."""
+    """Drop the documents that a classifier fitted to the labelled ones rejects.
+
+    A null text is judged like an empty one, and repeated rows alike. Without labels, all stay.
+    """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, keep `n_chars` true, and drop the documents that had no others."""
+    """Remove repeated lines, keep `n_chars` true, and drop the documents that had no others.
+
+    The lowest id keeps a line. Null and blank texts stay, and so do repeated rows.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     is_changed = F.size("removed_lines") > 0
@@ -38,17 +44,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents with nearly the same SimHash."""
+    """Keep the lowest id of each group of documents with nearly the same SimHash.
+
+    Null and blank texts form one group. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more stands in the benchmark."""
+    """Drop the documents of which a twentieth or more stands in the benchmark.
+
+    The others stay unchanged, as do null and empty texts, and all if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and decode it again to tell whether that loses anything."""
+    """Encode each document, and decode it again to tell whether that loses anything.
+
+    Every row gives one row; a null or empty text has no tokens.
+    """
     encoded = encode_documents(docs, default_tokenizer(spark))
     return encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens", "token_ids", "lossless")
 
