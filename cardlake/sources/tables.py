@@ -259,7 +259,7 @@ class ParquetTable:
 
 
 class DeltaTable:
-    """The operations of `ParquetTable` on a Delta Lake table."""
+    """The reads and writes of `ParquetTable` on Delta Lake, which has its own upkeep commands."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

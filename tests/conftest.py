@@ -35,6 +35,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def large_session(spark, monkeypatch):
+    """A session to which small tables look large: nothing is broadcast, and hot keys stand out."""
+    monkeypatch.setattr("cardlake.operators.joins.MAX_BROADCAST_BYTES", 0)
+    settings = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")

@@ -1,6 +1,7 @@
 """What small results do not show: the shape of plans, the spread of hot keys and retried tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -12,6 +13,8 @@ from cardlake.operators import features
 from cardlake.operators.csv_events import from_messages
 from cardlake.operators.delivery import out_of_order_events
 from cardlake.operators.joins import lookup_table
+from cardlake.operators.rings import frauds_with_ring
+from cardlake.plans.gold import fraud_scores
 from cardlake.plans.predict import compare_with_staging
 from cardlake.plans.publish import publish_lines
 from cardlake.plans.silver import build_silver
@@ -119,6 +122,25 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(cluster, plan_of):
     assert "Broadcast" not in joined(1_000_000)
 
 
+def test_one_ring_of_all_frauds_is_spread_over_tasks_without_a_broadcast(large_session):
+    frauds = large_session.range(6000).selectExpr(
+        "string(id) AS event_id",
+        *(f"double(id) AS {name}" for name in CUSTOMER),
+        *(f"0D AS {name}" for name in MERCHANT),
+        "CAST(1 AS DECIMAL(18, 2)) AS amount",
+        "1 AS class",
+    )
+    rows = frauds_with_ring(frauds).withColumn("task", F.spark_partition_id()).collect()
+    assert {row.ring_id for row in rows} == {"0"}
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+def test_gold_shuffles_its_wide_rows_once(cluster, odd_dir, plan_of):
+    tables = (load(cluster, odd_dir, name) for name in ("card_transactions", "model_scores"))
+    widths = re.findall(r"\) Exchange\s+Input \[(\d+)]", plan_of(fraud_scores(*tables)))
+    assert sum(int(width) > 30 for width in widths) == 1
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has delivered them."""
 
