@@ -154,6 +154,7 @@ def find_contamination(
     Every row is judged on its own and as a whole, however long, so repeated rows get the same
     result and `doc_id` may be anything. A null or empty text has no words. An item without an id
     hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     name = unused_name(docs)
     found = F.col(name)

@@ -179,5 +179,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with the highest expected share of the words, the first by name on a tie, and `score` is that
     share. A text that is null or has no letter gets `und`, 0 and no segments. Only the text counts,
     so repeated rows get the same result. No documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     return with_fields(docs, map_texts(model.label, _RESULT, _CHUNK_BYTES))

@@ -163,6 +163,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Every row is returned: a null text stays null, and one that loses all its lines is empty. Rows
     equal in id and text are one document and all get its result. Different texts under one id are
     ordered by their hashes. No documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     name = unused_name(docs)
     removed = F.col(name).line_numbers

@@ -145,6 +145,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A null or empty text has no spans and is left as it is. Each row is handled on its own, so
     repeated rows get the same result, and no documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     name = unused_name(docs)
     cases = "".join(f"WHEN '{kind}' THEN {model.thresholds.get(kind, 0.0)}D " for kind in KINDS)

@@ -156,6 +156,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     The score depends on the whole text and on nothing else, so repeated rows score the same. A
     null text scores like an empty one. No documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

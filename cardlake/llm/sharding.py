@@ -129,6 +129,7 @@ def assign_shards(
     largest row and the balance needs a cut among them. A null key sorts first. Rows of equal key,
     such as repeated rows, always share a shard and are ordered by `doc_id`. Shards may be empty
     when rows are few or huge; no documents give no rows. `docs` are read twice.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     if shards < 1:
         raise ValueError("there has to be a shard")

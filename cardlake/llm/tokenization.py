@@ -31,6 +31,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     U+2581, which stands for a space. A null or empty text has no ids. Of equally good paths the
     one with the longer last piece is taken. Each row is encoded on its own, so repeated rows get
     the same ids, and no documents give no rows.
+    Other columns are kept, whatever their names, unless a result column replaces them.
     """
     work = partial(_encode_texts, Encoder(model), Decoder(model))
     return with_fields(docs, map_texts(work, "token_ids array<int>, lossless boolean"))

@@ -1,4 +1,4 @@
-"""The pipeline on sample documents with planted cases, and on odd and empty tables."""
+"""The pipeline on sample documents with made-up cases planted, and on odd and empty tables."""
 
 import os
 from random import Random
