@@ -1,4 +1,4 @@
-"""The audits and reports on a few made-up rows at their edges, against values worked out by hand."""
+"""The audits and reports on a few made-up edge cases, against values worked out by hand."""
 
 import math
 from datetime import date, datetime
