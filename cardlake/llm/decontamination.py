@@ -1,13 +1,13 @@
 """Finding benchmark passages in training documents.
 
 Each task cuts its documents into shards, builds an FM-index of every shard and searches it for
-all windows of the benchmark. The documents are never shuffled. The benchmark travels to them in
-blocks of bounded size, and the findings of the blocks are merged.
+all windows of the benchmark, without a shuffle. The benchmark travels to the documents in blocks of
+bounded size. Where it takes more than one, the hits of the further blocks are joined and merged.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.documents import unused_name
+from cardlake.llm.documents import attach, document_key, unused_name, with_fields
 from cardlake.llm.fm_index import END, FMIndex
 from cardlake.llm.spans import merge_spans, replace_spans
 from cardlake.llm.words import (
@@ -29,6 +29,7 @@ from cardlake.llm.words import (
     records,
     split_words,
 )
+from cardlake.operators.joins import lookup_table
 from cardlake.session import ship_with_tasks
 from cardlake.sources.scratch import materialize
 
@@ -131,6 +132,21 @@ def _covered_runs(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     return lists(text, runs, len(words.counts))
 
 
+def _stored_hits(docs: DataFrame, search: Column) -> DataFrame:
+    """Search for one block in a job of its own, so that an executor holds one block at a time."""
+    found = with_fields(docs.select(document_key().alias("document"), "text"), search)
+    return materialize(found.where("size(spans) > 0").select("document", "spans", "item_ids"))
+
+
+def _with_hits_merged(marked: DataFrame, hits: DataFrame) -> DataFrame:
+    name, columns = unused_name(marked), ("spans", "item_ids")
+    gathered = (F.flatten(F.collect_set(column)).alias(column) for column in columns)
+    joined = attach(marked, lookup_table(hits.groupBy("document").agg(*gathered)), name)
+    spans, item_ids = (F.concat(c, F.coalesce(F.col(name)[c], F.array())) for c in columns)
+    spans = merge_spans(spans, opening=("first_word", "start"), closing=("end_word", "end"))
+    return joined.withColumns({"spans": spans, "item_ids": item_ids}).drop(name)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -156,24 +172,17 @@ def find_contamination(
     hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows.
     Other columns are kept, whatever their names, unless a result column replaces them.
     """
-    name = unused_name(docs)
-    found = F.col(name)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        spans, item_ids = found.spans, found.item_ids
-        if number:
-            # This ends the last block's stage, so an executor holds one block at a time.
-            docs = materialize(docs)
-            both = F.concat("spans", spans)
-            spans = merge_spans(both, ("first_word", "start"), ("end_word", "end"))
-            item_ids = F.concat("item_ids", item_ids)
-        search = partial(_search_shard, _windows(*block, window_words))
-        results = {"n_words": found.n_words, "spans": spans, "item_ids": item_ids}
-        docs = docs.withColumn(name, map_texts(search, _FINDINGS, shard_bytes))
-        docs = docs.withColumns(results).drop(name)
+    searches = (
+        map_texts(partial(_search_shard, _windows(*block, window_words)), _FINDINGS, shard_bytes)
+        for block in _blocks(benchmark, block_bytes)
+    )
+    marked = with_fields(docs, next(searches))
+    if further_hits := [_stored_hits(docs, search) for search in searches]:
+        marked = _with_hits_merged(marked, reduce(DataFrame.union, further_hits))
 
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
-    return docs.withColumns({"n_hit": n_hit, "item_ids": item_ids}).withColumn(
+    return marked.withColumns({"n_hit": n_hit, "item_ids": item_ids}).withColumn(
         "contaminated", F.expr(f"n_hit > 0 AND {one_word_in} * n_hit >= n_words")
     )
 

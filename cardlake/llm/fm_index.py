@@ -98,14 +98,15 @@ class FMIndex:
 
         A phrase is a slice of `symbols`, in which `END` stands for any symbol that the text lacks.
         """
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._size)
-        live = np.arange(len(starts))
+        lacking = np.concatenate([[0], np.cumsum(symbols == END)])
+        live = np.flatnonzero(lacking[starts + lengths] == lacking[starts])
+        low, high = np.zeros((2, len(starts)), np.int64)
+        high[live] = self._size
         for step in range(1, lengths.max(initial=0) + 1):
             live = live[(lengths[live] >= step) & (low[live] < high[live])]
             symbol = symbols[starts[live] + lengths[live] - step]
             low[live] = self._preceding.rank(symbol, low[live])
             high[live] = self._preceding.rank(symbol, high[live])
-            high[live[symbol == END]] = low[live[symbol == END]]
         return low, high - low
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
