@@ -36,6 +36,8 @@ _REMEMBERED = 400_000
 _FALLBACK = -1
 # No UTF-8 has this byte, so no arc reads it.
 _STOP = 0xFF
+# A step through all segments at once takes as long as this many single ones, however few they are.
+_STRAGGLERS = 32
 _UNKNOWN_PENALTY = 10.0
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -90,6 +92,9 @@ class MergeFilter(dict):
         self._priorities = {p.text: p.score for p in model.pieces if p.kind == Kind.NORMAL}
         self._histories = {}
 
+    def cost(self, last: int, following: int) -> float:
+        return self[last * len(self._texts) + following]
+
     def costs(self, last: np.ndarray, following: np.ndarray) -> np.ndarray:
         indexes, pairs = pd.factorize(last.astype(np.int64) * len(self._texts) + following)
         return np.fromiter(map(self.__getitem__, pairs.tolist()), float, len(pairs))[indexes]
@@ -228,10 +233,15 @@ class Encoder:
         such path reach a position, so its state there is that piece.
         """
         lexicon, lengths = self._lexicon, np.diff(offsets) - 1
-        longest_first = np.argsort(-lengths)
-        starts = offsets[longest_first]
-        alive = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        distances, best_arcs = np.zeros(len(data)), np.full(len(data), _FALLBACK, np.int32)
+        distances, best_arcs = np.full(len(data), inf), np.full(len(data), _FALLBACK, np.int32)
+        distances[offsets[:-1]] = 0
+        stragglers, longest_first = np.split(np.argsort(-lengths), [_STRAGGLERS])
+        for segment in stragglers:
+            part = slice(offsets[segment], offsets[segment + 1])
+            self._relax_alone(data[part].data, distances[part].data, best_arcs[part].data)
+
+        starts, lengths = offsets[longest_first], lengths[longest_first]
+        alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
         states = at = np.zeros(0, np.int64)
         for step, count in enumerate(alive.tolist()):
             here = starts[:count] + step
@@ -253,6 +263,20 @@ class Encoder:
             best_arcs[ends[is_best]] = pieces[is_best]
         return best_arcs
 
+    def _relax_alone(self, data: memoryview, distances: memoryview, best_arcs: memoryview) -> None:
+        """The same for one segment, so that a long run of one letter holds up no others."""
+        lexicon, costs, merge_filter = self._lexicon, self._costs.data, self._filter
+        bases, sources, outputs = lexicon.bases.data, lexicon.sources.data, lexicon.outputs.data
+        for origin in range(len(data) - 1):
+            state, at = 0, origin
+            while sources[target := bases[state] + data[at]] == state:
+                state, at, piece = target, at + 1, outputs[target]
+                if piece >= 0 and (offer := distances[origin] + costs[piece]) < distances[at]:
+                    if merge_filter is None or not merge_filter.cost(best_arcs[origin], piece):
+                        distances[at], best_arcs[at] = offer, piece
+            if (offer := distances[origin] + costs[_FALLBACK]) < distances[origin + 1]:
+                distances[origin + 1], best_arcs[origin + 1] = offer, _FALLBACK
+
 
 class Decoder:
     """From lists of ids to texts: the lexicon with its sides swapped, which leaves one path."""

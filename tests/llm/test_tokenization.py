@@ -40,7 +40,11 @@ def model(spark, model_file):
 
 
 def encoded(model, texts: list[str]) -> list[list[int]]:
-    return Encoder(model)(pa.array(texts)).to_pylist()
+    """The ids of the texts, which have to be the same in a large chunk and one by one."""
+    encode = Encoder(model)
+    together = encode(pa.array(texts)).to_pylist()
+    assert together == [encode(pa.array([text]))[0].as_py() for text in texts]
+    return together
 
 
 def random_texts(fragments: list[str], count: int = 1500) -> list[str]:
