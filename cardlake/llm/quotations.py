@@ -9,62 +9,48 @@ messages hold is spread over many tasks and is never paired with all its sources
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.spans import bind
-from cardlake.operators.joins import lookup_table
 from cardlake.operators.ordered import running_max, with_running
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 MIN_SHARE = 0.5
 MAX_TURNS = 256
 
-_QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
-# The line by which mail programs introduce a quote, in English, German, French and Spanish.
-_ATTRIBUTION = r"^(?:On|Am|Le|El) (?=.*(?:wrote|schrieb|a écrit|escribió)).*:\s*$"
+# In these patterns a line ends at a line feed only. They are possessive, so they take linear time
+# and a fixed amount of stack, however long a message is and however deeply it nests.
+_LOOSE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
+_QUOTED_LINE = r"(?md)^>.*+\n?"
+_PARAGRAPH = r"(?md)^(>*+)[^\S\n]*+.++(?:\n\1(?!>)[^\S\n]*+.++)*+"
+_SENTENCE_END = r"[.!?:]\s"
+# The line by which mail programs introduce a quote, in English, German, French and Spanish. It
+# counts only if one of the next two lines is quoted more deeply.
+_ATTRIBUTION = (
+    r"(?md)^(>*+)(?:(?<=>) )?(?:On|Am|Le|El) (?=.*(?:wrote|schrieb|a écrit|escribió))"
+    r".*:[^\S\n]*+\n(?=(?:.*+\n)?\1>)"
+)
 
 
-def _lines(text: Column) -> Column:
-    """The `level` and `content` of each line, without those that only introduce a quote."""
+def _tidied(text: Column) -> Column:
+    """The text without attributions, each line starting with one bare `>` per quote level."""
+    lines = F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    return F.regexp_replace(F.regexp_replace(lines, _LOOSE_MARK, ">"), _ATTRIBUTION, "")
 
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        content = F.when(level > 0, F.regexp_replace(line, _QUOTE_MARKS + " ?", "")).otherwise(line)
-        return F.struct(level.alias("level"), content.alias("content"))
 
-    def without_attributions(lines: Column) -> Column:
-        def is_attribution(line: Column, i: Column) -> Column:
-            following = F.greatest(F.get(lines, i + 1).level, F.get(lines, i + 2).level, F.lit(0))
-            return (following > line.level) & line.content.rlike(_ATTRIBUTION)
-
-        return F.filter(lines, lambda line, i: ~is_attribution(line, i))
-
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
-    return bind(F.transform(lines, parsed), without_attributions)
-
-
-def _own_text(lines: Column) -> Column:
-    own = F.array_join(F.filter(lines, lambda line: line.level == 0).content, "\n")
-    return F.btrim(own, F.lit(" \t\r\n"))
-
-
-def _paragraphs(lines: Column) -> Column:
-    """Each run of lines of one level as `<level> <text>`, so that line breaks no longer matter."""
-
-    def marked(line: Column, i: Column) -> Column:
-        previous = F.get(lines, i - 1)
-        runs_on = (previous.level == line.level) & previous.content.rlike(r"\S")
-        opening = F.when(runs_on, "").otherwise(F.concat(F.lit("\n"), line.level))
-        return F.concat(opening, F.lit(" "), line.content)
-
-    return F.split(F.substr(F.array_join(F.transform(lines, marked), ""), F.lit(2)), "\n")
+def _own_text(tidied: Column) -> Column:
+    return F.btrim(F.regexp_replace(tidied, _QUOTED_LINE, ""), F.lit(" \t\r\n"))
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
-    """Every sentence with its `level`, and the hash and `weight` of its letters and digits."""
-    paragraphs = parsed.select("message", F.explode(_paragraphs(F.col("lines"))).alias("marked"))
-    parts = F.split("marked", " ", 2)
-    levelled = paragraphs.withColumns({"level": parts[0].cast("int"), "text": parts[1]})
-    sentences = levelled.withColumn("text", F.explode(F.split("text", r"[.!?]\s")))
-    normalised = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]++", "").alias("text")
+    """Every sentence with its `level`, and the hash and `weight` of its letters and digits.
+
+    Sentences are cut from runs of lines of one level, so line breaks do not matter.
+    """
+    runs = F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)
+    paragraphs = parsed.select("message", F.explode_outer(runs).alias("text"))
+    levelled = paragraphs.withColumn("level", F.length(F.regexp_extract("text", "^>*+", 0)))
+    sentences = levelled.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
+    # Most of what has to go is blanks, which a plain replacement removes faster than a pattern.
+    unspaced = F.lower(F.replace("text", F.lit(" ")))
+    normalised = F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}]", "").alias("text")
     return sentences.select("message", "level", normalised).selectExpr(
         "message", "message.sent_at", "level", "xxhash64(text) AS passage", "length(text) AS weight"
     )
@@ -129,11 +115,14 @@ def link_messages(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
         sent_at = F.unix_micros(sent_at.cast("timestamp"))
     content_hash = F.xxhash64("role", F.isnull("role"), "text").alias("content_hash")
     key = F.struct(sent_at.cast("long").alias("sent_at"), "message_id", content_hash)
-    parsed = messages.select(key.alias("message"), "role", _lines(F.col("text")).alias("lines"))
-
-    replies = materialize(_replies(materialize(_passages(parsed)), min_share))
-    own = parsed.select("message", "role", _own_text(F.col("lines")).alias("text")).distinct()
-    links = lookup_table(replies.join(_places(replies), "message", "left"))
+    parsed = messages.select(key.alias("message"), "role", _tidied(F.col("text")).alias("text"))
+
+    folder = scratch_folder(messages.sparkSession, "links")
+    with scratch_scope():
+        replies = materialize(_replies(materialize(_passages(parsed)), min_share))
+        links = store(replies.join(_places(replies), "message", "left"), folder)
+    # Copies are dropped by the key alone, so that the join can use the same shuffle.
+    own = parsed.withColumn("text", _own_text(F.col("text"))).dropDuplicates(["message"])
     return own.join(links, "message", "left").selectExpr(
         "message.message_id",
         "role",

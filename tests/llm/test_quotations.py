@@ -41,6 +41,26 @@ def test_nested_rewrapped_trimmed_and_orphaned_quotes(spark):
     }
 
 
+def test_an_attribution_goes_only_where_it_introduces_a_quote(spark):
+    messages = in_order(
+        spark,
+        story="On the wall he wrote:\nKeep out.\nStill, 3 > 2.\n> A lost remark.",
+        reply="Am Montag schrieb Bo: \n\n> Keep out.\nWhy?",
+        nested="> On Monday, Cy wrote:\n> > Keep out.\n>Why?\nNo idea.",
+    )
+    assert threads(messages) == {
+        "story": (None, "story", 0, "On the wall he wrote:\nKeep out.\nStill, 3 > 2."),
+        "reply": ("story", "story", 1, "Why?"),
+        "nested": ("reply", "story", 2, "No idea."),
+    }
+
+
+def test_a_quote_of_very_many_lines(spark):
+    lines = LONG_TEXT.split()
+    messages = in_order(spark, first="\n".join(lines), second="Yes.\n> " + "\n> ".join(lines))
+    assert threads(messages)["second"] == ("first", "first", 1, "Yes.")
+
+
 def test_a_common_passage_is_traced_to_its_latest_writer(spark):
     texts = {f"m{n}": f"> Hello.\nReply {n}." if n % 2 else "Hello." for n in range(400)}
     found = threads(in_order(spark, **texts))
