@@ -1,16 +1,20 @@
-"""Removing lines that repeat an earlier line, exactly or but for one edited character.
+"""Removing lines that repeat an earlier line, exactly or but for a few edited characters.
 
-Two lines are one edit apart if deleting the same position from both makes them equal, or if
-deleting a character from one gives the other. So these deletion variants are hashed and joined,
-each with the earliest line that has it. No pairs within a group are formed.
+Two lines are close if they become equal once each loses its `surplus`, the characters that have no
+counterpart in the other, and both lose the same replaced positions. So these deletion variants are
+hashed and joined, each with the earliest line that has it. No pairs within a group are formed.
 
 A variant per character of the corpus would be many times its size. Variants are therefore made
-only where they can have a partner: in a short stretch of a line, the core, outside of which the
-line agrees with some other line. The cores are found by hashing ever smaller gaps, and no match
+only where they can have a partner: in a few short stretches of a line, the core, outside of which
+the line agrees with some other line. The cores are found by hashing ever smaller gaps, and no match
 is lost on the way. All of this is done with built-in functions.
 """
 
+import json
+from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations, combinations_with_replacement, pairwise, product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,52 +24,65 @@ from cardlake.llm.spans import bind
 from cardlake.operators.joins import lookup_table
 from cardlake.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
+# For one edit. With more, the choices multiply, so there are fewer parts and shorter cores.
 _PARTS = 16
 _CORE_LENGTH = 32
 
-# Where a variant lacks a character: a position in the core, or one of these two.
-_NOWHERE, _ANYWHERE = -1, -2
+# What stands between the stretches of a core, in SQL. No line holds it, and no variant lacks it.
+_SEAM = "chr(10)"
 
 
 def _split_text() -> Column:
     return F.split("text", "\n")
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: its `place`, a 128-bit digest and four hashes of halves.
+def _segments(max_edits: int) -> Iterator[tuple[int, str]]:
+    """Each surplus that a `line` may have, with the SQL for the hashes of its segments.
 
-    A line is compared in two roles: as it is, and as having one `surplus` character over its
-    partner. A single edit leaves either the first or the last half of the shorter line intact.
+    There is one segment more than there are edits, so two close lines share one. It is shifted by
+    as much of the surplus as stands before it.
     """
+    count = max_edits + 1
+    for surplus, segment in product(range(count), repeat=2):
+        common = f"bigint(size - {surplus})"
+        start, end = (f"int({common} * {cut} div {count})" for cut in (segment, segment + 1))
+        for shift in {0: [0], max_edits: [surplus]}.get(segment, range(surplus + 1)):
+            text = f"substr(line, {start} + {shift + 1}, {end} - {start})"
+            yield surplus, f"xxhash64({common}, {segment}, {text})"
+
+
+def _hashed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+    """Every line that is not blank: its `place`, a 128-bit digest and the hashes of `segments`."""
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(_split_text()).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("size", F.length("line"))
     )
-    halves = (
-        f"xxhash64(size - {surplus}, '{side}', {side}(line, int((size - {surplus}) div 2)))"
-        for surplus in (0, 1)
-        for side in ("left", "right")
-    )
     return lines.selectExpr(
         "struct(document, line_no) AS place",
         "xxhash64(line) AS digest_a",
         "xxhash64(size, line) AS digest_b",
-        f"array({', '.join(halves)}) AS halves",
+        f"array({', '.join(sql for _, sql in _segments(max_edits))}) AS segments",
     )
 
 
-def _with_partner(rows: DataFrame) -> DataFrame:
-    """The `rows` that share their `context` with another, at least one having no surplus."""
-    contexts = rows.groupBy("context").agg(F.expr("count(*) > 1 AND min(surplus) = 0 AS shared"))
-    return rows.join(lookup_table(contexts.where("shared").select("context")), "context", "semi")
+def _with_partner(rows: DataFrame, max_edits: int) -> DataFrame:
+    """The `rows` whose `context` may hold two close lines, which differ in each of the `marks`."""
+    marks = [F.xxhash64("place"), *(F.get("marks", number) for number in range(max_edits))]
+    differing = (F.coalesce(F.min(mark) != F.max(mark), F.lit(True)) for mark in marks)
+    shared = reduce(and_, differing, 2 * F.min("surplus") <= max_edits)
+    contexts = rows.groupBy("context").agg(shared.alias("shared")).where("shared")
+    return rows.drop("marks").join(lookup_table(contexts.select("context")), "context", "semi")
 
 
-def _suspects(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
-    """The lines that share a half with another; at first, the whole line is the `core`."""
-    halves = distinct_lines.selectExpr("place", "posexplode(halves) AS (half, context)")
-    roles = _with_partner(halves.selectExpr("place", "context", "int(half div 2) AS surplus"))
+def _suspects(docs: DataFrame, distinct_lines: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that share a segment with another; at first, the whole line is the `core`."""
+    surplus = F.lit([surplus for surplus, _ in _segments(max_edits)])[F.col("number")]
+    segments = distinct_lines.selectExpr(
+        "place", "array(bigint(NULL)) AS marks", "posexplode(segments) AS (number, context)"
+    )
+    roles = _with_partner(segments.withColumn("surplus", surplus), max_edits)
     wanted = roles.groupBy("place.document").agg(
         F.collect_set(F.struct("place.line_no", "surplus")).alias("roles")
     )
@@ -82,83 +99,127 @@ def _suspects(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     )
 
 
-def _parts(cores: DataFrame) -> DataFrame:
-    """Each part of a core as a new core, whose `context` is a digest of the rest of the line."""
-    return (
-        cores.selectExpr("*", "bigint(length(core) - surplus) AS size")
-        .selectExpr("*", f"explode(sequence(0, {_PARTS - 1})) AS part")
-        .selectExpr(
-            "*",
-            f"int(part * size div {_PARTS}) AS start",
-            f"int((part + 1) * size div {_PARTS}) + surplus AS end",
-        )
-        .selectExpr(
-            "unhex(md5(concat_ws(':', hex(context), part, left(core, start), substr(core, end+1))))"
-            " AS context",
-            "place",
-            "surplus",
-            "substr(core, start + 1, end - start) AS core",
-        )
+def _layouts(parts: int, max_edits: int, surplus: int) -> Iterator[dict]:
+    """Each choice of edited `parts`: the `cuts` around its stretches, and the surplus between them.
+
+    Neighbouring parts are one stretch. Empty ones at the end bring their number up to `max_edits`.
+    """
+    for count in range(1, max_edits + 1):
+        for chosen in combinations(range(parts), count):
+            cuts = sorted(set(chosen) ^ {part + 1 for part in chosen})
+            unused = max_edits - len(cuts) // 2
+            for shifts in combinations_with_replacement(range(surplus + 1), len(cuts) // 2 - 1):
+                yield {
+                    "cuts": cuts + [parts, parts] * unused,
+                    "shifts": [0, *shifts] + [surplus] * (unused + 1),
+                }
+
+
+def _narrowed(cores: DataFrame, max_edits: int) -> DataFrame:
+    """Each choice of parts of a core as a new core, whose `context` is a digest of all the rest."""
+    parts, edits = max(_PARTS // max_edits, 2 * max_edits), range(max_edits)
+    layouts = [list(_layouts(parts, max_edits, surplus)) for surplus in range(max_edits + 1)]
+    schema = "array<array<struct<cuts: array<int>, shifts: array<int>>>>"
+    choices = F.inline(F.from_json(F.lit(json.dumps(layouts)), schema)[F.col("surplus")])
+
+    cuts = [f"cuts[{number}]" for number in range(2 * max_edits)]
+    at = (f"(int({cut} * size div {parts}) + shifts[{n // 2}])" for n, cut in enumerate(cuts, 1))
+    bounds = pairwise(["0", *at, "int(size + surplus)"])
+    pieces = [f"substr(core, {start} + 1, {end} - {start})" for start, end in bounds]
+    rest, edited = pieces[0::2], pieces[1::2]
+    # Counting the old seams in each stretch keeps them from being taken for the new ones.
+    old_seams = [f"regexp_count({piece}, {_SEAM})" for piece in edited[:-1]]
+    context = ", ".join(["hex(context)", *cuts, *old_seams, *rest])
+    marks = (f"if({cuts[2 * n]} < {parts}, xxhash64({edited[n]}), NULL)" for n in edits)
+    sized = cores.selectExpr("*", "bigint(length(core) - surplus) AS size")
+    return sized.select("*", choices).selectExpr(
+        f"unhex(md5(concat_ws(':', {context}))) AS context",
+        "place",
+        "surplus",
+        f"concat_ws({_SEAM}, {', '.join(edited)}) AS core",
+        f"array({', '.join(marks)}) AS marks",
     )
 
 
-def _short_cores(cores: DataFrame) -> DataFrame:
-    """Narrow the cores down until all are short; each pass handles lines sixteen times as long."""
-    is_long = F.length("core") - F.col("surplus") > _CORE_LENGTH
+def _short_cores(cores: DataFrame, max_edits: int) -> DataFrame:
+    """Narrow the cores down until all are short; each pass shortens them by a constant factor."""
+    is_long = F.length("core") - F.col("surplus") > max(_CORE_LENGTH // max_edits, 4 * max_edits)
     levels = [materialize(cores)]
-    while not levels[-1].where(is_long).isEmpty():
-        levels.append(materialize(_with_partner(_parts(levels[-1].where(is_long)))))
+    while not (long_cores := levels[-1].where(is_long)).isEmpty():
+        levels.append(materialize(_with_partner(_narrowed(long_cores, max_edits), max_edits)))
     return reduce(DataFrame.unionByName, levels).where(~is_long)
 
 
-def _near_repeats(cores: DataFrame) -> DataFrame:
-    """The places of the lines that are one edit away from an earlier line."""
-    gaps = f"sequence(if(surplus = 0, {_NOWHERE}, 0), length(core) - 1)"
-    variant = f"if(gap = {_NOWHERE}, core, left(core, gap) || substr(core, gap + 2))"
-    own_gap = f"if(surplus = 1, {_ANYWHERE}, gap)"
-    partner_gap = f"if(surplus = 1, {_NOWHERE}, if(gap = {_NOWHERE}, {_ANYWHERE}, gap))"
-    variants = cores.selectExpr("*", f"explode({gaps}) AS gap")
+def _variants(cores: DataFrame, max_edits: int) -> DataFrame:
+    """Every `variant` of a core: first it loses its surplus, then any `replaced` characters.
 
-    def keyed(gap: str) -> DataFrame:
-        return variants.selectExpr("context", f"xxhash64({variant}, {gap}) AS key", "place", "core")
+    Both are deleted from left to right. A `gap` at the very end deletes nothing.
+    """
+    variants = cores.selectExpr("*", "core AS variant", "0 AS gap", "0L AS replaced")
+    for edit in range(max_edits):
+        gaps = f"explode(sequence(if(surplus = {edit}, 0, gap), length(variant)))"
+        deleted, is_surplus = "substr(variant, gap + 1, 1)", f"{edit} < surplus"
+        variants = (
+            variants.withColumn("gap", F.expr(gaps))
+            .where(f"{deleted} != {_SEAM} AND NOT ({is_surplus} AND {deleted} = '')")
+            .selectExpr(
+                *cores.columns,
+                "left(variant, gap) || substr(variant, gap + 2) AS variant",
+                "gap",
+                f"if({is_surplus} OR {deleted} = '', replaced, xxhash64(replaced, gap)) replaced",
+            )
+        )
+    return variants
 
-    earliest = keyed(own_gap).groupBy("context", "key").agg(
+
+def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that are at most `max_edits` away from an earlier line.
+
+    A key also names a surplus, and a variant asks only for those that it has edits left for. So all
+    lines under a key are close enough, and the earliest can stand for them.
+    """
+    variants = _variants(cores, max_edits)
+    affordable = f"explode(sequence(0, {max_edits} - length(core) + length(variant)))"
+    keyed = ("context", "xxhash64(variant, replaced, surplus) AS key", "place", "core")
+    earliest = variants.selectExpr(*keyed).groupBy("context", "key").agg(
         F.min(F.struct("place", "core")).alias("partner")
     )
-    matches = keyed(partner_gap).join(materialize(earliest), ["context", "key"])
-    verified = matches.where("partner.place < place AND levenshtein(core, partner.core) <= 1")
-    return verified.select("place")
+    probes = variants.withColumn("surplus", F.expr(affordable)).selectExpr(*keyed)
+    matches = probes.join(materialize(earliest), ["context", "key"]).where("partner.place < place")
+    return matches.where(f"levenshtein(core, partner.core) <= {max_edits}").select("place")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Per `document` key, the sorted `line_numbers`, from 0, of the lines that repeat."""
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits has to be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     digest = ["digest_a", "digest_b"]
     folder = scratch_folder(docs.sparkSession, "lines")
     with scratch_scope():
-        lines = materialize(_hashed_lines(docs))
+        lines = materialize(_hashed_lines(docs, max_edits))
         firsts = lines.groupBy(*digest).agg(
             F.min("place").alias("place"),
-            F.any_value("halves").alias("halves"),
+            F.any_value("segments").alias("segments"),
             F.count("*").alias("copies"),
         )
         firsts = materialize(firsts)
         copied = firsts.where("copies > 1").select(*digest, F.col("place").alias("first"))
         repeats = lines.join(lookup_table(copied), digest).where("place > first").select("place")
         if max_edits:
-            repeats = repeats.union(_near_repeats(_short_cores(_suspects(docs, firsts))))
+            cores = _short_cores(_suspects(docs, firsts, max_edits), max_edits)
+            repeats = repeats.union(_near_repeats(cores, max_edits))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("line_numbers")
         return store(repeats.groupBy("place.document").agg(numbers), folder)
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Take out of `text` each line within `max_edits`, 0 or 1, of an earlier line of the corpus.
+    """Take out of `text` each line within `max_edits` of an earlier line of the corpus.
 
     An edit inserts, deletes or replaces one code point. Lines end at a line feed, may be of any
     length and are ordered by `doc_id`, null first, and then by position. The earlier line counts
     even if it is removed itself. Blank lines always stay. `removed_lines` lists the numbers, from
-    0, of the lines that went.
+    0, of the lines that went. Each further edit multiplies the work, most of all for lines that
+    repeat one short pattern, in which an edit fits anywhere.
 
     Every row is returned: a null text stays null, and one that loses all its lines is empty. Rows
     equal in id and text are one document and all get its result. Different texts under one id are

@@ -11,9 +11,11 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_kept, documents,
 
 
 def within(max_edits: int, a: str, b: str) -> bool:
+    if not max_edits or abs(len(a) - len(b)) > max_edits:
+        return a == b
     at = len(commonprefix([a, b]))
-    skips = [(1, 1), (0, 1), (1, 0)] if max_edits else [(0, 0)]
-    return any(a[at + in_a :] == b[at + in_b :] for in_a, in_b in skips)
+    skips = [(1, 1), (0, 1), (1, 0)]
+    return any(within(max_edits - 1, a[at + in_a :], b[at + in_b :]) for in_a, in_b in skips)
 
 
 def compared(texts: list[str], max_edits: int) -> list[str]:
@@ -33,7 +35,7 @@ def cleaned(spark, texts: list[str], max_edits: int = 1) -> list[str]:
     return [row.text for row in rows]
 
 
-@pytest.mark.parametrize("max_edits", [0, 1])
+@pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_random_edits_of_lines_of_any_length(spark, max_edits):
     random, alphabet = Random(5), "ab é\U0001f642"
     lines = ["".join(random.choices(alphabet, k=size)) for size in (1, 2, 5, 31, 33, 64, 520, 900)]
@@ -60,6 +62,22 @@ def test_an_edit_is_found_at_every_position_and_in_a_very_long_line(spark):
     assert cleaned(spark, [*texts, twice_edited]) == [*expected, twice_edited]
 
 
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_pairs_just_within_and_beyond_a_larger_bound(spark, max_edits):
+    random, texts = Random(7), []
+    for _ in range(150):
+        line = "".join(random.choices("abcé", k=random.choice([9, 17, 30, 55])))
+        texts.append(line)
+        for _ in range(max_edits + random.randrange(2)):
+            at = random.randint(0, len(line))
+            inserted, deleted = random.choice([("a", 0), ("#", 0), ("#", 1), ("", 1)])
+            line = line[:at] + inserted + line[at + deleted :]
+        texts.append(line)
+    expected = compared(texts, max_edits)
+    assert 50 < expected.count("") < 140
+    assert cleaned(spark, texts, max_edits) == expected
+
+
 def test_odd_rows(spark, capsys):
     rows = [*ODD_ROWS[:-2], (10, "no id\n\nown\nown"), (11, "One!")]
     result = remove_repeated_lines(documents(spark, rows))
@@ -71,7 +89,7 @@ def test_odd_rows(spark, capsys):
     assert "Python" not in plan_of(result, capsys)
 
 
-def test_an_empty_table_and_an_unsupported_bound(spark):
+def test_an_empty_table_and_a_negative_bound(spark):
     assert cleaned(spark, []) == []
     with pytest.raises(ValueError):
-        cleaned(spark, [], max_edits=2)
+        cleaned(spark, [], max_edits=-1)
