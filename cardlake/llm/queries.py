@@ -116,10 +116,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in one of 40 shards of nearly equal bytes."""
+    """Each document's place in one of 40 shards of nearly equal bytes, and its checksum there."""
     checksum = F.crc32(F.coalesce("text", F.lit("")))
-    docs = read_table(spark, data_dir).withColumn("text_crc32", checksum)
-    return assign_shards(docs, SHARDS).selectExpr(
+    sharded = assign_shards(read_table(spark, data_dir), SHARDS)
+    return sharded.withColumn("text_crc32", checksum).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
