@@ -82,8 +82,8 @@ def parse_model(content: bytes) -> PieceModel:
     algorithm, space_is_suffix = trainer.get(3, _UNIGRAM), trainer.get(24, False)
     if algorithm not in (_UNIGRAM, _BPE) or space_is_suffix or not normaliser.get(5, True):
         raise ValueError("only unigram and BPE models that mark leading spaces are supported")
-    if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    if any(piece.kind == Kind.UNUSED for piece in pieces):
+        raise ValueError("models with unused pieces are not supported")
     return PieceModel(
         pieces,
         is_bpe=algorithm == _BPE,

@@ -10,8 +10,12 @@ tropical semiring, where costs add up along a path and the lowest wins:
 Scores of BPE pieces are merge priorities, which do not add up to anything. But a sequence is the
 BPE result exactly if no two neighbours in it would be merged otherwise on their own. The filter
 gives all other arcs an infinite cost, so the shortest path is the model's own segmentation.
+
+User-defined pieces, such as chat markers, pass the normaliser unchanged. A unigram model has a very
+cheap arc for each; a BPE model takes them out, leftmost and longest first, before anything merges.
 """
 
+import re
 from array import array
 from collections import defaultdict
 from itertools import pairwise
@@ -39,9 +43,16 @@ _STOP = 0xFF
 # A step through all segments at once takes as long as this many single ones, however few they are.
 _STRAGGLERS = 32
 _UNKNOWN_PENALTY = 10.0
+_USER_DEFINED_COST = 0.1
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
+def _user_defined(model: PieceModel) -> re.Pattern[bytes]:
+    """A pattern for the longest user-defined piece at a position; without any it never matches."""
+    texts = [piece.text.encode() for piece in model.pieces if piece.kind == Kind.USER_DEFINED]
+    return re.compile(b"|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or b"(?!)")
+
+
 class Normaliser:
     """The model's character map, a double-array trie with outputs, and its rules for spaces."""
 
@@ -51,6 +62,7 @@ class Normaliser:
         self._outputs = model.character_map[trie_end:]
         self._prefix = SPACE * model.add_dummy_prefix
         self._squeeze = model.remove_extra_spaces
+        self._spared = _user_defined(model)
 
     def __call__(self, text: str) -> str:
         if not text:
@@ -71,6 +83,10 @@ class Normaliser:
         """Apply the longest rule at each position; bytes without a rule pass through."""
         result, start = bytearray(), 0
         while start < len(word):
+            if spared := self._spared.match(word, start):
+                result += spared[0]
+                start = spared.end()
+                continue
             node, end, output = 0, start + 1, word[start : start + 1]
             for at in range(start, len(word)):
                 node = self._children(node) ^ word[at]
@@ -175,16 +191,23 @@ class Encoder:
         byte_names = (b"<0x%02X>" % byte for byte in range(256))
         self._byte_ids = np.int32([by_kind[Kind.BYTE].get(n, self._unknown_id) for n in byte_names])
         self._normalise = Normaliser(model)
-        self._lexicon = Lexicon(by_kind[Kind.NORMAL])
+        user_defined = by_kind[Kind.USER_DEFINED]
+        frozen, cheap = (user_defined, {}) if model.is_bpe else ({}, user_defined)
+        self._frozen = _user_defined(model) if frozen else None
+        self._frozen_texts = pa.array(list(frozen), pa.string())
+        self._frozen_paths = pa.array([[n] for n in frozen.values()], pa.list_(pa.int32()))
+        arcs = by_kind[Kind.NORMAL] | cheap
+        self._lexicon = Lexicon(arcs)
         self._filter = MergeFilter(model) if model.is_bpe else None
 
         # The last entries, which `_FALLBACK` selects, are those of a fallback arc.
         costs = [0.0 if model.is_bpe else -piece.score for piece in model.pieces]
         self._costs = np.array([*costs, max(costs) + _UNKNOWN_PENALTY])
+        self._costs[list(cheap.values())] = _USER_DEFINED_COST
         self._sizes = np.array([*(len(piece.text.encode()) for piece in model.pieces), 1])
         self._in_a_piece = np.zeros((256, 256), bool)
         self._in_a_piece[:, 0x80:0xC0] = True
-        for pair in {pair for piece in by_kind[Kind.NORMAL] for pair in pairwise(piece)}:
+        for pair in {pair for piece in arcs for pair in pairwise(piece)}:
             self._in_a_piece[pair] = True
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -194,14 +217,15 @@ class Encoder:
         """
         normalised = pa.array([self._normalise(text.as_py()) for text in texts], pa.string())
         data, offsets = joined(normalised, "")
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._in_a_piece[data[:-1], data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = self._cuts(data, offsets)
         segments = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         segments = segments.dictionary_encode()
 
-        paths = self._shortest_paths(segments.dictionary).take(segments.indices)
+        paths = self._shortest_paths(segments.dictionary)
+        if self._frozen:
+            frozen = pc.index_in(segments.dictionary, self._frozen_texts)
+            paths = pc.coalesce(self._frozen_paths.take(frozen), paths)
+        paths = paths.take(segments.indices)
         ids = paths.values.to_numpy()
         first = paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         # Without byte pieces, a run of unknown bytes is a single unknown piece.
@@ -210,6 +234,18 @@ class Encoder:
         first = (first - np.searchsorted(surplus, first)).astype(np.int32)
         return pa.ListArray.from_arrays(first, np.delete(ids, surplus))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The bounds of all segments; a piece that must not merge is a segment of its own."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._in_a_piece[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        if self._frozen:
+            for text in pairwise(offsets.tolist()):
+                for start, end in map(re.Match.span, self._frozen.finditer(data.data, *text)):
+                    is_cut[start:end] = False
+                    is_cut[start] = is_cut[end] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
+
     def _shortest_paths(self, segments: pa.Array) -> pa.Array:
         """The ids along each segment's best path, which is walked back from its end."""
         data, offsets = joined(segments, "")

@@ -79,6 +79,26 @@ def test_a_unigram_model_takes_the_path_of_the_highest_score(model_file):
     assert encoded(parse_model(content), texts) == expected
 
 
+@pytest.mark.parametrize("algorithm", [b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_user_defined_pieces_are_neither_normalised_nor_merged(model_file, algorithm):
+    def user_defined(text: bytes) -> bytes:
+        piece = b"\x0a%c%b\x18%c" % (len(text), text, Kind.USER_DEFINED)
+        return b"\x0a%c%b" % (len(piece), piece)
+
+    markers = ["<|turn|>", "<|turn|>>", "ﬁＡ", "nrs"]
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nfkc", escape_whitespaces=True)
+    added = b"".join(user_defined(marker.encode()) for marker in markers)
+    content = model_file.read_bytes() + rules.serialized_model_proto() + added + algorithm
+    library, model = sentencepiece.SentencePieceProcessor(model_proto=content), parse_model(content)
+    # A fixed first letter, as the library's sums are inexact right after the leading space.
+    texts = ["a" + text for text in random_texts([*"aeinrst<|>ﬁＡ", "the", *markers], 500)]
+    texts += [*markers, "", "<|tu", "rn|>"]
+    expected = library.encode(texts)
+    assert {piece for ids in expected for piece in ids} >= set(map(library.piece_to_id, markers))
+    assert encoded(model, texts) == expected
+    assert Decoder(model)(pa.array(expected)).to_pylist() == library.decode(expected)
+
+
 def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(model):
     pieces = tuple(piece for piece in model.pieces if piece.kind != Kind.BYTE)
     bare = replace(model, pieces=pieces, add_dummy_prefix=False)
