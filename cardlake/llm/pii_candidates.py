@@ -76,6 +76,16 @@ RULES = (
 )
 
 _AT, _DOT = r" ?[(\[]at[)\]] ?", r"(?: ?[(\[]dot[)\]] ?| dot )"
+_PROPER = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+# Forms of address in English, German, French and Spanish.
+_TITLES = "Dear|Mrs?|Ms|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
+# How those languages write a street with its house number.
+_STREETS = (
+    rf"[0-9]{{1,5}}(?: {_PROPER}){{1,3}} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way|Blvd)",
+    r"\p{Lu}[\p{L}-]{2,40}(?:[Ss]tra(?:ß|ss)e|[Ss]tr\.|weg|platz|allee|gasse) [0-9]{1,4}[a-z]?",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard|chemin)(?: (?:des?|du|la)){{0,2}} {_PROPER}",
+    rf"(?:Calle|Avenida|Plaza|Paseo)(?: (?:del?|la|{_PROPER})){{1,4}},? [0-9]{{1,4}}",
+)
 
 PROPOSERS = (
     Generator(
@@ -121,6 +131,17 @@ PROPOSERS = (
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{16,}+",
         cues="token|secret|key|passw|bearer|auth|credential",
     ),
+    Generator(
+        "street_address",
+        rf"(?<![\p{{L}}0-9])(?:{'|'.join(_STREETS)})(?![\p{{L}}0-9])",
+        cues="add?ress|live|ship|wohn|anschrift|habite|domicili|direcci",
+    ),
+    Generator(
+        "person_name",
+        rf"(?<!\p{{L}})(?!(?:{_TITLES}) ){_PROPER}(?: {_PROPER}){{1,2}}",
+        needs=r" (?<=\p{Ll} )\p{Lu}\p{Ll}",
+        cues=rf"(?:{_TITLES}|name(?: is)?|nom|nombre|signed|regards|sincerely)[.,:]?\s*$",
+    ),
 )
 
 KINDS = tuple(generator.kind for generator in RULES + PROPOSERS)

@@ -41,6 +41,8 @@ _HASHES = "|".join(("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%
 _CODES = "|".join(("*" * 23 + "#", "#" + "*" * 39))
 _IBANS = "DE## #### #### #### #### ##|FR##############^##########|GB## ^^^^ #### #### #### ##"
 _KEYS = "|".join(("AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-#" + "*" * 23))
+_NAMES = "^~~ ^~~~~~|^~~~~~ ^~~~~~~~|^~~~-^~~~ ^~~~~|^~~~~ ^~~~ ^~~~~~"
+_ADDRESSES = "## ^~~~~ Street|#### ^~~~ ^~~~~ Ave|^~~~~straße ##|# rue de la ^~~~|Calle ^~~~~ ##"
 
 _FAMILIES = (
     _Family("spelled_email", "|mail |contact: ", "~~~~.~~~ (at) ~~~~~ (dot) com|~~~~[at]~~~~.org"),
@@ -69,6 +71,10 @@ _FAMILIES = (
     _Family("secret", '||key = "|use ', _KEYS),
     _Family(None, '||commit |checksum: |etag = "|id=|/', f"{_HASHES}|{_CODES}"),
     _Family(None, '|name = "|/', "~~~~~~_~~~~~_20##_~#|~~~~~-~~~~~~~-#-~~~~"),
+    _Family("street_address", "||lives at |address: |ship to ", _ADDRESSES),
+    _Family(None, "page |figure |item |$", "## ^~~~~ Way|### ^~~~ Drive"),
+    _Family("person_name", "Mr. |Dr. |Dear |Frau |name: |signed |regards, ", _NAMES),
+    _Family(None, "||in |under the |see ", _NAMES),
 )
 
 
