@@ -20,6 +20,7 @@ from cardlake.sources.files import Location, OwnFolder
 from cardlake.sources.scratch import staged
 
 FORMAT_SETTING = "spark.cardlake.tableFormat"
+FOLD_AFTER = 100
 
 Check = Callable[[DataFrame], None]
 
@@ -75,12 +76,14 @@ class ParquetTable:
     """Parquet folders that are never changed, and numbered lists of those that make a version.
 
     Every write goes to a new folder and becomes visible with the next list in `_versions`.
-    A folder without such lists is read as plain Parquet.
+    A folder without such lists is read as plain Parquet. `fold_after` is the most merges that a
+    reader has to apply; it changes no contents.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = FOLD_AFTER):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._fold_after = fold_after
         self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
@@ -133,7 +136,8 @@ class ParquetTable:
         take the new value.
 
         Only the changes are written, and nothing stored is read. Readers apply them with one
-        aggregate, until `compact` does so for good.
+        aggregate, until `compact` does so for good. A merge that finds `fold_after` others waiting
+        compacts first, so that a stream need not be stopped for it.
         """
         rule = {"keys": list(keys), "when": when, "update": dict(update or {})}
         self._add(self._extensible(changes, rule=rule), changes, batch)
@@ -217,7 +221,7 @@ class ParquetTable:
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(version.schema)}
         if stored != dict(rows.dtypes):
             raise JobRefused(f"the columns {rows.dtypes} are not those of {self.path}")
-        if version.rule not in (None, rule):
+        if version.rule and (version.rule != rule or len(version.parts) > self._fold_after):
             self.compact()
             version = self._current()
         return replace(version, rule=rule)

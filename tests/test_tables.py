@@ -111,6 +111,15 @@ def test_merges_keep_their_own_rule_and_survive_compacting(table, pairs):
     assert contents(table) == [("a", 234), ("a", 5)]
 
 
+def test_an_endless_series_of_merges_leaves_a_bounded_number_to_apply(spark, tmp_path, pairs):
+    table = ParquetTable(spark, str(tmp_path), fold_after=2)
+    for number in (0, 1, 2, 2, 3, 4, 5, 1, 6):
+        changes = pairs(("a", 10**number))
+        table.merge(changes, ["key"], update={"n": "old.n + new.n"}, batch=Batch("w", number))
+        assert len(table.read().inputFiles()) <= 3
+    assert contents(table) == [("a", 1_111_111)]
+
+
 def test_retention_frees_old_versions_but_not_a_restored_one(table, pairs):
     for number in range(1, 5):
         table.overwrite(pairs(("a", number)))
