@@ -1,25 +1,59 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cardlake.sources.files import Location
 from cardlake.sources.scratch import scratch_folder, store
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_UNPACKED_BYTES = 64 * 1024 * 1024
+
+_WORD = 8
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in memory: one word, plus any content that varies in length."""
+    if isinstance(kind, StructType):
+        return sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), _WORD)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _unpacked_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value,
+            F.lit(_WORD).cast("long"),
+            lambda total, item: total + _unpacked_bytes(item, kind.elementType),
+        )
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    else:
+        return _WORD
+    return _WORD + F.coalesce(content, F.lit(0))
+
+
+def _fits_a_broadcast(stored: DataFrame, folder: str) -> bool:
+    """Small files are not enough: Parquet packs repetitive rows a thousandfold and more."""
+    if Location(stored.sparkSession, folder).size() > MAX_BROADCAST_BYTES:
+        return False
+    rows = stored.select(F.struct("*").alias("row"))
+    [(size,)] = rows.agg(F.sum(F.lit(_unpacked_bytes(F.col("row"), stored.schema)))).collect()
+    return (size or 0) <= MAX_UNPACKED_BYTES
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:
     """Prepare a per-key summary to be joined back to the rows that it sums up.
 
-    It is computed once and measured. A small one is broadcast. A large one is read from storage
-    and shuffled anew, which lets adaptive execution split the hot keys of the other side; it
-    does not do that for a join that directly follows an aggregation.
+    It is computed once and measured, both as files and unpacked. A small one is broadcast. A large
+    one is read from storage and shuffled anew, which lets adaptive execution split the hot keys of
+    the other side; it does not do that for a join that directly follows an aggregation.
     """
     spark = summary.sparkSession
     folder = scratch_folder(spark, "lookup")
     stored = store(summary, folder)
-    return F.broadcast(stored) if Location(spark, folder).size() <= MAX_BROADCAST_BYTES else stored
+    # Without a hint, Spark would itself broadcast by the size of the files.
+    return stored.hint("broadcast" if _fits_a_broadcast(stored, folder) else "merge")
 
 
 def without_known_events(arrivals: DataFrame, history: DataFrame) -> DataFrame:

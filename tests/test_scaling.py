@@ -122,6 +122,23 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(cluster, plan_of):
     assert "Broadcast" not in joined(1_000_000)
 
 
+@pytest.mark.parametrize(
+    "bulk",
+    [
+        "repeat('x', 80000)",
+        "struct(array_repeat(0L, 10000) AS `a.b`)",
+        "map(1, array(binary(repeat('x', 80000)), NULL))",
+    ],
+)
+def test_a_lookup_in_small_files_is_not_broadcast_if_it_unpacks_to_much(spark, plan_of, bulk):
+    def joined(size: int) -> str:
+        summary = spark.range(size).selectExpr("id", f"IF(id > 0, {bulk}, NULL) AS value")
+        return plan_of(spark.range(10).join(lookup_table(summary), "id", "left"))
+
+    assert "BroadcastHashJoin" in joined(0) and "BroadcastHashJoin" in joined(10)
+    assert "Broadcast" not in joined(1000)
+
+
 def test_one_ring_of_all_frauds_is_spread_over_tasks_without_a_broadcast(large_session):
     frauds = large_session.range(6000).selectExpr(
         "string(id) AS event_id",
