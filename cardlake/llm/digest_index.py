@@ -8,17 +8,20 @@ appended. The index, which outgrows any batch, is never shuffled, and texts neve
 import string
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.errors import JobRefused
 from cardlake.llm.documents import document_key, keep_once
 from cardlake.operators.joins import lookup_table
 from cardlake.sources.files import Location
 from cardlake.sources.scratch import materialize, staged
 
+_COLUMNS = "digest binary, keep_id bigint, batch string"
+
 
 def text_digest() -> Column:
     """The SHA-256 of the whole `text` in UTF-8, with A to Z in lower case; null counts as empty."""
@@ -42,36 +45,46 @@ def unknown_digests(arrivals: DataFrame, index: DataFrame) -> DataFrame:
     return arrivals.join(index.hint("merge"), "digest", "anti")
 
 
+def _layout(spark: SparkSession, path: str) -> Location:
+    """The file that holds the number of buckets, and so marks a folder as an index."""
+    return Location(spark, f"{path}/_buckets")
+
+
+@contextmanager
+def _bucketed_table(spark: SparkSession, path: str, buckets: int) -> Iterator[str]:
+    """The table is external, so dropping its name leaves the files."""
+    name = f"digest_index_{uuid.uuid4().hex}"
+    spark.sql(
+        f"""CREATE TABLE {name} ({_COLUMNS}) USING parquet
+        CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :path""",
+        {"path": Location(spark, path).url()},
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class DigestIndex:
     """The index at `path`, with one row of `digest`, `keep_id` and `batch` per distinct text.
 
     `buckets` counts only when the index is made, and defaults to the shuffle partitions. Any later
-    session can open the index by its path. It allows one writer at a time.
+    session can open the index by its path. It allows one writer at a time. A folder that holds
+    anything but an index is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._spark, self._path = spark, path
-        layout = Location(spark, f"{path}/_buckets")
+        layout = _layout(spark, path)
         if not layout.exists():
+            if Location(spark, f"{path}/[!.]*").exists():
+                raise JobRefused(f"{path} holds other files, or an unfinished copy of an index")
             layout.create_text(str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
         self.buckets = int(layout.read_text())
 
-    @contextmanager
-    def table(self) -> Iterator[str]:
-        """The name of the index in the catalog, which alone can tell Spark of buckets, for a block.
-
-        The table is external, so dropping the name leaves the files.
-        """
-        name = f"digest_index_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"""CREATE TABLE {name} (digest binary, keep_id bigint, batch string) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :path""",
-            {"path": Location(self._spark, self._path).url()},
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
+    def table(self) -> AbstractContextManager[str]:
+        """For a block, the index's name in the catalog, which alone can tell Spark of buckets."""
+        return _bucketed_table(self._spark, self._path, self.buckets)
 
     def add(self, docs: DataFrame, batch: str, instalments: int = 1) -> DataFrame:
         """Enter a batch of documents, and return the fate of each of its rows.
@@ -118,3 +131,20 @@ class DigestIndex:
         rows_per_document = self.add(docs, batch, instalments).groupBy("document")
         keepers = rows_per_document.agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
         return keep_once(docs, keepers.where("kept"))
+
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at the unused `path` with one sorted file per bucket; this index is left as it is.
+
+        Every batch adds a file to each bucket, and a bucket is one task. So an index that has taken
+        many batches, or has outgrown its `buckets`, is best continued in such a copy. The copy can
+        be opened only once it is whole.
+        """
+        if Location(self._spark, f"{path}/*").exists():
+            raise JobRefused(f"{path} is not empty")
+        buckets = buckets or self.buckets
+        # As plain files: of a bucketed table, Spark would skip the shuffle that unites a bucket.
+        entries = self._spark.read.schema(_COLUMNS).parquet(self._path)
+        with _bucketed_table(self._spark, path, buckets) as name:
+            entries.repartition(buckets, "digest").write.insertInto(name)
+        _layout(self._spark, path).create_text(str(buckets))
+        return DigestIndex(self._spark, path)

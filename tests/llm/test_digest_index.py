@@ -1,9 +1,12 @@
 """Exact deduplication across batches, reruns and sessions."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from cardlake.errors import JobRefused
 from cardlake.llm import queries, queries_sql
 from cardlake.llm.digest_index import DigestIndex, unknown_digests
 from tests.comparison import assert_matches_sql
@@ -43,6 +46,27 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, path, capsys):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_copy_has_a_sorted_file_per_bucket_and_goes_on(spark, path, buckets):
+    index = DigestIndex(spark, path, buckets=2)
+    index.add(documents(spark, [(n, str(n)) for n in range(90)]), "one", instalments=3)
+    copy = index.compacted(f"{path} 2", buckets)
+    files = [pq.read_table(f)["digest"].to_pylist() for f in Path(f"{path} 2").glob("*.parquet")]
+    assert len(files) == copy.buckets == (buckets or 2)
+    assert all(digests == sorted(digests) for digests in files)
+    later = copy.add(documents(spark, [(100 + n, str(n)) for n in range(91)]), "two")
+    assert fates(later) == [(100 + n, n, 1, False) for n in range(90)] + [(190, 190, 1, True)]
+    assert spark.read.parquet(path).count() == 90
+    with pytest.raises(JobRefused):
+        copy.compacted(path)
+
+
+def test_a_folder_of_other_files_is_no_index(spark, path):
+    spark.range(1).write.parquet(path)
+    with pytest.raises(JobRefused):
+        DigestIndex(spark, path)
+
+
 @pytest.mark.parametrize("instalments", [1, 3])
 def test_odd_rows(spark, path, instalments):
     rows = DigestIndex(spark, path).add(documents(spark, ODD_ROWS), "one", instalments).collect()
