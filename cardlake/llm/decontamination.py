@@ -3,133 +3,25 @@
 Each task cuts its documents into shards, builds an FM-index of every shard and searches it for
 all windows of the benchmark, without a shuffle. The benchmark travels to the documents in blocks of
 bounded size. Where it takes more than one, the hits of the further blocks are joined and merged.
+For a corpus that meets many benchmarks, `corpus_index` builds the indexes once and keeps them.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.documents import attach, document_key, unused_name, with_fields
-from cardlake.llm.fm_index import END, FMIndex
+from cardlake.llm.shard_search import FINDINGS, search_texts, window_blocks
 from cardlake.llm.spans import merge_spans, replace_spans
-from cardlake.llm.words import (
-    Words,
-    all_but,
-    lists,
-    map_texts,
-    ranges,
-    readable_text,
-    records,
-    split_words,
-)
+from cardlake.llm.words import map_texts
 from cardlake.operators.joins import lookup_table
-from cardlake.session import ship_with_tasks
 from cardlake.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 WINDOW_WORDS = 13
 ONE_WORD_IN = 20
 SHARD_BYTES = 2 * 1024 * 1024
 BLOCK_BYTES = 8 * 1024 * 1024
-SAMPLE_RATE = 16
-
-_FINDINGS = (
-    "n_words bigint, item_ids array<string>, "
-    "spans array<struct<first_word: int, start: int, end_word: int, end: int>>"
-)
-_in_word = all_but(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
-
-
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), _in_word)
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The windows of a block of benchmark items, as slices of its word numbers."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: pa.Array
-
-
-def _windows(item_ids: list[str | None], texts: list[str], window_words: int) -> _Windows:
-    words = _words(pa.array(texts, pa.string()))
-    numbers, vocabulary = words.numbered()
-    lengths = np.minimum(words.counts, window_words)
-    starts, items = ranges(words.first[:-1], np.where(lengths, words.counts - lengths + 1, 0))
-    ids = pa.array(item_ids, pa.string())
-    return _Windows(vocabulary, numbers, starts, lengths[items], items, ids)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, list]]:
-    """The ids and texts of the items in at least one block, of `block_bytes` or a single item."""
-    items = benchmark.select(F.col("item_id").cast("string"), readable_text())
-    ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        item_bytes = len(f"{item_id} {text}".encode())
-        if ids and size + item_bytes > block_bytes:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += item_bytes
-    yield ids, texts
-
-
-def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    numbers, vocabulary = words.numbered()
-    index = FMIndex(np.insert(numbers + 1, words.first[1:], END), SAMPLE_RATE)
-    symbols = pc.index_in(windows.vocabulary, vocabulary).fill_null(END - 1).to_numpy() + 1
-    first_row, row_count = index.search(symbols[windows.words], windows.starts, windows.lengths)
-
-    # Windows with the same words are one phrase, which is located only once.
-    found = pd.DataFrame(
-        {"row": first_row, "rows": row_count, "length": windows.lengths, "item": windows.items}
-    )[row_count > 0].drop_duplicates()
-    phrases = found.drop(columns="item").drop_duplicates()
-    rows, phrase = ranges(phrases["row"].to_numpy(), phrases["rows"].to_numpy())
-    positions = index.locate(rows)
-    text = np.searchsorted(words.first + np.arange(len(texts) + 1), positions, "right") - 1
-    occurrences = phrases.iloc[phrase].assign(text=text)
-    sources = occurrences.drop_duplicates().merge(found)[["text", "item"]]
-    sources = sources.drop_duplicates().sort_values("text")
-    item_ids = windows.item_ids.take(sources["item"].to_numpy())
-    return records(
-        n_words=words.counts,
-        item_ids=lists(sources["text"].to_numpy(), item_ids, len(texts)),
-        spans=_covered_runs(words, positions - text, occurrences["length"].to_numpy()),
-    )
-
-
-def _covered_runs(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Per text, the longest runs of words that lie in one of the given occurrences."""
-    size = len(words.values) + 1
-    depth = np.cumsum(np.bincount(starts, None, size) - np.bincount(starts + lengths, None, size))
-    hit = np.flatnonzero(depth)
-    gaps = np.diff(hit + words.owners[hit], prepend=-2, append=-2) != 1
-    first, last = hit[gaps[:-1]], hit[gaps[1:]]
-    text = words.owners[first]
-    span = words.span(first, last)
-    runs = records(
-        first_word=(first - words.first[text]).astype(np.int32),
-        start=span["start"],
-        end_word=(last + 1 - words.first[text]).astype(np.int32),
-        end=span["end"],
-    )
-    return lists(text, runs, len(words.counts))
 
 
 def _stored_hits(docs: DataFrame, search: Column) -> DataFrame:
@@ -173,8 +65,8 @@ def find_contamination(
     Other columns are kept, whatever their names, unless a result column replaces them.
     """
     searches = (
-        map_texts(partial(_search_shard, _windows(*block, window_words)), _FINDINGS, shard_bytes)
-        for block in _blocks(benchmark, block_bytes)
+        map_texts(partial(search_texts, windows), FINDINGS, shard_bytes)
+        for windows in window_blocks(benchmark, window_words, block_bytes)
     )
     marked = with_fields(docs, next(searches))
     if further_hits := [_stored_hits(docs, search) for search in searches]:

@@ -1,5 +1,7 @@
 """An FM-index over the word numbers of one shard of documents, searched many phrases at a time."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from cardlake.session import ship_with_tasks
@@ -7,6 +9,7 @@ from cardlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 END = 0
+RECORD = "struct<size: bigint, levels: array<binary>, sampled: binary, samples: binary>"
 
 
 class _Bits:
@@ -19,6 +22,13 @@ class _Bits:
         self._before = np.cumsum(ones) - ones
         self.zeros = len(bits) - int(ones.sum())
 
+    def packed(self) -> bytes:
+        return self._words.tobytes()
+
+    @classmethod
+    def unpacked(cls, packed: bytes, size: int) -> "_Bits":
+        return cls(np.unpackbits(np.frombuffer(packed, np.uint8), count=size, bitorder="little"))
+
     def at(self, positions: np.ndarray) -> np.ndarray:
         return self._words[positions >> 6] >> (positions & 63).astype(np.uint64) & 1 == 1
 
@@ -32,25 +42,30 @@ class _Bits:
         return np.where(bit, self.zeros + ones, positions - ones)
 
 
+@dataclass(frozen=True)
 class WaveletTree:
     """A wavelet tree stored level by level, lowest bit first, so that its leaves are in order."""
 
-    def __init__(self, symbols: np.ndarray):
-        self._levels = []
+    levels: list[_Bits]
+
+    @classmethod
+    def of(cls, symbols: np.ndarray) -> "WaveletTree":
+        levels = []
         for level in range(int(symbols.max()).bit_length()):
             bits = symbols >> level & 1 == 1
-            self._levels.append(_Bits(bits))
+            levels.append(_Bits(bits))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+        return cls(levels)
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol stands before its position, plus the count of smaller symbols."""
-        for level, bits in enumerate(self._levels):
+        for level, bits in enumerate(self.levels):
             positions = bits.child(positions, symbols >> level & 1)
         return positions
 
     def own_rank(self, positions: np.ndarray) -> np.ndarray:
         """`rank` of the symbols that stand at `positions`."""
-        for bits in self._levels:
+        for bits in self.levels:
             positions = bits.child(positions, bits.at(positions))
         return positions
 
@@ -75,6 +90,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
+@dataclass(frozen=True)
 class FMIndex:
     """The index of a text of positive symbols in which `END` closes every document.
 
@@ -82,14 +98,31 @@ class FMIndex:
     `sample_rate`-th suffix and of each document's first.
     """
 
-    def __init__(self, text: np.ndarray, sample_rate: int):
+    _size: int
+    _preceding: WaveletTree
+    _sampled: _Bits
+    _samples: np.ndarray
+
+    @classmethod
+    def of(cls, text: np.ndarray, sample_rate: int) -> "FMIndex":
         suffixes = suffix_array(text)
         preceding = text[suffixes - 1]
         is_sampled = (suffixes % sample_rate == 0) | (preceding == END)
-        self._size = len(text)
-        self._preceding = WaveletTree(preceding)
-        self._sampled = _Bits(is_sampled)
-        self._samples = suffixes[is_sampled]
+        return cls(len(text), WaveletTree.of(preceding), _Bits(is_sampled), suffixes[is_sampled])
+
+    def to_record(self) -> dict:
+        """The index as a value of the Spark type `RECORD`."""
+        return {
+            "size": self._size,
+            "levels": [bits.packed() for bits in self._preceding.levels],
+            "sampled": self._sampled.packed(),
+            "samples": self._samples.astype("<i4").tobytes(),
+        }
+
+    @classmethod
+    def from_record(cls, size: int, levels: list, sampled: bytes, samples: bytes) -> "FMIndex":
+        tree = WaveletTree([_Bits.unpacked(level, size) for level in levels])
+        return cls(size, tree, _Bits.unpacked(sampled, size), np.frombuffer(samples, "<i4"))
 
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray

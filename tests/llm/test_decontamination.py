@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cardlake.llm import queries, queries_sql
+from cardlake.llm.corpus_index import CorpusIndex
 from cardlake.llm.decontamination import drop_contaminated, find_contamination, text_without_hits
 from cardlake.llm.fm_index import END, FMIndex
 from cardlake.sources.datasets import small_frame
@@ -39,7 +40,7 @@ def test_the_index_locates_every_occurrence(symbols, sample_rate):
     random = np.random.default_rng(symbols)
     text = random.integers(1, symbols + 1, 640)
     text[[0, 1, 100, 420, -1]] = END
-    index = FMIndex(text, sample_rate)
+    index = FMIndex.from_record(**FMIndex.of(text, sample_rate).to_record())
     starts, lengths = random.integers(0, 630, 60), random.integers(1, 9, 60)
     for start, length, row, count in zip(starts, lengths, *index.search(text, starts, lengths)):
         phrase = text[start : start + length].tolist()
@@ -47,8 +48,7 @@ def test_the_index_locates_every_occurrence(symbols, sample_rate):
         assert sorted(index.locate(np.arange(row, row + count))) == expected * (END not in phrase)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "block_bytes": 120}], ids=str)
-def test_hits_are_those_of_a_plain_search_for_any_shards_and_blocks(spark, sizes):
+def random_rows_and_items() -> tuple[list, list]:
     random = Random(1)
 
     def text(words: int) -> str:
@@ -56,7 +56,12 @@ def test_hits_are_those_of_a_plain_search_for_any_shards_and_blocks(spark, sizes
 
     items = [(number, text(random.randrange(3, 12))) for number in range(5, 12)]
     items += [(1, None), (2, "..."), (3, "ONE"), (3, "ONE"), (None, "no id"), (4, LONG_TEXT[-60:])]
-    rows = [*ODD_ROWS, *((number, text(random.randrange(90))) for number in range(10, 70))]
+    return [*ODD_ROWS, *((number, text(random.randrange(90))) for number in range(10, 70))], items
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "block_bytes": 120}], ids=str)
+def test_hits_are_those_of_a_plain_search_for_any_shards_and_blocks(spark, sizes):
+    rows, items = random_rows_and_items()
     docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
     found = find_contamination(docs, benchmark, window_words=4, **sizes).collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found) == Counter(
@@ -65,6 +70,20 @@ def test_hits_are_those_of_a_plain_search_for_any_shards_and_blocks(spark, sizes
     assert_extras_kept(found)
 
 
+def test_stored_indexes_give_a_later_session_the_hits_of_a_plain_search(spark, tmp_path):
+    (rows, items), path = random_rows_and_items(), str(tmp_path / "indexes")
+    for part in ([], [(1, None)], rows[:40], rows[30:]):
+        CorpusIndex(spark, path).add(documents(spark, part), shard_bytes=200)
+    later = spark.newSession()
+    docs, benchmark = documents(later, [*rows, (4, "one, never added")]), benchmark_of(later, items)
+    hits = CorpusIndex(later, path).find_hits(docs, benchmark, window_words=4, block_bytes=150)
+    found, expected = hits.collect(), ((key, *searched(text, items, 4)) for key, text in rows)
+    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found) == Counter(
+        row for row in expected if row[2]
+    )
+    assert_extras_kept(found)
+
+
 def test_overlapping_hits_are_cut_out_as_one_span(spark):
     docs = numbered(spark, ["\ufeffé \U0001f642 A b, C d. keep; a b c", "clean", None])
     marked = find_contamination(docs, benchmark_of(spark, [(1, "a b c"), (2, "b c d")]))
