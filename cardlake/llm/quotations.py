@@ -1,14 +1,19 @@
 """Conversations from mail or forum posts that show whom they answer only by quoting.
 
-Each message is cut into sentences per quote level, which are normalised and hashed. A quoted
-sentence is traced to the latest earlier message that wrote it, and the message that supplies most
-of a quote is the one answered. Only hashes are shuffled for this. A sentence that a third of all
-messages hold is spread over many tasks and is never paired with all its sources.
+Passages are normalised and hashed, and a quoted one is traced to the latest earlier message that
+wrote it. Most replies quote a message whole, so that one hash links them. Only the other quotes are
+cut into sentences per level, and the message that supplies most of those is the one answered. A
+passage that a third of all messages hold is spread over many tasks and is never paired with all its
+sources.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.evaluation import once
+from cardlake.operators.joins import lookup_table
 from cardlake.operators.ordered import running_max, with_running
 from cardlake.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
@@ -18,7 +23,8 @@ MAX_TURNS = 256
 # In these patterns a line ends at a line feed only. They are possessive, so they take linear time
 # and a fixed amount of stack, however long a message is and however deeply it nests.
 _LOOSE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
-_QUOTED_LINE = r"(?md)^>.*+\n?"
+_QUOTE = r"(?md)^(?:>.*+\n?)++"
+_FIRST_LEVEL_LINE = r"(?md)^>(?!>)(.++)"
 _PARAGRAPH = r"(?md)^(>*+)[^\S\n]*+.++(?:\n\1(?!>)[^\S\n]*+.++)*+"
 _SENTENCE_END = r"[.!?:]\s"
 # The line by which mail programs introduce a quote, in English, German, French and Spanish. It
@@ -36,10 +42,36 @@ def _tidied(text: Column) -> Column:
 
 
 def _own_text(tidied: Column) -> Column:
-    return F.btrim(F.regexp_replace(tidied, _QUOTED_LINE, ""), F.lit(" \t\r\n"))
+    return F.btrim(F.regexp_replace(tidied, _QUOTE, ""), F.lit(" \t\r\n"))
+
+
+def _normalised(text: Column) -> Column:
+    """The letters and digits of a text, in lower case."""
+    # Most of what has to go is blanks, which a plain replacement removes faster than a pattern.
+    return F.regexp_replace(F.lower(F.replace(text, F.lit(" "))), r"[^a-z\p{L}\p{N}]", "")
+
+
+def _outlines(keyed: DataFrame) -> DataFrame:
+    """Each message with a bare `>` for every quote in its `text`, and two hashes.
+
+    `written` is that of all its own words, if any. `quoted` is that of the first quote level, and
+    null for a message that quotes nothing.
+    """
+    parsed = keyed.select("message", "role", once(_tidied(F.col("text"))).alias("tidied"))
+    first_level = F.array_join(F.regexp_extract_all("tidied", F.lit(_FIRST_LEVEL_LINE), 1), "\n")
+    parsed = parsed.withColumn("text", F.regexp_replace("tidied", _QUOTE, ">\n"))
+    parsed = parsed.withColumn("words", _normalised(F.col("text")))
+    has_quote = F.col("text").startswith(">") | F.col("text").contains("\n>")
+    return parsed.select(
+        "message",
+        "role",
+        "text",
+        F.when(F.col("words") != "", F.xxhash64("words")).alias("written"),
+        F.when(has_quote, F.xxhash64(_normalised(first_level))).alias("quoted"),
+    )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
+def _sentences(parsed: DataFrame) -> DataFrame:
     """Every sentence with its `level`, and the hash and `weight` of its letters and digits.
 
     Sentences are cut from runs of lines of one level, so line breaks do not matter.
@@ -48,24 +80,31 @@ def _passages(parsed: DataFrame) -> DataFrame:
     paragraphs = parsed.select("message", F.explode_outer(runs).alias("text"))
     levelled = paragraphs.withColumn("level", F.length(F.regexp_extract("text", "^>*+", 0)))
     sentences = levelled.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
-    # Most of what has to go is blanks, which a plain replacement removes faster than a pattern.
-    unspaced = F.lower(F.replace("text", F.lit(" ")))
-    normalised = F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}]", "").alias("text")
-    return sentences.select("message", "level", normalised).selectExpr(
-        "message", "message.sent_at", "level", "xxhash64(text) AS passage", "length(text) AS weight"
-    )
+    worded = sentences.withColumn("text", once(_normalised(F.col("text")))).where("text != ''")
+    return worded.selectExpr("xxhash64(text) AS passage", "message", "level", "length(text) weight")
 
 
-def _replies(passages: DataFrame, min_share: float) -> DataFrame:
-    """Each `message` that quotes a known one, with that `parent`."""
+def _traced(passages: DataFrame) -> DataFrame:
+    """The quoted `passages`, each with the latest earlier message that wrote it as its `parent`."""
     writer = running_max(F.when(F.col("level") == 0, F.col("message")), include_ties=False)
-    traced = with_running(
-        passages.where("weight > 0"),
-        {"parent": writer},
-        order_by="sent_at",
-        partition_by=["passage"],
-    )
-    votes = traced.where("level > 0").groupBy("message", "level", "parent")
+    timed = passages.withColumn("sent_at", F.col("message.sent_at"))
+    traced = with_running(timed, {"parent": writer}, order_by="sent_at", partition_by=["passage"])
+    return traced.where("level > 0")
+
+
+def _whole_quotes(outlines: DataFrame) -> DataFrame:
+    """Each `message` that quotes, with the `parent` that it quotes whole, or else null."""
+    passages = outlines.selectExpr("message", "stack(2, 0, written, 1, quoted) AS (level, passage)")
+    return _traced(passages.where("passage IS NOT NULL")).select("message", "parent")
+
+
+def _partial_quotes(quoting: DataFrame, outlines: DataFrame, min_share: float) -> DataFrame:
+    """Each `quoting` `message` whose quoted sentences lead to a known one, with that `parent`."""
+    parsed = quoting.withColumn("text", _tidied(F.col("text")))
+    quoted = materialize(_sentences(parsed).where("level > 0"))
+    wanted = lookup_table(quoted.select("passage").distinct())
+    written = materialize(_sentences(outlines).join(wanted, "passage", "semi"))
+    votes = _traced(quoted.unionByName(written)).groupBy("message", "level", "parent")
     votes = votes.agg(F.sum("weight").alias("weight"))
     # A window holds the sources of one message's quotes, which that message's length bounds.
     quote = Window.partitionBy("message").orderBy("level").rangeBetween(0, 0)
@@ -79,29 +118,33 @@ def _replies(passages: DataFrame, min_share: float) -> DataFrame:
 def _places(replies: DataFrame) -> DataFrame:
     """The first message, `head`, and the `turn` of each message that continues a conversation.
 
-    Every pass doubles the distance that a message looks back, so a thousand turns take ten.
+    Every pass doubles the distance that a message looks back, so a thousand turns take ten. A
+    message that has reached its head is not written again.
     """
     first_replies = replies.groupBy("parent").agg(F.min("message").alias("message"))
     places = materialize(first_replies.selectExpr("message", "parent head", "1L turn", "true open"))
+    settled = []
     while not places.where("open").isEmpty():
-        further = places.toDF("head", "next", "more", "go_on")
+        further = reduce(DataFrame.union, settled, places).toDF("head", "next", "more", "go_on")
         jumped = places.where("open").join(further, "head", "left").selectExpr(
             "message",
             "coalesce(next, head) AS head",
             "turn + coalesce(more, 0) AS turn",
             "coalesce(go_on, false) AS open",
         )
-        places = materialize(jumped.union(places.where("NOT open")))
-    return places
+        settled.append(places.where("NOT open"))
+        places = materialize(jumped)
+    return reduce(DataFrame.union, settled, places)
 
 
 def link_messages(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Thread `messages` of `message_id`, `sent_at` (a timestamp or an integer), `role` and `text`.
 
     The result has `message_id`, `role`, the `text` without quotes, the id `reply_to` of the message
-    answered, `conversation_id` and `turn`. A quote line starts with one `>` per level. The lowest
-    level of which `min_share` can be traced names the parent, so a reply to a lost message hangs
-    on that message's own parent. Among equal sources the later wins.
+    answered, `conversation_id` and `turn`. A quote line starts with one `>` per level. A message
+    whose own words are just those of the first level is the parent. Failing that, the lowest level
+    of whose sentences `min_share` can be traced names it, so a reply to a lost message hangs on
+    that message's own parent. Among equal sources the later wins.
 
     A message's earliest reply continues its conversation. Any other reply starts a new one, which
     has its first message's id and tells by `reply_to` where it branches off.
@@ -115,15 +158,21 @@ def link_messages(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
         sent_at = F.unix_micros(sent_at.cast("timestamp"))
     content_hash = F.xxhash64("role", F.isnull("role"), "text").alias("content_hash")
     key = F.struct(sent_at.cast("long").alias("sent_at"), "message_id", content_hash)
-    parsed = messages.select(key.alias("message"), "role", _tidied(F.col("text")).alias("text"))
+    keyed = messages.select(key.alias("message"), "role", "text")
+    outlines = materialize(_outlines(keyed))
 
     folder = scratch_folder(messages.sparkSession, "links")
     with scratch_scope():
-        replies = materialize(_replies(materialize(_passages(parsed)), min_share))
-        links = store(replies.join(_places(replies), "message", "left"), folder)
-    # Copies are dropped by the key alone, so that the join can use the same shuffle.
-    own = parsed.withColumn("text", _own_text(F.col("text"))).dropDuplicates(["message"])
-    return own.join(links, "message", "left").selectExpr(
+        quotes = materialize(_whole_quotes(outlines))
+        replies, unlinked = quotes.where("parent IS NOT NULL"), quotes.where("parent IS NULL")
+        if not unlinked.isEmpty():
+            rest = keyed.join(lookup_table(unlinked.select("message").distinct()), "message")
+            replies = replies.union(materialize(_partial_quotes(rest, outlines, min_share)))
+        # Copies are dropped by the key alone, so that a join can use the same shuffle.
+        links = replies.dropDuplicates(["message"]).join(_places(replies), "message", "left")
+        links = store(links, folder)
+    own = outlines.select("message", "role", _own_text(F.col("text")).alias("text"))
+    return own.dropDuplicates(["message"]).join(links, "message", "left").selectExpr(
         "message.message_id",
         "role",
         "text",

@@ -1,5 +1,6 @@
 """Threading by quotes. All messages are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm.quotations import format_conversations, link_messages
@@ -55,14 +56,35 @@ def test_an_attribution_goes_only_where_it_introduces_a_quote(spark):
     }
 
 
+def test_a_whole_quote_beats_later_writers_of_its_sentences(spark):
+    messages = in_order(
+        spark,
+        notice="The office is closed on Friday. Bye.",
+        digest="News of the week. The office is closed on Friday. The lift works again.",
+        whole="> The office is closed\n> on Friday. Bye.\nWhy?",
+        trimmed="> The office is closed on Friday.\nAll day?",
+    )
+    found = threads(messages)
+    assert (found["whole"][0], found["trimmed"][0]) == ("notice", "digest")
+
+
+def test_a_quote_between_own_lines_ends_a_sentence(spark):
+    messages = in_order(spark, inline="yes\n> and when?\nnext week", reply="> next week\nFine.")
+    assert threads(messages) == {
+        "inline": (None, "inline", 0, "yes\nnext week"),
+        "reply": ("inline", "inline", 1, "Fine."),
+    }
+
+
 def test_a_quote_of_very_many_lines(spark):
     lines = LONG_TEXT.split()
     messages = in_order(spark, first="\n".join(lines), second="Yes.\n> " + "\n> ".join(lines))
     assert threads(messages)["second"] == ("first", "first", 1, "Yes.")
 
 
-def test_a_common_passage_is_traced_to_its_latest_writer(spark):
-    texts = {f"m{n}": f"> Hello.\nReply {n}." if n % 2 else "Hello." for n in range(400)}
+@pytest.mark.parametrize("greeting", ["Hello.", "Hello. How are you?"])
+def test_a_common_passage_is_traced_to_its_latest_writer(spark, greeting):
+    texts = {f"m{n}": f"> Hello.\nReply {n}." if n % 2 else greeting for n in range(400)}
     found = threads(in_order(spark, **texts))
     assert all(found[f"m{n}"][0] == (f"m{n - 1}" if n % 2 else None) for n in range(400))
 
