@@ -1,8 +1,8 @@
 """The FM-indexes of a corpus as a table, so that a new benchmark need not index it again.
 
-Building an index costs far more than searching it. The table has one row per shard and is searched
-where it is read, without a shuffle. Only the few documents that hold a benchmark window are then
-taken up again, for their spans.
+The table has one row per shard, is about as large as the corpus in Parquet, and is searched where
+it is read, without a shuffle. Only the documents that hold a benchmark window are then taken up
+again, for their spans.
 """
 
 from collections.abc import Iterator
