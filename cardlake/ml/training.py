@@ -1,10 +1,12 @@
 """Fitting tree models with MLlib, on all training rows and with both classes weighing the same."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -97,7 +99,7 @@ def parameters(recipe: Recipe) -> dict[str, object]:
 
 
 def _features(inputs: Sequence[str]) -> Column:
-    # Declaring the width, like the number of classes in `fit`, saves MLlib a job to find it.
+    # Declaring the width, like the label's number of classes, saves MLlib a job to find it.
     metadata = {"ml_attr": {"num_attrs": len(inputs)}}
     lowest, highest = F.lit(-_HUGE), F.lit(_HUGE)
     finite = (F.least(F.greatest(input_number(name), lowest), highest) for name in inputs)
@@ -134,18 +136,44 @@ def _dealt_evenly(transactions: DataFrame, inputs: Sequence[str], row_count: int
     return drawn.repartition(tasks, "_draw").sortWithinPartitions(*drawn.columns)
 
 
-def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedModel:
-    """Fit a model on all `transactions`, of which `balance` holds the counts."""
+class Examples(NamedTuple):
+    """Transactions as MLlib reads them: a vector of the `inputs`, a label and a weight."""
+
+    rows: DataFrame
+    inputs: tuple[str, ...]
+
+
+@contextmanager
+def prepared(
+    transactions: DataFrame, inputs: Sequence[str], balance: Balance
+) -> Iterator[Examples]:
+    """Shuffle, sort and convert the `transactions` once, for all the fits within the block."""
     if not balance.smaller_class:
         raise NotEnoughData("training needs both frauds and other transactions")
     class_rows = F.when(is_fraud(), balance.frauds).otherwise(balance.rows - balance.frauds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    dealt = _dealt_evenly(transactions, recipe.inputs, balance.rows)
-    examples = dealt.select(
-        _features(recipe.inputs),
+    rows = _dealt_evenly(transactions, inputs, balance.rows).select(
+        _features(inputs),
         is_fraud().cast("double").alias("label", metadata=two_classes),
         (balance.rows / 2 / class_rows).alias("weight"),
     )
+    # Memory is left to MLlib's own copy, which it reads for every level and is slow to spill.
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Fits that start together would otherwise each set about filling the cache.
+        rows.count()
+        yield Examples(rows, tuple(inputs))
+    finally:
+        rows.unpersist()
+
+
+def fit(recipe: Recipe, transactions: DataFrame | Examples, balance: Balance) -> FittedModel:
+    """Fit a model on all `transactions`, plain or `prepared`; `balance` holds their counts."""
+    if not isinstance(transactions, Examples):
+        with prepared(transactions, recipe.inputs, balance) as examples:
+            return fit(recipe, examples, balance)
+    if transactions.inputs != tuple(recipe.inputs):
+        raise ValueError("the examples were prepared for other inputs than the recipe's")
     estimator = recipe.estimator().setParams(
         featuresCol="_features",
         weightCol="weight",
@@ -153,10 +181,5 @@ def fit(recipe: Recipe, transactions: DataFrame, balance: Balance) -> FittedMode
         minInstancesPerNode=recipe.min_leaf_rows,
         seed=recipe.seed,
     )
-    # MLlib plans its input four times over, which uncached would mean four shuffles.
-    dealt.persist()
-    try:
-        # The copy leaves out the training summary, which holds a session that tasks cannot be sent.
-        return FittedModel(estimator.fit(examples).copy(), recipe.inputs)
-    finally:
-        dealt.unpersist()
+    # The copy leaves out the training summary, which holds a session that tasks cannot be sent.
+    return FittedModel(estimator.fit(transactions.rows).copy(), recipe.inputs)

@@ -1,6 +1,7 @@
 """Training jobs: fit, evaluate, log and register. Without both classes: `NotEnoughData`."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
@@ -8,7 +9,7 @@ from operator import call
 from statistics import mean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import NotEnoughData
@@ -26,6 +27,7 @@ from cardlake.ml.training import (
     balance_of,
     fit,
     parameters,
+    prepared,
     training_balance,
 )
 from cardlake.operators.joins import without_known_events
@@ -37,8 +39,9 @@ from cardlake.sources.scratch import materialize, staged
 
 TUNED_DEPTHS = (4, 6, 8)
 
-# Every running fit caches its training rows.
+# Every running fit caches its training rows, at some 300 to 400 bytes each.
 FITS_AT_ONCE = 2
+CACHED_ROWS_PER_CORE = 1_000_000
 
 COMPARISON_SCHEMA = (
     "algorithm string, train_rows bigint, test_rows bigint, test_frauds bigint, "
@@ -57,6 +60,27 @@ CHALLENGE_SCHEMA = (
 _COUNTS = ("scored_count", "fraud_count", "flagged_count", "caught_count")
 
 
+def _fits_at_once(spark: SparkSession, rows: int) -> int:
+    """Small fits fill each other's pauses. Large ones would only compete for memory."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return FITS_AT_ONCE if FITS_AT_ONCE * rows <= room else 1
+
+
+def _fit_all(recipes: Sequence[Recipe], train: DataFrame, balance: Balance) -> list[FittedModel]:
+    """A model for each recipe. Those with the same inputs share one preparation of the rows."""
+    spark = train.sparkSession
+    with ExitStack() as stack:
+        examples = {
+            inputs: stack.enter_context(prepared(train, inputs, balance))
+            for inputs in {tuple(recipe.inputs) for recipe in recipes}
+        }
+
+        def fitted(recipe: Recipe) -> FittedModel:
+            return fit(recipe, examples[tuple(recipe.inputs)], balance)
+
+        return in_parallel(spark, fitted, recipes, _fits_at_once(spark, balance.rows))
+
+
 def _trial_scores(test: DataFrame, models: Sequence[Model], first_trial: int = 0) -> DataFrame:
     """The scores of several models from one pass over the `test` rows, numbered by `trial`."""
     names = [f"_score_{number}" for number in range(len(models))]
@@ -114,8 +138,7 @@ def train_and_register(
     spark = transactions.sparkSession
     run_ids = new_run_ids(len(recipes))
     split, balance = with_split(transactions), training_balance(transactions)
-    train = split.where("split = 'train'")
-    models = in_parallel(spark, lambda recipe: fit(recipe, train, balance), recipes)
+    models = _fit_all(recipes, split.where("split = 'train'"), balance)
     kept = ("event_id", "class", "split", "trial", "fraud_probability")
     scores = materialize(_trial_scores(split, models).select(*kept))
     results = _evaluate(scores.where("split = 'test'"))
@@ -153,8 +176,9 @@ def tune_depth(
 ) -> DataFrame:
     """Cross-validate the forest at each depth and log every trial; ties go to the shallowest."""
     spark = transactions.sparkSession
-    depths = sorted(set(depths))
-    trials = [(fold, depth) for depth, fold in product(depths, range(folds))]
+    # The slowest fit of a fold starts first, so that the others run beside it.
+    depths = sorted(set(depths), reverse=True)
+    trials = list(product(range(folds), depths))
     run_ids = new_run_ids(len(trials))
     dealt = with_fold(transactions.select("event_id", *REQUIRED), folds)
     balances = _balances(dealt, "fold")
@@ -162,24 +186,28 @@ def tune_depth(
     if whole.smaller_class < folds:
         raise NotEnoughData("every fold needs both frauds and other transactions")
 
-    def held_out_scores(trial: int) -> DataFrame:
-        fold, depth = trials[trial]
-        is_held_out = F.col("fold") == fold
+    def forests_without(fold: int) -> list[FittedModel]:
         balance = _together([b for other, b in balances.items() if other != fold])
-        forest = fit(replace(recipe, max_depth=depth), dealt.where(~is_held_out), balance)
-        scores = _trial_scores(dealt.where(is_held_out), [forest], trial)
+        recipes = [replace(recipe, max_depth=depth) for depth in depths]
+        return _fit_all(recipes, dealt.where(F.col("fold") != fold), balance)
+
+    forests = [forests_without(fold) for fold in range(folds)]
+
+    def held_out_scores(fold: int) -> DataFrame:
+        held_out = dealt.where(F.col("fold") == fold)
+        scores = _trial_scores(held_out, forests[fold], fold * len(depths))
         return materialize(scores.select("trial", "class", "fraud_probability"))
 
-    scores = in_parallel(spark, held_out_scores, range(len(trials)), FITS_AT_ONCE)
-    results = _evaluate(reduce(DataFrame.union, scores))
+    scores = reduce(DataFrame.union, in_parallel(spark, held_out_scores, range(folds)))
+    results = sorted((depth, fold, row) for (fold, depth), row in zip(trials, _evaluate(scores)))
     registry.log_runs(
         [
             _run(run_id, replace(recipe, max_depth=depth), result, {"fold": fold})
-            for run_id, (fold, depth), result in zip(run_ids, trials, results)
+            for run_id, (depth, fold, result) in zip(run_ids, results)
         ]
     )
-    areas = {depth: [] for depth in depths}
-    for (_, depth), result in zip(trials, results):
+    areas = {depth: [] for depth in sorted(depths)}
+    for depth, _, result in results:
         areas[depth].append(result.roc_auc)
     best = max(areas, key=lambda depth: mean(areas[depth]))
     rows = [(d, *whole, min(a), mean(a), max(a), d == best) for d, a in areas.items()]
@@ -210,8 +238,9 @@ def backtest_weekly(transactions: DataFrame, recipe: Recipe = ForestRecipe()) ->
         )
         return materialize(scored)
 
-    scores = in_parallel(transactions.sparkSession, score_week, tested, FITS_AT_ONCE)
-    return reduce(DataFrame.union, scores)
+    spark = transactions.sparkSession
+    at_once = _fits_at_once(spark, max(pasts[week].rows for week in tested))
+    return reduce(DataFrame.union, in_parallel(spark, score_week, tested, at_once))
 
 
 def challenge_production(

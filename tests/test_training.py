@@ -13,7 +13,14 @@ from cardlake.ml.forest import StoredForest, input_importance
 from cardlake.ml.history import latest_metrics
 from cardlake.ml.registry import PRODUCTION, Registry
 from cardlake.ml.sampling import with_fold, with_split
-from cardlake.ml.training import BoostingRecipe, ForestRecipe, balance_of, fit
+from cardlake.ml.training import (
+    BoostingRecipe,
+    ForestRecipe,
+    _dealt_evenly,
+    balance_of,
+    fit,
+    prepared,
+)
 from cardlake.plans import train
 from cardlake.queries import training
 from cardlake.schemas import MEASURES
@@ -215,6 +222,54 @@ def test_tuning_fits_and_logs_every_trial(spark, transactions, tmp_path, monkeyp
     assert registry.read("training_runs").count() == 9
 
 
+def test_tuning_shuffles_once_per_fold_and_equals_separate_fits(spark, tmp_path, monkeypatch):
+    def watched(rows, inputs, row_count):
+        shuffled.append(row_count)
+        return _dealt_evenly(rows, inputs, row_count)
+
+    def separate_area(depth: int, fold: int) -> float:
+        others = dealt.where(f"fold != {fold}")
+        forest = fit(ForestRecipe(3, depth), others, balance_of(others))
+        return area_of(forest.score(dealt.where(f"fold = {fold}")).collect())
+
+    # Made up for the test: every fifth row is called a fraud, so that no two trials score alike.
+    noisy = [row if n % 5 else row | {"class": 1} for n, row in enumerate(separable_rows(600))]
+    rows, shuffled = frame(spark, "card_transactions", noisy), []
+    monkeypatch.setattr("cardlake.ml.training._dealt_evenly", watched)
+    tuned = train.tune_depth(rows, Registry(spark, str(tmp_path)), (1, 4), 2, ForestRecipe(3))
+    assert shuffled == [300, 300]
+
+    dealt = with_fold(rows, 2)
+    assert [list(row) for row in tuned.select("max_depth", "min_auc", "max_auc").collect()] == [
+        pytest.approx([depth, *sorted(separate_area(depth, fold) for fold in (0, 1))], abs=1e-12)
+        for depth in (1, 4)
+    ]
+
+
+def test_fits_too_large_to_share_memory_take_turns(spark, tmp_path, monkeypatch):
+    def watched(*arguments):
+        steps.append("start")
+        model = fit(*arguments)
+        steps.append("end")
+        return model
+
+    rows, steps = frame(spark, "card_transactions", separable_rows(420)), []
+    monkeypatch.setattr(train, "fit", watched)
+    monkeypatch.setattr(train, "CACHED_ROWS_PER_CORE", 1)
+    train.tune_depth(rows, Registry(spark, str(tmp_path)), (1, 2), 2, ForestRecipe(2))
+    train.backtest_weekly(rows, ForestRecipe(2, 1))
+    assert steps == ["start", "end"] * 6
+
+
+def test_prepared_rows_serve_only_their_inputs_and_are_released(spark):
+    rows = frame(spark, "card_transactions", separable_rows(40))
+    balance = balance_of(rows)
+    with pytest.raises(ValueError, match="other inputs"), prepared(rows, ["v1"], balance) as kept:
+        assert kept.rows.storageLevel.useDisk
+        fit(ForestRecipe(inputs=["v2"]), kept, balance)
+    assert not kept.rows.storageLevel.useDisk
+
+
 def test_the_backtest_learns_only_from_earlier_weeks(spark):
     def backtest(rows: list[dict]) -> list:
         scored = train.backtest_weekly(frame(spark, "card_transactions", rows), ForestRecipe(5, 2))
