Keep the join state of stream_score_join in one store per partition

Symptom: stream_score_join took 0.31 GB of disk for 9,800 input rows and was stopped at the 0.3 GB limit before reaching larger inputs.
Evidence: Twelve partitions opened 60 RocksDB stores, 48 of them for the join, and each store reserves 4 MB however little it holds.
Fix: New streams on RocksDB use Spark's join state format 3, which needs one store per partition instead of four. Existing checkpoints, other state providers and explicit settings keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 691 s, shuffle 1.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11088 -> 2802 s, shuffle 15.01 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.49 GB, longest task 66 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1211 -> 975 s, shuffle 1.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,13 +13,16 @@ from cardlake.sources.datasets import small_frame
 from cardlake.sources.scratch import scratch_scope
 from cardlake.sources.tables import Batch, open_table, table_format
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State that grows with the number of events has to live on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join opens one store per partition instead of four. Only RocksDB supports this.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -28,11 +31,12 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     settings = rows.sparkSession.conf
-    unset = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
+    defaults = _STATE_DEFAULTS if settings.get(_PROVIDER, _ROCKSDB) == _ROCKSDB else {}
+    unset = [key for key in defaults if settings.get(key, None) is None]
     # A query copies the session's settings when it starts.
     try:
         for key in unset:
-            settings.set(key, _STATE_DEFAULTS[key])
+            settings.set(key, defaults[key])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for key in unset:

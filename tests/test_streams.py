@@ -168,6 +168,41 @@ def test_the_join_waits_for_a_timely_score(spark, drill):
     assert join_deliveries(spark, drill, deliveries).count() == 1
 
 
+def one_of_each(event_id: str, scored_id: str) -> dict:
+    """A delivery of one transaction and one timely score."""
+    score = (scored_id, 0.9, 1, 1, at(hours=1))
+    return {"card_transactions": [transaction(event_id)], "model_scores": [score]}
+
+
+def test_the_join_opens_one_store_per_partition_and_survives_a_crash(spark, drill):
+    deliveries = [one_of_each("a", "b"), one_of_each("b", "a")]
+    join_deliveries(spark, drill, deliveries)
+    forget_last_commit(drill.checkpoint)
+    matches = join_deliveries(spark, drill, deliveries[:1])
+    assert sorted(row.event_id for row in matches.collect()) == ["a", "b"]
+    # The other store is that of the deduplication.
+    assert len(list(Path(drill.checkpoint).glob("state/*/1/**/1.changelog"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [
+        ("join.stateFormatVersion", "2"),
+        (
+            "stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        ),
+    ],
+    ids=["four stores", "state on the heap"],
+)
+def test_a_join_resumes_with_the_kind_of_state_that_it_began_with(spark, drill, setting, value):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.streaming.{setting}", value)
+    deliveries = [one_of_each("a", "b"), one_of_each("b", "a")]
+    assert join_deliveries(session, drill, deliveries[:1]).count() == 0
+    assert join_deliveries(spark, drill, deliveries).count() == 2
+
+
 def test_files_are_replayed_once_and_at_a_limited_rate(spark, tmp_path):
     landed, checkpoint = tmp_path / "landed", str(tmp_path / "checkpoint")
     topic = FolderTopic(str(tmp_path / "topic"))
