Join by event and day in stream_score_join

Symptom: stream_score_join wrote and read 138 MB of shuffle for 0.06 GB of input.
Evidence: Every transaction was copied to four tasks in case its event was scored very often. 500,000 transactions became 2,000,000 rows and 93 MB, all kept in the join's state.
Fix: The sides meet by event and UTC day, so a transaction is copied only if its two hours cross midnight, and an event's scorings are spread by their day. Its distinct scorings of one day now share a task. append_matched_scores no longer takes salts. Spark refuses checkpoints with the old key, so a running stream needs a new checkpoint and a new table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 691 s, shuffle 1.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11088 -> 2802 s, shuffle 15.01 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.49 GB, longest task 66 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1211 -> 975 s, shuffle 1.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlake.functions.times import utc_date
 from cardlake.functions.transactions import is_flagged, is_usable_score
 from cardlake.ml.registry import PRODUCTION, Registry
 from cardlake.operators.dedupe import distinct_in_stream, thin_copies
@@ -44,22 +45,26 @@ def append_matched_scores(
     checkpoint: str,
     interval: str | None = None,
     within: str = "2 hours",
-    salts: int = 4,
 ) -> StreamingQuery:
     """Join two streams: transactions, and the usable scores given `within` their ingest.
 
     Rows wait for their partners for ever, so any order of arrival gives the same table.
+
+    The sides meet by event and UTC day. So the scorings of an event that is scored again and again
+    are shared among tasks, and a transaction waits only on the days that `within` reaches.
     """
     score_key = ["event_id", "model_version", "scored_at"]
-    # A transaction waits in several places, so the scorings of one event are shared among tasks.
-    ingested = transactions.selectExpr(
-        "event_id _id", "_ingested_at", "amount", "class", f"explode(sequence(1, {salts})) _place"
+    deadline = F.expr(f"_ingested_at + INTERVAL {within}")
+    days = F.sequence(utc_date("_ingested_at"), utc_date(deadline))
+    ingested = transactions.select(
+        F.expr("event_id AS _id"), "_ingested_at", "amount", "class", F.explode(days).alias("_day")
     )
     usable = thin_copies(scores.where(is_usable_score()), score_key)
-    in_time = F.expr(
-        f"event_id = _id AND pmod(hash(model_version, scored_at), {salts}) + 1 = _place "
-        f"AND scored_at >= _ingested_at AND scored_at <= _ingested_at + INTERVAL {within}"
-    )
+    in_time = [
+        F.col("event_id") == F.col("_id"),
+        utc_date("scored_at") == F.col("_day"),
+        F.col("scored_at").between(F.col("_ingested_at"), deadline),
+    ]
     matches = usable.dropDuplicates(score_key).join(ingested, in_time)
     columns = [*score_key, "amount", "class", "fraud_probability", "fraud_label"]
     return append_to(matches.select(*columns), path, checkpoint, interval)

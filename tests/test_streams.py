@@ -168,6 +168,32 @@ def test_the_join_waits_for_a_timely_score(spark, drill):
     assert join_deliveries(spark, drill, deliveries).count() == 1
 
 
+def test_the_join_matches_odd_rows_and_across_midnight(spark, drill):
+    ingests = [("eve", 22), ("night", 23.5), ("twice", 1), ("twice", 2), ("", 1), (None, 1)]
+    transactions = [transaction(name, _ingested_at=at(hours=hour)) for name, hour in ingests]
+    transactions.append(transaction("undated", _ingested_at=None))
+    timely = [("eve", 24), ("night", 23.5), ("night", 25.5), ("twice", 2), ("", 1)]
+    others = [("eve", 24.001), ("night", 23.499), ("night", 47.5), (None, 1), ("undated", 1)]
+    # The version tells the scores apart.
+    scores = [(name, 0.9, 1, n, at(hours=hour)) for n, (name, hour) in enumerate(timely + others)]
+    deliveries = [
+        {"card_transactions": transactions, "model_scores": scores[::2]},
+        {"card_transactions": [], "model_scores": [*scores, ("eve", 0.9, 1, 99, None)]},
+    ]
+    matches = join_deliveries(spark, drill, deliveries).collect()
+    assert sorted(row.model_version for row in matches) == [0, 1, 2, 3, 3, 4]
+
+
+def test_the_join_holds_a_transaction_once_and_spreads_an_event_scored_daily(spark, drill):
+    scores = [("hot", 0.9, 1, 1, at(days=day)) for day in range(90)]
+    delivery = {"card_transactions": [transaction("hot"), transaction("a")], "model_scores": scores}
+    assert join_deliveries(spark, drill, [delivery]).count() == 1
+    state = spark.read.format("statestore")
+    assert state.load(drill.checkpoint, joinSide="right").count() == 2
+    tasks = state.load(drill.checkpoint, joinSide="left").groupBy("partition_id").count()
+    assert max(size for _, size in tasks.collect()) < len(scores) / 2
+
+
 def one_of_each(event_id: str, scored_id: str) -> dict:
     """A delivery of one transaction and one timely score."""
     score = (scored_id, 0.9, 1, 1, at(hours=1))
