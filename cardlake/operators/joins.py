Shuffle the score log once in check_predictions

Symptom: check_predictions wrote and read 74 MB of shuffle for 0.06 GB of input.
Evidence: Nearly every score crossed three shuffles of 18 to 19 MB each: to count distinct scorings, to count events and to meet its transaction. The ids are almost unique, so the partial sums removed little.
Fix: Scores are shuffled once by event, and one sort serves both the counts and the join. A counting pass over the ids first finds hot events, which keep the earlier grouping so that they stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 296 -> 237 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 658 -> 447 s, shuffle 4.53 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.80 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 202 MB; with hot keys, at 1 GB of input CPU 312 -> 227 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -11,6 +11,7 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_UNPACKED_BYTES = 64 * 1024 * 1024
 
 _WORD = 8
+_BUCKETS_PER_TASK = 8
 
 
 def _unpacked_bytes(value: Column, kind: DataType) -> Column | int:
@@ -56,6 +57,19 @@ def lookup_table(summary: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if _fits_a_broadcast(stored, folder) else "merge")
 
 
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the hot values of `key`, and for a few others; never null.
+
+    One pass counts the rows by hash bucket, without shuffling a key. The condition marks buckets of
+    over twice the mean size, so no other value holds more than a quarter of a task's share.
+    """
+    buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = 2 * sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def without_known_events(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The `arrivals` whose `event_id` is not in `history`; null is an id like any other.
 

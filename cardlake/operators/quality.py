@@ -1,11 +1,14 @@
 """Checks on Bronze, Silver and the score log. A report has a boolean column `passed`."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.errors import CheckFailed
 from cardlake.functions.times import event_time, utc_hour_start
 from cardlake.functions.transactions import AMOUNT_BINS, is_usable_score
+from cardlake.operators.joins import is_crowded
 from cardlake.operators.payload import (
     cast_payloads,
     is_readable_sql,
@@ -98,25 +101,61 @@ def silver_report(silver: DataFrame) -> DataFrame:
     )
 
 
-def score_log_report(scores: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per model version: repeated rows, bad probabilities, bad labels and unknown events."""
-    events = scores.groupBy("model_version", "event_id").agg(
+def _counted_in_order(scores: DataFrame) -> DataFrame:
+    """Count each event and scoring of a version at its first row, after one shuffle by event."""
+    in_event = Window.partitionBy("event").orderBy("model_version", "scored_at")
+
+    def changes(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(in_event))
+
+    is_first = (F.row_number().over(in_event) == 1) | changes("model_version")
+    is_new_scoring = (is_first | changes("scored_at")) & F.isnotnull("scored_at")
+    counts = {"rows": F.lit(1), "is_first": is_first, "scorings": is_new_scoring.cast("int")}
+    return scores.withColumns(counts).drop("scored_at")
+
+
+def _counted_in_groups(scores: DataFrame) -> DataFrame:
+    """The same counts per version and event. They take more shuffles, but spread a hot event."""
+    return scores.groupBy("model_version", "event").agg(
         F.count("*").alias("rows"),
+        F.lit(True).alias("is_first"),
         F.count_distinct("scored_at").alias("scorings"),
-        F.count_if(~is_usable_score()).alias("bad_probabilities"),
-        F.count_if(F.expr("(fraud_label IN (0, 1)) IS NOT TRUE")).alias("bad_labels"),
+        F.sum("bad_probabilities").alias("bad_probabilities"),
+        F.sum("bad_labels").alias("bad_labels"),
     )
-    known = transactions.selectExpr("event_id AS _known_id", "true AS _is_known")
+
+
+def score_log_report(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per model version: repeated rows, bad probabilities, bad labels and unknown events.
+
+    Except for hot events, one shuffle serves both to find the repeats and to meet the transactions.
+    """
+    # Null is an id like any other. It gets a key of its own, as a join on `<=>` would shuffle anew.
+    event = F.expr("coalesce('#' || event_id, '') AS event")
+    judged = scores.select(
+        event,
+        "model_version",
+        "scored_at",
+        (~is_usable_score()).cast("int").alias("bad_probabilities"),
+        F.expr("int((fraud_label IN (0, 1)) IS NOT TRUE) AS bad_labels"),
+    )
+
+    def matched(part: Column, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        known = transactions.select(event).where(part).toDF("known_event")
+        return count(judged.where(part)).join(known, F.expr("event = known_event"), "left")
+
+    is_hot = is_crowded(judged, "event")
     report = (
-        events.join(known, F.expr("event_id <=> _known_id"), "left")
+        matched(~is_hot, _counted_in_order)
+        .unionByName(matched(is_hot, _counted_in_groups))
         .groupBy("model_version")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count("*").alias("event_count"),
+            F.count_if("is_first").alias("event_count"),
             F.sum(F.expr("rows - scorings")).alias("repeated_rows"),
             F.sum("bad_probabilities").alias("bad_probability_rows"),
             F.sum("bad_labels").alias("bad_label_rows"),
-            F.sum(F.expr("IF(_is_known, 0, rows)")).alias("orphan_rows"),
+            F.sum(F.expr("IF(known_event IS NULL, rows, 0)")).alias("orphan_rows"),
         )
     )
     faults = F.expr("bad_probability_rows + bad_label_rows + orphan_rows")

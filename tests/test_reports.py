@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pytest import approx
 
+from cardlake.operators.quality import score_log_report
 from cardlake.queries.catalog import all_queries
 from cardlake.schemas import TABLES
-from tests.builders import at, bronze_row, payload, transaction, write_folder
+from tests.builders import at, bronze_row, frame, payload, transaction, write_folder
 from tests.comparison import rows_of
 
 MONDAY = date(2025, 3, 3)
@@ -236,3 +237,26 @@ def test_a_fraud_is_known_from_its_first_chargeback_unless_it_is_withdrawn(repor
     found = report("label_maturity", card_transactions=rows, label_reports=reports)
     assert found[:2] == [(MONDAY, 1, 2, 1, Decimal("0.5"), 0.5), (MONDAY, 2, 2, 2, 1, 1)]
     assert len(found) == 90
+
+
+@pytest.mark.parametrize("others", [0, 2400], ids=["as hot events", "among many events"])
+def test_the_score_log_report_counts_null_empty_and_repeated_keys(spark, others):
+    scores = [
+        *(score("a", 0.1, hours) for hours in (0, 0, 1)),
+        *[("a", math.nan, 7, 1, None)] * 2,
+        score("a", 0.1, hours=1, version=2),
+        *[score(None, 0.1, version=3), score("", 0.1, version=3)] * 2,
+        *[score("twice", 1.5, version=4)] * 2,
+        *[("A", None, None, None, None)] * 2,
+        *(score(f"other {number}", 0.1, version=9) for number in range(others)),
+    ]
+    known = frame(spark, "card_transactions", map(transaction, ["a", None, "twice", "twice"]))
+    rows = score_log_report(frame(spark, "model_scores", scores), known).collect()
+    assert {row[0]: row[1:] for row in rows if row.model_version != 9} == {
+        1: (5, 1, 3, 2, 2, 0, False),
+        2: (1, 1, 0, 0, 0, 0, True),
+        3: (4, 2, 2, 0, 0, 2, False),
+        # A score counts once for each transaction of its id.
+        4: (4, 2, 2, 4, 0, 0, False),
+        None: (2, 1, 2, 2, 2, 2, False),
+    }

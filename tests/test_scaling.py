@@ -12,7 +12,8 @@ from cardlake.ml.registry import Registry
 from cardlake.operators import features
 from cardlake.operators.csv_events import from_messages
 from cardlake.operators.delivery import out_of_order_events
-from cardlake.operators.joins import lookup_table
+from cardlake.operators.joins import is_crowded, lookup_table
+from cardlake.operators.quality import score_log_report
 from cardlake.operators.rings import frauds_with_ring
 from cardlake.plans.gold import fraud_scores
 from cardlake.plans.predict import compare_with_staging
@@ -158,6 +159,35 @@ def test_gold_shuffles_its_wide_rows_once(cluster, odd_dir, plan_of):
     assert sum(int(width) > 30 for width in widths) == 1
 
 
+def score_log(session, event_id: str) -> DataFrame:
+    """Scores of one version, each at an instant of its own."""
+    return session.range(30_000).selectExpr(
+        f"{event_id} AS event_id",
+        "0.5D AS fraud_probability",
+        "0 AS fraud_label",
+        "0L AS model_version",
+        "timestamp_seconds(id) AS scored_at",
+    )
+
+
+def test_the_score_log_report_shuffles_each_table_once(cluster, skewed, plan_of):
+    plan = plan_of(score_log_report(score_log(cluster, "string(id DIV 2)"), skewed))
+    # The third shuffle holds only the totals of each version.
+    assert len(re.findall(r"\) Exchange", plan)) == 3
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("hot", "orphans"), [("'0'", 0), ("NULL", 10_000)])
+def test_a_hot_event_of_the_score_log_is_counted_apart(cluster, skewed, plan_of, hot, orphans):
+    scores = score_log(cluster, f"IF(id % 3 = 0, {hot}, string(id))")
+    ordinary = scores.where(~is_crowded(scores, "event_id"))
+    assert ordinary.where(f"event_id <=> {hot}").isEmpty()
+    assert ordinary.count() > 19_000
+    report = score_log_report(scores, skewed)
+    assert "partial_count(distinct scored_at" in plan_of(report)
+    assert report.collect() == [(0, 30_000, 20_001, 0, 0, 0, orphans, not orphans)]
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has delivered them."""
 
